@@ -1,0 +1,54 @@
+"""Working space that every executor can reach, and ways to compute a DataFrame only once."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, *layout: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, partitioned by ``layout``, and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors, and gives the planner the
+    table's true size for its choice of joins.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.partitionBy(*layout).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached while several writes use them. Lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder when Spark runs on one machine. It goes with the process."""
+    return tempfile.TemporaryDirectory(prefix="keytally-", ignore_cleanup_errors=True)
