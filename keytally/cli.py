@@ -1,0 +1,207 @@
+"""Run the applications, senders and queries from the command line.
+
+A topic's location is a folder, or ``kafka://host:port/name``.
+"""
+
+from __future__ import annotations
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keytally.functions.text import ASCII_WORD, UNICODE_WORD
+from keytally.plans.bank import jobs as bank
+from keytally.plans.operations import jobs as operations
+from keytally.plans.pages import jobs as pages
+from keytally.plans.pages.records import LONG_DURATION
+from keytally.plans.payments import jobs as payments
+from keytally.plans.registry import all_queries
+from keytally.plans.tables import jobs as tables
+from keytally.plans.votes import jobs as votes
+from keytally.plans.votes.records import ALLOWED_COLORS
+from keytally.plans.words import jobs as words
+from keytally.session import build_session
+from keytally.sources.catalog import SCHEMAS, open_output, open_topic
+from keytally.sources.tables import ParquetTable
+from keytally.streaming.application import Application
+from keytally.streaming.ingest import SEND_ID_HEADER
+
+VIEWS = {
+    spec.name: spec
+    for spec in (
+        words.WORD_COUNTS,
+        votes.FAVORITES,
+        votes.COLOR_COUNTS,
+        bank.BALANCES,
+        payments.STATISTICS,
+        pages.PAGE_COUNTS,
+        tables.LATEST_COUNTS,
+    )
+}
+
+
+def word_count(app: Application, args: Namespace) -> None:
+    """Count the words of a topic of text lines."""
+    word_chars = UNICODE_WORD if args.unicode else ASCII_WORD
+    words.count_words(app, _input(app, args), open_output(app.spark, args.output, "binary"), word_chars, args.drop_empty)
+
+
+def favorite_color(app: Application, args: Namespace) -> None:
+    """Count users by their current favourite colour."""
+    votes.count_favorite_colors(app, _input(app, args), open_output(app.spark, args.output, "binary"), args.colors)
+
+
+def bank_balance(app: Application, args: Namespace) -> None:
+    """Keep each account's balance."""
+    bank.keep_balances(app, _input(app, args), open_output(app.spark, args.output), args.strict)
+
+
+def transaction_stats(app: Application, args: Namespace) -> None:
+    """Keep statistics per transaction id."""
+    seed = None if args.true_extremes else 0.0
+    payments.keep_statistics(app, _input(app, args), open_output(app.spark, args.output), seed, args.strict)
+
+
+def page_views(app: Application, args: Namespace) -> None:
+    """Count the long views of each page."""
+    outputs = [open_output(app.spark, location, "binary") for location in args.output]
+    pages.count_page_views(app, _input(app, args), outputs, args.threshold)
+
+
+def consume_counts(app: Application, args: Namespace) -> None:
+    """Keep a topic of binary counts as a table, and write key=count lines under the state folder."""
+    tables.consume_counts(app, _input(app, args, "binary"))
+
+
+def run_all(app: Application, args: Namespace) -> None:
+    """Run the five applications. In --input and --output, {} stands for each topic's name."""
+    if "{}" not in args.input or "{}" not in args.output:
+        raise SystemExit("--input and --output must contain {} in place of the topic's name")
+    outputs = {
+        name: open_output(app.spark, args.output.format(name), value_type)
+        for name, value_type in operations.OUTPUT_TOPICS.items()
+    }
+    operations.run_applications(
+        app, lambda name: open_topic(app.spark, args.input.format(name)).stream(args.batch_limit), outputs
+    )
+
+
+def publish_bank(spark: SparkSession, args: Namespace) -> None:
+    """Publish each send of a bank outbox once."""
+    bank.publish_transactions(*_outbox_and_topic(spark, args, "bank_outbox"))
+
+
+def publish_payments(spark: SparkSession, args: Namespace) -> None:
+    """Publish each send of a payment outbox once."""
+    payments.publish_payments(*_outbox_and_topic(spark, args, "payment_outbox"))
+
+
+def publish_views(spark: SparkSession, args: Namespace) -> None:
+    """Publish every row of a page-view outbox."""
+    pages.publish_views(*_outbox_and_topic(spark, args, "view_outbox"), args.set_aside, args.batch_name)
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Read a view of an application, which may be running."""
+    _deliver(Application(spark, args.state).view(VIEWS[args.view]).read(), args)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the queries that 'list' names over a folder of inputs."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="keytally", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="Name the queries and say what they do.")
+
+    def command(function: Callable, **defaults) -> ArgumentParser:
+        name = function.__name__.replace("_", "-")
+        sub = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        sub.set_defaults(**(defaults or {"run": function}))
+        return sub
+
+    def application(function: Callable, one_output: bool = True) -> ArgumentParser:
+        sub = command(function, run=_run_application, job=function)
+        sub.add_argument("--input", required=True, help="the topic to read")
+        if one_output:
+            sub.add_argument("--output", required=True, help="the topic to publish to")
+        sub.add_argument("--state", required=True, help="the folder for progress, views and quarantine")
+        sub.add_argument("--flush-interval", help="such as '10 seconds'; without it, stop at the end of the input")
+        sub.add_argument("--batch-limit", type=int, help="most files, or broker records, per micro-batch")
+        return sub
+
+    def sender(function: Callable) -> ArgumentParser:
+        sub = command(function)
+        sub.add_argument("--input", required=True, help="the outbox, a Parquet file or folder")
+        sub.add_argument("--output", required=True, help="the topic to publish to")
+        return sub
+
+    def reader(function: Callable) -> ArgumentParser:
+        sub = command(function)
+        sub.add_argument("--output", help="write all rows to this new Parquet folder instead of printing")
+        sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        return sub
+
+    strict = {"action": "store_true", "help": "fail on a broken payload instead of quarantining it"}
+    sub = application(word_count)
+    sub.add_argument("--unicode", action="store_true", help="keep accented and non-Latin words whole")
+    sub.add_argument("--drop-empty", action="store_true", help="do not count the empty token")
+    application(favorite_color).add_argument("--colors", nargs="+", default=ALLOWED_COLORS, help="those allowed")
+    application(bank_balance).add_argument("--strict", **strict)
+    sub = application(transaction_stats)
+    sub.add_argument("--strict", **strict)
+    sub.add_argument("--true-extremes", action="store_true", help="do not start minimum and maximum from 0")
+    sub = application(page_views, one_output=False)
+    sub.add_argument("--output", nargs="*", default=[], help="any number of topics to publish to")
+    sub.add_argument("--threshold", type=int, default=LONG_DURATION, help="the duration that a view must exceed")
+    application(consume_counts, one_output=False)
+    application(run_all)
+
+    sender(publish_bank)
+    sender(publish_payments)
+    sub = sender(publish_views)
+    sub.add_argument("--set-aside", required=True, help="the folder for rows without a user")
+    sub.add_argument("--batch-name", help="a rerun under the same name publishes nothing")
+
+    sub = reader(show)
+    sub.add_argument("view", choices=VIEWS)
+    sub.add_argument("--state", required=True, help="the application's state folder")
+    sub = reader(query)
+    sub.add_argument("name", choices=all_queries(), metavar="name")
+    sub.add_argument("--data", required=True, help="the folder that holds <input>.parquet")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    if args.command == "list":
+        for name, function in sorted(all_queries().items()):
+            print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
+    else:
+        args.run(SparkSession.getActiveSession() or build_session(f"keytally {args.command}"), args)
+
+
+def _run_application(spark: SparkSession, args: Namespace) -> None:
+    with Application(spark, args.state, args.flush_interval) as app, app.stopping_on_signals():
+        args.job(app, args)
+        app.serve()
+
+
+def _input(app: Application, args: Namespace, value_type: str = "string") -> DataFrame:
+    return open_topic(app.spark, args.input, value_type).stream(args.batch_limit)
+
+
+def _outbox_and_topic(spark: SparkSession, args: Namespace, outbox: str) -> tuple:
+    rows = ParquetTable(spark, args.input, SCHEMAS[outbox]).read()
+    return rows, open_output(spark, args.output, headers=SEND_ID_HEADER)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(args.rows, truncate=False)

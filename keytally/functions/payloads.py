@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING_WITHOUT_ESCAPES = r'"[^"\\\x00-\x1f]*+"'
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_payload"
+_STRING_AFTER_ITS_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -28,16 +28,16 @@ class Kind(Enum):
     NUMBER = "the digits of a number, quoted or not; 'true' for true; '' for any other value"
 
 
-def json_fields(payload: Column, layout: Mapping[str, Kind]) -> Column:
-    """A struct with one string per field of ``layout``; null unless the payload is a JSON object.
+def json_fields(payload: str, layout: Mapping[str, Kind]) -> Column:
+    """A struct with one string per field of ``layout``; null unless the column ``payload`` is a JSON object.
 
     List the fields in the order in which the senders write them. Payloads of just that shape are
     nearly all the traffic, and they are cut apart at their quotes, which is several times cheaper
     than parsing. Everything else goes through Spark's JSON parser and gives the same answer.
     """
-    return F.when(payload.rlike(_usual_shape(layout)), _cut(payload, layout)).otherwise(
-        _parse(payload, layout)
-    )
+    if not all(re.fullmatch(r"\w+", name) for name in (payload, *layout)):
+        raise ValueError("column and field names may hold letters, digits and '_' only")
+    return F.expr(f"if({payload} RLIKE r'{_usual_shape(layout)}', {_cut(payload, layout)}, {_parse(payload, layout)})")
 
 
 def as_double(number: Column) -> Column:
@@ -73,47 +73,44 @@ def finite_or_null(value: Column) -> Column:
 
 def _usual_shape(layout: Mapping[str, Kind]) -> str:
     members = [
-        f'"{re.escape(name)}":{_STRING_WITHOUT_ESCAPES if kind is Kind.TEXT else _NUMBER}'
+        f'"{name}":{_STRING_WITHOUT_ESCAPES if kind is Kind.TEXT else _NUMBER}'
         for name, kind in layout.items()
     ]
     return r"\A\{" + ",".join(members) + r"\}\z"
 
 
-def _cut(payload: Column, layout: Mapping[str, Kind]) -> Column:
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(payload, '"', number), '"', -1)
+def _cut(payload: str, layout: Mapping[str, Kind]) -> str:
+    def before_quote(number: int) -> str:
+        return f"""substring_index(substring_index({payload}, '"', {number}), '"', -1)"""
 
-    fields, quotes = [], 0
+    fields, quotes = {}, 0
     for name, kind in layout.items():
-        if kind is Kind.TEXT:
-            quotes += 4
-            fields.append(before_quote(quotes).alias(name))
-        else:
-            quotes += 2
-            fields.append(F.btrim(before_quote(quotes + 1), F.lit(":,}")).alias(name))
-    return F.struct(*fields)
-
-
-def _parse(payload: Column, layout: Mapping[str, Kind]) -> Column:
-    # Spark stops reading after the first value and does not say whether it failed. So the payload
-    # is parsed inside an array, followed by a mark that is reached only if all of it is sound.
-    mark = F.xxhash64(payload)
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    members = "".join(f"`{name}`: variant, " for name in layout)
-    parsed = F.from_json(framed, f"array<struct<{members}{_END_MARK}: bigint>>", _STRICT_SYNTAX)
-
-    def read(pair: Column) -> Column:
-        content = F.get(pair, 0)
-        fields = [_read_variant(content[name], kind).alias(name) for name, kind in layout.items()]
-        return F.when(content.isNotNull() & (F.get(pair, 1)[_END_MARK] == mark), F.struct(*fields))
-
+        quotes += 4 if kind is Kind.TEXT else 2
+        fields[name] = before_quote(quotes) if kind is Kind.TEXT else f"btrim({before_quote(quotes + 1)}, ':,}}')"
+    return _struct(fields)
+
+
+def _parse(payload: str, layout: Mapping[str, Kind]) -> str:
+    # Read as text, "12" and 12 look alike. So every string, names included, first gets an "s" put
+    # in front of its content, which no other kind of value starts with.
+    tagged = f"""regexp_replace({payload}, r'{_STRING_AFTER_ITS_QUOTE}', '"s$1')"""
+    # The parser ignores what follows the first value and does not say whether it failed. So the
+    # payload goes into an array, before an untagged mark that is reached only if all of it is sound.
+    framed = f"""concat('[', {tagged}, ',{{"mark":true}}]')"""
+    members = "".join(f"s{name}: string, " for name in layout)
+    parsed = f"from_json({framed}, 'array<struct<{members}mark: boolean>>', {_STRICT_SYNTAX})"
+    fields = _struct({name: _read_tagged(payload, name, kind) for name, kind in layout.items()})
     # Passing the parsed value to a lambda keeps it from being parsed again for every use.
-    return F.transform(F.array(parsed), read)[0]
+    return f"transform(array({parsed}), pair -> if(get(pair, 1).mark AND get(pair, 0) IS NOT NULL, {fields}, NULL))[0]"
 
 
-def _read_variant(value: Column, kind: Kind) -> Column:
-    text, type_name = value.try_cast("string"), F.schema_of_variant(value)
+def _read_tagged(payload: str, name: str, kind: Kind) -> str:
+    value = f"pair[0].s{name}"
     if kind is Kind.TEXT:
-        return F.when(type_name == "STRING", text)
-    is_true = (text == "true") & (type_name == "BOOLEAN")
-    return F.when(text.rlike(rf"\A{_NUMBER}\z") | is_true, text).when(value.isNotNull(), "")
+        return f"if(startswith({value}, 's'), substring({value}, 2), NULL)"
+    return rf"""CASE WHEN {value} RLIKE r'\A(?:s?{_NUMBER}|true)\z' THEN replace({value}, 's')
+                     WHEN {value} IS NOT NULL OR array_contains(json_object_keys({payload}), '{name}') THEN '' END"""
+
+
+def _struct(fields: Mapping[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +10,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytally.functions.constants import constant
+
 # The fewest rows worth a task of their own. A key is cut only if it has twice as many.
 PIECE_ROWS_SETTING = "spark.keytally.minPieceRows"
 DEFAULT_PIECE_ROWS = 25_000
@@ -71,7 +72,7 @@ class HotKeys:
         """Into how many pieces the row's key is cut; 1 for all but the hot keys."""
         cuts_by_hash = Counter(cut[0] for cut in self.cuts)
         cuts_of = F.map_from_arrays(
-            _constant(list(cuts_by_hash), "array<bigint>"), _constant(list(cuts_by_hash.values()), "array<int>")
+            constant(list(cuts_by_hash), "array<bigint>"), constant(list(cuts_by_hash.values()), "array<int>")
         )
         return F.when(self.is_hot(), F.element_at(cuts_of, F.xxhash64(*self.keys)) + 1).otherwise(1)
 
@@ -85,8 +86,8 @@ class HotKeys:
 
     def _cuts_up_to(self, place: Column) -> Column:
         """The number of cuts at or before ``place``, by binary search."""
-        cuts = _constant(self.cuts, "array<array<bigint>>")
-        strides = _constant([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))], "array<int>")
+        cuts = constant(self.cuts, "array<array<bigint>>")
+        strides = constant([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))], "array<int>")
 
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
@@ -102,8 +103,3 @@ def _place(keys: Sequence[str], order_types: Sequence[tuple[str, str]]) -> Colum
             raise TypeError(f"cannot cut along {name}: expected an integer, date or timestamp, not {type_name}")
         parts.append(F.coalesce(_TO_INTEGER.get(type_name, F.col)(name).cast("bigint"), F.lit(_BEFORE_ALL)))
     return F.array(*parts)
-
-
-def _constant(values: Sequence, data_type: str) -> Column:
-    """A large literal, handed to the JVM in one call and folded when the plan is optimized."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)

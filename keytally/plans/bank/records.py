@@ -68,7 +68,7 @@ def encode_updates(updates: DataFrame) -> DataFrame:
 
 def decode_updates(records: DataFrame) -> DataFrame:
     """Update records with ``account``, ``posting_count``, ``balance`` and the text ``latest_time``."""
-    decoded = evaluate_once(with_account(records), "fields", json_fields(F.col("msg_value"), UPDATE_FIELDS))
+    decoded = evaluate_once(with_account(records), "fields", json_fields("msg_value", UPDATE_FIELDS))
     return decoded.withColumns(
         {
             "posting_count": as_long(F.col("fields.count")),

@@ -26,7 +26,7 @@ def decode(records: DataFrame, need_page: bool = False) -> DataFrame:
     reason = F.when(F.isnull("msg_value"), "null_value").when(F.isnull("fields"), "not_object")
     if need_page:
         reason = reason.when(F.isnull("fields.page"), "no_page")
-    decoded = evaluate_once(records, "fields", json_fields(F.col("msg_value"), VIEW_FIELDS))
+    decoded = evaluate_once(records, "fields", json_fields("msg_value", VIEW_FIELDS))
     return decoded.withColumns(
         {
             "user_id": F.col("fields.userId"),

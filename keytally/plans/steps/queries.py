@@ -204,7 +204,7 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _bank_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    fields = payloads.json_fields(F.col("msg_value"), bank.TRANSACTION_FIELDS)
+    fields = payloads.json_fields("msg_value", bank.TRANSACTION_FIELDS)
     return evaluate_once(_read(spark, data_dir, "bank_transactions"), "fields", fields).where("fields IS NOT NULL")
 
 

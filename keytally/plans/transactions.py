@@ -22,7 +22,7 @@ def decode_transactions(
 
     ``reason`` says why a record is unusable, and is null for a usable one.
     """
-    decoded = evaluate_once(records, "fields", json_fields(F.col("msg_value"), layout))
+    decoded = evaluate_once(records, "fields", json_fields("msg_value", layout))
     decoded = evaluate_once(decoded, "event_time", parse_instant(F.col("fields.time")))
     reason = (
         F.when(F.isnull("msg_value"), "null_value")

@@ -1,44 +1,66 @@
-"""The subjects of the text lines, learnt from their word counts by latent Dirichlet allocation."""
+"""The subjects of the text lines, learnt from which words occur together.
+
+Spark measures how hashed words correlate over all lines. The result is a matrix of fixed size,
+whose leading eigenvectors place the words of one subject in one direction. Unlike an iterative
+topic model, this takes a fixed few passes over the text and does not depend on a lucky start.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keytally.functions.constants import constant
 from keytally.functions.text import tokenize
 from keytally.operators.aggregates import top_per_group
-from keytally.sources.scratch import materialize
+from keytally.sources.scratch import cached, materialize
+
+BUCKETS = 1024
+# Rare words correlate by chance, so this many mean variances are added to each word's own.
+_RARE_WORD_DAMPING = 2.0
+_REFINEMENTS = 20
 
 
 def tokenized(lines: DataFrame) -> DataFrame:
-    """The ``words`` of every line that has any."""
-    return lines.select(tokenize("msg_value", drop_empty=True).alias("words")).where("array_size(words) > 0")
+    """The ``words`` of every line that has any, and the ``buckets`` that they hash to."""
+    worded = lines.select(tokenize("msg_value", drop_empty=True).alias("words")).where("array_size(words) > 0")
+    return HashingTF(inputCol="words", outputCol="buckets", numFeatures=BUCKETS, binary=True).transform(worded)
+
 
+def learn_subjects(lines: DataFrame, subjects: int = 8) -> np.ndarray:
+    """From ``tokenized`` lines, how strongly each bucket (column) points to each subject (row)."""
+    # Scaling every line to unit length keeps a few very long lines from outweighing the rest.
+    with cached(Normalizer(inputCol="buckets", outputCol="line").transform(lines).select("line")) as vectors:
+        if vectors.count() < 2:
+            return np.zeros((subjects, BUCKETS))
+        variance = vectors.select(Summarizer.variance(F.col("line"))).first()[0].toArray()
+        correlation = np.nan_to_num(Correlation.corr(vectors, "line").first()[0].toArray())
 
-def learn_subjects(lines: DataFrame, subjects: int = 8, buckets: int = 2**15, seed: int = 1) -> PipelineModel:
-    """Fit a model to ``tokenized`` lines. Words are hashed, so its size is fixed and none is left out."""
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets),
-        IDF(inputCol="counts", outputCol="features"),
-        LDA(k=subjects, seed=seed, maxIter=30, subsamplingRate=0.1, learningOffset=1.0),
-    ]
-    return Pipeline(stages=stages).fit(lines)
+    trust = np.sqrt(variance / (variance + _RARE_WORD_DAMPING * variance.mean() + 1e-12))
+    affinity = correlation * np.outer(trust, trust)
+    np.fill_diagonal(affinity, 0)
+    strengths, axes = np.linalg.eigh(affinity)
+    kept = max(1, subjects - 1)
+    return _split_by_direction(axes[:, -kept:] * np.sqrt(strengths[-kept:].clip(0)), subjects) ** 2
 
 
-def leading_words(model: PipelineModel, lines: DataFrame, size: int = 10) -> DataFrame:
+def leading_words(weights: np.ndarray, lines: DataFrame, size: int = 10) -> DataFrame:
     """Put every line under its likeliest subject, and list the words that mark each subject out.
 
     A word's ``lift`` is its share within the subject divided by its share overall. Words rank by
     occurrences times the log of the lift, so those that are common everywhere lead nowhere.
     """
-    mix = vector_to_array("topicDistribution")
-    assigned = model.transform(lines).select(mix.alias("mix"), "words")
-    subject = F.array_position("mix", F.array_max("mix")).cast("int").alias("subject_no")
-    occurrences = assigned.select(subject, "words").select("subject_no", F.explode("words").alias("word"))
+
+    def score(of_subject: Column) -> Column:
+        return F.aggregate("indices", F.lit(0.0), lambda so_far, bucket: so_far + of_subject[bucket])
+
+    indexed = lines.select("words", F.unwrap_udt("buckets")["indices"].alias("indices"))
+    scored = indexed.withColumn("scores", F.transform(constant(weights.tolist(), "array<array<double>>"), score))
+    assigned = scored.withColumn("subject_no", F.array_position("scores", F.array_max("scores")).cast("int"))
+    occurrences = assigned.select("subject_no", F.explode("words").alias("word"))
     counts = materialize(occurrences.groupBy("subject_no", "word").agg(F.count("*").alias("occurrences")))
 
     # One row per subject.
@@ -51,3 +73,22 @@ def leading_words(model: PipelineModel, lines: DataFrame, size: int = 10) -> Dat
     return top_per_group(lifted, ["subject_no"], ranking, size).select(
         "subject_no", "rank_no", "word", "occurrences", "lift"
     )
+
+
+def _split_by_direction(points: np.ndarray, groups: int) -> np.ndarray:
+    """Per group, how far each of its own points reaches along the group's direction; 0 for the others.
+
+    Each direction starts at the point that those before it explain worst, and moves to its group's mean.
+    """
+
+    def reach(directions: np.ndarray) -> np.ndarray:
+        along = directions @ points.T / (np.linalg.norm(directions, axis=1, keepdims=True) + 1e-12)
+        return along.clip(0) * (np.arange(groups)[:, None] == along.argmax(axis=0))
+
+    directions = np.zeros((groups, points.shape[1]))
+    for group in range(groups):
+        unexplained = (points**2).sum(axis=1) - (reach(directions) ** 2).sum(axis=0)
+        directions[group] = points[unexplained.argmax()]
+    for _ in range(_REFINEMENTS):
+        directions = reach(directions) @ points
+    return reach(directions)

@@ -37,6 +37,12 @@ def open_topic(spark: SparkSession, location: str, value_type: str = "string", h
     return FolderTopic(spark, location, value_type, headers)
 
 
+def open_output(spark: SparkSession, location: str, value_type: str = "string", headers: str = "") -> Topic:
+    """Like ``open_topic``, but a folder that does not exist yet is made."""
+    topic = open_topic(spark, location, value_type, headers)
+    return topic.create() if isinstance(topic, FolderTopic) else topic
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
     """The input ``<data_dir>/<name>.parquet`` with its declared schema."""
     return ParquetTable(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])

@@ -110,10 +110,16 @@ class Application:
     def request_stop(self) -> None:
         self._stop_requested.set()
 
-    def stop_on_signals(self) -> None:
-        """Turn SIGINT and SIGTERM into a request to stop. Call this from the main thread."""
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: self.request_stop())
+    @contextmanager
+    def stopping_on_signals(self) -> Iterator[None]:
+        """Turn SIGINT and SIGTERM into a request to stop. Use this in the main thread."""
+        numbers = (signal.SIGINT, signal.SIGTERM)
+        replaced = {number: signal.signal(number, lambda *_: self.request_stop()) for number in numbers}
+        try:
+            yield
+        finally:
+            for number, handler in replaced.items():
+                signal.signal(number, handler)
 
     def stop(self) -> None:
         """Stop all stages. A batch that is cut short stays unseen and is repeated by the next run."""
