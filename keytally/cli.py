@@ -45,7 +45,8 @@ VIEWS = {
 def word_count(app: Application, args: Namespace) -> None:
     """Count the words of a topic of text lines."""
     word_chars = UNICODE_WORD if args.unicode else ASCII_WORD
-    words.count_words(app, _input(app, args), open_output(app.spark, args.output, "binary"), word_chars, args.drop_empty)
+    output = open_output(app.spark, args.output, "binary")
+    words.count_words(app, _input(app, args), output, word_chars, args.drop_empty)
 
 
 def favorite_color(app: Application, args: Namespace) -> None:
@@ -108,6 +109,12 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _deliver(Application(spark, args.state).view(VIEWS[args.view]).read(), args)
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a view that are no longer needed. Nothing is deleted."""
+    for path in Application(spark, args.state).view(VIEWS[args.view]).superseded_paths(max(2, args.keep_versions)):
+        print(path)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the queries that 'list' names over a folder of inputs."""
     _deliver(all_queries()[args.name](spark, args.data), args)
@@ -167,9 +174,11 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--set-aside", required=True, help="the folder for rows without a user")
     sub.add_argument("--batch-name", help="a rerun under the same name publishes nothing")
 
-    sub = reader(show)
-    sub.add_argument("view", choices=VIEWS)
-    sub.add_argument("--state", required=True, help="the application's state folder")
+    expiry = command(superseded)
+    expiry.add_argument("--keep-versions", type=int, default=100, help="how many stay readable for slow readers")
+    for sub in (reader(show), expiry):
+        sub.add_argument("view", choices=VIEWS)
+        sub.add_argument("--state", required=True, help="the application's state folder")
     sub = reader(query)
     sub.add_argument("name", choices=all_queries(), metavar="name")
     sub.add_argument("--data", required=True, help="the folder that holds <input>.parquet")

@@ -15,7 +15,7 @@ from keytally.operators.skew import HotKeys
 from keytally.sources.scratch import materialize
 
 # Pieces that must wait for each other cost a job each, so they are made this much larger.
-_SEQUENTIAL_COARSENESS = 10
+_SEQUENTIAL_COARSENESS = 4
 _STATES_PER_BATCH = 10_000
 
 

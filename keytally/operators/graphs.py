@@ -11,7 +11,7 @@ import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.operators.joins import lookup
@@ -21,6 +21,7 @@ from keytally.sources.scratch import materialize
 _RANK_STEPS_PER_WRITE = 8
 _HOPS_PER_WRITE = 4
 _LEVELS_PER_REWRITE = 16
+_LEADER_JUMPS = 2
 
 
 def rank_nodes(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -83,23 +84,21 @@ def hop_distances(starts: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` for every node that is linked to another; it is one of the component's nodes.
 
-    In each pass every node joins the neighbour, or itself, that comes first in a fresh random
-    order, and the graph is contracted. It shrinks by a constant share per pass in expectation,
-    whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node follows whichever of itself and its neighbours comes first in a fresh
+    random order, and the graph is reduced to those leaders. It is expected to shrink by a constant
+    share per pass, whatever its shape (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     remaining = materialize(_both_ways(links))
     passes = []
-    for seed in count():
-        hubs = HotKeys.find(remaining, ["source"])
-        if not hubs.row_count:
-            break
-        ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in remaining.columns]
-        leaders = materialize(remaining.groupBy("source").agg(F.min(F.least(*ends))["id"].alias("leader")))
+    while (hubs := HotKeys.find(remaining, ["source"])).row_count:
+        leaders = materialize(_leaders(remaining, hubs, seed=len(passes)))
         passes.append(leaders)
-        # Links run both ways, so the hubs among the targets are those among the sources.
-        half = lookup(remaining, leaders, hubs, "inner").selectExpr("target AS source", "leader AS target", "source AS via")
-        whole = lookup(half, leaders, hubs, "inner").selectExpr("leader AS source", "target")
-        remaining = materialize(whole.where("source <> target").distinct())
+        # Links run both ways, so reversing them leaves the same hubs among the sources.
+        turned = lookup(remaining, leaders, hubs, "inner").selectExpr(
+            "target AS source", "leader AS target", "source AS old_target"
+        )
+        merged = lookup(turned, leaders, hubs, "inner").selectExpr("leader AS source", "target")
+        remaining = materialize(merged.where("source <> target").distinct())
 
     components = remaining.selectExpr("source AS node", "target AS component")
     for leaders in reversed(passes):
@@ -110,6 +109,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Each ``source`` with the ``leader`` that it reaches by moving to its first neighbour a few times."""
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    first = F.min(F.least(ranked("source"), ranked("target")))["node"]
+    leaders = nearest = links.groupBy("source").agg(first.alias("leader"))
+    for _ in range(_LEADER_JUMPS):
+        followers = leaders.selectExpr("source AS follower", "leader AS source")
+        leaders = lookup(followers, nearest, hubs).selectExpr("follower AS source", "leader")
+    return leaders
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     pairs = links.where("source <> target").selectExpr("stack(2, source, target, target, source) AS (source, target)")
     return pairs.distinct()

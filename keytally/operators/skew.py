@@ -43,15 +43,15 @@ class HotKeys:
     def find(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), coarseness: int = 1
     ) -> HotKeys:
-        """Count and sample ``rows``. ``coarseness`` multiplies the least size of a piece."""
+        """Count and sample ``rows``. ``coarseness`` multiplies the size of a piece."""
         types = dict(rows.dtypes)
         order_types = tuple((name, types[name]) for name in order)
         settings = rows.sparkSession.conf
         pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-        least_rows = coarseness * int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+        least_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
         row_count = rows.count()
-        piece_rows = max(least_rows, row_count // pieces + 1)
+        piece_rows = coarseness * max(least_rows, row_count // pieces + 1)
         cuts = []
         if row_count >= 2 * piece_rows:
             per_piece = min(SAMPLES_PER_PIECE, piece_rows)

@@ -44,6 +44,17 @@ def lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lateness(stack_sources(_topics(spark, data_dir)))
 
 
+def split_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, ids and users whose records are spread over several partitions of a keyed topic."""
+    keyed_topics = ("bank_transactions", "payment_transactions", "page_views", "user_themes")
+    return reports.split_keys(stack_sources(_topics(spark, data_dir, keyed_topics)))
+
+
+def state_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys each application's state gains per day. No key expires, so this sizes its storage."""
+    return reports.state_growth(_topics(spark, data_dir))
+
+
 def replay_and_resume(spark: SparkSession, data_dir: str, handover: datetime = HANDOVER) -> DataFrame:
     """What four runs of a consumer read from each partition of a growing payment topic.
 

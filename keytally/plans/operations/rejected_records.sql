@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT source, partition_no, log_offset, msg_key, msg_value, reason FROM {{transaction_payloads}}
     UNION ALL
     SELECT 'text_lines', partition_no, log_offset, msg_key, msg_value, CASE WHEN msg_value IS NULL THEN 'null_value' END
@@ -14,4 +14,4 @@ WITH judged AS (
                 WHEN page IS NULL THEN 'no_page' END
     FROM page_views LEFT JOIN {{decode_page_views}} USING (partition_no, log_offset)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

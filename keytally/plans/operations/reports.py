@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.functions.instants import micros, micros_between
+from keytally.functions.instants import micros, micros_between, utc_day
 from keytally.operators.joins import lookup
 from keytally.operators.ordered import KeyOrder, previous, running_max
-from keytally.operators.records import POSITION
+from keytally.operators.records import POSITION, keyed
 from keytally.operators.skew import HotKeys
 from keytally.plans.bank import records as bank
 from keytally.plans.pages import records as page
 from keytally.plans.payments import records as payment
 from keytally.plans.transactions import is_fatal
 from keytally.plans.votes import records as vote
+from keytally.plans.words.records import words
 from keytally.sources.catalog import stack_sources
 from keytally.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ LATENESS_BUCKETS = {
 }
 
 # Per topic, the function that adds the ``reason`` for which its application cannot use a record.
-_JUDGES = {
+_VALIDATORS = {
     "text_lines": lambda lines: lines.withColumn("reason", F.when(F.isnull("msg_value"), "null_value")),
     "color_votes": vote.with_reason,
     "bank_transactions": bank.decode,
@@ -55,8 +56,8 @@ def offset_range() -> list[Column]:
 def rejects(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The records that the applications cannot use, from their input topics by name."""
     columns = [*POSITION, "msg_key", "msg_value", "reason"]
-    judged = {name: _JUDGES[name](records).select(columns) for name, records in topics.items()}
-    return stack_sources(judged).where("reason IS NOT NULL")
+    checked = {name: _VALIDATORS[name](records).select(columns) for name, records in topics.items()}
+    return stack_sources(checked).where("reason IS NOT NULL")
 
 
 def strict_stops(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,7 +92,7 @@ def partition_health(records: DataFrame) -> DataFrame:
     offsets = neighbours.groupBy(*PARTITION).agg(
         *offset_range(), F.count_if(missing > 0).alias("gaps"), F.max(missing).alias("widest_gap")
     )
-    per_key = records.where("msg_key IS NOT NULL").groupBy(*PARTITION, "msg_key").count()
+    per_key = keyed(records).groupBy(*PARTITION, "msg_key").count()
     keys = per_key.groupBy(*PARTITION).agg(
         F.count("*").alias("distinct_keys"),
         F.min(F.struct(-F.col("count"), "msg_key"))["msg_key"].alias("top_key"),
@@ -113,6 +114,42 @@ def lateness(records: DataFrame) -> DataFrame:
     return buckets.select("source", "bucket", "records", share.alias("share"), "max_lateness_us")
 
 
+def split_keys(records: DataFrame) -> DataFrame:
+    """The keys whose records lie in several partitions, with the partition that holds most of them.
+
+    Offsets do not order such a key's records, and a consumer that keeps its state per partition
+    would hold several partial results for it.
+    """
+    per_partition = keyed(records).groupBy(*PARTITION, "msg_key").count()
+    per_key = per_partition.groupBy("source", "msg_key").agg(
+        F.count("*").alias("partitions"),
+        F.min(F.struct(-F.col("count"), "partition_no"))["partition_no"].alias("home_partition"),
+        F.sum("count").alias("records"),
+        (F.sum("count") - F.max("count")).alias("stray_records"),
+    )
+    return per_key.where("partitions > 1")
+
+
+def state_growth(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per input topic and day, the keys that are new to its application's state, and all up to then."""
+
+    def dated(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(utc_day("log_time").alias("log_day"), F.col(key).alias("key"))
+
+    keys = stack_sources(
+        {
+            "text_lines": words(topics["text_lines"], drop_empty=False).withColumnRenamed("word", "key"),
+            "color_votes": dated(vote.votes(topics["color_votes"]), "user_id"),
+            "bank_transactions": dated(bank.postings(topics["bank_transactions"]), "account"),
+            "payment_transactions": dated(payment.payments(topics["payment_transactions"]), "transaction_id"),
+            "page_views": dated(page.long_views(topics["page_views"]), "page"),
+        }
+    )
+    first_days = keys.groupBy("source", "key").agg(F.min("log_day").alias("log_day"))
+    daily = first_days.groupBy("source", "log_day").agg(F.count("*").alias("new_keys"))
+    return daily.withColumn("keys", F.sum("new_keys").over(Window.partitionBy("source").orderBy("log_day")))
+
+
 def archive_contents(archive: DataFrame) -> DataFrame:
     """What an archive holds per topic, day and partition."""
     return archive.groupBy("source", "log_day", "partition_no").agg(

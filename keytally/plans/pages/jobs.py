@@ -34,7 +34,9 @@ def publish_views(outbox: DataFrame, topic: Topic, set_aside_path: str, batch_na
     """
     set_aside = BatchFolder(outbox.sparkSession, set_aside_path, outbox.schema.toDDL())
     set_aside.append(outbox.where("user_id IS NULL"), batch_name)
-    topic.publish(page.encode_sends(outbox.where("user_id IS NOT NULL")), batch_name, ["send_id"])
+    # Numbering the attempts lets even the countless copies of one send be shared among tasks.
+    with cached(outbox.where("user_id IS NOT NULL").withColumn("attempt", F.monotonically_increasing_id())) as rows:
+        topic.publish(page.encode_sends(rows), batch_name, ["send_id", "attempt"])
 
 
 def count_page_views(

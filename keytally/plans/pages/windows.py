@@ -26,9 +26,16 @@ PARTITION_CLOCKS = ViewSpec("partition_clocks", "partition_no int", "stream_time
 LATE_VIEW_SCHEMA = "partition_no int, log_offset bigint, log_time timestamp, page string, stream_time timestamp"
 
 
-def count_per_window(app: Application, records: DataFrame, length: str = "60 seconds") -> None:
-    """Keep ``WINDOW_COUNTS`` current. A late view updates its window however old that is."""
-    keep_view(app, WINDOW_COUNTS, _window_counts(records, length))
+def count_per_window(
+    app: Application, records: DataFrame, length: str = "60 seconds", watermark: str | None = None
+) -> None:
+    """Keep ``WINDOW_COUNTS`` current. A late view updates its window however old that is.
+
+    A ``watermark`` such as ``"3 days"`` bounds the state instead: older windows keep their stored
+    counts, and views that arrive for them are no longer counted.
+    """
+    timed = records.withWatermark("log_time", watermark) if watermark else records
+    keep_view(app, WINDOW_COUNTS, _window_counts(timed, length))
 
 
 def keep_hourly_leaders(app: Application, records: DataFrame, size: int = 3) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.operators.records import SOURCE_HEADERS, as_table, at_source_position
+from keytally.operators.records import SOURCE_HEADERS, at_source_position
 from keytally.plans.payments import jobs, reports
 from keytally.plans.payments.records import STATISTICS, decode_statistics, encode_statistics, with_average
 from keytally.sources.catalog import table

@@ -14,6 +14,7 @@ from keytally.operators.records import LOG_ORDER, keyed, last_per_key
 from keytally.plans.tables.reports import value_history
 from keytally.sources.batches import BatchFolder
 from keytally.sources.scratch import cached
+from keytally.sources.topics import FolderTopic
 from keytally.sources.views import KeyedView, ViewSpec
 from keytally.streaming.application import Application
 from keytally.streaming.quarantine import quarantine_of, usable_records
@@ -76,15 +77,13 @@ def write_history(records: DataFrame, path: str) -> DataFrame:
     return history.read_last()
 
 
-def compact(records: DataFrame, path: str, keep_deletions: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Store only each key's last record per partition at ``path``, and return the stored records.
+def compact(records: DataFrame, target: FolderTopic, keep_deletions: timedelta = timedelta(hours=24)) -> None:
+    """Write only each key's last record per partition to the new topic ``target``, in one commit.
 
     A deletion is kept while it is within ``keep_deletions`` of the topic's newest record, so that
-    slow readers still see it. Each run writes a whole new version, which replaces the last at once.
+    slow readers still see it. Once ``target`` is complete, a rerun leaves it alone.
     """
     horizon = records.agg(shift(F.max("log_time"), -keep_deletions)).scalar()
     last = last_per_key(keyed(records), ["partition_no", "msg_key"], ["log_offset"])
     survivors = last.where(F.col("msg_value").isNotNull() | (F.col("log_time") >= horizon))
-    versions = BatchFolder(records.sparkSession, path, records.schema.toDDL(), layout=["partition_no"])
-    versions.append(survivors.hint("rebalance", "partition_no").sortWithinPartitions("partition_no", "log_offset"))
-    return versions.read_last()
+    target.append(survivors.hint("rebalance", "partition_no"), "compaction")

@@ -13,6 +13,7 @@ from keytally.plans.periods import HANDOVER
 from keytally.plans.tables import jobs, reports
 from keytally.sources.catalog import table
 from keytally.sources.scratch import new_folder
+from keytally.sources.topics import FolderTopic
 from keytally.streaming.application import Application
 from keytally.streaming.replay import split_at
 
@@ -58,7 +59,9 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme topic shrunk to the last record per key, with the deletions of the last day."""
-    return jobs.compact(table(spark, data_dir, "user_themes").read(), new_folder(spark, "themes-compacted"))
+    compacted = FolderTopic(spark, new_folder(spark, "themes-compacted"), by_partition=True)
+    jobs.compact(table(spark, data_dir, "user_themes").read(), compacted)
+    return compacted.read()
 
 
 def count_topic_consumer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,11 @@ def pair_postings_with_views(
 
 def _postings(events: DataFrame) -> DataFrame:
     return events.where("is_posting").selectExpr(
-        "partition_no AS posting_partition", "log_offset AS posting_offset", "log_time AS posted_at", "account", "amount"
+        "partition_no AS posting_partition",
+        "log_offset AS posting_offset",
+        "log_time AS posted_at",
+        "account",
+        "amount",
     )
 
 

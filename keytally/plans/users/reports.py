@@ -23,13 +23,18 @@ def views_with_color(view_records: DataFrame, vote_lines: DataFrame) -> DataFram
 def overview(vote_lines: DataFrame, bank_records: DataFrame, view_records: DataFrame) -> DataFrame:
     """One row per user known to any topic: favourite colour, balance and page views.
 
-    Each side is reduced to one row per user first, and the joins reuse that partitioning.
+    Postings and views share one aggregate, and its join with the colours needs no further shuffle.
     """
     colors = last_per_key(votes(vote_lines), ["user_id"], TIME_ORDER).select("user_id", "color")
-    balances = postings(bank_records).groupBy(F.col("account").alias("user_id")).agg(F.sum("amount").alias("balance"))
-    visits = (
-        views(keyed(view_records))
+    amounts = postings(bank_records).selectExpr("account AS user_id", "amount")
+    visits = views(keyed(view_records)).select("user_id", "log_time")
+    activity = (
+        amounts.unionByName(visits, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.max("log_time").alias("last_viewed"), F.count("*").alias("views"))
+        .agg(
+            F.sum("amount").alias("balance"),
+            F.max("log_time").alias("last_viewed"),
+            F.count("log_time").alias("views"),
+        )
     )
-    return colors.join(balances, "user_id", "full").join(visits, "user_id", "full").fillna({"views": 0})
+    return colors.join(activity, "user_id", "full").fillna({"views": 0})

@@ -58,10 +58,10 @@ def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per language over stored documents, keeping words of any script whole."""
-    return reports.words_by_language(table(spark, data_dir, "documents").read())
+    return reports.words_by_language(table(spark, data_dir, "documents").read_spread())
 
 
 def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects that the text lines are about, each with its leading words."""
-    lines = subjects.tokenized(table(spark, data_dir, "text_lines").read())
+    lines = table(spark, data_dir, "text_lines").read()
     return subjects.leading_words(subjects.learn_subjects(lines), lines)

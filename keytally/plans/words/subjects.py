@@ -16,28 +16,27 @@ from pyspark.sql import functions as F
 from keytally.functions.constants import constant
 from keytally.functions.text import tokenize
 from keytally.operators.aggregates import top_per_group
+from keytally.operators.records import evaluate_once
 from keytally.sources.scratch import cached, materialize
 
 BUCKETS = 1024
 # Rare words correlate by chance, so this many mean variances are added to each word's own.
 _RARE_WORD_DAMPING = 2.0
+_PASSAGE_WORDS = 64
 _REFINEMENTS = 20
 
 
-def tokenized(lines: DataFrame) -> DataFrame:
-    """The ``words`` of every line that has any, and the ``buckets`` that they hash to."""
-    worded = lines.select(tokenize("msg_value", drop_empty=True).alias("words")).where("array_size(words) > 0")
-    return HashingTF(inputCol="words", outputCol="buckets", numFeatures=BUCKETS, binary=True).transform(worded)
-
-
 def learn_subjects(lines: DataFrame, subjects: int = 8) -> np.ndarray:
-    """From ``tokenized`` lines, how strongly each bucket (column) points to each subject (row)."""
-    # Scaling every line to unit length keeps a few very long lines from outweighing the rest.
-    with cached(Normalizer(inputCol="buckets", outputCol="line").transform(lines).select("line")) as vectors:
+    """How strongly each bucket of words (column) points to each subject (row)."""
+    # Long lines are cut into passages, so that the work grows with the text and not with its square.
+    starts = F.explode(F.sequence(F.lit(1), F.array_size("words"), F.lit(_PASSAGE_WORDS))).alias("start")
+    passages = _worded(lines).select("words", starts).withColumn("words", F.slice("words", "start", _PASSAGE_WORDS))
+    of_unit_length = Normalizer(inputCol="buckets", outputCol="unit").transform(_hashed(passages))
+    with cached(of_unit_length.select("unit")) as vectors:
         if vectors.count() < 2:
             return np.zeros((subjects, BUCKETS))
-        variance = vectors.select(Summarizer.variance(F.col("line"))).first()[0].toArray()
-        correlation = np.nan_to_num(Correlation.corr(vectors, "line").first()[0].toArray())
+        variance = vectors.select(Summarizer.variance(F.col("unit"))).first()[0].toArray()
+        correlation = np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
 
     trust = np.sqrt(variance / (variance + _RARE_WORD_DAMPING * variance.mean() + 1e-12))
     affinity = correlation * np.outer(trust, trust)
@@ -57,7 +56,7 @@ def leading_words(weights: np.ndarray, lines: DataFrame, size: int = 10) -> Data
     def score(of_subject: Column) -> Column:
         return F.aggregate("indices", F.lit(0.0), lambda so_far, bucket: so_far + of_subject[bucket])
 
-    indexed = lines.select("words", F.unwrap_udt("buckets")["indices"].alias("indices"))
+    indexed = _hashed(_worded(lines)).select("words", F.unwrap_udt("buckets")["indices"].alias("indices"))
     scored = indexed.withColumn("scores", F.transform(constant(weights.tolist(), "array<array<double>>"), score))
     assigned = scored.withColumn("subject_no", F.array_position("scores", F.array_max("scores")).cast("int"))
     occurrences = assigned.select("subject_no", F.explode("words").alias("word"))
@@ -75,6 +74,14 @@ def leading_words(weights: np.ndarray, lines: DataFrame, size: int = 10) -> Data
     )
 
 
+def _worded(lines: DataFrame) -> DataFrame:
+    return evaluate_once(lines, "words", tokenize("msg_value", drop_empty=True)).where("array_size(words) > 0")
+
+
+def _hashed(worded: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="buckets", numFeatures=BUCKETS, binary=True).transform(worded)
+
+
 def _split_by_direction(points: np.ndarray, groups: int) -> np.ndarray:
     """Per group, how far each of its own points reaches along the group's direction; 0 for the others.
 

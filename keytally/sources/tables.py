@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FEW_FILES = 8
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -18,6 +20,11 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
+    def read_spread(self) -> DataFrame:
+        """Like ``read``, for work that is heavy per row: a table of few files is dealt out to all cores."""
+        rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if len(rows.inputFiles()) < min(cores, _FEW_FILES) else rows
+
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """Every row from the oldest file on, in micro-batches of at most ``batch_limit`` files."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from keytally.sources.batches import BatchFolder
 
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 40
+
 
 @dataclass(frozen=True)
 class ViewSpec:
@@ -68,11 +71,21 @@ class KeyedView:
         self.read().createOrReplaceTempView(self.spec.name)
         return self.spec.name
 
+    def superseded_paths(self, keep_versions: int = 2) -> list[str]:
+        """The folders that the last ``keep_versions`` versions do not need, for an operator to expire.
+
+        A restart needs the last two. The names of expired batches are forgotten with their folders.
+        """
+        newest = self.version()
+        kept = range(max(0, newest - keep_versions) + 1, newest + 1)
+        needed = {number for version in kept for number in self._folders(version)}
+        return [f"{self._log.path}/batch={number}" for number in range(newest) if number not in needed]
+
     def _rows(self, version: int, matching: DataFrame | None = None) -> DataFrame:
         numbers = list(self._folders(version))
         rows = self._log.read_numbered(numbers)
         if numbers and matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
+            rows = rows.join(_key_filter(matching), matching.columns, "left_semi").select(rows.columns)
         if len(numbers) > 1:
             rows = self._newest(rows)
         return rows.where("NOT deleted").drop("deleted", "batch")
@@ -95,3 +108,9 @@ class KeyedView:
         while number >= since:
             yield number
             number -= self._span(number)
+
+
+def _key_filter(keys: DataFrame) -> DataFrame:
+    """The distinct keys; broadcast if they measure small, so that the view is scanned but not shuffled."""
+    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ROW)).first()[0] or 0
+    return F.broadcast(keys.distinct()) if size <= _MAX_BROADCAST_BYTES else keys.distinct()

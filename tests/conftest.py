@@ -8,6 +8,7 @@ import pytest
 from keytally.operators.skew import PIECE_ROWS_SETTING
 from keytally.session import build_session
 from keytally.streaming.application import Application
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,14 @@ def data_dir(tables) -> str:
     return str(tables / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder of small, awkward inputs."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def app(spark, tmp_path) -> Application:
     return Application(spark, str(tmp_path / "state"))

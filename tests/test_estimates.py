@@ -24,6 +24,11 @@ from tests.test_graphs import exact_ranks
 IN_TRAINING = "log_time < TIMESTAMP '2024-03-15'"
 
 
+@pytest.fixture(scope="module", params=["usual", "odd"])
+def data_dir(request, data_dir, odd_dir) -> str:
+    return data_dir if request.param == "usual" else odd_dir
+
+
 @pytest.fixture(scope="module")
 def exact(data_dir):
     """Runs SQL over the inputs and their decoded forms."""
@@ -53,13 +58,24 @@ def test_subjects_recover_planted_vocabularies(spark):
     dice = random.Random(1)
     vocabularies = [[f"{subject}{number}" for number in range(8)] for subject in ("sea", "law", "art", "gym")]
     texts = [" ".join(["The", "of", *dice.choices(dice.choice(vocabularies), k=6)]) for _ in range(1200)]
-    lines = subjects.tokenized(topic_frame(spark, [record(None, text) for text in [*texts, None, "", "?!"]]))
+    lines = topic_frame(spark, [record(None, text) for text in [*texts, None, "", "?!", "sea1 sea2 " * 100]])
     leading = defaultdict(list)
-    for subject, word in rows_of(subjects.leading_words(subjects.learn_subjects(lines, 4), lines, 8), "subject_no", "word"):
+    weights = subjects.learn_subjects(lines, 4)
+    for subject, word in rows_of(subjects.leading_words(weights, lines, 8), "subject_no", "word"):
         leading[subject].append(word)
     assert sorted(leading.values()) == sorted(vocabularies)
 
 
+def test_leading_words_are_ranked_and_counted_exactly(spark, data_dir, exact):
+    truth = dict(exact("SELECT word, count(*) FROM line_words GROUP BY word"))
+    ranks, listed = defaultdict(list), Counter()
+    for subject, rank, word, occurrences, _ in rows_of(words.line_topics(spark, data_dir)):
+        ranks[subject].append(rank)
+        listed[word] += occurrences
+    assert ranks == dict.fromkeys(range(1, 9), list(range(1, 11)))
+    assert all(0 < number <= truth[word] for word, number in listed.items())
+
+
 def test_page_viewers(spark, data_dir, exact):
     truth = exact("SELECT page, count(*), count(DISTINCT user_id) FROM views WHERE is_long GROUP BY page")
     expected = {page: (views, pytest.approx(viewers, rel=0.05, abs=1)) for page, views, viewers in truth}
@@ -79,9 +95,10 @@ def test_rolling_active_users(spark, data_dir, exact):
 
 
 def test_amount_percentiles(spark, data_dir, exact):
-    amounts = {day: np.array(values) for day, values in exact("SELECT log_time::DATE, list(amount) FROM payments GROUP BY 1")}
+    by_day = exact("SELECT log_time::DATE, list(amount) FROM payments GROUP BY 1 ORDER BY 1")
+    amounts = {day: np.array(values) for day, values in by_day}
     rows = rows_of(payments.approx_amount_quantiles(spark, data_dir))
-    assert [row[:3] for row in rows] == [(day, pct, len(amounts[day])) for day in sorted(amounts) for pct in (50, 90, 99)]
+    assert [row[:3] for row in rows] == [(day, pct, len(amounts[day])) for day in amounts for pct in (50, 90, 99)]
     for day, pct, size, amount in rows:
         assert amount in amounts[day]
         assert np.sum(amounts[day] < amount) <= (pct / 100 + 0.005) * size + 1
@@ -104,16 +121,23 @@ def test_rekeyed_views_are_numbered_by_time_within_the_partition_of_their_page(s
     rows = rows_of(pages.rekey_page_views(spark, data_dir))
     partition_of = {row[2]: row[4] for row in rows}
     next_offset, expected = Counter(), []
-    for *position, page in exact("SELECT partition_no, log_offset, page FROM views WHERE is_long ORDER BY log_time, 1, 2"):
+    in_order = exact("SELECT partition_no, log_offset, page FROM views WHERE is_long ORDER BY log_time, 1, 2")
+    for *position, page in in_order:
         expected.append((*position, page, "0", partition_of[page], next_offset[partition_of[page]]))
         next_offset[partition_of[page]] += 1
-    assert rows == sorted(expected) and set(next_offset) == set(range(16))
+    assert rows == sorted(expected)
+
+
+def test_rekeying_spreads_many_pages_over_all_partitions(spark, tables):
+    rekeyed = pages.rekey_page_views(spark, str(tables / "sf0.1")).select("new_partition", "msg_key").distinct()
+    sizes = mapping_of(rekeyed.groupBy("new_partition").count())
+    assert sizes.keys() == set(range(16)) and max(sizes.values()) <= sum(sizes.values()) / 8
 
 
 def test_page_rank(spark, data_dir, exact):
-    weights = {(source, target): n for source, target, n in exact("SELECT from_page, to_page, count(*) FROM moves GROUP BY ALL")}
-    moves_in, moves_out = (Counter(dict(exact(f"SELECT {end}, count(*) FROM moves GROUP BY 1"))) for end in ("to_page", "from_page"))
-    ranks = exact_ranks([page for (page,) in exact("SELECT DISTINCT page FROM views")], weights)
+    moves = exact("SELECT from_page, to_page FROM moves")
+    moves_out, moves_in = map(Counter, zip(*moves))
+    ranks = exact_ranks([page for (page,) in exact("SELECT DISTINCT page FROM views")], Counter(moves))
     expected = {page: (moves_in[page], moves_out[page], pytest.approx(rank, rel=1e-3)) for page, rank in ranks.items()}
     assert mapping_of(pages.page_rank(spark, data_dir)) == expected
 
@@ -148,7 +172,8 @@ def test_long_views_are_predicted_better_than_by_their_share(spark, data_dir, ex
 def test_next_pages_are_guessed_better_than_by_popularity(spark, data_dir, exact):
     targets = Counter(dict(exact(f"SELECT to_page, count(*) FROM moves WHERE {IN_TRAINING} GROUP BY 1")))
     rows = rows_of(pages.next_page_prediction(spark, data_dir))
-    assert [row[:4] for row in rows] == exact(f"SELECT * EXCLUDE (log_time) FROM moves WHERE NOT {IN_TRAINING} ORDER BY ALL")
+    held_out = exact(f"SELECT * EXCLUDE (log_time) FROM moves WHERE NOT {IN_TRAINING} ORDER BY ALL")
+    assert [row[:4] for row in rows] == held_out
     assert all(len(set(row[4]) & targets.keys()) == len(row[4]) == 3 for row in rows)
     popular = {page for page, _ in targets.most_common(3)}
     assert sum(row[3] in row[4] for row in rows) >= 2 * sum(row[3] in popular for row in rows)

@@ -33,6 +33,16 @@ def test_late_views_displace_a_leader_of_an_old_hour(app):
     assert leaders == [(at(0), 1, "c", 3), (at(0), 2, "a", 2), (at(DAY), 1, "z", 1)]
 
 
+@pytest.mark.parametrize(("watermark", "counted"), [(None, 2), ("1 hour", 1)])
+def test_old_windows_stay_open_unless_a_watermark_is_set(app, watermark, counted):
+    source = app.topic("in")
+    for seconds in ([0, MINUTE, DAY], [DAY], [59.999]):
+        views = [view("u", "/", seconds=second) for second in seconds]
+        windows.count_per_window(app, deliver(source, views), watermark=watermark)
+    counts = mapping_of(app.view(windows.WINDOW_COUNTS).read(), "window_start", "views")
+    assert counts == {at(0): counted, at(MINUTE): 1, at(DAY): 2}
+
+
 def test_any_record_closes_windows_in_its_own_partition(app):
     source = app.topic("in")
     clocks = [record(None, None, seconds=11 * MINUTE), record(None, None, seconds=11 * MINUTE - 0.001, partition=1)]
@@ -52,7 +62,7 @@ def test_an_idle_alert_is_raised_by_other_accounts_and_closed_by_its_own(app):
     assert rows_of(raised.read()) == [("quiet", at(0), at(DAY + 2), 7)]
 
 
-def test_unusual_amounts_are_judged_exactly_however_large_they_are(app):
+def test_unusual_amounts_are_scored_exactly_however_large_they_are(app):
     base = 2**31 - 100
     history = {"steady": [base] * 10, "on_the_line": [base - 1, base + 1] * 5, "young": [1, 2] * 4 + [1]}
     history["beyond"] = history["on_the_line"]
@@ -86,7 +96,8 @@ def test_the_count_consumer_prints_changes_and_ignores_stale_or_malformed_values
         return record(key, None if number is None else number.to_bytes(8, "big", signed=True), offset=offset)
 
     source = app.topic("in", value_type="binary")
-    tables.consume_counts(app, deliver(source, [count("a", 9, 5), count("a", 9, 5), count("b", 1, 6), count("c", None, 7)]))
+    first = [count("a", 9, 5), count("a", 9, 5), count("b", 1, 6), count("c", None, 7)]
+    tables.consume_counts(app, deliver(source, first))
     later = [count("a", -2, 8), count("b", None, 9), count("c", 4, 1), record("a", b"\x01", offset=10)]
     printed = tables.consume_counts(app, deliver(source, later))
     assert rows_of(printed.read()) == [("a=-2",), ("a=9",), ("b=1",), ("b=null",)]

@@ -165,8 +165,10 @@ def test_interval_join(spark, is_cut):
 
 
 def test_a_fold_without_merge_takes_every_row_in_order(spark, is_cut):
-    events = skewed_events(220)
-    fold = Fold("digest bigint, n int", (7, 0), ["id", "value"], lambda s, i, v: ((s[0] * 31 + i + (v or 0)) % 2**61, s[1] + 1))
+    def digest(state: tuple, number: int, value: int | None) -> tuple:
+        return (state[0] * 31 + number + (value or 0)) % 2**61, state[1] + 1
+
+    events, fold = skewed_events(220), Fold("digest bigint, n int", (7, 0), ["id", "value"], digest)
     starts = {"hot": (2**60 + 1, 5), "k1": (1, 1), "only stored": (3, 3)}
     stored = frame(spark, [(key, *state) for key, state in starts.items()], "key string, digest bigint, n int")
     folded = fold_by_key(frame(spark, events, EVENT_SCHEMA), ["key"], ["time", "id"], fold, stored)
@@ -189,7 +191,8 @@ def test_merging_pieces_equals_folding_in_one_go(spark, small_pieces):
 
 def test_frequent_items_keep_their_bounds_over_batches(spark):
     dice, capacity = random.Random(3), 6
-    batches = [[f"w{int(dice.paretovariate(0.6))}" for _ in range(300)], [], [f"u{n}" for n in range(90)], ["late"] * 200]
+    uneven = [f"w{int(dice.paretovariate(0.6))}" for _ in range(300)]
+    batches = [uneven, [], [f"once{number}" for number in range(90)], ["late"] * 200]
     summary = empty_frame(spark, FREQUENT_ITEMS_SCHEMA)
     for batch in batches:
         items = frame(spark, [(item,) for item in batch], "item string")

@@ -1,4 +1,4 @@
-"""Every query that has SQL beside it, compared with that SQL: as it is, with hot keys cut, and in batches."""
+"""The queries against their SQL: on usual, odd and empty inputs, with hot keys cut, and in batches."""
 
 from __future__ import annotations
 
@@ -23,7 +23,15 @@ CUTTING_HOT_KEYS = """
     changelog_per_record overdraft_episodes idle_account_alerts unusual_amount_alerts transaction_stats_changelog
     color_count_changelog table_history counter_daily_increase page_engagement page_count_with_grace page_click_depth
     custom_fold custom_fold_stream views_with_color_as_of stream_table_left_join posting_view_interval_join
-    partition_audit lateness_report strict_decode_stop
+    partition_audit lateness_report strict_decode_stop linked_account_groups publish_page_views
+""".split()
+OTHERS_WITH_EDGES = """
+    trending_words daily_top_words document_word_count daily_color_standings favorite_choice_count rejected_records
+    trailing_minute_page_count compact_topic table_upsert_merge balance_overflow_audit bank_outbox_to_balance
+""".split()
+SENSITIVE_TO_NO_INPUT = """
+    bank_balance global_transaction_stats idle_account_alerts daily_color_standings payment_rollup page_click_depth
+    linked_account_groups page_rank heavy_hitter_words account_clusters line_topics page_traffic_forecast
 """.split()
 
 # The streaming queries by the order in which their input must arrive; None is any order.
@@ -33,7 +41,9 @@ ARRIVAL_ORDERS = {
         hopping_payment_stats tumbling_page_count hourly_top_pages user_sessions decode_page_views idempotent_ingest
         table_regroup_count count_topic_consumer stream_table_left_join posting_view_interval_join topic_archive
     """.split(),
-    ("log_offset", "partition_no"): "transaction_stats_changelog unusual_amount_alerts custom_fold_stream page_count_with_grace".split(),
+    ("log_offset", "partition_no"): """
+        transaction_stats_changelog unusual_amount_alerts custom_fold_stream page_count_with_grace
+    """.split(),
     ("log_time",): ["idle_account_alerts", "word_count_coalesced_changelog"],
 }
 
@@ -48,8 +58,23 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", CUTTING_HOT_KEYS)
-def test_cutting_hot_keys_changes_nothing(spark, data_dir, small_pieces, name):
-    check(spark, name, data_dir)
+def test_cutting_hot_keys_changes_nothing(spark, odd_dir, small_pieces, name):
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", OTHERS_WITH_EDGES)
+def test_odd_rows(spark, odd_dir, name):
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_NO_INPUT)
+def test_empty_inputs(spark, odd_dir, tmp_path, name):
+    for file in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), tmp_path / file.name)
+    if name in QUERIES:
+        check(spark, name, tmp_path)
+    else:
+        assert all_queries()[name](spark, str(tmp_path)).collect() == []
 
 
 def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None, files: int = 3) -> None:
@@ -66,14 +91,16 @@ def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None,
             os.utime(folder / f"{number}.parquet", (1e9 + number * 1e7,) * 2)
 
 
-@pytest.mark.parametrize(("name", "order"), [(name, order) for order, names in ARRIVAL_ORDERS.items() for name in names])
-def test_batches_and_a_crash_change_nothing(spark, data_dir, tmp_path, monkeypatch, name, order):
+@pytest.mark.parametrize(
+    ("name", "order"), [(name, order) for order, names in ARRIVAL_ORDERS.items() for name in names]
+)
+def test_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name, order):
     undisturbed_run, stream = Application.run, ParquetTable.stream
 
     def run_with_a_crash(app, *args, **options):
         assert run_through_crash(app, lambda attempt: undisturbed_run(attempt, *args, **options))
 
-    split_into_files(data_dir, tmp_path, order)
+    split_into_files(odd_dir, tmp_path, order)
     monkeypatch.setattr(ParquetTable, "stream", lambda table, batch_limit=None: stream(table, batch_limit=1))
     monkeypatch.setattr(Application, "run", run_with_a_crash)
     check(spark, name, tmp_path)

@@ -26,14 +26,17 @@ def test_stale_and_repeated_changes_have_no_effect(spark, app):
     assert mapping_of(held_by_a_reader, "msg_key", "msg_value") == {"a": None, "b": "x"}
 
 
-def test_compaction_keeps_recent_deletions_and_is_stable(spark, tmp_path):
+def test_compaction_keeps_recent_deletions_and_is_stable(spark, app):
     records = [
         *(record("a", "old"), record("a", "", DAY), record("a", "elsewhere", partition=1), record(None, "x")),
         *(record("recent", None), record("gone", "x"), record("gone", None, -0.001)),
     ]
-    once = tables.compact(topic_frame(spark, records), str(tmp_path))
-    assert rows_of(once, "log_offset", "msg_value") == [(1, ""), (2, "elsewhere"), (4, None)]
-    assert rows_of(tables.compact(once, str(tmp_path))) == rows_of(once)
+    once, twice = (app.topic(name, by_partition=True) for name in ("once", "twice"))
+    for _ in range(2):
+        tables.compact(topic_frame(spark, records), once)
+    assert rows_of(once.read(), "log_offset", "msg_value") == [(1, ""), (2, "elsewhere"), (4, None)]
+    tables.compact(once.read(), twice)
+    assert rows_of(twice.read()) == rows_of(once.read())
 
 
 def test_statements_are_restated_when_a_backdated_posting_arrives(spark, tmp_path):

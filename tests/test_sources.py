@@ -53,6 +53,7 @@ def test_a_view_equals_a_dictionary_at_every_version(spark, tmp_path):
     wanted = frame(spark, [(1,), (1,), (2,)], "key int")
     assert mapping_of(view.before("b7", wanted)) == {key: states[7][key] for key in states[7].keys() & {1, 2}}
     assert {Path(file).parts[-3] for file in view.read().inputFiles()} == {"batch=7", "batch=8"}
+    assert [Path(path).name for path in view.superseded_paths(3)] == ["batch=0", "batch=1", "batch=2", "batch=4"]
     assert mapping_of(spark.table(view.register())) == states[9]
 
 
