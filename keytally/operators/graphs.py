@@ -18,7 +18,7 @@ from keytally.operators.joins import lookup
 from keytally.operators.skew import HotKeys
 from keytally.sources.scratch import materialize
 
-_RANK_STEPS_PER_WRITE = 8
+_RANK_STEPS_PER_WRITE = 9
 _HOPS_PER_WRITE = 4
 _LEVELS_PER_REWRITE = 16
 _LEADER_JUMPS = 2

@@ -19,11 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left") -
     The rows of a hot key are salted over several tasks, and only that key's table row is copied.
     Nothing is forced into a broadcast: Spark chooses one when it finds the table small enough.
     """
-    if not hot.cuts:
-        return rows.join(table, list(hot.keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.piece_count()))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return salted.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
+    rows, table, salt = _salted(rows, table, hot, "_salt")
+    return rows.join(table, [*hot.keys, *salt], how).drop(*salt)
 
 
 def as_of_join(
@@ -58,11 +55,23 @@ def interval_join(
 ) -> DataFrame:
     """The pairs with equal ``key`` whose earlier row lies up to ``within`` before the later one.
 
-    Both ends are included. Rows meet by key and time slot, so a hot key is spread over its slots
-    and only rows of neighbouring slots are ever compared.
+    Both ends are included. Rows meet by key and time slot, so only those of neighbouring slots are
+    ever compared. A hot key is spread over its slots, and salted where one slot is hot on either side.
     """
-    own_slot = floor_to(later_time, within)
-    probes = later.withColumn("_slot", F.explode(F.array(own_slot, shift(own_slot, -within))))
-    slotted = earlier.withColumn("_slot", floor_to(earlier_time, within))
+    keys, own_slot = [key, "_slot"], floor_to(later_time, within)
+    later = later.withColumn("_slot", F.explode(F.array(own_slot, shift(own_slot, -within))))
+    earlier = earlier.withColumn("_slot", floor_to(earlier_time, within))
+    hot_later, hot_earlier = HotKeys.find(later, keys), HotKeys.find(earlier, keys)
+    later, earlier, later_salt = _salted(later, earlier, hot_later, "_later_salt")
+    earlier, later, earlier_salt = _salted(earlier, later, hot_earlier, "_earlier_salt")
+    helpers = ["_slot", *later_salt, *earlier_salt]
     in_range = micros_between(earlier_time, later_time).between(0, micros(within))
-    return probes.join(slotted, [key, "_slot"]).where(in_range).drop("_slot")
+    return later.join(earlier, [key, *helpers]).where(in_range).drop(*helpers)
+
+
+def _salted(rows: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Scatter the hot keys of ``rows`` and copy those of ``other``. Returns both, and any new join key."""
+    if not hot.cuts:
+        return rows, other, []
+    scattered = rows.withColumn(salt, F.pmod(F.hash(*rows.columns), hot.piece_count()))
+    return scattered, other.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))), [salt]

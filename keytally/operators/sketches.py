@@ -53,9 +53,8 @@ class CountMin:
 
     SCHEMA = "sketch_row int, cell int, occurrences bigint"
 
-    def build(self, rows: DataFrame, item: str) -> DataFrame:
-        """The sketch of the column ``item``. Sketches merge by adding up equal cells."""
-        counts = rows.groupBy(item).count()
+    def build(self, counts: DataFrame, item: str) -> DataFrame:
+        """The sketch of rows of ``item`` and ``count``. Sketches merge by adding up equal cells."""
         cells = counts.select("count", self._cells(item))
         return cells.groupBy("sketch_row", "cell").agg(F.sum("count").alias("occurrences"))
 

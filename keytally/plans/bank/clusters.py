@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.plans.bank.records import postings
@@ -15,6 +15,9 @@ FEATURES = ("log_count", "log_size", "debit_share")
 # One row per cluster. Features are divided by ``scale`` before they are compared with ``mean``.
 MODEL_SCHEMA = "cluster_no int, scale array<double>, mean array<double>"
 
+_STARTS = 5
+_GOOD_SHARE_UNEXPLAINED = 0.45
+
 
 def account_features(records: DataFrame) -> DataFrame:
     """Per account: the log of its number of postings, their mean log size, and the share of debits."""
@@ -29,7 +32,7 @@ def account_features(records: DataFrame) -> DataFrame:
     )
 
 
-def learn_clusters(features: DataFrame, model_path: str, clusters: int = 4, seed: int = 1) -> None:
+def learn_clusters(features: DataFrame, model_path: str, clusters: int = 4) -> None:
     """Fit k-means to the standardised features, and save the scaling and the cluster means."""
     spark = features.sparkSession
     accounts, *deviations = features.agg(F.count("*"), *[F.stddev_pop(name) for name in FEATURES]).first()
@@ -37,7 +40,7 @@ def learn_clusters(features: DataFrame, model_path: str, clusters: int = 4, seed
     if accounts:
         scale = [deviation if deviation > 1e-12 else 1.0 for deviation in deviations]
         points = array_to_vector(F.array(*[F.col(name) / by for name, by in zip(FEATURES, scale)]))
-        fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3).fit(features.select(points.alias("features")))
+        fitted = _fit(features.select(points.alias("features")), clusters, accounts * len(FEATURES))
         means = [
             {"cluster_no": number, "scale": scale, "mean": mean}
             for number, mean in enumerate(sorted(centre.tolist() for centre in fitted.clusterCenters()))
@@ -51,9 +54,19 @@ def assign_clusters(features: DataFrame, model_path: str) -> DataFrame:
     model = BatchFolder(features.sparkSession, model_path, MODEL_SCHEMA).read_last()
     clusters = model.agg(F.collect_list(F.struct("cluster_no", "scale", "mean"))).scalar()
 
-    def by_distance(cluster):
+    def by_distance(cluster: Column) -> Column:
         gaps = [F.col(name) / cluster["scale"][i] - cluster["mean"][i] for i, name in enumerate(FEATURES)]
         return F.struct(sum(gap * gap for gap in gaps).alias("distance"), cluster["cluster_no"].alias("number"))
 
     nearest = F.array_min(F.transform("_clusters", by_distance))["number"]
     return features.withColumn("_clusters", clusters).withColumn("cluster_no", nearest).drop("_clusters")
+
+
+def _fit(points: DataFrame, clusters: int, total_variance: float) -> KMeansModel:
+    """K-means can waste a cluster on one outlier, so a poor fit is tried again from another start."""
+    fits = []
+    for seed in range(_STARTS):
+        fits.append(KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3).fit(points))
+        if fits[-1].summary.trainingCost <= _GOOD_SHARE_UNEXPLAINED * total_variance:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -33,7 +33,7 @@ def changelog_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that the balance application publishes, by the posting that caused it."""
     app = Application.fresh(spark, "bank-updates")
     output = app.topic("balance_updates", headers=CAUSE_HEADERS)
-    jobs.keep_balances(app, _topic(spark, data_dir).stream(), output)
+    jobs.keep_balances(app, _topic(spark, data_dir).stream_in_order(), output)
     return output.read().select(*at_source_position(), "msg_key", "msg_value")
 
 
@@ -116,13 +116,13 @@ def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed postings that lie over four deviations from their account's earlier ones."""
     app = Application.fresh(spark, "amount-alerts")
-    return alerts.flag_unusual_amounts(app, _topic(spark, data_dir).stream()).read()
+    return alerts.flag_unusual_amounts(app, _topic(spark, data_dir).stream_in_order()).read()
 
 
 def idle_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of over a day in which an account was silent, with the balance left standing."""
     app = Application.fresh(spark, "idle-alerts")
-    alerts.flag_idle_accounts(app, _topic(spark, data_dir).stream())
+    alerts.flag_idle_accounts(app, _topic(spark, data_dir).stream_in_order())
     return app.view(alerts.IDLE_ALERTS).read()
 
 

@@ -84,21 +84,14 @@ def strict_stops(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def partition_health(records: DataFrame) -> DataFrame:
     """Per partition: its offsets and their gaps, its number of keys and its hottest key."""
-    positions = records.select(*PARTITION, "log_offset")
-    neighbours = KeyOrder.profile(positions, PARTITION, ["log_offset"]).annotate(
-        positions, lower=previous("log_offset")
-    )
-    missing = F.coalesce(F.col("log_offset") - F.col("lower") - 1, F.lit(0))
-    offsets = neighbours.groupBy(*PARTITION).agg(
-        *offset_range(), F.count_if(missing > 0).alias("gaps"), F.max(missing).alias("widest_gap")
-    )
     per_key = keyed(records).groupBy(*PARTITION, "msg_key").count()
     keys = per_key.groupBy(*PARTITION).agg(
         F.count("*").alias("distinct_keys"),
         F.min(F.struct(-F.col("count"), "msg_key"))["msg_key"].alias("top_key"),
         F.max("count").alias("top_key_records"),
     )
-    return offsets.join(keys, list(PARTITION), "left").fillna({"distinct_keys": 0, "top_key_records": 0})
+    health = _offset_gaps(records).join(keys, list(PARTITION), "left")
+    return health.fillna({"distinct_keys": 0, "top_key_records": 0})
 
 
 def lateness(records: DataFrame) -> DataFrame:
@@ -158,3 +151,21 @@ def archive_contents(archive: DataFrame) -> DataFrame:
         F.count_if(F.isnull("msg_value")).alias("null_values"),
         F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
     )
+
+
+def _offset_gaps(records: DataFrame) -> DataFrame:
+    """Offsets are first packed into one bitmap per block of 64, so that far fewer rows need sorting."""
+    in_blocks = records.select(*PARTITION, "log_offset", F.shiftright("log_offset", 6).alias("block"))
+    bitmap = F.expr("bit_or(shiftleft(1L, int(log_offset & 63)))")
+    # The lengths of the runs of zeros between the block's first and last offset.
+    holes = F.transform(F.regexp_extract_all(F.btrim(F.bin(bitmap), F.lit("0")), F.lit("0+"), 0), F.length)
+    blocks = in_blocks.groupBy(*PARTITION, "block").agg(*offset_range(), holes.alias("holes"))
+    linked = KeyOrder.profile(in_blocks, PARTITION, ["block"]).annotate(blocks, lower=previous("last_offset"))
+    hole_before = F.coalesce(F.col("first_offset") - F.col("lower") - 1, F.lit(0))
+    return linked.groupBy(*PARTITION).agg(
+        F.sum("records").alias("records"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.sum(F.array_size("holes")) + F.count_if(hole_before > 0)).alias("gaps"),
+        F.max(F.greatest(hole_before, F.array_max("holes"))).alias("widest_gap"),
+    )

@@ -100,7 +100,7 @@ def tumbling_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_count_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long views per page and minute, split by whether they came within ten minutes' grace."""
     app = Application.fresh(spark, "page-grace")
-    windows.count_with_grace(app, _topic(spark, data_dir).stream())
+    windows.count_with_grace(app, _topic(spark, data_dir).stream_in_order())
     return app.view(windows.GRACE_COUNTS).read()
 
 
@@ -121,7 +121,7 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's smoothed view duration and streaks of long views, folded over the stream."""
     app = Application.fresh(spark, "habits")
-    audience.keep_habits(app, _topic(spark, data_dir).stream())
+    audience.keep_habits(app, _topic(spark, data_dir).stream_in_order())
     return app.view(audience.HABITS).read().drop("opening_streak")
 
 

@@ -29,7 +29,7 @@ def transaction_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame
     """Every update that the statistics application publishes, by the payment that caused it."""
     app = Application.fresh(spark, "transaction-updates")
     output = app.topic("statistics_updates", headers=SOURCE_HEADERS)
-    jobs.keep_statistics(app, _topic(spark, data_dir).stream(), output)
+    jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(), output)
     return decode_statistics(output.read()).select(*at_source_position(), "transaction_id", *STATISTICS)
 
 

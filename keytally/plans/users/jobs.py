@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,23 +58,22 @@ def pair_postings_with_views(
     """
     events, pairs = app.view(ACCOUNT_EVENTS), app.view(VIEWS_BEFORE_POSTINGS)
 
-    def matches(posting_side: DataFrame, view_side: DataFrame) -> DataFrame:
-        return interval_join(_postings(posting_side), _views(view_side), "account", "posted_at", "viewed_at", within)
+    def matches(posting_side: DataFrame, view_side: DataFrame, posted_before: bool) -> DataFrame:
+        found = interval_join(_postings(posting_side), _views(view_side), "account", "posted_at", "viewed_at", within)
+        return found.drop("posted_at", "viewed_at").withColumn("posted_before", F.lit(posted_before))
 
     def join(batch: DataFrame, origin: str) -> None:
-        earlier = events.before(origin)
         if events.version():
             reach = batch.agg(utc_day(shift(F.min("log_time"), -within)), utc_day(shift(F.max("log_time"), within)))
-            earlier = earlier.where(F.col("log_day").between(*reach.first()))
-        with (
-            cached(matches(batch, batch.unionByName(earlier))) as of_new_postings,
-            cached(matches(earlier, batch)) as of_old_postings,
-        ):
-            unmatched = _postings(batch).join(of_new_postings.select(_POSTING).distinct(), _POSTING, "left_anti")
-            withdrawn = of_old_postings.select(*_POSTING, F.lit(True).alias("withdrawn")).distinct()
-            changes = of_new_postings.unionByName(of_old_postings)
-            for more in (unmatched, withdrawn):
-                changes = changes.unionByName(more, allowMissingColumns=True)
+            earlier = events.before(origin).where(F.col("log_day").between(*reach.first()))
+            found = matches(batch, batch.unionByName(earlier), False).unionByName(matches(earlier, batch, True))
+        else:
+            found = matches(batch, batch, False)
+        with cached(found):
+            matched = found.select(*_POSTING, "posted_before").distinct()
+            unmatched = _postings(batch).join(matched, _POSTING, "left_anti")
+            withdrawn = matched.where("posted_before").withColumn("withdrawn", F.lit(True))
+            changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [found, unmatched, withdrawn])
             pairs.upsert(changes, origin, deleted=F.isnotnull("withdrawn"))
         events.upsert(batch, origin)
 

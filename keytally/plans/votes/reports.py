@@ -28,8 +28,8 @@ def choice_counts(votes: DataFrame) -> DataFrame:
 
 def count_changelog(votes: DataFrame) -> DataFrame:
     """Every addition to and retraction from the counts, with the colour's count after it."""
-    by_color = KeyOrder.profile(votes, ["color"], TIME_ORDER)
-    counted = by_color.annotate(_deltas(votes), users=running_sum("delta"))
+    deltas = materialize(_as_deltas(_with_previous_color(votes).where("color IS DISTINCT FROM previous_color")))
+    counted = KeyOrder.profile(deltas, ["color"], TIME_ORDER).annotate(deltas, users=running_sum("delta"))
     return counted.select(*POSITION, "color", "user_id", "delta", "users")
 
 
@@ -46,14 +46,15 @@ def switch_matrix(votes: DataFrame) -> DataFrame:
 
 def daily_standings(votes: DataFrame, colors: Sequence[str] = ALLOWED_COLORS) -> DataFrame:
     """The users per colour at the end of every day from the first vote to the last."""
-    dated = votes.withColumn("log_day", utc_day("log_time"))
-    days = dated.agg(F.explode(F.sequence(F.min("log_day"), F.max("log_day"))).alias("log_day"))
-    calendar = days.select("log_day", F.explode(F.lit(list(colors))).alias("color"), F.lit(0).alias("delta"))
     # Only a user's last vote of a day matters, which leaves even the busiest one row per day.
-    closing = last_per_key(dated, ["user_id", "log_day"], TIME_ORDER)
+    closing = last_per_key(votes.withColumn("log_day", utc_day("log_time")), ["user_id", "log_day"], TIME_ORDER)
     day_before = F.lag("color").over(Window.partitionBy("user_id").orderBy("log_day"))
-    deltas = _as_deltas(closing.withColumn("previous_color", day_before)).select(calendar.columns)
-    daily = deltas.union(calendar).groupBy("log_day", "color").agg(F.sum("delta").alias("net_change"))
+    steps = _as_deltas(closing.withColumn("previous_color", day_before))
+    changes = materialize(steps.groupBy("log_day", "color").agg(F.sum("delta").alias("delta")))
+
+    days = changes.agg(F.explode(F.sequence(F.min("log_day"), F.max("log_day"))).alias("log_day"))
+    calendar = days.select("log_day", F.explode(F.lit(list(colors))).alias("color"), F.lit(0).alias("delta"))
+    daily = changes.union(calendar).groupBy("log_day", "color").agg(F.sum("delta").alias("net_change"))
     users = F.sum("net_change").over(Window.partitionBy("color").orderBy("log_day"))
     return daily.select("log_day", "color", users.alias("users"), "net_change")
 
@@ -62,14 +63,9 @@ def _with_previous_color(votes: DataFrame) -> DataFrame:
     return KeyOrder.profile(votes, ["user_id"], TIME_ORDER).annotate(votes, previous_color=previous("color"))
 
 
-def _deltas(votes: DataFrame) -> DataFrame:
-    return _as_deltas(_with_previous_color(votes))
-
-
 def _as_deltas(steps: DataFrame) -> DataFrame:
-    """A change of mind as -1 for the old colour and +1 for the new; a first vote as +1 alone."""
-    changes = steps.where("color IS DISTINCT FROM previous_color")
-    deltas = changes.withColumnRenamed("color", "new_color").selectExpr(
+    """Each vote as +1 for its colour and, unless it is the user's first, -1 for the previous colour."""
+    deltas = steps.withColumnRenamed("color", "new_color").selectExpr(
         "*", "stack(2, previous_color, -1, new_color, 1) AS (color, delta)"
     )
     return deltas.where("color IS NOT NULL").drop("previous_color", "new_color")

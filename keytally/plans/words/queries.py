@@ -9,7 +9,7 @@ from keytally.plans.words import jobs, reports, subjects
 from keytally.plans.words.records import words
 from keytally.sources.batches import BatchFolder
 from keytally.sources.catalog import table
-from keytally.sources.scratch import new_folder
+from keytally.sources.scratch import materialize, new_folder
 from keytally.streaming.aggregates import with_published_count
 from keytally.streaming.application import Application
 
@@ -25,7 +25,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_coalesced_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update log of the word counts when they are flushed once per day."""
     app = Application.fresh(spark, "word-flushes")
-    jobs.flush_counts_daily(app, table(spark, data_dir, "text_lines").stream())
+    jobs.flush_counts_daily(app, table(spark, data_dir, "text_lines").stream_in_order())
     return app.view(jobs.FLUSH_LOG).read()
 
 
@@ -38,12 +38,12 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's frequency as a stored sketch of fixed size answers it."""
-    occurrences = words(table(spark, data_dir, "text_lines").read())
+    vocabulary = materialize(words(table(spark, data_dir, "text_lines").read()).groupBy("word").count())
     count_min = CountMin()
     store = BatchFolder(spark, new_folder(spark, "word-sketch"), CountMin.SCHEMA)
-    store.append(count_min.build(occurrences, "word"))
+    store.append(count_min.build(vocabulary, "word"))
     sketch = store.read_last()
-    return count_min.estimate(sketch, occurrences, "word").withColumn("total_words", count_min.total(sketch))
+    return count_min.estimate(sketch, vocabulary, "word").withColumn("total_words", count_min.total(sketch))
 
 
 def daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

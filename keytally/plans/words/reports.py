@@ -25,15 +25,16 @@ def surging_words(lines: DataFrame, min_occurrences: int = 5, min_growth: float
 
     Days that follow a day without any text have nothing to compare with and are left out.
     """
-    counts = daily_counts(lines)
+    # Both uses of the counts read the same columns under the same filter, so Spark computes them once.
+    counts = daily_counts(lines).where("log_day IS NOT NULL")
     day_before = Window.partitionBy("word").orderBy(F.unix_date("log_day")).rangeBetween(-1, -1)
     compared = counts.withColumn(
         "previous_occurrences", F.coalesce(F.sum("occurrences").over(day_before), F.lit(0))
     ).withColumn("growth", F.col("occurrences") / (F.col("previous_occurrences") + 1))
     surges = compared.where((F.col("occurrences") >= min_occurrences) & (F.col("growth") >= min_growth))
-    # Using the counts, and not just their days, lets Spark reuse the shuffle that made them.
     days_with_text = counts.groupBy("log_day").agg(F.sum("occurrences").alias("total")).where("total > 0")
-    return surges.join(days_with_text.select(F.date_add("log_day", 1).alias("log_day")), "log_day", "left_semi")
+    follows_text = F.date_sub("log_day", 1) == F.col("day")
+    return surges.join(days_with_text.select(F.col("log_day").alias("day")), follows_text, "left_semi")
 
 
 def words_by_language(documents: DataFrame, word_chars: str = UNICODE_WORD, drop_empty: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 _FEW_FILES = 8
+_BATCH_BYTES_PER_CORE = 2**30
 
 
 @dataclass(frozen=True)
@@ -25,10 +26,19 @@ class ParquetTable:
         rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores) if len(rows.inputFiles()) < min(cores, _FEW_FILES) else rows
 
-    def stream(self, batch_limit: int | None = None) -> DataFrame:
-        """Every row from the oldest file on, in micro-batches of at most ``batch_limit`` files."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if batch_limit:
-            reader = reader.option("maxFilesPerTrigger", batch_limit)
+    def stream(self) -> DataFrame:
+        """Every row from the oldest file on, in micro-batches whose size follows the number of cores."""
+        return self._stream(maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+
+    def stream_in_order(self, batch_limit: int | None = None) -> DataFrame:
+        """The stream for jobs that depend on order, which they can restore only within a micro-batch.
+
+        All files that are there arrive together. If older files are known to hold earlier records,
+        ``batch_limit`` may bound the number of files per batch.
+        """
+        return self._stream(maxFilesPerTrigger=batch_limit) if batch_limit else self._stream()
+
+    def _stream(self, **limits: int) -> DataFrame:
         # By default a file is ignored if it is a week older than the newest one seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limits)
+        return reader.schema(self.schema).parquet(self.path)

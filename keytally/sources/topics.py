@@ -68,7 +68,7 @@ class FolderTopic:
         return ParquetTable(self.spark, self.path, self.schema).read()
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        return ParquetTable(self.spark, self.path, self.schema).stream(batch_limit)
+        return ParquetTable(self.spark, self.path, self.schema).stream_in_order(batch_limit)
 
     def publish(self, records: DataFrame, origin: str | None = None, order: Sequence[str] = ()) -> None:
         """Append records as one batch, giving each a partition by its key and the next offset there.

@@ -17,19 +17,34 @@ from keytally.sources.scratch import cached, new_folder
 from keytally.sources.topics import FolderTopic
 from keytally.sources.views import KeyedView, ViewSpec
 
-# No aggregate here ever expires, so state must not be limited by the heap. A session's own
-# values for these settings take precedence.
-STATE_STORE_DEFAULTS = {
+# The settings under which streams run, unless the session has values of its own for them.
+STREAM_DEFAULTS = {
+    # No aggregate ever expires, so state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, even a tiny cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _POLL_SECONDS = 1
+_STOP_GRACE_SECONDS = 60
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 
+@dataclass(frozen=True)
+class _Stage:
+    query: StreamingQuery
+    # Set while no batch handler is at work; None for a stage that has no handler.
+    between_batches: threading.Event | None = None
+
+    def stop(self) -> None:
+        if self.between_batches:
+            self.between_batches.wait(_STOP_GRACE_SECONDS)
+        self.query.stop()
+
+
 @dataclass
 class Application:
     """A streaming job's identity: the folder that holds its progress, views and quarantine.
@@ -46,7 +61,7 @@ class Application:
     folder: str
     flush_interval: str | None = None
     after_batch: Callable[[int], None] | None = None
-    _running: list[StreamingQuery] = field(default_factory=list, repr=False)
+    _running: list[_Stage] = field(default_factory=list, repr=False)
     _stop_requested: threading.Event = field(default_factory=threading.Event, repr=False)
 
     @classmethod
@@ -79,32 +94,39 @@ class Application:
         topics recognise it. That makes their content exactly-once.
         """
         stream_id: Future[str] = Future()
+        between_batches = threading.Event()
+        between_batches.set()
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            with cached(rows) if cache else nullcontext():
-                handle(rows, f"{stream_id.result()}-{number}")
-            if self.after_batch:
-                self.after_batch(number)
+            between_batches.clear()
+            try:
+                with cached(rows) if cache else nullcontext():
+                    handle(rows, f"{stream_id.result()}-{number}")
+                if self.after_batch:
+                    self.after_batch(number)
+            finally:
+                between_batches.set()
 
         query = self._start(stage, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
         stream_id.set_result(query.id)
-        self._attend(query)
+        self._attend(_Stage(query, between_batches))
 
     def append_files(self, stage: str, stream: DataFrame, path: str, layout: Sequence[str] = ()) -> None:
         """Append the rows of ``stream`` to a Parquet folder through Spark's exactly-once file sink."""
-        self._attend(self._start(stage, stream.writeStream.format("parquet").partitionBy(*layout).option("path", path)))
+        writer = stream.writeStream.format("parquet").partitionBy(*layout).option("path", path)
+        self._attend(_Stage(self._start(stage, writer)))
 
     def catch_up(self) -> None:
         """Wait until the running stages have processed all input that is available now."""
-        for query in self._running:
-            query.processAllAvailable()
+        for stage in self._running:
+            stage.query.processAllAvailable()
 
     def serve(self) -> None:
         """Wait until a stop is requested or a running stage fails, whose error is then raised."""
         while self._running and not self._stop_requested.wait(_POLL_SECONDS):
-            for query in self._running:
-                if not query.isActive:
-                    query.awaitTermination()
+            for stage in self._running:
+                if not stage.query.isActive:
+                    stage.query.awaitTermination()
                     return
 
     def request_stop(self) -> None:
@@ -122,7 +144,7 @@ class Application:
                 signal.signal(number, handler)
 
     def stop(self) -> None:
-        """Stop all stages. A batch that is cut short stays unseen and is repeated by the next run."""
+        """Stop all stages. A running batch gets a minute to finish; otherwise the next run repeats it."""
         while self._running:
             self._running.pop().stop()
 
@@ -135,26 +157,26 @@ class Application:
     def _start(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
         progress = f"{self.folder}/progress/{stage}"
         trigger = {"processingTime": self.flush_interval} if self.flush_interval else {"availableNow": True}
-        with _state_store_defaults(self.spark):
+        with _stream_defaults(self.spark):
             return writer.queryName(progress).option("checkpointLocation", progress).trigger(**trigger).start()
 
-    def _attend(self, query: StreamingQuery) -> None:
+    def _attend(self, stage: _Stage) -> None:
         if self.flush_interval:
-            self._running.append(query)
+            self._running.append(stage)
             return
         try:
-            while not self._stop_requested.is_set() and not query.awaitTermination(_POLL_SECONDS):
+            while not self._stop_requested.is_set() and not stage.query.awaitTermination(_POLL_SECONDS):
                 pass
         finally:
-            query.stop()
+            stage.stop()
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only that long."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, STREAM_DEFAULTS[name])
     try:
         yield
     finally:

@@ -21,8 +21,8 @@ def first_arrivals(attempts: DataFrame, identity: str = "send_id", retention: st
     arrival. Time is that of arrival, so no row is ever dropped for being late.
     """
     # Streaming deduplication does not combine rows before its shuffle. A send that is retried
-    # without end would flood one task, so its copies are first thinned out in separate lanes.
-    lanes = attempts.withColumn("_lane", F.spark_partition_id() % _RETRY_LANES)
+    # without end would flood one task, so its copies are first thinned out in random lanes.
+    lanes = attempts.withColumn("_lane", F.floor(F.rand() * _RETRY_LANES))
     if retention is None:
         return lanes.dropDuplicates([identity, "_lane"]).dropDuplicates([identity]).drop("_lane")
     timed = lanes.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", retention)

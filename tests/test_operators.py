@@ -207,7 +207,7 @@ def test_frequent_items_keep_their_bounds_over_batches(spark):
 def test_count_min_never_underestimates_and_answers_for_unseen_items(spark):
     items = [f"w{number % 40}" for number in range(400)]
     rows, count_min = frame(spark, [(item,) for item in items], "item string"), CountMin(width=16, depth=3)
-    sketch = materialize(count_min.build(rows, "item"))
+    sketch = materialize(count_min.build(rows.groupBy("item").count(), "item"))
     estimates = mapping_of(count_min.estimate(sketch, rows.union(frame(spark, [("new",)], "item string")), "item"))
     assert sketch.count() <= 48
     assert estimates.pop("new") >= 0 and all(10 <= estimate <= 400 for estimate in estimates.values())

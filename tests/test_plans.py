@@ -13,8 +13,10 @@ from keytally.plans.registry import all_queries
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
-    def explain(name: str) -> str:
+    def explain(name: str, executed: bool = False) -> str:
         result = all_queries()[name](spark, data_dir)
+        if executed:
+            result.collect()
         capsys.readouterr()
         result.explain()
         return capsys.readouterr().out
@@ -37,6 +39,11 @@ def test_leaders_are_picked_in_each_task_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("daily_top_words"))
 
 
+@pytest.mark.parametrize("name", ["daily_top_words", "trending_words"])
+def test_text_is_tokenized_once_although_its_counts_are_used_twice(plan_of, name):
+    assert "ReusedExchange" in plan_of(name, executed=True)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [

@@ -95,12 +95,13 @@ def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None,
     ("name", "order"), [(name, order) for order, names in ARRIVAL_ORDERS.items() for name in names]
 )
 def test_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name, order):
-    undisturbed_run, stream = Application.run, ParquetTable.stream
+    undisturbed_run, stream = Application.run, ParquetTable.stream_in_order
 
     def run_with_a_crash(app, *args, **options):
         assert run_through_crash(app, lambda attempt: undisturbed_run(attempt, *args, **options))
 
     split_into_files(odd_dir, tmp_path, order)
-    monkeypatch.setattr(ParquetTable, "stream", lambda table, batch_limit=None: stream(table, batch_limit=1))
+    for method in ("stream", "stream_in_order"):
+        monkeypatch.setattr(ParquetTable, method, lambda table, batch_limit=None: stream(table, batch_limit=1))
     monkeypatch.setattr(Application, "run", run_with_a_crash)
     check(spark, name, tmp_path)
