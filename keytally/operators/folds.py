@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytally.operators.skew import HotKeys
-from keytally.sources.scratch import materialize
+from keytally.scratch import materialize
 
-# Pieces that must wait for each other cost a job each, so they are made this much larger.
-_SEQUENTIAL_COARSENESS = 4
 _STATES_PER_BATCH = 10_000
 
 
@@ -50,8 +48,7 @@ def fold_by_key(
     each by a task of bounded size that saves the state for the next. ``rows_like`` may name a
     cheaper DataFrame in which to look for hot keys.
     """
-    coarseness = 1 if fold.merge else _SEQUENTIAL_COARSENESS
-    hot = HotKeys.find(rows if rows_like is None else rows_like, keys, order, coarseness)
+    hot = HotKeys.find(rows if rows_like is None else rows_like, keys, order, sequential=fold.merge is None)
     rows = rows.select(*dict.fromkeys([*keys, *order, *fold.inputs]))
     if not hot.cuts:
         return _fold_groups(rows, keys, order, fold, stored)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keytally.operators.joins import lookup
 from keytally.operators.skew import HotKeys
-from keytally.sources.scratch import materialize
+from keytally.scratch import materialize
 
 _RANK_STEPS_PER_WRITE = 9
 _HOPS_PER_WRITE = 4

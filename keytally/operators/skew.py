@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.constants import constant
@@ -40,22 +41,17 @@ class HotKeys:
     row_count: int
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), coarseness: int = 1
-    ) -> HotKeys:
-        """Count and sample ``rows``. ``coarseness`` multiplies the size of a piece."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), sequential: bool = False) -> HotKeys:
+        """Count and sample ``rows``. Set ``sequential`` if the pieces will have to wait for each other."""
         types = dict(rows.dtypes)
         order_types = tuple((name, types[name]) for name in order)
-        settings = rows.sparkSession.conf
-        pieces = min(MAX_PIECES, PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-        least_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-
         row_count = rows.count()
-        piece_rows = coarseness * max(least_rows, row_count // pieces + 1)
+        piece_rows = _piece_rows(rows.sparkSession, row_count, sequential)
         cuts = []
         if row_count >= 2 * piece_rows:
             per_piece = min(SAMPLES_PER_PIECE, piece_rows)
             sample = rows.select(*keys, *order).sample(per_piece / piece_rows, seed=0)
+            # About SAMPLES_PER_PIECE * MAX_PIECES rows of a few integers at the very most.
             places = sorted(tuple(row[0]) for row in sample.select(_place(keys, order_types)).collect())
             for _, group in groupby(places, key=lambda place: place[0]):
                 of_key = list(group)
@@ -95,6 +91,16 @@ class HotKeys:
         return F.aggregate(strides, F.lit(0), advance)
 
 
+def _piece_rows(spark: SparkSession, row_count: int, sequential: bool) -> int:
+    least = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    if sequential:
+        # Every piece costs a job, so their number and their size both grow with the square root.
+        pieces = 2 * math.isqrt(row_count // least + 1)
+    else:
+        pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, row_count // min(pieces, MAX_PIECES) + 1)
+
+
 def _place(keys: Sequence[str], order_types: Sequence[tuple[str, str]]) -> Column:
     """The key's hash and the order columns as integers that sort as the columns do, nulls first."""
     parts = [F.xxhash64(*keys)]

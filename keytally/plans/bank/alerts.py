@@ -12,8 +12,8 @@ from keytally.operators.aggregates import count, highest, running_aggregate, tot
 from keytally.operators.ordered import KeyOrder, following
 from keytally.operators.records import POSITION, TIME_ORDER
 from keytally.plans.bank.records import postings
+from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import per_record_updates
 from keytally.streaming.application import Application

@@ -5,4 +5,4 @@ WITH wrong AS (
     GROUP BY account
 )
 SELECT wrong.*, balance, (((balance + 2147483648) & 4294967295) - 2147483648)::INTEGER AS wrapped_balance
-FROM wrong JOIN {{aggregate_by_key}} USING (account)
+FROM wrong JOIN {{balances}} USING (account)

@@ -1,3 +1,3 @@
 SELECT *, printf('{"count":%d,"balance":%d,"time":"%s"}', posting_count, balance,
                  replace(strftime(latest_time, '%Y-%m-%dT%H:%M:%S.%gZ'), '.000Z', 'Z')) AS msg_value
-FROM {{aggregate_by_key}}
+FROM {{balances}}

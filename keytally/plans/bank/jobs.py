@@ -8,8 +8,8 @@ from keytally.operators.records import LOG_ORDER
 from keytally.plans.bank import records as bank
 from keytally.plans.bank import reports
 from keytally.plans.transactions import fail_on_fatal
+from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached
 from keytally.sources.topics import Topic
 from keytally.sources.views import KeyedView, ViewSpec
 from keytally.streaming.aggregates import increased, per_record_updates

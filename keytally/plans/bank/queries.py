@@ -12,8 +12,8 @@ from keytally.operators.records import as_table, at_source_position
 from keytally.plans.bank import alerts, clusters, jobs, reports
 from keytally.plans.bank.records import CAUSE_HEADERS, decode_updates
 from keytally.plans.periods import HANDOVER
+from keytally.scratch import materialize, new_folder
 from keytally.sources.catalog import table
-from keytally.sources.scratch import materialize, new_folder
 from keytally.sources.tables import ParquetTable
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import SEND_ID_HEADER

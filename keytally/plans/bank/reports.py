@@ -15,7 +15,7 @@ from keytally.operators.ordered import KeyOrder, running_count
 from keytally.operators.records import LOG_ORDER, POSITION, keyed
 from keytally.operators.skew import HotKeys
 from keytally.plans.bank.records import balance_measures, in_log_order, postings, with_account
-from keytally.sources.scratch import materialize
+from keytally.scratch import materialize
 
 
 def running_balances(records: DataFrame, by_account: KeyOrder | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from keytally.plans.operations import jobs, reports
 from keytally.plans.periods import HANDOVER
+from keytally.scratch import new_folder
 from keytally.sources.catalog import APPLICATION_TOPICS, stack_sources, table
-from keytally.sources.scratch import new_folder
 from keytally.streaming.application import Application
 from keytally.streaming.replay import split_at
 

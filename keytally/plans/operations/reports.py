@@ -20,8 +20,8 @@ from keytally.plans.payments import records as payment
 from keytally.plans.transactions import is_fatal
 from keytally.plans.votes import records as vote
 from keytally.plans.words.records import words
+from keytally.scratch import materialize
 from keytally.sources.catalog import stack_sources
-from keytally.sources.scratch import materialize
 
 PARTITION = ("source", "partition_no")
 

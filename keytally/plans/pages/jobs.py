@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from keytally.functions.instants import utc_day
 from keytally.operators.aggregates import count
 from keytally.operators.records import TIME_ORDER, with_source_position
 from keytally.plans.pages import records as page
+from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached
 from keytally.sources.topics import Topic
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import increased, publish_counts
@@ -47,7 +48,8 @@ def count_page_views(
 
     def update(batch: DataFrame, origin: str) -> None:
         with usable_records(batch, quarantine, origin) as views:
-            with cached(increased(counts, views, {"views": count()}, origin)) as changed:
+            changed = increased(counts, views, {"views": count()}, origin)
+            with cached(changed) if outputs else nullcontext():
                 counts.upsert(changed, origin)
                 publish_counts(changed, "page", "views", outputs, origin)
 

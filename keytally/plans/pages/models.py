@@ -12,8 +12,8 @@ from keytally.operators.joins import lookup
 from keytally.operators.records import POSITION
 from keytally.operators.skew import HotKeys
 from keytally.plans.pages.records import long_views, views
+from keytally.scratch import materialize
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import materialize
 from keytally.streaming.application import Application
 
 # Tallies per page and per user; the column that a row is not about is null.

@@ -15,8 +15,8 @@ from keytally.operators.ordered import KeyOrder, previous
 from keytally.operators.records import POSITION, TIME_ORDER
 from keytally.operators.skew import HotKeys
 from keytally.plans.pages.records import views, with_user
+from keytally.scratch import materialize
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import materialize
 
 # The row with a null ``from_page`` holds the most frequent targets overall.
 NEXT_PAGE_MODEL_SCHEMA = "from_page string, targets array<string>"

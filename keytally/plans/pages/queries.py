@@ -11,9 +11,9 @@ from keytally.functions.counts import count_line, decode_count
 from keytally.operators.records import SOURCE_HEADERS, as_table, at_source_position
 from keytally.plans.pages import audience, jobs, models, navigation, reports, windows
 from keytally.plans.periods import HANDOVER, TRAINING_END
+from keytally.scratch import materialize, new_folder
 from keytally.sources.batches import BatchFolder
 from keytally.sources.catalog import table
-from keytally.sources.scratch import materialize, new_folder
 from keytally.sources.tables import ParquetTable
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import SEND_ID_HEADER, first_arrivals
@@ -79,7 +79,7 @@ def decode_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long views in a new topic of 16 partitions that is keyed by page."""
     app = Application.fresh(spark, "view-rekey")
-    topic = app.topic("views_by_page", headers=SOURCE_HEADERS, partitions=16, by_partition=True)
+    topic = app.topic("views_by_page", headers=SOURCE_HEADERS, partitions=16, by_partition=True, consecutive=True)
     jobs.republish_by_page(_topic(spark, data_dir).read(), topic)
     return topic.read().select(
         *at_source_position(),

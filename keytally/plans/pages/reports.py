@@ -12,7 +12,7 @@ from keytally.operators.ordered import KeyOrder, key_total, running_sum
 from keytally.operators.records import keyed
 from keytally.operators.sketches import distinct_sketch
 from keytally.plans.pages.records import LONG_DURATION, long_views, views
-from keytally.sources.scratch import materialize
+from keytally.scratch import materialize
 
 DAILY_AUDIENCE_SCHEMA = "log_day date, views bigint, users binary"
 

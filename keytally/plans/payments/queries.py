@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keytally.operators.records import SOURCE_HEADERS, at_source_position
 from keytally.plans.payments import jobs, reports
 from keytally.plans.payments.records import STATISTICS, decode_statistics, encode_statistics, with_average
+from keytally.scratch import cached
 from keytally.sources.catalog import table
-from keytally.sources.scratch import cached
 from keytally.sources.tables import ParquetTable
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import SEND_ID_HEADER

@@ -1 +1 @@
-SELECT account, latest_time FROM {{aggregate_by_key}}
+SELECT account, latest_time FROM {{balances}}

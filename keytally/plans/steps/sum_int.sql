@@ -1 +1 @@
-SELECT account, balance FROM {{aggregate_by_key}}
+SELECT account, balance FROM {{balances}}

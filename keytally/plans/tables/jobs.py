@@ -12,8 +12,8 @@ from keytally.functions.counts import COUNT_BYTES, count_line, decode_count
 from keytally.functions.instants import shift
 from keytally.operators.records import LOG_ORDER, keyed, last_per_key
 from keytally.plans.tables.reports import value_history
+from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached
 from keytally.sources.topics import FolderTopic
 from keytally.sources.views import KeyedView, ViewSpec
 from keytally.streaming.application import Application

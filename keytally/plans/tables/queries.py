@@ -11,8 +11,8 @@ from keytally.functions.counts import count_line
 from keytally.operators.records import POSITION, as_table
 from keytally.plans.periods import HANDOVER
 from keytally.plans.tables import jobs, reports
+from keytally.scratch import new_folder
 from keytally.sources.catalog import table
-from keytally.sources.scratch import new_folder
 from keytally.sources.topics import FolderTopic
 from keytally.streaming.application import Application
 from keytally.streaming.replay import split_at

@@ -14,8 +14,8 @@ from keytally.operators.records import POSITION, as_table
 from keytally.operators.skew import HotKeys
 from keytally.plans.bank.records import postings
 from keytally.plans.pages.records import views
+from keytally.scratch import cached, materialize
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached, materialize
 from keytally.sources.views import ViewSpec
 from keytally.streaming.application import Application
 

@@ -11,7 +11,7 @@ from keytally.functions.instants import utc_day
 from keytally.operators.ordered import KeyOrder, previous, running_sum
 from keytally.operators.records import POSITION, TIME_ORDER, last_per_key
 from keytally.plans.votes.records import ALLOWED_COLORS
-from keytally.sources.scratch import materialize
+from keytally.scratch import materialize
 
 
 def choice_counts(votes: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from keytally.functions.text import ASCII_WORD
 from keytally.operators.aggregates import aggregate, count
 from keytally.operators.sketches import FREQUENT_ITEMS_SCHEMA, update_frequent_items
 from keytally.plans.words.records import daily_counts, words
+from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached
 from keytally.sources.topics import Topic
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import keep_view, publish_counts

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.operators.sketches import CountMin
 from keytally.plans.words import jobs, reports, subjects
 from keytally.plans.words.records import words
+from keytally.scratch import materialize, new_folder
 from keytally.sources.batches import BatchFolder
 from keytally.sources.catalog import table
-from keytally.sources.scratch import materialize, new_folder
 from keytally.streaming.aggregates import with_published_count
 from keytally.streaming.application import Application
 

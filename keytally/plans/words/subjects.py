@@ -17,7 +17,7 @@ from keytally.functions.constants import constant
 from keytally.functions.text import tokenize
 from keytally.operators.aggregates import top_per_group
 from keytally.operators.records import evaluate_once
-from keytally.sources.scratch import cached, materialize
+from keytally.scratch import cached, materialize
 
 BUCKETS = 1024
 # Rare words correlate by chance, so this many mean variances are added to each word's own.

@@ -14,6 +14,9 @@ from keytally.sources.batches import BatchFolder
 from keytally.sources.files import Folder
 from keytally.sources.tables import ParquetTable
 
+# Offsets with gaps may use up half of the range. The rest is kept for consecutive ones.
+_SPACED_OFFSET_LIMIT = 2**62
+
 
 class Topic(Protocol):
     """What jobs need from a topic, whether it lies in a folder or on a broker."""
@@ -40,7 +43,8 @@ def record_schema(value_type: str = "string", headers: str = "") -> str:
 class FolderTopic:
     """A topic kept as Parquet files. What is published to it appears exactly once.
 
-    With ``by_partition``, each batch has one subfolder per partition.
+    With ``by_partition``, each batch has one subfolder per partition. With ``consecutive``, the
+    offsets of a batch have no gaps, which costs a shuffle of all its records.
     """
 
     def __init__(
@@ -51,6 +55,7 @@ class FolderTopic:
         headers: str = "",
         partitions: int = 12,
         by_partition: bool = False,
+        consecutive: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -58,6 +63,7 @@ class FolderTopic:
         self.schema = record_schema(value_type, headers)
         self._partitions = partitions
         self._by_partition = by_partition
+        self._consecutive = consecutive
 
     def create(self) -> FolderTopic:
         """Make the folder, so that consumers can start before anything is published."""
@@ -71,29 +77,23 @@ class FolderTopic:
         return ParquetTable(self.spark, self.path, self.schema).stream_in_order(batch_limit)
 
     def publish(self, records: DataFrame, origin: str | None = None, order: Sequence[str] = ()) -> None:
-        """Append records as one batch, giving each a partition by its key and the next offset there.
+        """Append records as one batch, giving each a partition by its key and an offset there.
 
-        A partition's new offsets are consecutive, follow the columns ``order`` and lie above all
-        earlier ones. ``records`` is read more than once, so cache it if it is costly to compute.
+        The new offsets lie above all earlier ones and follow the columns ``order``, which together
+        must identify a record. ``records`` is read more than once, so cache it if it is costly.
         """
         if origin and self._batches.holds(origin):
             return
-        key_hash = F.xxhash64("msg_key")
-        routed = records.withColumns(
-            {"_partition": F.pmod(key_hash, self._partitions).cast("int"), "_key_hash": key_hash}
-        )
-        by_partition = KeyOrder.profile(routed, ["_partition"], order or ["_key_hash"])
-        if not by_partition.row_count:
+        routed = records.withColumn("_partition", F.pmod(F.xxhash64("msg_key"), self._partitions).cast("int"))
+        first = self._next_offset()
+        numbered = None if self._consecutive else _spaced_places(routed, order, _SPACED_OFFSET_LIMIT - first)
+        if numbered is None:
+            numbered = _consecutive_places(routed, order)
+        if numbered is None:
             self.create()
             return
-        placed = by_partition.annotate(routed, _number=row_number()).withColumns(
-            {
-                "log_offset": F.col("_number") + (self._next_offset() - 1),
-                "partition_no": F.col("_partition"),
-                "topic": F.lit(self.name),
-            }
-        )
-        self.append(placed, origin)
+        position = {"log_offset": F.col("_place") + first, "partition_no": F.col("_partition")}
+        self.append(numbered.withColumns({**position, "topic": F.lit(self.name)}), origin)
 
     def append(self, records: DataFrame, origin: str | None = None) -> None:
         """Append whole records as one batch, keeping the partitions and offsets that they have."""
@@ -109,3 +109,29 @@ class FolderTopic:
         if not self._batches.count():
             return 0
         return self._batches.read_last().agg(F.max("log_offset") + 1).first()[0] or 0
+
+
+def _spaced_places(records: DataFrame, order: Sequence[str], room: int) -> DataFrame | None:
+    """Add a ``_place`` without any shuffle, by reading the order columns as the digits of one number.
+
+    Returns None unless there are records, the columns are integers and the numbers fit in ``room``.
+    """
+    types = dict(records.dtypes)
+    if not order or any(types[name] not in ("int", "bigint") for name in order):
+        return None
+    bounds = records.agg(*[F.array(F.min(name), F.max(name)) for name in order]).first()
+    place, span = F.lit(0).cast("bigint"), 1
+    for name, (low, high) in zip(order, bounds):
+        if low is None or (span := span * (high - low + 1)) > room:
+            return None
+        place = place * (high - low + 1) + (F.col(name).cast("bigint") - low)
+    return records.withColumn("_place", place)
+
+
+def _consecutive_places(records: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """Add a ``_place`` of 0, 1, ... within each ``_partition``. Returns None if there are no records."""
+    hashed = records.withColumn("_key_hash", F.xxhash64("msg_key"))
+    by_partition = KeyOrder.profile(hashed, ["_partition"], order or ["_key_hash"])
+    if not by_partition.row_count:
+        return None
+    return by_partition.annotate(hashed, _number=row_number()).withColumn("_place", F.col("_number") - 1)

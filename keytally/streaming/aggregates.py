@@ -13,7 +13,7 @@ from keytally.operators.aggregates import Measures, aggregate, running_aggregate
 from keytally.operators.folds import Fold, fold_by_key
 from keytally.operators.ordered import KeyOrder, following
 from keytally.operators.records import LOG_ORDER, as_table
-from keytally.sources.scratch import cached
+from keytally.scratch import cached
 from keytally.sources.topics import Topic
 from keytally.sources.views import KeyedView, ViewSpec
 from keytally.streaming.application import Application, BatchHandler

@@ -12,8 +12,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keytally.scratch import cached, new_folder
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached, new_folder
 from keytally.sources.topics import FolderTopic
 from keytally.sources.views import KeyedView, ViewSpec
 

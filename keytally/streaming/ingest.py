@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.sources.scratch import cached
+from keytally.scratch import cached
 from keytally.sources.topics import Topic
 
 SEND_ID_HEADER = "send_id bigint"

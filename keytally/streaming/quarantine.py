@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.scratch import cached
 from keytally.sources.topics import record_schema
 from keytally.streaming.application import Application
 

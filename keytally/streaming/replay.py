@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.scratch import new_folder
 from keytally.sources.files import Folder
-from keytally.sources.scratch import new_folder
 from keytally.sources.tables import ParquetTable
 from keytally.streaming.application import Application
 

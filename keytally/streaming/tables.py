@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.operators.records import last_per_key
-from keytally.sources.scratch import cached
+from keytally.scratch import cached
 from keytally.sources.topics import Topic
 from keytally.sources.views import KeyedView
 from keytally.streaming.aggregates import publish_counts

@@ -20,8 +20,8 @@ from keytally.operators.records import as_table
 from keytally.operators.sketches import FREQUENT_ITEMS_SCHEMA, CountMin, distinct_sketch, update_frequent_items
 from keytally.operators.skew import HotKeys
 from keytally.plans.pages.audience import habit_fold
+from keytally.scratch import materialize
 from keytally.sources.batches import empty_frame
-from keytally.sources.scratch import materialize
 from tests.builders import at, frame, mapping_of, record, rows_of, topic_frame
 
 EVENT_SCHEMA = "id bigint, key string, time timestamp, value bigint"

@@ -7,11 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from keytally.scratch import new_folder
 from keytally.sources.batches import BatchFolder
 from keytally.sources.broker import BrokerTopic
 from keytally.sources.catalog import open_topic
-from keytally.sources.scratch import new_folder
-from keytally.sources.topics import FolderTopic
 from keytally.sources.views import KeyedView, ViewSpec
 from tests.builders import START, frame, mapping_of, record, rows_of, topic_frame
 
@@ -57,17 +56,26 @@ def test_a_view_equals_a_dictionary_at_every_version(spark, tmp_path):
     assert mapping_of(spark.table(view.register())) == states[9]
 
 
-def test_publishing_keeps_each_key_in_one_partition_and_in_order(spark, tmp_path, small_pieces):
-    topic = FolderTopic(spark, str(tmp_path / "out"), headers="n bigint", partitions=3, by_partition=True)
+@pytest.mark.parametrize(
+    ("consecutive", "stride", "has_gaps"),
+    [(False, 1, True), (True, 1, False), (False, 2**59, False)],
+    ids=["spaced", "consecutive", "too wide to be spaced"],
+)
+def test_each_key_is_published_to_one_partition_in_order(spark, app, small_pieces, consecutive, stride, has_gaps):
+    topic = app.topic("out", headers="n bigint", partitions=3, by_partition=True, consecutive=consecutive)
     keys = ["hot", "hot", "hot", None, "", "a", "b", "c", "d"] * 10
-    records = topic_frame(spark, [record(key, "v") for key in keys]).withColumn("n", F.col("log_offset"))
-    topic.publish(records.limit(0), "nothing")
+    records = topic_frame(spark, [record(key, "v") for key in keys]).selectExpr(
+        "*", "log_offset AS n", f"(log_offset div 7 - 3) * {stride} AS major", "log_offset % 7 AS minor"
+    )
+    order = ["major", "minor"]
+    topic.publish(records.limit(0), "nothing", order)
     assert topic.read().count() == 0
-    topic.publish(records.where("n < 60"), "first", ["n"])
+    topic.publish(records.where("n < 60"), "first", order)
     first = rows_of(topic.read().groupBy("partition_no").agg(F.sort_array(F.collect_list("log_offset"))))
-    assert all(offsets == list(range(len(offsets))) for _, offsets in first)
-    topic.publish(records, "first", ["n"])
-    topic.publish(records.where("n >= 60"), "second", ["n"])
+    assert any(offsets != list(range(len(offsets))) for _, offsets in first) == has_gaps
+    topic.publish(records, "first", order)
+    topic.publish(records.limit(0), "nothing-again", order)
+    topic.publish(records.where("n >= 60"), "second", order)
 
     published = rows_of(topic.read(), "partition_no", "log_offset", "n", "msg_key", "topic")
     assert sorted(row[2] for row in published) == list(range(90))
