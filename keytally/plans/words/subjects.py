@@ -56,7 +56,7 @@ def leading_words(weights: np.ndarray, lines: DataFrame, size: int = 10) -> Data
     def score(of_subject: Column) -> Column:
         return F.aggregate("indices", F.lit(0.0), lambda so_far, bucket: so_far + of_subject[bucket])
 
-    indexed = _hashed(_worded(lines)).select("words", F.unwrap_udt("buckets")["indices"].alias("indices"))
+    indexed = evaluate_once(_hashed(_worded(lines)), "indices", F.unwrap_udt("buckets")["indices"])
     scored = indexed.withColumn("scores", F.transform(constant(weights.tolist(), "array<array<double>>"), score))
     assigned = scored.withColumn("subject_no", F.array_position("scores", F.array_max("scores")).cast("int"))
     occurrences = assigned.select("subject_no", F.explode("words").alias("word"))

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from keytally.cli import main
 from keytally.plans.operations.jobs import OUTPUT_TOPICS
 from keytally.plans.registry import all_queries
 from keytally.plans.sql import load_sql
 from tests.compare import assert_matches_sql
 
+ROOT = Path(__file__).parents[1]
+
 
 def run(command: str) -> None:
     main(command.split())
@@ -35,3 +40,16 @@ def test_queries_can_be_listed_and_run(spark, tables, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
     run(f"query latest_by_key --data {tables}/sf0.001 --output {tmp_path}/result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), load_sql("latest_by_key"), tables / "sf0.001")
+
+
+def test_the_documentation_lists_every_query():
+    listed = re.findall(r"^\| `(\w+)` \|", (ROOT / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_queries())
+
+
+def test_the_python_examples_of_the_readme_run(spark, tables, tmp_path):
+    run(f"publish-bank --input {tables}/sf0.001/bank_outbox.parquet --output {tmp_path}/topics/bank")
+    examples = "\n".join(re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL))
+    names = {}
+    exec(re.sub(r'"(?=topics/|state/)', f'"{tmp_path}/', examples), names)
+    assert all(names["app"].view(names[spec]).read().count() for spec in ("debits", "runs"))
