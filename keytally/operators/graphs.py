@@ -42,13 +42,17 @@ def rank_nodes(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolera
     # node's score has travelled, and that mean is at most logarithmic in the size of the graph.
     settled = tolerance * (1 - damping) / (1 + math.log(size))
 
+    def base_score(total: float, in_sinks: float) -> float:
+        """What every node gets without any link: its part of the random jumps and of the sinks' scores."""
+        return ((1 - damping) * total + damping * in_sinks) / size
+
     total, in_sinks, change = float(size), float(sinks), math.inf
     while change > settled:
-        everywhere = ((1 - damping) * total + damping * in_sinks) / size
-        received = (F.sum(F.col("share") * F.col("score")) * damping + everywhere).alias("score")
+        base = base_score(total, in_sinks)
+        received = (F.sum(F.col("share") * F.col("score")) * damping + base).alias("score")
         last_score = F.max(F.when(F.col("is_sink").isNotNull(), F.col("score"))).alias("last_score")
         for _ in range(_RANK_STEPS_PER_WRITE):
-            sent = lookup(routes, scores.selectExpr("node AS source", "score"), hubs, "inner")
+            sent = _send(scores.select("node", "score"), routes, hubs, "inner")
             scores = sent.groupBy(F.col("target").alias("node")).agg(
                 received, last_score, F.max("is_sink").alias("is_sink")
             )
@@ -56,7 +60,7 @@ def rank_nodes(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolera
         total, in_sinks, change = scores.selectExpr(
             "sum(score)", "sum(if(is_sink, score, 0))", "max(abs(score - last_score) / score)"
         ).first()
-        change = max(change, abs(((1 - damping) * total + damping * in_sinks) / size / everywhere - 1))
+        change = max(change, abs(base_score(total, in_sinks) / base - 1))
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 
@@ -69,7 +73,7 @@ def hop_distances(starts: DataFrame, links: DataFrame) -> DataFrame:
     for limit in count(_HOPS_PER_WRITE, _HOPS_PER_WRITE):
         reached = frontier
         for _ in range(_HOPS_PER_WRITE):
-            sent = lookup(routes, reached.selectExpr("node AS source", "depth"), hubs, "right")
+            sent = _send(reached, routes, hubs, "right")
             ends = sent.selectExpr("stack(2, source, depth, target, depth + 1) AS (node, depth)")
             reached = ends.where("node IS NOT NULL").groupBy("node").agg(F.min("depth").alias("depth"))
         found = materialize(reached.join(_union(levels), "node", "left_anti"))
@@ -84,9 +88,9 @@ def hop_distances(starts: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` for every node that is linked to another; it is one of the component's nodes.
 
-    In each pass every node follows whichever of itself and its neighbours comes first in a fresh
-    random order, and the graph is reduced to those leaders. It is expected to shrink by a constant
-    share per pass, whatever its shape (Bögeholz et al., "In-database connected component analysis", 2020).
+    In each pass every node walks towards the neighbours that come first in a fresh random order, and
+    the graph is reduced to the leaders reached that way. A star collapses at once, and a chain loses
+    a constant share of its length, so the number of passes is logarithmic.
     """
     remaining = materialize(_both_ways(links))
     passes = []
@@ -109,18 +113,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _send(values: DataFrame, routes: DataFrame, hubs: HotKeys, how: str) -> DataFrame:
+    """Put each node's values on its outgoing routes.
+
+    Both sides are shuffled, the routes only once for all steps of a plan. If they were broadcast
+    instead, the few tasks that hold the nodes would have to walk all of them.
+    """
+    return lookup(routes, values.withColumnRenamed("node", "source").hint("shuffle_hash"), hubs, how)
+
+
 def _leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
-    """Each ``source`` with the ``leader`` that it reaches by moving to its first neighbour a few times."""
+    """Each ``source`` with the ``leader`` that it reaches by moving to the first neighbour a few times."""
 
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
 
-    first = F.min(F.least(ranked("source"), ranked("target")))["node"]
-    leaders = nearest = links.groupBy("source").agg(first.alias("leader"))
+    first = links.where("source IS NOT NULL").groupBy("source").agg(F.min(ranked("target"))["node"].alias("next"))
+    walks = first.withColumn("start", F.col("source"))
     for _ in range(_LEADER_JUMPS):
-        followers = leaders.selectExpr("source AS follower", "leader AS source")
-        leaders = lookup(followers, nearest, hubs).selectExpr("follower AS source", "leader")
-    return leaders
+        walks = lookup(walks.selectExpr("start", "next AS source"), first, hubs)
+    # A walk ends up going back and forth between two nodes. The first of the two leads.
+    leader = F.least(ranked("source"), ranked("next"))["node"]
+    return walks.select(F.col("start").alias("source"), leader.alias("leader"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

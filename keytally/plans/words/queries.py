@@ -63,5 +63,5 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects that the text lines are about, each with its leading words."""
-    lines = table(spark, data_dir, "text_lines").read()
+    lines = table(spark, data_dir, "text_lines").read_spread()
     return subjects.leading_words(subjects.learn_subjects(lines), lines)
