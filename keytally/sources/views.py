@@ -85,7 +85,7 @@ class KeyedView:
         numbers = list(self._folders(version))
         rows = self._log.read_numbered(numbers)
         if numbers and matching is not None:
-            rows = rows.join(_key_filter(matching), matching.columns, "left_semi").select(rows.columns)
+            rows = _with_keys(rows, matching)
         if len(numbers) > 1:
             rows = self._newest(rows)
         return rows.where("NOT deleted").drop("deleted", "batch")
@@ -110,7 +110,9 @@ class KeyedView:
             number -= self._span(number)
 
 
-def _key_filter(keys: DataFrame) -> DataFrame:
-    """The distinct keys; broadcast if they measure small, so that the view is scanned but not shuffled."""
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of ``keys``. If those measure small, the rows are not shuffled."""
     size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ROW)).first()[0] or 0
-    return F.broadcast(keys.distinct()) if size <= _MAX_BROADCAST_BYTES else keys.distinct()
+    wanted = keys.distinct().toDF(*[f"_wanted_{name}" for name in keys.columns])
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(F.broadcast(wanted) if size <= _MAX_BROADCAST_BYTES else wanted, same, "left_semi")

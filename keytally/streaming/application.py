@@ -29,6 +29,8 @@ STREAM_DEFAULTS = {
 }
 _POLL_SECONDS = 1
 _STOP_GRACE_SECONDS = 60
+# Streams start one at a time, since each changes the session's settings for a moment.
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -157,7 +159,7 @@ class Application:
     def _start(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
         progress = f"{self.folder}/progress/{stage}"
         trigger = {"processingTime": self.flush_interval} if self.flush_interval else {"availableNow": True}
-        with _stream_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark):
             return writer.queryName(progress).option("checkpointLocation", progress).trigger(**trigger).start()
 
     def _attend(self, stage: _Stage) -> None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from keytally.operators.skew import PIECE_ROWS_SETTING
 from keytally.plans.registry import all_queries
 from keytally.plans.sql import sql_for
 from keytally.sources.catalog import SCHEMAS
@@ -17,18 +20,8 @@ from keytally.streaming.application import Application
 from keytally.streaming.replay import run_through_crash
 from tests.compare import assert_matches_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
+WITH_SQL = [name for name, query in all_queries().items() if sql_for(query)]
 
-CUTTING_HOT_KEYS = """
-    changelog_per_record overdraft_episodes idle_account_alerts unusual_amount_alerts transaction_stats_changelog
-    color_count_changelog table_history counter_daily_increase page_engagement page_count_with_grace page_click_depth
-    custom_fold custom_fold_stream views_with_color_as_of stream_table_left_join posting_view_interval_join
-    partition_audit lateness_report strict_decode_stop linked_account_groups publish_page_views
-""".split()
-OTHERS_WITH_EDGES = """
-    trending_words daily_top_words document_word_count daily_color_standings favorite_choice_count rejected_records
-    trailing_minute_page_count compact_topic table_upsert_merge balance_overflow_audit bank_outbox_to_balance
-""".split()
 SENSITIVE_TO_NO_INPUT = """
     bank_balance global_transaction_stats idle_account_alerts daily_color_standings payment_rollup page_click_depth
     linked_account_groups page_rank heavy_hitter_words account_clusters line_topics page_traffic_forecast
@@ -46,35 +39,22 @@ ARRIVAL_ORDERS = {
     """.split(),
     ("log_time",): ["idle_account_alerts", "word_count_coalesced_changelog"],
 }
+ARRIVAL_ORDER_OF = {name: order for order, names in ARRIVAL_ORDERS.items() for name in names}
 
 
-def check(spark, name: str, data_dir) -> None:
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), sql_for(QUERIES[name]), data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", CUTTING_HOT_KEYS)
-def test_cutting_hot_keys_changes_nothing(spark, odd_dir, small_pieces, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", OTHERS_WITH_EDGES)
-def test_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def check(spark, name: str, data_dir: str | Path) -> None:
+    query = all_queries()[name]
+    if sql_for(query):
+        assert_matches_sql(query(spark, str(data_dir)), sql_for(query), data_dir)
+    else:
+        assert query(spark, str(data_dir)).collect() == [], "without SQL, only an empty result can be checked"
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_INPUT)
-def test_empty_inputs(spark, odd_dir, tmp_path, name):
-    for file in Path(odd_dir).iterdir():
-        pq.write_table(pq.read_schema(file).empty_table(), tmp_path / file.name)
-    if name in QUERIES:
-        check(spark, name, tmp_path)
-    else:
-        assert all_queries()[name](spark, str(tmp_path)).collect() == []
+def check_side_by_side(request, spark, data_dir_of: Callable[[str], str | Path]) -> dict[str, Future]:
+    """Check the selected queries of a test class. On small inputs one query cannot keep Spark busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir_of(name)) for name in names}
 
 
 def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None, files: int = 3) -> None:
@@ -91,17 +71,62 @@ def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None,
             os.utime(folder / f"{number}.parquet", (1e9 + number * 1e7,) * 2)
 
 
-@pytest.mark.parametrize(
-    ("name", "order"), [(name, order) for order, names in ARRIVAL_ORDERS.items() for name in names]
-)
-def test_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name, order):
+@pytest.fixture(scope="class")
+def on_usual_inputs(request, spark, data_dir):
+    return check_side_by_side(request, spark, lambda name: data_dir)
+
+
+@pytest.fixture(scope="class")
+def on_odd_inputs(request, spark, odd_dir):
+    spark.conf.set(PIECE_ROWS_SETTING, "2")
+    yield check_side_by_side(request, spark, lambda name: odd_dir)
+    spark.conf.unset(PIECE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="class")
+def on_empty_inputs(request, spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for file in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), folder / file.name)
+    return check_side_by_side(request, spark, lambda name: folder)
+
+
+@pytest.fixture(scope="class")
+def in_batches_with_a_crash(request, spark, odd_dir, tmp_path_factory):
     undisturbed_run, stream = Application.run, ParquetTable.stream_in_order
 
     def run_with_a_crash(app, *args, **options):
         assert run_through_crash(app, lambda attempt: undisturbed_run(attempt, *args, **options))
 
-    split_into_files(odd_dir, tmp_path, order)
-    for method in ("stream", "stream_in_order"):
-        monkeypatch.setattr(ParquetTable, method, lambda table, batch_limit=None: stream(table, batch_limit=1))
-    monkeypatch.setattr(Application, "run", run_with_a_crash)
-    check(spark, name, tmp_path)
+    folders = {order: tmp_path_factory.mktemp("files") for order in ARRIVAL_ORDERS}
+    for order, folder in folders.items():
+        split_into_files(odd_dir, folder, order)
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("stream", "stream_in_order"):
+            patch.setattr(ParquetTable, method, lambda table, batch_limit=None: stream(table, batch_limit=1))
+        patch.setattr(Application, "run", run_with_a_crash)
+        return check_side_by_side(request, spark, lambda name: folders[ARRIVAL_ORDER_OF[name]])
+
+
+class TestUsualInputs:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_its_sql(self, on_usual_inputs, name):
+        on_usual_inputs[name].result()
+
+
+class TestOddInputsWithHotKeysCut:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_its_sql(self, on_odd_inputs, name):
+        on_odd_inputs[name].result()
+
+
+class TestEmptyInputs:
+    @pytest.mark.parametrize("name", SENSITIVE_TO_NO_INPUT)
+    def test_matches_its_sql_or_is_empty(self, on_empty_inputs, name):
+        on_empty_inputs[name].result()
+
+
+class TestSeveralBatchesAndACrash:
+    @pytest.mark.parametrize("name", ARRIVAL_ORDER_OF)
+    def test_matches_its_sql(self, in_batches_with_a_crash, name):
+        in_batches_with_a_crash[name].result()
