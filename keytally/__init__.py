@@ -5,6 +5,7 @@
 ``operators``  batch operators that stay balanced when one key holds much of the data
 ``streaming``  the pieces that turn those operators into restartable streaming jobs
 ``plans``      the applications and reports, one package per subject
+``cli``        the command line
 """
 
 __version__ = "0.1.0"

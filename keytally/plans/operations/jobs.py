@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +34,13 @@ OUTPUT_TOPICS = {
 }
 
 
-def run_applications(app: Application, stream_of: Callable[[str], DataFrame], outputs: Mapping[str, Topic]) -> None:
+def run_applications(app: Application, streams: Mapping[str, DataFrame], outputs: Mapping[str, Topic]) -> None:
     """Start the five applications on the named input streams, each with its own state subfolder."""
-    count_words(app.part("word-count"), stream_of("text_lines"), outputs["word_counts"])
-    count_favorite_colors(app.part("favorite-color"), stream_of("color_votes"), outputs["color_counts"])
-    keep_balances(app.part("bank-balance"), stream_of("bank_transactions"), outputs["balance_updates"])
-    keep_statistics(app.part("transaction-stats"), stream_of("payment_transactions"), outputs["statistics_updates"])
-    count_page_views(app.part("page-views"), stream_of("page_views"), [outputs["page_counts"]])
+    count_words(app.part("word-count"), streams["text_lines"], outputs["word_counts"])
+    count_favorite_colors(app.part("favorite-color"), streams["color_votes"], outputs["color_counts"])
+    keep_balances(app.part("bank-balance"), streams["bank_transactions"], outputs["balance_updates"])
+    keep_statistics(app.part("transaction-stats"), streams["payment_transactions"], outputs["statistics_updates"])
+    count_page_views(app.part("page-views"), streams["page_views"], [outputs["page_counts"]])
 
 
 def archive_topics(app: Application, streams: Mapping[str, DataFrame], path: str) -> None:

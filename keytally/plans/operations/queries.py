@@ -19,8 +19,7 @@ from keytally.streaming.replay import split_at
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive holds once the five topics have been streamed into it."""
     app = Application.fresh(spark, "archive")
-    streams = {name: table(spark, data_dir, name).stream() for name in APPLICATION_TOPICS}
-    jobs.archive_topics(app, streams, f"{app.folder}/archive")
+    jobs.archive_topics(app, _streams(spark, data_dir), f"{app.folder}/archive")
     return reports.archive_contents(jobs.read_archive(spark, f"{app.folder}/archive"))
 
 
@@ -82,7 +81,7 @@ def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with Application.fresh(spark, "live-run", flush_interval="500 milliseconds") as app:
         outputs = {name: app.topic(name, value_type=value_type) for name, value_type in jobs.OUTPUT_TOPICS.items()}
-        jobs.run_applications(app, lambda name: table(spark, data_dir, name).stream(), outputs)
+        jobs.run_applications(app, _streams(spark, data_dir), outputs)
         app.catch_up()
     published = stack_sources({name: topic.read().select("msg_key") for name, topic in outputs.items()})
     return published.groupBy(F.col("source").alias("output_topic")).agg(F.count_distinct("msg_key").alias("keys"))
@@ -90,3 +89,7 @@ def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _topics(spark: SparkSession, data_dir: str, names: Sequence[str] = APPLICATION_TOPICS) -> dict[str, DataFrame]:
     return {name: table(spark, data_dir, name).read() for name in names}
+
+
+def _streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: table(spark, data_dir, name).stream() for name in APPLICATION_TOPICS}

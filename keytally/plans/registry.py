@@ -1,4 +1,4 @@
-"""Finds the queries of all subject packages."""
+"""Finds the queries and views of all subject packages."""
 
 from __future__ import annotations
 
@@ -6,21 +6,34 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally import plans
+from keytally.sources.views import ViewSpec
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every ``queries`` module, by name."""
-    found = {}
-    for subject in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if subject.ispkg:
-            module = importlib.import_module(f"{subject.name}.queries")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
-    return found
+    return {
+        name: function
+        for module in _modules()
+        if module.__name__.endswith(".queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_views() -> dict[str, ViewSpec]:
+    """Every view that some job keeps, by name."""
+    return {spec.name: spec for module in _modules() for spec in vars(module).values() if isinstance(spec, ViewSpec)}
+
+
+@cache
+def _modules() -> list[ModuleType]:
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    return [importlib.import_module(module.name) for module in found]

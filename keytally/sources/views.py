@@ -74,10 +74,10 @@ class KeyedView:
     def superseded_paths(self, keep_versions: int = 2) -> list[str]:
         """The folders that the last ``keep_versions`` versions do not need, for an operator to expire.
 
-        A restart needs the last two. The names of expired batches are forgotten with their folders.
+        The last two are always kept, for restarts. Expired batches' names are forgotten with them.
         """
         newest = self.version()
-        kept = range(max(0, newest - keep_versions) + 1, newest + 1)
+        kept = range(max(0, newest - max(2, keep_versions)) + 1, newest + 1)
         needed = {number for version in kept for number in self._folders(version)}
         return [f"{self._log.path}/batch={number}" for number in range(newest) if number not in needed]
 

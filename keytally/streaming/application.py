@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -32,6 +33,8 @@ _STOP_GRACE_SECONDS = 60
 # Streams start one at a time, since each changes the session's settings for a moment.
 _STARTING = threading.Lock()
 
+_LOG = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -104,6 +107,7 @@ class Application:
             try:
                 with cached(rows) if cache else nullcontext():
                     handle(rows, f"{stream_id.result()}-{number}")
+                _LOG.info("%s: wrote batch %d", stage, number)
                 if self.after_batch:
                     self.after_batch(number)
             finally:

@@ -3,11 +3,13 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import pytest
+
 from keytally.cli import main
 from keytally.plans.operations.jobs import OUTPUT_TOPICS
 from keytally.plans.registry import all_queries
 from keytally.plans.sql import load_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, connect
 
 ROOT = Path(__file__).parents[1]
 
@@ -35,6 +37,39 @@ def test_all_applications_run_from_one_command(spark, tables, tmp_path, capsys):
     assert "yellow" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "stored_in", "expected"),
+    [
+        ("keep sessions --input DATA/page_views.parquet --state OUT", "views/sessions", "user_sessions"),
+        (
+            "add-themes --input DATA/page_views.parquet --themes DATA/user_themes.parquet --state OUT",
+            "tables/themed_views",
+            "stream_table_left_join",
+        ),
+        (
+            "pair-postings --input DATA/bank_transactions.parquet --views DATA/page_views.parquet --state OUT",
+            "views/views_before_postings",
+            "posting_view_interval_join",
+        ),
+        ("archive --input DATA/{}.parquet --output OUT/archive --state OUT", "archive", "all_records"),
+        ("ingest view_outbox --input DATA/view_outbox.parquet --output OUT/in --state OUT", "in", "idempotent_ingest"),
+        ("dead-letters --input DATA/{}.parquet --output OUT/letters", "letters", "rejected_records"),
+        ("compact --input DATA/user_themes.parquet --output OUT/themes", "themes", "compact_topic"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_what_commands_store_is_plain_parquet(spark, tables, tmp_path, command, stored_in, expected):
+    inputs, sql = tables / "sf0.001", load_sql(expected)
+    main([word.replace("OUT", str(tmp_path)).replace("DATA/", f"{inputs}/") for word in command.split()])
+    stored = spark.read.parquet(str(tmp_path / stored_in))
+    assert_matches_sql(stored.select(connect(inputs).sql(sql).columns), sql, inputs)
+
+
+def test_a_view_that_is_not_there_is_reported(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no view balances"):
+        run(f"show balances --state {tmp_path}")
+
+
 def test_queries_can_be_listed_and_run(spark, tables, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
