@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,4 +25,6 @@ def tokenize(text: Column | str, word_chars: str = ASCII_WORD, drop_empty: bool
 
 def delimited_field(line: Column | str, index: int, delimiter: str = ",") -> Column:
     """Field ``index`` (from 0) of a line, with no unquoting or trimming; null if there are fewer."""
-    return F.get(F.split(line, re.escape(delimiter), index + 2), index)
+    through_field = F.substring_index(line, delimiter, index + 1)
+    field = F.substring_index(through_field, delimiter, -1)
+    return F.when(through_field != F.substring_index(line, delimiter, index), field) if index else field

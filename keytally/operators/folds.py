@@ -53,13 +53,13 @@ def fold_by_key(
     if not hot.cuts:
         return _fold_groups(rows, keys, order, fold, stored)
     if fold.merge:
-        partial = _fold_groups(rows.withColumn("_piece", hot.piece()), [*keys, "_piece"], order, fold)
+        partial = _fold_groups(hot.with_piece(rows, "_piece"), [*keys, "_piece"], order, fold)
         return _fold_groups(partial, keys, ["_piece"], _merging(fold), stored)
 
     def stored_where(condition):
         return None if stored is None else stored.where(condition)
 
-    pieces = materialize(rows.where(hot.is_hot()).withColumn("piece", hot.piece()), "piece")
+    pieces = materialize(hot.with_piece_from_zero(rows.where(hot.is_hot()), "piece"), "piece")
     states = stored_where(hot.is_hot())
     for piece in range(hot.most_pieces()):
         states = materialize(_fold_groups(pieces.where(F.col("piece") == piece), keys, order, fold, states))

@@ -100,6 +100,16 @@ def following(name: str) -> Scan:
     return _neighbour(name, F.lead, F.min_by)
 
 
+def is_last() -> Scan:
+    """Whether this is the key's last row."""
+    return Scan(
+        lambda window: F.lead(F.lit(True)).over(window),
+        lambda order: F.count("*"),
+        lambda summary, window: F.lead(summary).over(window),
+        lambda carry, within: carry.isNull() & within.isNull(),
+    )
+
+
 @dataclass(frozen=True)
 class KeyOrder:
     """Rows grouped by key and ordered within it. A null key is a key, and nulls order first."""
@@ -136,7 +146,7 @@ class KeyOrder:
                 {name: scan.combine(F.lit(None), scan.within(window)) for name, scan in scans.items()}
             )
 
-        pieces = rows.withColumn("_piece", self.hot.piece())
+        pieces = self.hot.with_piece(rows, "_piece")
         window = Window.partitionBy(*self.keys, "_piece").orderBy(*self.order)
         within = pieces.withColumns({f"_within_{name}": scan.within(window) for name, scan in scans.items()})
         # One row per piece of a hot key, so at most twice MAX_PIECES rows at any scale.

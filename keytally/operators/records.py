@@ -48,9 +48,10 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however often it is filtered on and used.
 
     The optimizer copies an ordinary column's expression into every filter that it pushes down. It
-    cannot do that with the output of a generator.
+    cannot do that with the output of a generator. The expression itself stays in a projection below
+    the generator, where it is compiled even if parts of it, such as a JSON parser, cannot be.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

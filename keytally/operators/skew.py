@@ -75,20 +75,26 @@ class HotKeys:
     def most_pieces(self) -> int:
         return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
 
-    def piece(self) -> Column:
-        """Which piece of its key the row lies in, from 0. It never falls along the order."""
-        own = self._cuts_up_to(_place(self.keys, self.order_types))
-        return F.when(self.is_hot(), own - self._cuts_up_to(_place(self.keys, ()))).otherwise(0)
-
-    def _cuts_up_to(self, place: Column) -> Column:
-        """The number of cuts at or before ``place``, by binary search."""
-        cuts = constant(self.cuts, "array<array<bigint>>")
-        strides = constant([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))], "array<int>")
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+    def with_piece(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that tells a key's pieces apart and never falls along the order."""
+        return self._with_cuts_up_to(rows, name, _place(self.keys, self.order_types))
+
+    def with_piece_from_zero(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``with_piece``, but every key's pieces are numbered 0, 1, ..."""
+        both = self._with_cuts_up_to(self.with_piece(rows, name), "_of_other_keys", _place(self.keys, ()))
+        return both.withColumn(name, F.col(name) - F.col("_of_other_keys")).drop("_of_other_keys")
+
+    def _with_cuts_up_to(self, rows: DataFrame, name: str, place: Column) -> DataFrame:
+        """Add the number of cuts at or before ``place``, or 0 if the key is not hot.
+
+        This is a binary search with one projection per bit of the result, which Spark compiles.
+        """
+        rows = rows.withColumns({"_sought": F.when(self.is_hot(), place), name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], "array<array<bigint>>")
+            is_past = F.get(midpoints, F.col(name)) <= F.col("_sought")
+            rows = rows.withColumn(name, F.col(name) * 2 + F.when(is_past, 1).otherwise(0))
+        return rows.drop("_sought")
 
 
 def _piece_rows(spark: SparkSession, row_count: int, sequential: bool) -> int:

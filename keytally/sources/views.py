@@ -60,11 +60,13 @@ class KeyedView:
         """
         changes = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
         number = self._log.number_of(origin)
-        absorbed = list(self._folders(number, since=number + 1 - self._span(number)))
+        since = number + 1 - self._span(number)
+        absorbed = list(self._folders(number, since))
         if absorbed:
             older = self._log.read_numbered(absorbed)
             changes = self._newest(older.union(changes.withColumn("batch", F.lit(number)).to(older.schema)))
-        return self._log.append(changes, origin)
+        # A deletion is needed only while an older folder may still hold its key.
+        return self._log.append(changes if since else changes.where("NOT deleted"), origin)
 
     def register(self) -> str:
         """Make the current snapshot available to SQL under the view's name, which is returned."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keytally.functions.counts import encode_count
 from keytally.operators.aggregates import Measures, aggregate, running_aggregate
 from keytally.operators.folds import Fold, fold_by_key
-from keytally.operators.ordered import KeyOrder, following
+from keytally.operators.ordered import KeyOrder, is_last
 from keytally.operators.records import LOG_ORDER, as_table
 from keytally.scratch import cached
 from keytally.sources.topics import Topic
@@ -59,10 +59,10 @@ def per_record_updates(
     """Bring ``view`` up to date with a batch, and yield each row with its key's totals after it."""
     by_key = KeyOrder.profile(rows, view.keys, order)
     stored = view.before(origin, rows.select(*view.keys))
-    updates = running_aggregate(rows, by_key, measures, stored, _next=following(order[0]))
+    updates = running_aggregate(rows, by_key, measures, stored, _is_last=is_last())
     with cached(updates.where(F.col(order[0]).isNotNull())) as updates:
-        view.upsert(updates.where("_next IS NULL"), origin)
-        yield updates.drop("_next")
+        view.upsert(updates.where("_is_last"), origin)
+        yield updates.drop("_is_last")
 
 
 def publish_counts(counts: DataFrame, key: str, count: str, outputs: Sequence[Topic], origin: str) -> None:

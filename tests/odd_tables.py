@@ -23,7 +23,10 @@ FIRST_DAY = datetime(2024, 3, 4, tzinfo=UTC)
 ODD_KEYS = [None, "", "HOT", "hot ", "é" * 300, 'quote"\\\t\n', "\U0001f642", "～", "none"]
 BROKEN_PAYLOADS = [None, "", "{", "{}", "[]", "null", "17", "{'amount':1}", '{"in":{"page":"/","amount":1}}']
 ODD_NUMBERS = [None, True, False, "true", "12", "-2.7", "n/a", 10.9, [3], 2**31 - 1, -(2**31), 5e9]
-ODD_TIMES = [None, 5, "2024-03-04", "2024-02-30T00:00:00Z", "1969-12-31T23:59:59.9999Z", "2099-01-01T00:00:00.5Z"]
+ODD_TIMES = [
+    *(None, 5, "2024-03-04", "2024-02-30T00:00:00Z"),
+    *("0002-01-01T00:00:00Z", "1582-10-10T12:00:00Z", "1969-12-31T23:59:59.9999Z", "9999-01-01T00:00:00.5Z"),
+]
 ODD_LINES = [None, "", "!!!", " indented", "Café İstanbul ΟΔΟΣ 東京", "tab\tand\nbreak ", "long " * 2000]
 PAGES = ["/", "", '/"q"\\', "/\U0001f642", "/～", *(f"/p{number}" for number in range(25))]
 

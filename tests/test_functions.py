@@ -50,6 +50,10 @@ def test_unicode_words_stay_whole(spark):
 def test_delimited_fields_are_taken_as_they_stand(spark):
     expected = {"a,red": "red", "a, red": " red", "a,red,x": "red", "a,": "", "a,,red": "", "a": None, None: None}
     assert evaluate(spark, expected, delimited_field("x", 1)) == expected
+    first = {"a,red": "a", ",red": "", ",": "", "": "", "é": "é", None: None}
+    assert evaluate(spark, first, delimited_field("x", 0)) == first
+    third = {"a,b": None, ",": None, ",,": "", "a,b,é,d": "é"}
+    assert evaluate(spark, third, delimited_field("x", 2)) == third
     assert evaluate(spark, ["a|b.c"], delimited_field("x", 1, "|")) == {"a|b.c": "b.c"}
 
 

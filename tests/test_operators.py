@@ -59,7 +59,8 @@ def is_cut(request) -> bool:
 def test_hot_keys_are_cut_into_even_pieces_even_where_times_tie(spark, small_pieces):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "timestamp_seconds(0) AS time", "id")
     hot = HotKeys.find(rows, ["key"], ["time", "id"])
-    pieces = rows_of(rows.where(hot.is_hot()).groupBy("key", hot.piece()).agg(F.min("id"), F.max("id"), F.count("*")))
+    numbered = hot.with_piece_from_zero(rows.where(hot.is_hot()), "piece")
+    pieces = rows_of(numbered.groupBy("key", "piece").agg(F.min("id"), F.max("id"), F.count("*")))
     assert {piece[0] for piece in pieces} == {-1}
     assert [piece[1] for piece in pieces] == list(range(hot.most_pieces()))
     assert all(earlier[3] < later[2] for earlier, later in zip(pieces, pieces[1:]))
@@ -84,6 +85,7 @@ def test_scans(spark, is_cut):
         five=ordered.last_known(F.when(F.col("value") == 5, F.col("id"))),
         before=ordered.previous("value"),
         after=ordered.following("value"),
+        is_last=ordered.is_last(),
     )
     expected = {}
     for group in in_order(events).values():
@@ -94,7 +96,7 @@ def test_scans(spark, is_cut):
             fives = [None] + [other[0] for other in group[: place + 1] if other[3] == 5]
             neighbours = [None, *values][place], [*values, None][place + 1]
             totals = sum(so_far), max(so_far, default=None), sum(known) if known else None
-            expected[event[0]] = (place + 1, *totals, fives[-1], *neighbours)
+            expected[event[0]] = (place + 1, *totals, fives[-1], *neighbours, event is group[-1])
     assert mapping_of(result.drop("key", "time", "value")) == expected
 
 
