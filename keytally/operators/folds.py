@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from keytally.operators.skew import HotKeys
 from keytally.scratch import materialize
 
 _STATES_PER_BATCH = 10_000
+_PIECE = "fold_piece"
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,9 @@ class Fold:
     """Starting from ``initial``, every row turns the state into ``step(state, *inputs)``.
 
     A state is a tuple with the columns that ``state`` declares, and ``inputs`` names the columns
-    passed to the step. If two stretches of rows can be folded apart and joined afterwards, give
-    ``merge(earlier, later)``: a hot key is then folded by many tasks at once.
+    passed to the step. That is enough, but leaves a hot key to be folded piece after piece. Either
+    of two extras lets many tasks share it: ``merge(earlier, later)``, if stretches of rows can be
+    folded apart and their states joined afterwards, or else a ``shortcut``.
     """
 
     state: str
@@ -31,6 +33,19 @@ class Fold:
     inputs: Sequence[str]
     step: Callable[..., tuple]
     merge: Callable[[tuple, tuple], tuple] | None = None
+    shortcut: Shortcut | None = None
+
+
+@dataclass(frozen=True)
+class Shortcut:
+    """A way to pass over most stretches of rows without stepping through them.
+
+    The inputs of every stretch are folded into a ``summary``, in parallel. ``apply(state, summary)``
+    then gives the exact state after the stretch, or None if the summary is not enough to tell.
+    """
+
+    summary: Fold
+    apply: Callable[[tuple, tuple], tuple | None]
 
 
 def fold_by_key(
@@ -43,28 +58,51 @@ def fold_by_key(
 ) -> DataFrame:
     """One row per key with its final state. Keys in ``stored`` go on from the state found there.
 
-    Rows stream through the step in Arrow batches, so no key is ever held in memory. Without a
-    ``merge`` a hot key cannot be folded in parallel; its pieces are then folded one after another,
-    each by a task of bounded size that saves the state for the next. ``rows_like`` may name a
-    cheaper DataFrame in which to look for hot keys.
+    Rows stream through the step in Arrow batches, so no key is ever held in memory, and no task gets
+    more than a piece of a hot key. ``rows_like`` may name a cheaper DataFrame in which to look for those.
     """
     hot = HotKeys.find(rows if rows_like is None else rows_like, keys, order, sequential=fold.merge is None)
     rows = rows.select(*dict.fromkeys([*keys, *order, *fold.inputs]))
     if not hot.cuts:
         return _fold_groups(rows, keys, order, fold, stored)
     if fold.merge:
-        partial = _fold_groups(hot.with_piece(rows, "_piece"), [*keys, "_piece"], order, fold)
-        return _fold_groups(partial, keys, ["_piece"], _merging(fold), stored)
+        partial = _fold_groups(hot.with_piece(rows, _PIECE), [*keys, _PIECE], order, fold)
+        return _fold_groups(partial, keys, [_PIECE], _merging(fold), stored)
 
-    def stored_where(condition):
+    def stored_where(condition: Column) -> DataFrame | None:
         return None if stored is None else stored.where(condition)
 
-    pieces = materialize(hot.with_piece_from_zero(rows.where(hot.is_hot()), "piece"), "piece")
-    states = stored_where(hot.is_hot())
-    for piece in range(hot.most_pieces()):
-        states = materialize(_fold_groups(pieces.where(F.col("piece") == piece), keys, order, fold, states))
-    others = _fold_groups(rows.where(~hot.is_hot()), keys, order, fold, stored_where(~hot.is_hot()))
-    return others.unionByName(states)
+    of_hot_keys = _fold_piece_by_piece(rows.where(hot.is_hot()), hot, order, fold, stored_where(hot.is_hot()))
+    of_others = _fold_groups(rows.where(~hot.is_hot()), keys, order, fold, stored_where(~hot.is_hot()))
+    return of_others.unionByName(of_hot_keys)
+
+
+def _fold_piece_by_piece(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], fold: Fold, stored: DataFrame | None
+) -> DataFrame:
+    """Skip each key's pieces as far as the shortcut allows, step through the next one, and so on.
+
+    Each state is saved with the piece that it has ``_reached``, and whether it is ``_stuck`` before it.
+    """
+    pieces = materialize(hot.with_piece(rows, _PIECE), _PIECE)
+    of_piece = [*hot.keys, _PIECE]
+    if fold.shortcut:
+        summaries = materialize(_fold_groups(pieces, of_piece, order, fold.shortcut.summary))
+    else:
+        summaries = materialize(pieces.select(of_piece).distinct())
+
+    states = None if stored is None else stored.withColumns({"_reached": F.lit(-1), "_stuck": F.lit(False)})
+    while True:
+        states = materialize(_fold_groups(summaries, hot.keys, [_PIECE], _skipping(fold), states))
+        due = states.where("_stuck").withColumnRenamed("_reached", _PIECE)
+        numbers = due.agg(F.collect_set(_PIECE)).first()[0]
+        if not numbers:
+            return states.drop("_reached", "_stuck")
+        due_rows = pieces.where(F.col(_PIECE).isin(numbers)).join(
+            due.select(F.struct(*of_piece).alias("_due")), F.struct(*of_piece) == F.col("_due"), "left_semi"
+        )
+        stepped = _fold_groups(due_rows, of_piece, order, fold, due).withColumnRenamed(_PIECE, "_reached")
+        states = states.where("NOT _stuck").unionByName(stepped.withColumn("_stuck", F.lit(False)))
 
 
 def _merging(fold: Fold) -> Fold:
@@ -74,6 +112,21 @@ def _merging(fold: Fold) -> Fold:
     return Fold(fold.state, fold.initial, names, lambda state, *later: merge(state, later))
 
 
+def _skipping(fold: Fold) -> Fold:
+    """The fold whose rows are the summaries of consecutive pieces. It stops at one that it cannot skip."""
+    apply = fold.shortcut.apply if fold.shortcut else lambda state, summary: None
+    names = StructType.fromDDL(fold.shortcut.summary.state).names if fold.shortcut else []
+
+    def skip(progress: tuple, piece: int, *summary) -> tuple:
+        reached, stuck, state = progress[0], progress[1], progress[2:]
+        if stuck or piece <= reached:
+            return progress
+        after = apply(state, summary)
+        return (piece, True, *state) if after is None else (piece, False, *after)
+
+    return Fold(f"_reached int, _stuck boolean, {fold.state}", (-1, False, *fold.initial), [_PIECE, *names], skip)
+
+
 def _fold_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], fold: Fold, stored: DataFrame | None = None
 ) -> DataFrame:

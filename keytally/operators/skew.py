@@ -72,24 +72,13 @@ class HotKeys:
         )
         return F.when(self.is_hot(), F.element_at(cuts_of, F.xxhash64(*self.keys)) + 1).otherwise(1)
 
-    def most_pieces(self) -> int:
-        return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
-
     def with_piece(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a number that tells a key's pieces apart and never falls along the order."""
-        return self._with_cuts_up_to(rows, name, _place(self.keys, self.order_types))
-
-    def with_piece_from_zero(self, rows: DataFrame, name: str) -> DataFrame:
-        """Like ``with_piece``, but every key's pieces are numbered 0, 1, ..."""
-        both = self._with_cuts_up_to(self.with_piece(rows, name), "_of_other_keys", _place(self.keys, ()))
-        return both.withColumn(name, F.col(name) - F.col("_of_other_keys")).drop("_of_other_keys")
-
-    def _with_cuts_up_to(self, rows: DataFrame, name: str, place: Column) -> DataFrame:
-        """Add the number of cuts at or before ``place``, or 0 if the key is not hot.
+        """Add a number that tells a hot key's pieces apart and never falls along the order; 0 for other keys.
 
-        This is a binary search with one projection per bit of the result, which Spark compiles.
+        It counts the cuts at or before the row, by a binary search with one projection per bit.
         """
-        rows = rows.withColumns({"_sought": F.when(self.is_hot(), place), name: F.lit(0)})
+        sought = F.when(self.is_hot(), _place(self.keys, self.order_types))
+        rows = rows.withColumns({"_sought": sought, name: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             midpoints = constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], "array<array<bigint>>")
             is_past = F.get(midpoints, F.col(name)) <= F.col("_sought")

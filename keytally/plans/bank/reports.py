@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keytally.functions.instants import utc_day
 from keytally.functions.payloads import INT_MAX, INT_MIN
 from keytally.operators.aggregates import running_aggregate
-from keytally.operators.folds import Fold, fold_by_key
+from keytally.operators.folds import Fold, Shortcut, fold_by_key
 from keytally.operators.graphs import connected_components
 from keytally.operators.joins import lookup
 from keytally.operators.ordered import KeyOrder, running_count
@@ -25,7 +25,11 @@ def running_balances(records: DataFrame, by_account: KeyOrder | None = None) ->
 
 
 def guarded_balances(records: DataFrame) -> DataFrame:
-    """Each account's balance when a posting that would take it below zero is refused."""
+    """Each account's balance when a posting that would take it below zero is refused.
+
+    A stretch of postings is accepted as a whole if the balance covers its deepest dip, so a busy
+    account is stepped through only where something is refused.
+    """
 
     def post(state: tuple, amount: int) -> tuple:
         accepted, refused, balance = state
@@ -33,7 +37,16 @@ def guarded_balances(records: DataFrame) -> DataFrame:
             return accepted, refused + 1, balance
         return accepted + 1, refused, balance + amount
 
-    fold = Fold("accepted bigint, refused bigint, balance bigint", (0, 0, 0), ["amount"], post)
+    def note(stretch: tuple, amount: int) -> tuple:
+        size, net, dip = stretch
+        return size + 1, net + amount, min(dip, net + amount)
+
+    def accept_all(state: tuple, stretch: tuple) -> tuple | None:
+        (accepted, refused, balance), (size, net, dip) = state, stretch
+        return (accepted + size, refused, balance + net) if balance + dip >= 0 else None
+
+    shortcut = Shortcut(Fold("size bigint, net bigint, dip bigint", (0, 0, 0), ["amount"], note), accept_all)
+    fold = Fold("accepted bigint, refused bigint, balance bigint", (0, 0, 0), ["amount"], post, shortcut=shortcut)
     return fold_by_key(postings(records), ["account"], LOG_ORDER, fold, rows_like=with_account(records))
 
 

@@ -21,7 +21,7 @@ _WITH_TRUE_EXTREMES = ("payment_count", "sum_amount", "avg_amount", "min_amount"
 def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, average, extremes and latest time per transaction id, from the stream."""
     app = Application.fresh(spark, "transaction-stats")
-    jobs.keep_statistics(app, _topic(spark, data_dir).stream(), app.topic("statistics_updates"))
+    jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(), app.topic("statistics_updates"))
     return with_average(app.view(jobs.STATISTICS).read()).select("transaction_id", *STATISTICS)
 
 

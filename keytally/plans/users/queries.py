@@ -20,7 +20,8 @@ def posting_view_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank posting with the pages that its holder viewed in the five minutes before."""
     app = Application.fresh(spark, "views-before-postings")
     bank, views = table(spark, data_dir, "bank_transactions"), table(spark, data_dir, "page_views")
-    jobs.pair_postings_with_views(app, bank.stream(), views.stream())
+    # Batches in no order of time would give the same pairs, but each would read all stored days.
+    jobs.pair_postings_with_views(app, bank.stream_in_order(), views.stream_in_order())
     return app.view(jobs.VIEWS_BEFORE_POSTINGS).read()
 
 

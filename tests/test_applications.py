@@ -166,6 +166,16 @@ def test_a_running_application_stops_on_request_and_resumes(spark, tmp_path):
     assert mapping_of(resumed.view(pages.PAGE_COUNTS).read()) == {"/": 2}
 
 
+def test_one_failing_stage_stops_the_others_and_is_reported(spark, tmp_path):
+    with pytest.raises(StreamingQueryException, match="not_object"):
+        with Application(spark, str(tmp_path), flush_interval="100 milliseconds") as live:
+            pages.count_page_views(live.part("pages"), live.topic("views").stream())
+            broken = deliver(live.topic("bank"), [record("a", "{")])
+            bank.keep_balances(live.part("bank"), broken, live.topic("out"), strict=True)
+            live.serve()
+    assert not spark.streams.active
+
+
 def test_a_send_is_published_once_across_retries_and_reruns(spark, app):
     topic = app.topic("out", headers=SEND_ID_HEADER)
     sends = [(2, "ada", 42, at(0.0005)), (1, "ada", 42, at(0.0005)), (2, "ada", 42, at(0.0005))]

@@ -19,10 +19,11 @@ from keytally.operators.ordered import KeyOrder
 from keytally.operators.records import as_table
 from keytally.operators.sketches import FREQUENT_ITEMS_SCHEMA, CountMin, distinct_sketch, update_frequent_items
 from keytally.operators.skew import HotKeys
+from keytally.plans.bank.reports import guarded_balances
 from keytally.plans.pages.audience import habit_fold
 from keytally.scratch import materialize
 from keytally.sources.batches import empty_frame
-from tests.builders import at, frame, mapping_of, record, rows_of, topic_frame
+from tests.builders import at, frame, mapping_of, posting, record, rows_of, topic_frame
 
 EVENT_SCHEMA = "id bigint, key string, time timestamp, value bigint"
 
@@ -59,10 +60,10 @@ def is_cut(request) -> bool:
 def test_hot_keys_are_cut_into_even_pieces_even_where_times_tie(spark, small_pieces):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "timestamp_seconds(0) AS time", "id")
     hot = HotKeys.find(rows, ["key"], ["time", "id"])
-    numbered = hot.with_piece_from_zero(rows.where(hot.is_hot()), "piece")
+    numbered = hot.with_piece(rows.where(hot.is_hot()), "piece")
     pieces = rows_of(numbered.groupBy("key", "piece").agg(F.min("id"), F.max("id"), F.count("*")))
     assert {piece[0] for piece in pieces} == {-1}
-    assert [piece[1] for piece in pieces] == list(range(hot.most_pieces()))
+    assert [piece[1] for piece in pieces] == list(range(len(hot.cuts) + 1))
     assert all(earlier[3] < later[2] for earlier, later in zip(pieces, pieces[1:]))
     assert max(piece[4] for piece in pieces) < 60_000 / 8 / 3
 
@@ -181,6 +182,19 @@ def test_a_fold_without_merge_takes_every_row_in_order(spark, is_cut):
     assert mapping_of(folded) == expected
 
 
+def test_skipping_pieces_equals_stepping_through_them(spark, small_pieces):
+    amounts = {
+        "saver": [-1, 0, *[3, -1] * 30],
+        "runs dry": [100, *[-1] * 25, -76, -75, *[5] * 30],
+        "always at zero": [2, -2] * 25,
+        "small": [1, -2],
+    }
+    records = [posting(account, amount) for account, of_account in amounts.items() for amount in of_account]
+    expected = {"saver": (61, 1, 60), "runs dry": (57, 1, 150), "always at zero": (50, 0, 0), "small": (1, 1, 1)}
+    unusable = [record("saver", "{")] * 30 + [posting(None, 1)] * 30
+    assert mapping_of(guarded_balances(topic_frame(spark, [*records, *unusable]))) == expected
+
+
 def test_merging_pieces_equals_folding_in_one_go(spark, small_pieces):
     rows = frame(spark, skewed_events(), EVENT_SCHEMA).selectExpr(
         "key", "id", "coalesce(value, 0) AS duration", "key <=> '' OR coalesce(value, 0) > -3 AS is_long"
