@@ -58,6 +58,7 @@ def running_count(condition: Column) -> Scan:
 
 
 def running_max(value: Column | str) -> Scan:
+    """The greatest value so far."""
     return running(value, F.max, F.greatest)
 
 

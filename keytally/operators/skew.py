@@ -60,6 +60,7 @@ class HotKeys:
         return cls(tuple(keys), order_types, tuple(cuts[:MAX_PIECES]), row_count)
 
     def is_hot(self) -> Column:
+        """Whether the row's key is cut. It depends on the keys alone, so it can be pushed to the scan."""
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
         names = ", ".join(f"`{key}`" for key in self.keys)
         return F.expr(f"xxhash64({names}) IN ({hashes})")

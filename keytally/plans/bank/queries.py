@@ -21,7 +21,10 @@ from keytally.streaming.replay import replay_in_batches, run_through_crash, spli
 
 
 def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's count, balance and latest time from the stream, beside its last update."""
+    """Each account's count, balance and latest time from the stream, beside its last update.
+
+    Every posting counts exactly once, and the last published JSON agrees with the stored row.
+    """
     app = Application.fresh(spark, "bank-balance")
     output = app.topic("balance_updates")
     jobs.keep_balances(app, _topic(spark, data_dir).stream_in_order(), output)
@@ -38,7 +41,10 @@ def changelog_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance output topic rebuilt in batch: the running totals after every posting."""
+    """The balance output topic rebuilt in batch: the running totals after every posting.
+
+    Use it to restore a lost output topic, or to seed a new consumer, without running the stream.
+    """
     output = Application.fresh(spark, "bank-rebuild").topic("balance_updates", headers=CAUSE_HEADERS)
     jobs.rebuild_updates(_topic(spark, data_dir).read(), output)
     return decode_updates(output.read()).select(
@@ -52,7 +58,10 @@ def bank_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exactly_once_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the output topic holds per account after the balance job has crashed and been restarted."""
+    """What the output topic holds per account after the balance job has crashed and been restarted.
+
+    This is a drill. If nothing was lost or doubled, the three counts of every account are equal.
+    """
     app = Application.fresh(spark, "bank-recovery")
     records = replay_in_batches(_topic(spark, data_dir).read(), batches=3)
     run_through_crash(app, lambda run: jobs.keep_balances(run, records, run.topic("balance_updates")))
@@ -69,14 +78,20 @@ def exactly_once_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_bank_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the bank outbox becomes, each send once."""
+    """The records that the bank outbox becomes, each send once.
+
+    A retry that became a second record would move the money twice.
+    """
     topic = Application.fresh(spark, "bank-sender").topic("bank_transactions", headers=SEND_ID_HEADER)
     jobs.publish_transactions(table(spark, data_dir, "bank_outbox").read(), topic)
     return topic.read().select("send_id", "msg_key", "msg_value")
 
 
 def bank_outbox_to_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: outbox, input topic, balance application, output topic read as a table."""
+    """The whole chain: outbox, input topic, balance application, output topic read as a table.
+
+    It shows that sender, application and consumer agree on keys and payloads.
+    """
     app = Application.fresh(spark, "bank-chain")
     transactions, output = app.topic("bank_transactions", headers=SEND_ID_HEADER), app.topic("balance_updates")
     jobs.publish_transactions(table(spark, data_dir, "bank_outbox").read(), transactions)
@@ -85,13 +100,19 @@ def bank_outbox_to_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_bank_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as a typed table that shows whether each payload's name equals its key."""
+    """The topic as a typed table that shows whether each payload's name equals its key.
+
+    Analysts get columns instead of JSON; what cannot be decoded goes to quarantine.
+    """
     app = Application.fresh(spark, "bank-decode")
     return jobs.write_typed_transactions(app, _topic(spark, data_dir).read()).read()
 
 
 def balance_incremental_merge(spark: SparkSession, data_dir: str, handover: datetime = HANDOVER) -> DataFrame:
-    """The stored balances before and after the records since ``handover`` are merged into them."""
+    """The stored balances before and after the records since ``handover`` are merged into them.
+
+    It suits a nightly load, whose cost should follow the new records and not the whole history.
+    """
     balances = Application.fresh(spark, "bank-merge").view(jobs.BALANCES)
     history, later = split_at(_topic(spark, data_dir).read(), handover)
     jobs.merge_balances(balances, history, "history")
@@ -109,55 +130,87 @@ def balance_incremental_merge(spark: SparkSession, data_dir: str, handover: date
 
 
 def custom_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's balance if postings that would overdraw it are refused."""
+    """Each account's balance if postings that would overdraw it are refused.
+
+    Whether a posting is accepted depends on all earlier decisions, so no built-in aggregate can compute
+    this.
+    """
     return reports.guarded_balances(_topic(spark, data_dir).read())
 
 
 def unusual_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streamed postings that lie over four deviations from their account's earlier ones."""
+    """The streamed postings that lie over four deviations from their account's earlier ones.
+
+    Each account is its own yardstick, once it has ten postings that are not all equal.
+    """
     app = Application.fresh(spark, "amount-alerts")
     return alerts.flag_unusual_amounts(app, _topic(spark, data_dir).stream_in_order()).read()
 
 
 def idle_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of over a day in which an account was silent, with the balance left standing."""
+    """The stretches of over a day in which an account was silent, with the balance left standing.
+
+    An alert does not wait for the account's next posting; until that comes, ``resumed_at`` is null.
+    """
     app = Application.fresh(spark, "idle-alerts")
     alerts.flag_idle_accounts(app, _topic(spark, data_dir).stream_in_order())
     return app.view(alerts.IDLE_ALERTS).read()
 
 
 def account_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each account's amounts."""
+    """A profile of each account's amounts.
+
+    It shows what is normal for an account, for setting limits and alert thresholds.
+    """
     return reports.amount_profiles(_topic(spark, data_dir).read())
 
 
 def daily_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily statements per account, with late transactions booked on the day they happened."""
+    """Daily statements per account, with late transactions booked on the day they happened.
+
+    A backdated posting changes every later opening balance, so each run restates all days.
+    """
     return jobs.write_statements(_topic(spark, data_dir).read(), new_folder(spark, "statements"))
 
 
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch in which an account's running balance stays below zero."""
+    """Each stretch in which an account's running balance stays below zero.
+
+    The final balance hides how often and how deeply an account was overdrawn on the way.
+    """
     return reports.overdrafts(_topic(spark, data_dir).read())
 
 
 def balance_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts whose balance a 32-bit system would have got wrong."""
+    """The accounts whose balance a 32-bit system would have got wrong.
+
+    Run it before moving from such a system, to learn which balances will differ and by how much.
+    """
     return reports.overflowing_balances(_topic(spark, data_dir).read())
 
 
 def duplicate_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that seem to have been sent more than once."""
+    """The transactions that seem to have been sent more than once.
+
+    Equal payloads may be genuine, so they stay in the balances and are listed here for a person to
+    decide.
+    """
     return reports.repeated_payloads(_topic(spark, data_dir).read())
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped by the names on their transactions, with each group's total balance."""
+    """Accounts grouped by the names on their transactions, with each group's total balance.
+
+    One holder may stand behind several accounts, and the group's balance is the exposure to them.
+    """
     return reports.account_groups(_topic(spark, data_dir).read())
 
 
 def account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account with its features and the one of four learnt kinds that it belongs to."""
+    """Every account with its features and the one of four learnt kinds that it belongs to.
+
+    The model is saved, so later accounts can be put into the same kinds.
+    """
     features = materialize(clusters.account_features(_topic(spark, data_dir).read()))
     model_path = new_folder(spark, "account-clusters")
     clusters.learn_clusters(features, model_path)

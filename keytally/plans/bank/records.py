@@ -30,6 +30,7 @@ CAUSE_HEADERS = f"{SOURCE_HEADERS}, amount int"
 
 
 def with_account(records: DataFrame) -> DataFrame:
+    """The records with their key as ``account``."""
     return records.withColumn("account", F.col("msg_key"))
 
 

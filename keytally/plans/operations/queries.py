@@ -17,19 +17,29 @@ from keytally.streaming.replay import split_at
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the archive holds once the five topics have been streamed into it."""
+    """What the archive holds once the five topics have been streamed into it.
+
+    Topics expire; the archive keeps their raw records for replay, and this listing shows that it is
+    whole.
+    """
     app = Application.fresh(spark, "archive")
     jobs.archive_topics(app, _streams(spark, data_dir), f"{app.folder}/archive")
     return reports.archive_contents(jobs.read_archive(spark, f"{app.folder}/archive"))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter table: every record that an application cannot use, with the reason."""
+    """The dead-letter table: every record that an application cannot use, with the reason.
+
+    Raw values and positions are kept, so a faulty sender can be found and its records sent again.
+    """
     return jobs.collect_dead_letters(spark, _topics(spark, data_dir), new_folder(spark, "dead-letters"))
 
 
 def strict_decode_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a consumer that fails on broken payloads would stop in each transaction partition."""
+    """Where a consumer that fails on broken payloads would stop in each transaction partition.
+
+    Look at it before turning strict mode on: one bad record blocks all that follow it.
+    """
     return reports.strict_stops(_topics(spark, data_dir, ("bank_transactions", "payment_transactions")))
 
 

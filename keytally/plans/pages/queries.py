@@ -21,14 +21,20 @@ from keytally.streaming.replay import split_at
 
 
 def page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's all-time count of long views, read from the view that the stream keeps."""
+    """Each page's all-time count of long views, read from the view that the stream keeps.
+
+    Views of duration 10 or less are bounces and are left out.
+    """
     app = Application.fresh(spark, "page-views")
     jobs.count_page_views(app, _topic(spark, data_dir).stream())
     return app.view(jobs.PAGE_COUNTS).read()
 
 
 def state_snapshot(spark: SparkSession, data_dir: str, handover: datetime = HANDOVER) -> DataFrame:
-    """The page counts as a separate reader sees them after each of two deliveries to a running job."""
+    """The page counts as a separate reader sees them after each of two deliveries to a running job.
+
+    The reader needs only the state folder. It sees whole batches and never holds the job up.
+    """
     with Application.fresh(spark, "page-snapshots", flush_interval="100 milliseconds") as app:
         incoming = app.topic("page_views")
         reader = Application(spark, app.folder).view(jobs.PAGE_COUNTS)
@@ -42,7 +48,10 @@ def state_snapshot(spark: SparkSession, data_dir: str, handover: datetime = HAND
 
 
 def publish_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page counts as a consumer of their binary output topic reads and prints them."""
+    """The page counts as a consumer of their binary output topic reads and prints them.
+
+    It covers the whole way from a view to a downstream system's ``page=count`` line.
+    """
     app = Application.fresh(spark, "page-count-records")
     output = app.topic("page_counts", value_type="binary")
     jobs.count_page_views(app, _topic(spark, data_dir).stream(), [output])
@@ -54,7 +63,11 @@ def publish_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the view outbox becomes; this sender does not detect retries."""
+    """The records that the view outbox becomes; this sender does not detect retries.
+
+    A view counted twice does little harm, so the sender saves itself the check. Rows without a user are
+    set aside.
+    """
     app = Application.fresh(spark, "view-sender")
     topic = app.topic("page_views", headers=SEND_ID_HEADER, partitions=24)
     jobs.publish_views(table(spark, data_dir, "view_outbox").read(), topic, f"{app.folder}/without_user")
@@ -62,7 +75,10 @@ def publish_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idempotent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view outbox streamed into a table in which each send lands once."""
+    """The view outbox streamed into a table in which each send lands once.
+
+    Retries are recognised by their id, so two real sends with equal content both stay.
+    """
     app = Application.fresh(spark, "view-ingest")
     outbox = table(spark, data_dir, "view_outbox")
     sends = ParquetTable(spark, f"{app.folder}/sends", outbox.schema)
@@ -71,13 +87,20 @@ def idempotent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's JSON objects as a typed table."""
+    """The stream's JSON objects as a typed table.
+
+    The table is laid out by day, so a report on a period reads only that period.
+    """
     app = Application.fresh(spark, "view-decode")
     return jobs.write_typed_views(app, _topic(spark, data_dir).stream()).read().drop("log_day")
 
 
 def rekey_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long views in a new topic of 16 partitions that is keyed by page."""
+    """The long views in a new topic of 16 partitions that is keyed by page.
+
+    A consumer of one partition then sees all views of its pages, in order of time and with no gaps in
+    the offsets.
+    """
     app = Application.fresh(spark, "view-rekey")
     topic = app.topic("views_by_page", headers=SOURCE_HEADERS, partitions=16, by_partition=True, consecutive=True)
     jobs.republish_by_page(_topic(spark, data_dir).read(), topic)
@@ -91,81 +114,120 @@ def rekey_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long views per page and minute from the stream, late ones included."""
+    """Long views per page and minute from the stream, late ones included.
+
+    Windows never close, so the counts are complete however late a record comes.
+    """
     app = Application.fresh(spark, "page-windows")
     windows.count_per_window(app, _topic(spark, data_dir).stream())
     return app.view(windows.WINDOW_COUNTS).read().select("window_start", "window_end", "page", "views")
 
 
 def page_count_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long views per page and minute, split by whether they came within ten minutes' grace."""
+    """Long views per page and minute, split by whether they came within ten minutes' grace.
+
+    It gives counts that stop changing, and shows what closing the windows costs.
+    """
     app = Application.fresh(spark, "page-grace")
     windows.count_with_grace(app, _topic(spark, data_dir).stream_in_order())
     return app.view(windows.GRACE_COUNTS).read()
 
 
 def hourly_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored leaderboard of each hour's three most viewed pages."""
+    """The stored leaderboard of each hour's three most viewed pages.
+
+    Late views can still change an old hour, and push a page off its board.
+    """
     app = Application.fresh(spark, "page-leaders")
     windows.keep_hourly_leaders(app, _topic(spark, data_dir).stream())
     return app.view(windows.LEADERBOARD).read()
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions from the stream; a session ends after 30 minutes of silence."""
+    """Each user's sessions from the stream; a session ends after 30 minutes of silence.
+
+    A late view that bridges a silence turns two stored sessions into one.
+    """
     app = Application.fresh(spark, "sessions")
     audience.keep_sessions(app, _topic(spark, data_dir).stream())
     return app.view(audience.SESSIONS).read()
 
 
 def custom_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's smoothed view duration and streaks of long views, folded over the stream."""
+    """Each user's smoothed view duration and streaks of long views, folded over the stream.
+
+    Recent views weigh most, so the figures follow a change in a user's interest.
+    """
     app = Application.fresh(spark, "habits")
     audience.keep_habits(app, _topic(spark, data_dir).stream_in_order())
     return app.view(audience.HABITS).read().drop("opening_streak")
 
 
 def approx_page_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's long views and estimated distinct viewers, from a bounded state per page."""
+    """Each page's long views and estimated distinct viewers, from a bounded state per page.
+
+    An exact count would have to remember every pair of page and user for ever.
+    """
     app = Application.fresh(spark, "page-reach")
     audience.estimate_page_reach(app, _topic(spark, data_dir).stream())
     return app.view(audience.PAGE_REACH).read()
 
 
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and seven-day active users, from one stored sketch per day."""
+    """Estimated daily and seven-day active users, from one stored sketch per day.
+
+    Daily counts cannot be added up, since users return. Sketches can be merged over any period.
+    """
     summaries = BatchFolder(spark, new_folder(spark, "daily-audience"), reports.DAILY_AUDIENCE_SCHEMA)
     summaries.append(reports.daily_audience(_topic(spark, data_dir).read()))
     return reports.rolling_audience(summaries.read())
 
 
 def trailing_minute_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's long views of the last 60 seconds, whenever it gets one."""
+    """Each page's long views of the last 60 seconds, whenever it gets one.
+
+    Unlike whole minutes, this finds a peak wherever it starts.
+    """
     return reports.trailing_counts(_topic(spark, data_dir).read())
 
 
 def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many come to each page, and how long they stay."""
+    """How many come to each page, and how long they stay.
+
+    It tells pages that hold their visitors from pages that merely get many.
+    """
     return reports.engagement(_topic(spark, data_dir).read())
 
 
 def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's new viewers come back on each later day."""
+    """How many of each day's new viewers come back on each later day.
+
+    It shows whether traffic comes from a loyal audience or from ever new visitors.
+    """
     return reports.retention(_topic(spark, data_dir).read())
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages scored by how much of the users' navigation flows into them."""
+    """Pages scored by how much of the users' navigation flows into them.
+
+    A page ranks high if important pages lead to it, even when its own views are few.
+    """
     return navigation.page_scores(_topic(spark, data_dir).read())
 
 
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many steps each page lies from the home page, along moves that were really made."""
+    """How many steps each page lies from the home page, along moves that were really made.
+
+    Deep pages are hard to find, and those without a depth are reached only from outside.
+    """
     return navigation.click_depths(_topic(spark, data_dir).read())
 
 
 def next_page_prediction(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Three suggested pages for every move after the training period, beside the page chosen."""
+    """Three suggested pages for every move after the training period, beside the page chosen.
+
+    The suggestions serve for prefetching or links; the page chosen shows how good they are.
+    """
     training, later = split_at(materialize(navigation.moves(_topic(spark, data_dir).read())), training_end)
     model_path = new_folder(spark, "next-page-model")
     navigation.learn_next_pages(training, model_path)
@@ -173,7 +235,10 @@ def next_page_prediction(spark: SparkSession, data_dir: str, training_end: datet
 
 
 def long_view_prediction(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
-    """For every view streamed after the training period, the predicted chance that it is long."""
+    """For every view streamed after the training period, the predicted chance that it is long.
+
+    The chance is known when a view starts; ``is_long`` is the outcome to hold it against.
+    """
     app = Application.fresh(spark, "long-view-model")
     training, _ = split_at(_topic(spark, data_dir).read(), training_end)
     _, later = split_at(_topic(spark, data_dir).stream(), training_end)
@@ -182,7 +247,10 @@ def long_view_prediction(spark: SparkSession, data_dir: str, training_end: datet
 
 
 def page_traffic_forecast(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Every page's forecast long views for the three days after the training period, and the real ones."""
+    """Every page's forecast long views for the three days after the training period, and the real ones.
+
+    It helps to plan capacity, and a large miss marks a page whose traffic has changed.
+    """
     return models.traffic_forecast(_topic(spark, data_dir).read(), training_end.date())
 
 

@@ -50,6 +50,7 @@ def views(records: DataFrame, threshold: int = LONG_DURATION) -> DataFrame:
 
 
 def long_views(records: DataFrame, threshold: int = LONG_DURATION) -> DataFrame:
+    """The views whose duration is above ``threshold``."""
     return views(records, threshold).where("is_long").drop("is_long")
 
 

@@ -19,14 +19,20 @@ _WITH_TRUE_EXTREMES = ("payment_count", "sum_amount", "avg_amount", "min_amount"
 
 
 def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum, average, extremes and latest time per transaction id, from the stream."""
+    """Count, sum, average, extremes and latest time per transaction id, from the stream.
+
+    An id may be paid in instalments or refunded. Both extremes start from 0.
+    """
     app = Application.fresh(spark, "transaction-stats")
     jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(), app.topic("statistics_updates"))
     return with_average(app.view(jobs.STATISTICS).read()).select("transaction_id", *STATISTICS)
 
 
 def transaction_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update that the statistics application publishes, by the payment that caused it."""
+    """Every update that the statistics application publishes, by the payment that caused it.
+
+    Consumers that react to single payments need every step, not just the last of each batch.
+    """
     app = Application.fresh(spark, "transaction-updates")
     output = app.topic("statistics_updates", headers=SOURCE_HEADERS)
     jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(), output)
@@ -34,7 +40,11 @@ def transaction_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def global_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of statistics over the whole stream, with the true minimum and maximum."""
+    """One row of statistics over the whole stream, with the true minimum and maximum.
+
+    Most ids occur once, so statistics per id say little about the traffic as a whole. This state never
+    grows.
+    """
     app = Application.fresh(spark, "overall-stats")
     jobs.keep_overall_statistics(app, _topic(spark, data_dir).stream())
     return _overall(app)
@@ -49,14 +59,20 @@ def exactly_once_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hopping_payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics for one-hour windows that start every 15 minutes, from the stream."""
+    """Statistics for one-hour windows that start every 15 minutes, from the stream.
+
+    The overlap smooths the curve, and keeps a burst from being split by a window's edge.
+    """
     app = Application.fresh(spark, "payment-windows")
     jobs.keep_window_statistics(app, _topic(spark, data_dir).stream())
     return with_average(app.view(jobs.WINDOWS).read()).select("window_start", "window_end", *_WITH_TRUE_EXTREMES)
 
 
 def publish_payment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the payment outbox becomes, each send once, with their fields read back."""
+    """The records that the payment outbox becomes, each send once, with their fields read back.
+
+    JSON has no NaN or infinity, so such amounts are sent as null.
+    """
     topic = Application.fresh(spark, "payment-sender").topic("payment_transactions", headers=SEND_ID_HEADER)
     jobs.publish_payments(table(spark, data_dir, "payment_outbox").read(), topic)
     fields = F.inline(F.array(F.from_json("msg_value", "amount double, time string")))
@@ -72,18 +88,27 @@ def publish_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_payment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as a typed table with lenient amounts and normalised times."""
+    """The topic as a typed table with lenient amounts and normalised times.
+
+    Analysts get columns instead of JSON; what cannot be decoded goes to quarantine.
+    """
     app = Application.fresh(spark, "payment-decode")
     return jobs.write_typed_payments(app, _topic(spark, data_dir).read()).read()
 
 
 def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments by hour, by day and overall, in one report."""
+    """Payments by hour, by day and overall, in one report.
+
+    Numbers of distinct ids do not add up from hours to days, so each grain counts its own.
+    """
     return reports.rollup(_topic(spark, data_dir).read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's estimated median, 90th and 99th percentile of the amounts."""
+    """Each day's estimated median, 90th and 99th percentile of the amounts.
+
+    A few huge payments distort the mean; percentiles show the typical amount and the tail apart.
+    """
     return reports.daily_percentiles(_topic(spark, data_dir).read())
 
 

@@ -45,6 +45,7 @@ def statistics_measures(seed: float | None = 0.0) -> Measures:
 
 
 def with_average(statistics: DataFrame) -> DataFrame:
+    """Add ``avg_amount``. It is derived when needed, since averages cannot be added to."""
     return statistics.withColumn("avg_amount", F.try_divide("sum_amount", "payment_count"))
 
 

@@ -21,7 +21,10 @@ _THEME_NAMES = {"msg_key": "user_id", "msg_value": "theme", "old_value": "old_th
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current theme, with the record that set it."""
+    """Each user's current theme, with the record that set it.
+
+    Log order decides, not the time on the record, and a null value deletes the user.
+    """
     current = as_table(table(spark, data_dir, "user_themes").read().drop("topic"))
     return current.select("msg_key", "msg_value", *POSITION, "log_time").withColumnsRenamed(_THEME_NAMES)
 
@@ -35,14 +38,20 @@ def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_regroup_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users per current theme from the stream; a theme that all have left stays with 0."""
+    """The users per current theme from the stream; a theme that all have left stays with 0.
+
+    Changes and deletions are subtracted as they come, so the table is never counted afresh.
+    """
     app = Application.fresh(spark, "theme-counts")
     jobs.count_by_value(app, table(spark, data_dir, "user_themes").stream())
     return app.view(jobs.VALUE_COUNTS).read().withColumnsRenamed(_THEME_NAMES)
 
 
 def table_upsert_merge(spark: SparkSession, data_dir: str, handover: datetime = HANDOVER) -> DataFrame:
-    """What merging the changes since ``handover`` does to each row of the stored theme table."""
+    """What merging the changes since ``handover`` does to each row of the stored theme table.
+
+    A change that is older than the stored row, or than its deletion, has no effect.
+    """
     themes = Application.fresh(spark, "theme-merge").view(jobs.LATEST_VALUES)
     history, later = split_at(table(spark, data_dir, "user_themes").read(), handover)
     jobs.merge_changes(themes, history, "history")
@@ -52,20 +61,29 @@ def table_upsert_merge(spark: SparkSession, data_dir: str, handover: datetime =
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which theme each user had from when to when."""
+    """Which theme each user had from when to when.
+
+    It answers what a user's setting was at some earlier point, which the current table forgets.
+    """
     records = table(spark, data_dir, "user_themes").read()
     return jobs.write_history(records, new_folder(spark, "theme-history")).withColumnsRenamed(_THEME_NAMES)
 
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The theme topic shrunk to the last record per key, with the deletions of the last day."""
+    """The theme topic shrunk to the last record per key, with the deletions of the last day.
+
+    New consumers build the same table from far fewer records.
+    """
     compacted = FolderTopic(spark, new_folder(spark, "themes-compacted"), by_partition=True)
     jobs.compact(table(spark, data_dir, "user_themes").read(), compacted)
     return compacted.read()
 
 
 def count_topic_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current count of each key in a streamed topic of binary counts."""
+    """The current count of each key in a streamed topic of binary counts.
+
+    This is the receiving end of any of the counting applications.
+    """
     app = Application.fresh(spark, "count-consumer")
     jobs.consume_counts(app, table(spark, data_dir, "count_records").stream())
     current = app.view(jobs.LATEST_COUNTS).read().selectExpr("msg_key AS page", "count AS view_count").dropna()
@@ -73,6 +91,9 @@ def count_topic_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_daily_increase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts turned back into daily increases, allowing for restarts and deletions."""
+    """Running counts turned back into daily increases, allowing for restarts and deletions.
+
+    A plain difference of two readings would turn every restart into a large loss.
+    """
     records = table(spark, data_dir, "count_records").read()
     return reports.daily_increases(records).withColumnRenamed("msg_key", "page")

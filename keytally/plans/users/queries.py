@@ -10,14 +10,20 @@ from keytally.streaming.application import Application
 
 
 def stream_table_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every streamed page view with its user's current theme."""
+    """Every streamed page view with its user's current theme.
+
+    The table is read once at the start. Views of unknown users stay, without a theme.
+    """
     app = Application.fresh(spark, "themed-views")
     views, themes = table(spark, data_dir, "page_views"), table(spark, data_dir, "user_themes")
     return jobs.add_themes(app, views.stream(), themes.read()).read()
 
 
 def posting_view_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank posting with the pages that its holder viewed in the five minutes before."""
+    """Each bank posting with the pages that its holder viewed in the five minutes before.
+
+    It shows which pages lead to transactions. A posting without such a view has null view columns.
+    """
     app = Application.fresh(spark, "views-before-postings")
     bank, views = table(spark, data_dir, "bank_transactions"), table(spark, data_dir, "page_views")
     # Batches in no order of time would give the same pairs, but each would read all stored days.
@@ -26,12 +32,18 @@ def posting_view_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views_with_color_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page view with the favourite colour that its user had then."""
+    """Every page view with the favourite colour that its user had then.
+
+    A join with the current colour would let later votes leak into earlier views.
+    """
     views, votes = table(spark, data_dir, "page_views"), table(spark, data_dir, "color_votes")
     return reports.views_with_color(views.read(), votes.read())
 
 
 def user_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user with favourite colour, balance and page views."""
+    """One row per user with favourite colour, balance and page views.
+
+    A user who is known to only one application still gets a row.
+    """
     names = ("color_votes", "bank_transactions", "page_views")
     return reports.overview(*[table(spark, data_dir, name).read() for name in names])

@@ -17,7 +17,11 @@ from keytally.streaming.replay import split_at
 
 
 def favorite_color_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users per favourite colour from the stream, beside the last value published for it."""
+    """The users per favourite colour from the stream, beside the last value published for it.
+
+    Each user counts once, for their last valid vote, so a change of mind moves them from one colour to
+    another.
+    """
     app = Application.fresh(spark, "favorite-color")
     output = app.topic("color_counts", value_type="binary")
     jobs.count_favorite_colors(app, table(spark, data_dir, "color_votes").stream(), output)
@@ -25,7 +29,10 @@ def favorite_color_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned votes, as an independent consumer of the staged topic receives them."""
+    """The cleaned votes, as an independent consumer of the staged topic receives them.
+
+    Staging spares every later job the parsing and filtering of raw lines.
+    """
     app = Application.fresh(spark, "staged-votes")
     staged, received = app.topic("votes_by_user"), app.topic("received")
     jobs.stage_votes(app, table(spark, data_dir, "color_votes").stream(), staged)
@@ -42,7 +49,10 @@ def staged_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str, handover: datetime = HANDOVER) -> DataFrame:
-    """The counts after a batch load of the history, and after a stream has added the later votes."""
+    """The counts after a batch load of the history, and after a stream has added the later votes.
+
+    This is how to start on a long history without pushing all of it through the stream.
+    """
     lines = table(spark, data_dir, "color_votes")
     history, _ = split_at(lines.read(), handover)
     _, later = split_at(lines.stream(), handover)
@@ -59,22 +69,34 @@ def backfill_then_stream(spark: SparkSession, data_dir: str, handover: datetime
 
 
 def favorite_choice_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Votes and users per choice when every choice is allowed."""
+    """Votes and users per choice when every choice is allowed.
+
+    It shows what users ask for beyond the allowed colours, misspellings included.
+    """
     return reports.choice_counts(votes(table(spark, data_dir, "color_votes").read(), allowed=None))
 
 
 def color_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every step of the colour counts, in the order of the votes."""
+    """Every step of the colour counts, in the order of the votes.
+
+    It traces any count back to the votes that raised and lowered it.
+    """
     return reports.count_changelog(_votes(spark, data_dir))
 
 
 def color_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How users move from one favourite colour to another."""
+    """How users move from one favourite colour to another.
+
+    Equal colours on both sides measure loyalty; the other rows show where a colour loses its users to.
+    """
     return reports.switch_matrix(_votes(spark, data_dir))
 
 
 def daily_color_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The colour counts as they stood at the end of every day."""
+    """The colour counts as they stood at the end of every day.
+
+    The live view knows only the present. This gives its history, days without votes included.
+    """
     return reports.daily_standings(_votes(spark, data_dir))
 
 

@@ -15,7 +15,11 @@ from keytally.streaming.application import Application
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word's all-time count from the stream, beside the last value published for it."""
+    """Every word's all-time count from the stream, beside the last value published for it.
+
+    The view and the output topic are written separately, so showing both proves that consumers see what
+    the job holds.
+    """
     app = Application.fresh(spark, "word-count")
     output = app.topic("word_counts", value_type="binary")
     jobs.count_words(app, table(spark, data_dir, "text_lines").stream(), output)
@@ -23,21 +27,31 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_coalesced_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update log of the word counts when they are flushed once per day."""
+    """The update log of the word counts when they are flushed once per day.
+
+    Consumers get one update per word and day, however often the word occurred.
+    """
     app = Application.fresh(spark, "word-flushes")
     jobs.flush_counts_daily(app, table(spark, data_dir, "text_lines").stream_in_order())
     return app.view(jobs.FLUSH_LOG).read()
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's most frequent words, from a state of fixed size."""
+    """The stream's most frequent words, from a state of fixed size.
+
+    Use it when the vocabulary is too large to count in full. Every word with at least 0.2% of the text
+    is listed.
+    """
     app = Application.fresh(spark, "frequent-words")
     jobs.track_frequent_words(app, table(spark, data_dir, "text_lines").stream())
     return jobs.frequent_words(app)
 
 
 def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word's frequency as a stored sketch of fixed size answers it."""
+    """Every word's frequency as a stored sketch of fixed size answers it.
+
+    The sketch is small enough to hand to any service that needs lookups. Its answers are never too low.
+    """
     vocabulary = materialize(words(table(spark, data_dir, "text_lines").read()).groupBy("word").count())
     count_min = CountMin()
     store = BatchFolder(spark, new_folder(spark, "word-sketch"), CountMin.SCHEMA)
@@ -47,21 +61,33 @@ def approx_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 20 most frequent words."""
+    """Each day's 20 most frequent words.
+
+    The share is of all that day's words, so busy and quiet days can be compared.
+    """
     return reports.top_words_by_day(table(spark, data_dir, "text_lines").read())
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words whose count jumps from one day to the next."""
+    """The words whose count jumps from one day to the next.
+
+    These point to new events, which all-time counts are too sluggish to show.
+    """
     return reports.surging_words(table(spark, data_dir, "text_lines").read())
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per language over stored documents, keeping words of any script whole."""
+    """Word counts per language over stored documents, keeping words of any script whole.
+
+    The number of documents tells a widespread word from one that a single text repeats.
+    """
     return reports.words_by_language(table(spark, data_dir, "documents").read_spread())
 
 
 def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subjects that the text lines are about, each with its leading words."""
+    """The subjects that the text lines are about, each with its leading words.
+
+    It gives a first map of a text stream that nobody has labelled.
+    """
     lines = table(spark, data_dir, "text_lines").read_spread()
     return subjects.leading_words(subjects.learn_subjects(lines), lines)

@@ -59,6 +59,7 @@ class BatchFolder:
         return self._numbers.get(origin, upcoming)
 
     def holds(self, origin: str) -> bool:
+        """Whether the batch from ``origin`` has been committed."""
         return self.number_of(origin) < self._count
 
     def append(self, rows: DataFrame, origin: str | None = None) -> bool:

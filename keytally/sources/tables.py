@@ -19,6 +19,7 @@ class ParquetTable:
     schema: str
 
     def read(self) -> DataFrame:
+        """All rows that are there now."""
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_spread(self) -> DataFrame:

@@ -136,6 +136,7 @@ class Application:
                     return
 
     def request_stop(self) -> None:
+        """Ask ``serve`` and any waiting stage to return. Safe in signal handlers and other threads."""
         self._stop_requested.set()
 
     @contextmanager
