@@ -24,7 +24,7 @@ def update_frequent_items(summary: DataFrame, items: DataFrame, capacity: int) -
     Summaries", 2012). An item without a counter has the estimate 0.
     """
     # The total travels as the count of the null item, so one pass over the items gives both.
-    arrived = items.rollup("item").agg(F.count("*").alias("estimate"))
+    arrived = items.groupBy("item").count().selectExpr("explode(array(item, NULL)) AS item", "count AS estimate")
     known = summary.select(F.inline("counters")).unionByName(
         summary.select(F.col("total").alias("estimate")), allowMissingColumns=True
     )

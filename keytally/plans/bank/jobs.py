@@ -54,6 +54,8 @@ def keep_balances(app: Application, records: DataFrame, output: Topic, strict: b
 
 def merge_balances(balances: KeyedView, records: DataFrame, batch_name: str) -> bool:
     """Add a batch of records to stored balances. Returns false if ``batch_name`` is already in."""
+    if balances.holds(batch_name):
+        return False
     with cached(bank.postings(records).select("account", "amount", "event_time")) as postings:
         return balances.upsert(increased(balances, postings, bank.balance_measures(), batch_name), batch_name)
 

@@ -33,6 +33,8 @@ HISTORY_SCHEMA = (
 
 def merge_changes(table: KeyedView, records: DataFrame, batch_name: str) -> bool:
     """Merge keyed records into a ``LATEST_VALUES`` view. Records older than the stored one are ignored."""
+    if table.holds(batch_name):
+        return False
     return table.upsert(winning_changes(table, keyed(records), "msg_value", LOG_ORDER, batch_name), batch_name)
 
 

@@ -23,6 +23,10 @@ class Folder:
         """The full paths below this folder that match ``pattern``."""
         return [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or ()]
 
+    def file_count(self) -> int:
+        """The number of files at or below this path, counted without passing their names to Python."""
+        return self._files.getContentSummary(self._new_path(self._path)).getFileCount()
+
     def rename(self, child: str, new_name: str) -> None:
         if self.holds(new_name) or not self._files.rename(self._child(child), self._child(new_name)):
             raise OSError(f"could not create {self._path}/{new_name}; is another job writing there?")

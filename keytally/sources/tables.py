@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.sources.files import Folder
+
 _FEW_FILES = 8
 _BATCH_BYTES_PER_CORE = 2**30
 
@@ -25,7 +27,7 @@ class ParquetTable:
     def read_spread(self) -> DataFrame:
         """Like ``read``, for work that is heavy per row: a table of few files is dealt out to all cores."""
         rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(rows.inputFiles()) < min(cores, _FEW_FILES) else rows
+        return rows.repartition(cores) if Folder(self.spark, self.path).file_count() < min(cores, _FEW_FILES) else rows
 
     def stream(self) -> DataFrame:
         """Every row from the oldest file on, in micro-batches whose size follows the number of cores."""

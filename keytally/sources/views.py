@@ -42,6 +42,10 @@ class KeyedView:
         """The number of batches that the view has taken in."""
         return self._log.count()
 
+    def holds(self, origin: str) -> bool:
+        """Whether the batch from ``origin`` has been taken in."""
+        return self._log.holds(origin)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The whole view as of the last committed batch, or as of an earlier ``version``."""
         return self._rows(self.version() if version is None else version)
@@ -58,6 +62,8 @@ class KeyedView:
 
         Returns false, and changes nothing, if the batch from ``origin`` is already in the view.
         """
+        if self.holds(origin):
+            return False
         changes = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
         number = self._log.number_of(origin)
         since = number + 1 - self._span(number)

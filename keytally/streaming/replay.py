@@ -31,8 +31,8 @@ def replay_in_batches(records: DataFrame, batches: int) -> DataFrame:
     spark = records.sparkSession
     path = new_folder(spark, "replay")
     records.write.option("maxRecordsPerFile", records.count() // batches + 1).parquet(path)
-    files = len(Folder(spark, path).glob("part-*"))
-    return ParquetTable(spark, path, records.schema.toDDL()).stream_in_order(max(1, round(files / batches)))
+    data_files = Folder(spark, path).file_count() - 1
+    return ParquetTable(spark, path, records.schema.toDDL()).stream_in_order(max(1, round(data_files / batches)))
 
 
 def run_through_crash(app: Application, job: Callable[[Application], None], at_batch: int = 1) -> bool:

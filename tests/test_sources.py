@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -85,6 +86,22 @@ def test_each_key_is_published_to_one_partition_in_order(spark, app, small_piece
     assert {row[4] for row in published} == {"out"}
 
 
+def test_a_view_goes_on_without_its_superseded_folders(spark, tmp_path):
+    spec = ViewSpec("things", "key bigint", "value bigint", merge_every=2)
+    full = KeyedView(spark, str(tmp_path / "full"), spec)
+    for number in range(5):
+        full.upsert(frame(spark, [(number, number), (None, number)], "key bigint, value bigint"), f"b{number}")
+    superseded = [Path(path).name for path in full.superseded_paths()]
+    assert superseded
+    shutil.copytree(tmp_path / "full", tmp_path / "trimmed", ignore=shutil.ignore_patterns(*superseded))
+
+    view = KeyedView(spark, str(tmp_path / "trimmed"), spec)
+    assert mapping_of(view.before("b4", frame(spark, [(None,), (0,)], "key bigint"))) == {None: 3, 0: 0}
+    assert not view.upsert(view.read(), "b3")
+    assert view.upsert(frame(spark, [(0, 9)], "key bigint, value bigint"), "b5")
+    assert mapping_of(view.read()) == {None: 4, 0: 9, 1: 1, 2: 2, 3: 3, 4: 4}
+
+
 def test_broker_locations_and_options(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/lines")
     assert topic.consumer_options(500).items() >= {
