@@ -58,7 +58,10 @@ class BrokerTopic:
         return self.to_records(reader.load())
 
     def publish(self, records: DataFrame, origin: str | None = None, order: Sequence[str] = ()) -> None:
-        """Send records, each key's in the order of the columns ``order``. The broker has no use for ``origin``."""
+        """Send records, each key's in the order of the columns ``order``.
+
+        The connector has no use for ``origin``, and stamps records with the time of sending.
+        """
         self.to_messages(records, order).write.format("kafka").options(**self.producer_options()).save()
 
     def to_records(self, messages: DataFrame) -> DataFrame:

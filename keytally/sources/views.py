@@ -17,13 +17,20 @@ _BYTES_PER_ROW = 40
 
 @dataclass(frozen=True)
 class ViewSpec:
-    """A view's name and columns. Neither these nor ``merge_every`` may change once it has data."""
+    """A view's name and columns. Neither these nor ``merge_every`` may change once it has data.
+
+    The column names ``batch``, ``origin`` and ``deleted`` are taken by the view itself.
+    """
 
     name: str
     keys: str
     values: str
     merge_every: int = 8
 
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
+
 
 class KeyedView:
     """One row per key, stored as a Parquet log of the rows that each batch changed.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager, nullcontext
@@ -129,7 +130,9 @@ class Application:
 
     def serve(self) -> None:
         """Wait until a stop is requested or a running stage fails, whose error is then raised."""
-        while self._running and not self._stop_requested.wait(_POLL_SECONDS):
+        while self._running and not self._stop_requested.is_set():
+            # Waiting on the event would take a lock that a signal handler in this thread also needs.
+            time.sleep(_POLL_SECONDS)
             for stage in self._running:
                 if not stage.query.isActive:
                     stage.query.awaitTermination()

@@ -17,6 +17,8 @@ from keytally.plans.votes import jobs as votes
 from keytally.plans.words import jobs as words
 from keytally.sources.catalog import SCHEMAS
 from keytally.sources.topics import FolderTopic
+from keytally.sources.views import ViewSpec
+from keytally.streaming.aggregates import keep_view
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import SEND_ID_HEADER
 from keytally.streaming.quarantine import quarantine_of
@@ -138,6 +140,14 @@ def test_a_crash_after_a_batch_neither_loses_nor_doubles_updates(spark, app):
     assert [json.loads(value)["balance"] for value in updates_by_key(app.topic("out"))["a"]] == list(range(1, 9))
 
 
+def test_a_crash_in_a_batch_that_merges_the_view_keeps_sparks_state_right(spark, app):
+    spec = ViewSpec("records", "msg_key string", "count bigint", merge_every=2)
+    stream = replay_in_batches(topic_frame(spark, [record(key, "") for key in "aabacadaeab"]).coalesce(1), batches=4)
+    assert run_through_crash(app, lambda run: keep_view(run, spec, stream.groupBy("msg_key").count()))
+    assert app.view(spec).version() == 4
+    assert mapping_of(app.view(spec).read()) == {"a": 6, "b": 2, "c": 1, "d": 1, "e": 1}
+
+
 def test_a_crash_between_view_and_topic_is_made_good(spark, app):
     class Unreachable(FolderTopic):
         def publish(self, *_):
