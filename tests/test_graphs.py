@@ -44,6 +44,12 @@ def test_distances_follow_the_direction_of_links_to_any_depth(spark, small_piece
     assert mapping_of(hop_distances(frame(spark, [("c0",)], "node string"), links)) == expected
 
 
+def test_distances_along_a_chain_that_takes_many_writes(spark):
+    links = spark.range(70).selectExpr("id AS source", "id + 1 AS target")
+    distances = hop_distances(spark.range(1).selectExpr("id AS node"), links)
+    assert mapping_of(distances) == {node: node for node in range(71)}
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, small_pieces):
     names = [f"c{number}" for number in range(120)]
     random.Random(1).shuffle(names)

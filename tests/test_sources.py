@@ -86,6 +86,17 @@ def test_each_key_is_published_to_one_partition_in_order(spark, app, small_piece
     assert {row[4] for row in published} == {"out"}
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
+def test_keys_are_broadcast_only_below_the_size_limit(spark, tmp_path, monkeypatch, capsys, limit, is_broadcast):
+    monkeypatch.setattr("keytally.sources.views._MAX_BROADCAST_BYTES", limit)
+    view = KeyedView(spark, str(tmp_path), ViewSpec("things", "id bigint", "value bigint"))
+    view.upsert(spark.range(9).withColumn("value", -F.col("id")), "load")
+    found = view.before("next", spark.range(7, 12))
+    found.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+    assert mapping_of(found) == {7: -7, 8: -8}
+
+
 def test_a_view_goes_on_without_its_superseded_folders(spark, tmp_path):
     spec = ViewSpec("things", "key bigint", "value bigint", merge_every=2)
     full = KeyedView(spark, str(tmp_path / "full"), spec)
