@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keytally.operators.joins import lookup
 from keytally.operators.skew import HotKeys
-from keytally.scratch import materialize
+from keytally.scratch import materialize, release
 
 _RANK_STEPS_PER_WRITE = 9
 _HOPS_PER_WRITE = 4
@@ -48,6 +48,7 @@ def rank_nodes(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolera
 
     total, in_sinks, change = float(size), float(sinks), math.inf
     while change > settled:
+        saved = scores
         base = base_score(total, in_sinks)
         received = (F.sum(F.col("share") * F.col("score")) * damping + base).alias("score")
         last_score = F.max(F.when(F.col("is_sink").isNotNull(), F.col("score"))).alias("last_score")
@@ -57,10 +58,12 @@ def rank_nodes(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolera
                 received, last_score, F.max("is_sink").alias("is_sink")
             )
         scores = materialize(scores)
+        release(saved)
         total, in_sinks, change = scores.selectExpr(
             "sum(score)", "sum(if(is_sink, score, 0))", "max(abs(score - last_score) / score)"
         ).first()
         change = max(change, abs(base_score(total, in_sinks) / base - 1))
+    release(routes)
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 
@@ -82,19 +85,22 @@ def hop_distances(starts: DataFrame, links: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return _union(levels)
         if len(levels) > _LEVELS_PER_REWRITE:
-            levels = [materialize(_union(levels))]
+            merged = materialize(_union(levels[:-1]))
+            release(*levels[:-1])
+            levels = [merged, found]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, least_rows: int | None = None) -> DataFrame:
     """A ``component`` for every node that is linked to another; it is one of the component's nodes.
 
     In each pass every node walks towards the neighbours that come first in a fresh random order, and
     the graph is reduced to the leaders reached that way. A star collapses at once, and a chain loses
-    a constant share of its length, so the number of passes is logarithmic.
+    a constant share of its length, so the number of passes is logarithmic. ``least_rows`` is the
+    fewest links in a piece of a hub.
     """
     remaining = materialize(_both_ways(links))
     passes = []
-    while (hubs := HotKeys.find(remaining, ["source"])).row_count:
+    while (hubs := HotKeys.find(remaining, ["source"], least_rows=least_rows)).row_count:
         leaders = materialize(_leaders(remaining, hubs, seed=len(passes)))
         passes.append(leaders)
         # Links run both ways, so reversing them leaves the same hubs among the sources.
@@ -102,12 +108,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             "target AS source", "leader AS target", "source AS old_target"
         )
         merged = lookup(turned, leaders, hubs, "inner").selectExpr("leader AS source", "target")
-        remaining = materialize(merged.where("source <> target").distinct())
+        reduced = materialize(merged.where("source <> target").distinct())
+        release(remaining)
+        remaining = reduced
 
-    components = remaining.selectExpr("source AS node", "target AS component")
+    components = (passes.pop() if passes else remaining).toDF("node", "component")
     for leaders in reversed(passes):
         later = components.withColumnRenamed("node", "leader")
-        components = lookup(leaders, later, HotKeys.find(leaders, ["leader"])).select(
+        components = lookup(leaders, later, HotKeys.find(leaders, ["leader"], least_rows=least_rows)).select(
             F.col("source").alias("node"), F.coalesce("component", "leader").alias("component")
         )
     return components

@@ -13,13 +13,16 @@ from keytally.operators.ordered import KeyOrder, last_known
 from keytally.operators.skew import HotKeys
 
 
-def lookup(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", scatter_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` with a table that has one row per key, on the keys that ``hot`` describes.
 
     The rows of a hot key are salted over several tasks, and only that key's table row is copied.
+    The salt is a hash of the columns ``scatter_by``, or else of the whole row.
     Nothing is forced into a broadcast: Spark chooses one when it finds the table small enough.
     """
-    rows, table, salt = _salted(rows, table, hot, "_salt")
+    rows, table, salt = _salted(rows, table, hot, "_salt", scatter_by)
     return rows.join(table, [*hot.keys, *salt], how).drop(*salt)
 
 
@@ -69,9 +72,11 @@ def interval_join(
     return later.join(earlier, [key, *helpers]).where(in_range).drop(*helpers)
 
 
-def _salted(rows: DataFrame, other: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _salted(
+    rows: DataFrame, other: DataFrame, hot: HotKeys, salt: str, scatter_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Scatter the hot keys of ``rows`` and copy those of ``other``. Returns both, and any new join key."""
     if not hot.cuts:
         return rows, other, []
-    scattered = rows.withColumn(salt, F.pmod(F.hash(*rows.columns), hot.piece_count()))
+    scattered = rows.withColumn(salt, F.pmod(F.hash(*(scatter_by or rows.columns)), hot.piece_count()))
     return scattered, other.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.piece_count() - 1))), [salt]

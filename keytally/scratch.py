@@ -7,11 +7,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made in this process. No others are ever deleted.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -26,7 +32,16 @@ def materialize(rows: DataFrame, *layout: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.partitionBy(*layout).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _OWN_FOLDERS.pop(table, None):
+            Folder(table.sparkSession, path).delete()
 
 
 @contextmanager

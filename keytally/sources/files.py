@@ -16,6 +16,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._new_path(self._path))
 
+    def delete(self) -> None:
+        self._files.delete(self._new_path(self._path), True)
+
     def holds(self, child: str) -> bool:
         return self._files.exists(self._child(child))
 
