@@ -11,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.functions.text import ASCII_WORD, UNICODE_WORD
+from keytally.operators.records import LOG_ORDER, TIME_ORDER
 from keytally.plans.bank import alerts
 from keytally.plans.bank import jobs as bank
+from keytally.plans.bank.records import repair_times
 from keytally.plans.operations import jobs as operations
 from keytally.plans.pages import audience, windows
 from keytally.plans.pages import jobs as pages
@@ -27,10 +29,10 @@ from keytally.plans.words import jobs as words
 from keytally.session import build_session
 from keytally.sources.catalog import APPLICATION_TOPICS, SCHEMAS, open_output, open_topic
 from keytally.sources.tables import ParquetTable
-from keytally.sources.topics import FolderTopic, Topic
+from keytally.sources.topics import ORIGIN_HEADER, FolderTopic, Topic, record_schema
 from keytally.sources.views import KeyedView
 from keytally.streaming.application import Application
-from keytally.streaming.ingest import SEND_ID_HEADER, first_arrivals
+from keytally.streaming.ingest import SEND_ID_HEADER, UPDATE_HEADERS, first_arrivals, first_deliveries
 
 # The streaming jobs that need only one input topic and a state folder.
 KEEPERS = {
@@ -51,6 +53,9 @@ KEEPERS = {
     "value-counts": tables.count_by_value,
 }
 
+# The headers by which consumers know a record that was sent again, for each type of output value.
+OUTPUT_HEADERS = {"string": UPDATE_HEADERS, "binary": ORIGIN_HEADER}
+
 Option = tuple[str, dict]
 
 
@@ -106,6 +111,9 @@ STATE = option("--state", "the application's folder of progress, views and table
 FLUSH_INTERVAL = option("--flush-interval", "such as '10 seconds'; without it, stop at the end of the input")
 BATCH_LIMIT = option("--batch-limit", "most files, or broker records, per micro-batch", type=int)
 STRICT = option("--strict", "fail on a broken payload instead of quarantining it", action="store_true")
+ANY_ORDER = option("--any-order", "count a record that arrives out of order instead of failing", action="store_true")
+BINARY = option("--binary", "the topic holds binary counts", action="store_true")
+THEMES = option("--themes", "the theme topic", required=True)
 VIEW = option("view", "one of %(choices)s", choices=sorted(all_views()), metavar="view")
 RESULT = (
     option("--output", "write all rows to this new Parquet folder instead of printing"),
@@ -134,10 +142,10 @@ def favorite_color(app: Application, args: Namespace) -> None:
     votes.count_favorite_colors(app, _stream(args), _output(args, "binary"), args.colors)
 
 
-@streaming_command("bank-balance", INPUT, OUTPUT, STRICT)
+@streaming_command("bank-balance", INPUT, OUTPUT, STRICT, ANY_ORDER)
 def bank_balance(app: Application, args: Namespace) -> None:
     """Keep each account's balance."""
-    bank.keep_balances(app, _stream(args), _output(args), args.strict)
+    bank.keep_balances(app, _stream(args), _output(args), args.strict, args.any_order)
 
 
 @streaming_command(
@@ -145,11 +153,13 @@ def bank_balance(app: Application, args: Namespace) -> None:
     INPUT,
     OUTPUT,
     STRICT,
+    ANY_ORDER,
     option("--true-extremes", "do not start minimum and maximum from 0", action="store_true"),
 )
 def transaction_stats(app: Application, args: Namespace) -> None:
     """Keep statistics per transaction id."""
-    payments.keep_statistics(app, _stream(args), _output(args), None if args.true_extremes else 0.0, args.strict)
+    seed = None if args.true_extremes else 0.0
+    payments.keep_statistics(app, _stream(args), _output(args), seed, args.strict, args.any_order)
 
 
 @streaming_command(
@@ -160,7 +170,7 @@ def transaction_stats(app: Application, args: Namespace) -> None:
 )
 def page_views(app: Application, args: Namespace) -> None:
     """Count the long views of each page."""
-    outputs = [open_output(app.spark, location, "binary") for location in args.output]
+    outputs = [open_output(app.spark, location, "binary", ORIGIN_HEADER) for location in args.output]
     pages.count_page_views(app, _stream(args), outputs, args.threshold)
 
 
@@ -170,7 +180,7 @@ def page_views(app: Application, args: Namespace) -> None:
 def run_all(app: Application, args: Namespace) -> None:
     """Run the five applications above."""
     outputs = {
-        name: open_output(app.spark, args.output.format(name), value_type)
+        name: open_output(app.spark, args.output.format(name), value_type, OUTPUT_HEADERS[value_type])
         for name, value_type in operations.OUTPUT_TOPICS.items()
     }
     operations.run_applications(app, _streams(args), outputs)
@@ -188,9 +198,9 @@ def keep(app: Application, args: Namespace) -> None:
     KEEPERS[args.what](app, _stream(args))
 
 
-@streaming_command("add-themes", INPUT, option("--themes", "the theme topic, read once at the start", required=True))
+@streaming_command("add-themes", INPUT, THEMES)
 def add_themes(app: Application, args: Namespace) -> None:
-    """Store each page view with its user's theme under the state folder."""
+    """Store each page view under the state folder, with the theme that its user has at the start."""
     users.add_themes(app, _stream(args), open_topic(app.spark, args.themes).read())
 
 
@@ -200,6 +210,19 @@ def pair_postings(app: Application, args: Namespace) -> None:
     users.pair_postings_with_views(app, _stream(args), open_topic(app.spark, args.views).stream(args.batch_limit))
 
 
+@streaming_command("theme-totals", INPUT, THEMES)
+def theme_totals(app: Application, args: Namespace) -> None:
+    """Keep the balances of a bank topic totalled by each user's current theme."""
+    users.total_balances_by_theme(app, _stream(args), open_topic(app.spark, args.themes).stream(args.batch_limit))
+
+
+@streaming_command("drop-repeats", INPUT, OUTPUT_FOLDER, BINARY)
+def drop_repeats(app: Application, args: Namespace) -> None:
+    """Copy an application's output topic without the records that it sent again after a failure."""
+    topic = open_topic(app.spark, args.input, _value_type(args), OUTPUT_HEADERS[_value_type(args)])
+    app.append_files("drop_repeats", first_deliveries(topic.stream(args.batch_limit)), args.output)
+
+
 @streaming_command("archive", INPUTS, OUTPUT_FOLDER)
 def archive(app: Application, args: Namespace) -> None:
     """Archive the input topics by topic and day."""
@@ -215,7 +238,7 @@ def archive(app: Application, args: Namespace) -> None:
 )
 def ingest(app: Application, args: Namespace) -> None:
     """Stream an outbox into a table in which each send lands once."""
-    attempts = ParquetTable(app.spark, args.input, SCHEMAS[args.outbox]).stream_in_order(args.batch_limit)
+    attempts = ParquetTable(app.spark, args.input, SCHEMAS[args.outbox]).stream(args.batch_limit)
     app.append_files("ingest", first_arrivals(attempts, retention=args.retention), args.output)
 
 
@@ -250,12 +273,24 @@ def dead_letters(args: Namespace) -> None:
     operations.collect_dead_letters(_spark(), topics, args.output)
 
 
-@command("compact", INPUT, OUTPUT_FOLDER, option("--binary", "the topic holds binary counts", action="store_true"))
+@command("replay-quarantine", STATE)
+def replay_quarantine(args: Namespace) -> None:
+    """Book the records that a stopped balance application quarantined for a misformatted time."""
+    bank.replay_quarantine(Application(_spark(), args.state), repair_times)
+
+
+@command("compact", INPUT, OUTPUT_FOLDER, BINARY)
 def compact(args: Namespace) -> None:
     """Write each key's last record to a new folder topic."""
-    value_type = "binary" if args.binary else "string"
-    target = FolderTopic(_spark(), args.output, value_type, by_partition=True)
-    tables.compact(open_topic(_spark(), args.input, value_type).read(), target)
+    target = FolderTopic(_spark(), args.output, _value_type(args), by_partition=True)
+    tables.compact(open_topic(_spark(), args.input, _value_type(args)).read(), target)
+
+
+@command("sort", INPUT, OUTPUT_FOLDER, BINARY, option("--by-time", "by time instead of offset", action="store_true"))
+def sort(args: Namespace) -> None:
+    """Copy a folder topic so that older files hold earlier records, as jobs that depend on order need."""
+    source = ParquetTable(_spark(), args.input, record_schema(_value_type(args)))
+    source.sort_into(args.output, TIME_ORDER if args.by_time else LOG_ORDER)
 
 
 @command("show", VIEW, STATE, *RESULT)
@@ -306,7 +341,11 @@ def _streams(args: Namespace) -> dict[str, DataFrame]:
 
 
 def _output(args: Namespace, value_type: str = "string") -> Topic:
-    return open_output(_spark(), args.output, value_type)
+    return open_output(_spark(), args.output, value_type, OUTPUT_HEADERS[value_type])
+
+
+def _value_type(args: Namespace) -> str:
+    return "binary" if args.binary else "string"
 
 
 def _outbox_and_topic(args: Namespace, outbox: str) -> tuple[DataFrame, Topic]:

@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast also takes bare dates, spaces and zone offsets, so the shape is tested first.
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?Z\z"
+_DATE, _CLOCK = r"\d{4}-\d\d-\d\d", r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
+_ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
+_ISO_INSTANT = rf"\A{_DATE}T{_CLOCK}Z\z"
 
 
 def micros(span: timedelta) -> int:
@@ -27,6 +29,13 @@ def parse_instant(text: Column) -> Column:
     return floor_millis(parsed)
 
 
+def parse_loose_instant(text: Column) -> Column:
+    """Like ``parse_instant``, but ``T`` may be a space, and ``Z`` an offset of up to 18 hours or missing."""
+    wall_clock = rf"\A{_DATE}[T ]{_CLOCK}"
+    zoned = F.when(text.rlike(rf"{wall_clock}(?:{_ZONE})\z"), text)
+    return floor_millis(zoned.when(text.rlike(rf"{wall_clock}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp"))
+
+
 def floor_millis(instant: Column | str) -> Column:
     """The instant without its digits below a millisecond."""
     return F.timestamp_millis(F.unix_millis(instant))

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import islice, repeat
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytally.operators.skew import HotKeys
-from keytally.scratch import materialize
 
 _STATES_PER_BATCH = 10_000
 _PIECE = "fold_piece"
@@ -23,9 +22,9 @@ class Fold:
     """Starting from ``initial``, every row turns the state into ``step(state, *inputs)``.
 
     A state is a tuple with the columns that ``state`` declares, and ``inputs`` names the columns
-    passed to the step. That is enough, but leaves a hot key to be folded piece after piece. Either
-    of two extras lets many tasks share it: ``merge(earlier, later)``, if stretches of rows can be
-    folded apart and their states joined afterwards, or else a ``shortcut``.
+    passed to the step. Such a fold is sequential by nature, so each key's rows pass through one task.
+    If stretches of rows can be folded apart and their states joined afterwards, give ``merge(earlier,
+    later)`` as well: many tasks then share a hot key.
     """
 
     state: str
@@ -33,76 +32,20 @@ class Fold:
     inputs: Sequence[str]
     step: Callable[..., tuple]
     merge: Callable[[tuple, tuple], tuple] | None = None
-    shortcut: Shortcut | None = None
-
-
-@dataclass(frozen=True)
-class Shortcut:
-    """A way to pass over most stretches of rows without stepping through them.
-
-    The inputs of every stretch are folded into a ``summary``, in parallel. ``apply(state, summary)``
-    then gives the exact state after the stretch, or None if the summary is not enough to tell.
-    """
-
-    summary: Fold
-    apply: Callable[[tuple, tuple], tuple | None]
 
 
 def fold_by_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    fold: Fold,
-    stored: DataFrame | None = None,
-    rows_like: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, stored: DataFrame | None = None
 ) -> DataFrame:
     """One row per key with its final state. Keys in ``stored`` go on from the state found there.
 
-    Rows stream through the step in Arrow batches, so no key is ever held in memory, and no task gets
-    more than a piece of a hot key. ``rows_like`` may name a cheaper DataFrame in which to look for those.
+    Rows stream through the step in Arrow batches, in one pass, so no key is ever held in memory.
     """
-    hot = HotKeys.find(rows if rows_like is None else rows_like, keys, order, sequential=fold.merge is None)
     rows = rows.select(*dict.fromkeys([*keys, *order, *fold.inputs]))
-    if not hot.cuts:
-        return _fold_groups(rows, keys, order, fold, stored)
-    if fold.merge:
+    if fold.merge and (hot := HotKeys.find(rows, keys, order)).cuts:
         partial = _fold_groups(hot.with_piece(rows, _PIECE), [*keys, _PIECE], order, fold)
         return _fold_groups(partial, keys, [_PIECE], _merging(fold), stored)
-
-    def stored_where(condition: Column) -> DataFrame | None:
-        return None if stored is None else stored.where(condition)
-
-    of_hot_keys = _fold_piece_by_piece(rows.where(hot.is_hot()), hot, order, fold, stored_where(hot.is_hot()))
-    of_others = _fold_groups(rows.where(~hot.is_hot()), keys, order, fold, stored_where(~hot.is_hot()))
-    return of_others.unionByName(of_hot_keys)
-
-
-def _fold_piece_by_piece(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], fold: Fold, stored: DataFrame | None
-) -> DataFrame:
-    """Skip each key's pieces as far as the shortcut allows, step through the next one, and so on.
-
-    Each state is saved with the piece that it has ``_reached``, and whether it is ``_stuck`` before it.
-    """
-    pieces = materialize(hot.with_piece(rows, _PIECE), _PIECE)
-    of_piece = [*hot.keys, _PIECE]
-    if fold.shortcut:
-        summaries = materialize(_fold_groups(pieces, of_piece, order, fold.shortcut.summary))
-    else:
-        summaries = materialize(pieces.select(of_piece).distinct())
-
-    states = None if stored is None else stored.withColumns({"_reached": F.lit(-1), "_stuck": F.lit(False)})
-    while True:
-        states = materialize(_fold_groups(summaries, hot.keys, [_PIECE], _skipping(fold), states))
-        due = states.where("_stuck").withColumnRenamed("_reached", _PIECE)
-        numbers = due.agg(F.collect_set(_PIECE)).first()[0]
-        if not numbers:
-            return states.drop("_reached", "_stuck")
-        due_rows = pieces.where(F.col(_PIECE).isin(numbers)).join(
-            due.select(F.struct(*of_piece).alias("_due")), F.struct(*of_piece) == F.col("_due"), "left_semi"
-        )
-        stepped = _fold_groups(due_rows, of_piece, order, fold, due).withColumnRenamed(_PIECE, "_reached")
-        states = states.where("NOT _stuck").unionByName(stepped.withColumn("_stuck", F.lit(False)))
+    return _fold_groups(rows, keys, order, fold, stored)
 
 
 def _merging(fold: Fold) -> Fold:
@@ -112,21 +55,6 @@ def _merging(fold: Fold) -> Fold:
     return Fold(fold.state, fold.initial, names, lambda state, *later: merge(state, later))
 
 
-def _skipping(fold: Fold) -> Fold:
-    """The fold whose rows are the summaries of consecutive pieces. It stops at one that it cannot skip."""
-    apply = fold.shortcut.apply if fold.shortcut else lambda state, summary: None
-    names = StructType.fromDDL(fold.shortcut.summary.state).names if fold.shortcut else []
-
-    def skip(progress: tuple, piece: int, *summary) -> tuple:
-        reached, stuck, state = progress[0], progress[1], progress[2:]
-        if stuck or piece <= reached:
-            return progress
-        after = apply(state, summary)
-        return (piece, True, *state) if after is None else (piece, False, *after)
-
-    return Fold(f"_reached int, _stuck boolean, {fold.state}", (-1, False, *fold.initial), [_PIECE, *names], skip)
-
-
 def _fold_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], fold: Fold, stored: DataFrame | None = None
 ) -> DataFrame:
@@ -135,30 +63,36 @@ def _fold_groups(
     if stored is not None:
         starts = stored.select(*groups, F.struct(*state_type.names).cast(state_type).alias("_start"))
         steps = steps.unionByName(starts, allowMissingColumns=True)
-    in_order = steps.repartition(*groups).sortWithinPartitions(*groups, F.col("_start").isNull(), *order)
+    # Only a group's first row names it, so the others reach Python as nothing but their inputs.
+    sort_order = [F.col("_start").isNull(), *order]
+    opens = F.lag(F.lit(True)).over(Window.partitionBy(*groups).orderBy(*sort_order)).isNull()
+    marked = steps.withColumn("_opens", F.when(opens, F.struct(*groups, "_start")))
     inputs = [F.col(name).alias(f"_input_{index}") for index, name in enumerate(fold.inputs)]
     result_type = StructType([*rows.select(*groups).schema, *state_type])
-    task = _folding_task(len(groups), fold.initial, fold.step)
-    return in_order.select(*groups, "_start", *inputs).mapInArrow(task, result_type)
+    return marked.select("_opens", *inputs).mapInArrow(_folding_task(fold.initial, fold.step), result_type)
 
 
-def _folding_task(width: int, initial: tuple, step: Callable[..., tuple]) -> Callable:
-    """The function that folds one sorted partition of (*group, start, *inputs) rows."""
+def _folding_task(initial: tuple, step: Callable[..., tuple]) -> Callable:
+    """The function that folds one sorted partition. A row that opens a group with a stored state has no inputs."""
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = []
 
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                fields[:] = [*list(batch.schema)[:width], *batch.schema.field(width).type]
-                yield from zip(*(column.to_pylist() for column in batch.columns))
-
         def results() -> Iterator[tuple]:
-            for group, members in groupby(rows(), key=lambda row: row[:width]):
-                state = initial
-                for row in members:
-                    start = row[width]
-                    state = step(state, *row[width + 1 :]) if start is None else tuple(start.values())
+            group, state = None, initial
+            for batch in batches:
+                openers, *inputs = batch.columns
+                fields[:] = [*list(openers.type)[:-1], *openers.type["_start"].type]
+                values = zip(*[column.to_pylist() for column in inputs]) if inputs else repeat(())
+                for opener, arguments in zip(openers.to_pylist(), values):
+                    if opener:
+                        if group is not None:
+                            yield (*group, *state)
+                        *group, start = opener.values()
+                        state = tuple(start.values()) if start else step(initial, *arguments)
+                    else:
+                        state = step(state, *arguments)
+            if group is not None:
                 yield (*group, *state)
 
         finished = results()

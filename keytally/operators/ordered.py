@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keytally.operators.skew import HotKeys
+from keytally.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -116,6 +117,8 @@ class KeyOrder:
     """Rows grouped by key and ordered within it. A null key is a key, and nulls order first."""
 
     hot: HotKeys
+    # Whether the pieces of a hot key go to the tasks in their order, so that written files follow it too.
+    ranged: bool = False
 
     @classmethod
     def profile(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
@@ -134,10 +137,9 @@ class KeyOrder:
     def order(self) -> tuple[str, ...]:
         return tuple(name for name, _ in self.hot.order_types)
 
-    @property
-    def row_count(self) -> int:
-        """The number of rows that were profiled."""
-        return self.hot.row_count
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` for a scan that must compute them only once. A scan reads the rows of hot keys twice."""
+        return materialize(rows) if self.hot.cuts else rows
 
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add, or replace, one column per scan. ``rows`` must be the same each time it is read."""
@@ -149,7 +151,8 @@ class KeyOrder:
 
         pieces = self.hot.with_piece(rows, "_piece")
         window = Window.partitionBy(*self.keys, "_piece").orderBy(*self.order)
-        within = pieces.withColumns({f"_within_{name}": scan.within(window) for name, scan in scans.items()})
+        dealt = pieces.repartitionByRange(*self.keys, "_piece") if self.ranged else pieces
+        within = dealt.withColumns({f"_within_{name}": scan.within(window) for name, scan in scans.items()})
         # One row per piece of a hot key, so at most twice MAX_PIECES rows at any scale.
         carries = F.broadcast(self._carries(pieces.where(self.hot.is_hot()), scans))
         joined = within.join(carries, F.struct(*self.keys, "_piece") == F.col("_of_piece"), "left")

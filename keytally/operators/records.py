@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ TIME_ORDER = ("log_time", "partition_no", "log_offset")
 SOURCE_HEADERS = "source_partition int, source_offset bigint"
 
 
+def with_source_topic(records: DataFrame) -> DataFrame:
+    """Copy the name of each record's topic into the column ``source_topic``."""
+    return records.withColumn("source_topic", F.col("topic"))
+
+
 def with_source_position(records: DataFrame) -> DataFrame:
     """Copy each record's position into the columns ``SOURCE_HEADERS``."""
     return records.withColumns({"source_partition": F.col("partition_no"), "source_offset": F.col("log_offset")})
@@ -44,6 +50,12 @@ def keyed(records: DataFrame) -> DataFrame:
     return records.where("msg_key IS NOT NULL")
 
 
+def gathered_by(records: DataFrame, *layout: str) -> DataFrame:
+    """Deal each combination of ``layout`` to an eighth of the tasks, so that its folder gets few files."""
+    lanes = math.ceil(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 8)
+    return records.repartition(*layout, F.pmod(F.hash(*POSITION), F.lit(lanes)))
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however often it is filtered on and used.
 
@@ -55,7 +67,7 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``. Every task reduces its own rows before the shuffle."""
+    """Each key's last row by ``order``, of a table or a stream. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order))
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")

@@ -42,21 +42,13 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        sequential: bool = False,
-        least_rows: int | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), least_rows: int | None = None
     ) -> HotKeys:
-        """Count and sample ``rows``. Set ``sequential`` if the pieces will have to wait for each other.
-
-        ``least_rows`` takes the place of the session's setting for the fewest rows in a piece.
-        """
+        """Count and sample ``rows``. ``least_rows`` overrides the session's setting for the size of a piece."""
         types = dict(rows.dtypes)
         order_types = tuple((name, types[name]) for name in order)
         row_count = rows.count()
-        piece_rows = _piece_rows(rows.sparkSession, row_count, sequential, least_rows)
+        piece_rows = _piece_rows(rows.sparkSession, row_count, least_rows)
         cuts = []
         if row_count >= 2 * piece_rows:
             per_piece = min(SAMPLES_PER_PIECE, piece_rows)
@@ -97,13 +89,9 @@ class HotKeys:
         return rows.drop("_sought")
 
 
-def _piece_rows(spark: SparkSession, row_count: int, sequential: bool, least_rows: int | None) -> int:
+def _piece_rows(spark: SparkSession, row_count: int, least_rows: int | None) -> int:
     least = least_rows or int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    if sequential:
-        # Every piece costs a job, so their number and their size both grow with the square root.
-        pieces = 2 * math.isqrt(row_count // least + 1)
-    else:
-        pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(least, row_count // min(pieces, MAX_PIECES) + 1)
 
 

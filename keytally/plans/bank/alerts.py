@@ -7,16 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.instants import micros
+from keytally.functions.instants import micros, utc_day
 from keytally.operators.aggregates import count, highest, running_aggregate, total
 from keytally.operators.ordered import KeyOrder, following
-from keytally.operators.records import POSITION, TIME_ORDER
-from keytally.plans.bank.records import postings
+from keytally.operators.records import POSITION, TIME_ORDER, keyed, last_per_key
+from keytally.plans.bank.records import postings, with_account
 from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import per_record_updates
 from keytally.streaming.application import Application
+from keytally.streaming.state import fail_if_any, run_with_state
 
 AMOUNT_MOMENTS = ViewSpec("amount_moments", "account string", "postings bigint, amounts bigint, squares decimal(38, 0)")
 ACTIVITY = ViewSpec("account_activity", "account string", "idle_since timestamp, balance bigint")
@@ -25,6 +26,7 @@ IDLE_ALERTS = ViewSpec("idle_alerts", "account string, idle_since timestamp", "r
 AMOUNT_ALERT_SCHEMA = (
     "partition_no int, log_offset bigint, account string, amount int, earlier_count bigint, z_score double"
 )
+_FILED_ACTIVITY_SCHEMA = f"{ACTIVITY.keys}, {ACTIVITY.values}, filed_in bigint, log_day date"
 
 
 def flag_unusual_amounts(
@@ -32,15 +34,15 @@ def flag_unusual_amounts(
 ) -> BatchFolder:
     """Append an alert for each posting that lies far from the mean of its account's earlier ones.
 
-    Returns the table of alerts. Each account's records must arrive in log order.
+    Returns the table of alerts. A posting that arrives out of log order fails the job.
     """
     moments, alerts = app.view(AMOUNT_MOMENTS), app.table("amount_alerts", AMOUNT_ALERT_SCHEMA)
     amount = F.col("amount").cast("bigint")
     square = (amount * amount).cast("decimal(38, 0)")
     measures = {"postings": count(), "amounts": total(amount), "squares": total(square)}
 
-    def flag(batch: DataFrame, origin: str) -> None:
-        with per_record_updates(moments, batch, measures, origin) as updates:
+    def flag(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        with per_record_updates(moments, batch, stored, measures, origin) as updates:
             history = updates.withColumns(
                 {
                     "earlier_count": F.col("postings") - 1,
@@ -51,39 +53,55 @@ def flag_unusual_amounts(
             scored = history.withColumn("z_score", _z_score(amount, "earlier_count", "amounts", "squares"))
             alerts.append(scored.where(F.abs("z_score") > deviations), origin)
 
-    app.run("amount_alerts", postings(records).select(*POSITION, "account", "amount"), flag, cache=True)
+    amounts = postings(records).select(*POSITION, "account", "amount")
+    run_with_state(app, moments, amounts, flag, asked=with_account(keyed(records)))
     return alerts
 
 
 def flag_idle_accounts(app: Application, records: DataFrame, silence: timedelta = timedelta(hours=24)) -> None:
     """Keep in ``IDLE_ALERTS`` every stretch of more than ``silence`` without a posting.
 
-    Time is the greatest ``log_time`` of all postings so far, so records must arrive in that order.
-    An alert is raised as soon as that time has passed, and gets ``resumed_at`` with the next posting.
+    Time is the greatest ``log_time`` of all postings so far, and a posting that is older than its
+    account's last fails the job. An alert is raised as soon as that time has passed, and gets
+    ``resumed_at`` with the next posting. Accounts are filed under the day of their last posting, so to
+    find those that have fallen silent a batch reads only the most recent days.
     """
     activity, alerts = app.view(ACTIVITY), app.view(IDLE_ALERTS)
+    by_day = app.table("activity_by_day", _FILED_ACTIVITY_SCHEMA, layout=["log_day"])
+    clock = app.table("stream_time", "micros bigint")
     measures = {"idle_since": highest("log_time"), "balance": total("amount")}
 
-    def silent_until(moment: Column | int | None) -> Column:
+    def silent_until(moment: Column | int) -> Column:
         return F.lit(moment) - F.unix_micros("idle_since") > micros(silence)
 
-    def flag(batch: DataFrame, origin: str) -> None:
-        accounts, known = batch.select("account"), activity.before(origin)
-        times = batch.select("log_time").unionByName(known.select("idle_since"), allowMissingColumns=True)
-        then, now = times.selectExpr(
-            "unix_micros(max(idle_since))", "unix_micros(max(greatest(idle_since, log_time)))"
-        ).first()
+    def fallen_silent(then: int, now: int, origin: str) -> DataFrame:
+        first_day = utc_day(F.timestamp_micros(F.lit(then - micros(silence))))
+        recent = by_day.read(before=origin).where(F.col("log_day") >= first_day).drop("log_day")
+        return last_per_key(recent, ["account"], ["filed_in"]).where(silent_until(now) & ~silent_until(then))
+
+    def flag(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        firsts = batch.groupBy("account").agg(F.min("log_time").alias("log_time"))
+        earlier = clock.read_last(before=origin).first()
+        now = max([*batch.agg(F.unix_micros(F.max("log_time"))).first(), *(earlier or ())])
+        if earlier:
+            fail_if_any(firsts.join(stored, "account").where("log_time < idle_since"))
         by_account = KeyOrder.profile(batch, ["account"], TIME_ORDER)
-        stored = activity.before(origin, accounts)
-        steps = running_aggregate(batch, by_account, measures, stored, resumed_at=following("log_time"))
+        active = stored.join(firsts, "account", "left_semi")
+        steps = running_aggregate(batch, by_account, measures, active, resumed_at=following("log_time"))
         with cached(steps.select("account", "idle_since", "resumed_at", "balance")) as steps:
-            of_active = steps.where(silent_until(F.coalesce(F.unix_micros("resumed_at"), F.lit(now))))
-            fallen_due = known.where(silent_until(now) & ~silent_until(then))
-            of_quiet = fallen_due.join(accounts.distinct(), "account", "left_anti")
-            alerts.upsert(of_active.unionByName(of_quiet, allowMissingColumns=True), origin)
-            activity.upsert(steps.where("resumed_at IS NULL"), origin)
-
-    app.run("idle_alerts", postings(records).select(*TIME_ORDER, "account", "amount"), flag, cache=True)
+            due = steps.where(silent_until(F.coalesce(F.unix_micros("resumed_at"), F.lit(now))))
+            if earlier:
+                of_quiet = fallen_silent(earlier.micros, now, origin).join(firsts, "account", "left_anti")
+                due = due.unionByName(of_quiet, allowMissingColumns=True)
+            alerts.upsert(due, origin)
+            newest = steps.where("resumed_at IS NULL")
+            filing = {"log_day": utc_day("idle_since"), "filed_in": F.lit(by_day.number_of(origin))}
+            by_day.append(newest.withColumns(filing), origin)
+            clock.append(batch.sparkSession.range(now, now + 1, numPartitions=1).toDF("micros"), origin)
+            activity.upsert(newest, origin)
+
+    timed = postings(records).select(*TIME_ORDER, "account", "amount")
+    run_with_state(app, activity, timed, flag, asked=with_account(keyed(records)))
 
 
 def _z_score(value: Column, size: str, total_name: str, squares: str) -> Column:

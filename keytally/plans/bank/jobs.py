@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from keytally.operators.records import LOG_ORDER
+from keytally.operators.records import LOG_ORDER, POSITION, keyed, with_source_topic
 from keytally.plans.bank import records as bank
 from keytally.plans.bank import reports
 from keytally.plans.transactions import fail_on_fatal
-from keytally.scratch import cached
+from keytally.scratch import cached, materialize, release
 from keytally.sources.batches import BatchFolder
-from keytally.sources.topics import Topic
+from keytally.sources.topics import FolderTopic, Topic
 from keytally.sources.views import KeyedView, ViewSpec
 from keytally.streaming.aggregates import increased, per_record_updates
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import publish_once
-from keytally.streaming.quarantine import quarantine_of, usable_records
+from keytally.streaming.quarantine import quarantine_of, set_aside, slimmed, usable_records
+from keytally.streaming.state import run_with_state
 
 BALANCES = ViewSpec("balances", "account string", "posting_count bigint, balance bigint, latest_time timestamp")
 
@@ -23,6 +26,7 @@ TYPED_SCHEMA = (
     "partition_no int, log_offset bigint, account string, holder_name string, amount int, "
     "event_time timestamp, name_matches boolean"
 )
+RECOVERED_SCHEMA = "partition_no int, log_offset bigint, account string, amount int, event_time timestamp"
 STATEMENT_SCHEMA = (
     "account string, posting_day date, posting_count bigint, deposits bigint, withdrawals bigint, "
     "opening_balance bigint, closing_balance bigint"
@@ -34,48 +38,80 @@ def publish_transactions(outbox: DataFrame, topic: Topic) -> None:
     publish_once(outbox, bank.encode_sends, topic)
 
 
-def keep_balances(app: Application, records: DataFrame, output: Topic, strict: bool = False) -> None:
+def keep_balances(
+    app: Application, records: DataFrame, output: Topic, strict: bool = False, any_order: bool = False
+) -> None:
     """Keep ``BALANCES`` current, and publish one update per posting.
 
-    Unusable records are quarantined. With ``strict``, a broken payload fails the job instead.
+    Unusable records are quarantined. With ``strict``, a broken payload fails the job instead. A posting
+    that arrives out of log order fails it too, unless ``any_order`` says that only the totals matter.
     """
     balances, quarantine = app.view(BALANCES), quarantine_of(app)
 
-    def post(batch: DataFrame, origin: str) -> None:
-        with (
-            usable_records(batch, quarantine, origin) as postings,
-            per_record_updates(balances, postings.drop("msg_key"), bank.balance_measures(), origin) as updates,
-        ):
+    def post(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        postings = set_aside(batch, quarantine, origin).drop("msg_key")
+        with per_record_updates(balances, postings, stored, bank.balance_measures(), origin, any_order) as updates:
             output.publish(bank.encode_updates(updates), origin, LOG_ORDER)
 
-    decoded = bank.decode(records).drop("holder_name")
-    app.run("balances", fail_on_fatal(decoded) if strict else decoded, post)
+    decoded = bank.decode(with_source_topic(records)).drop("holder_name")
+    checked = fail_on_fatal(decoded) if strict else decoded
+    run_with_state(app, balances, slimmed(checked), post, asked=bank.with_account(keyed(records)))
 
 
 def merge_balances(balances: KeyedView, records: DataFrame, batch_name: str) -> bool:
     """Add a batch of records to stored balances. Returns false if ``batch_name`` is already in."""
-    if balances.holds(batch_name):
-        return False
     with cached(bank.postings(records).select("account", "amount", "event_time")) as postings:
-        return balances.upsert(increased(balances, postings, bank.balance_measures(), batch_name), batch_name)
+        return _book(balances, postings, batch_name)
+
 
+def load_balances(app: Application, records: DataFrame, batch_name: str) -> None:
+    """Add a batch of records to the application's ``BALANCES`` once, and quarantine the unusable ones."""
+    with usable_records(bank.decode(records), quarantine_of(app), batch_name) as postings:
+        _book(app.view(BALANCES), postings, batch_name)
+
+
+def replay_quarantine(app: Application, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Book the quarantined records that are postings once ``repair`` has mended their values.
+
+    Booked records leave the quarantine. They are noted first, and each note is booked under its own name, so
+    a rerun after a failure books none twice. Returns all postings recovered so far. Stop the stream first.
+    """
+    balances, quarantine, recovered = app.view(BALANCES), quarantine_of(app), app.table("recovered", RECOVERED_SCHEMA)
+    recovered.append_missing(bank.postings(repair(quarantine.read())), POSITION)
+    for number in range(recovered.count()):
+        _book(balances, recovered.read_numbered([number]), f"recovered-{number}")
+    quarantine.replace(quarantine.read().join(recovered.read(), list(POSITION), "left_anti"))
+    return recovered.read()
 
-def rebuild_updates(records: DataFrame, output: Topic) -> None:
-    """Publish in batch the updates that the balance application would publish for ``records``."""
-    with cached(reports.running_balances(records)) as updates:
-        output.publish(bank.encode_updates(updates), "rebuild", LOG_ORDER)
 
+def rebuild_updates(records: DataFrame, output: FolderTopic) -> None:
+    """Fill a new topic with the updates that the balance application would publish for ``records``.
 
-def write_typed_transactions(app: Application, records: DataFrame, batch_name: str = "all") -> BatchFolder:
-    """Append the sound payloads to a typed table, which is returned, and quarantine the others."""
+    A rerun on the same records changes nothing, and one on other records raises ``FileExistsError``.
+    """
+    origin = output.sole_origin(records)
+    updates = materialize(reports.running_balances(records))
+    output.publish(bank.encode_updates(updates), origin, LOG_ORDER)
+    release(updates)
+
+
+def write_typed_transactions(app: Application, records: DataFrame) -> BatchFolder:
+    """Add the sound payloads to a typed table, which is returned, and quarantine the others; each record once."""
     typed = app.table("bank_transactions", TYPED_SCHEMA)
-    with usable_records(bank.decode(records, need_key=False), quarantine_of(app), batch_name) as rows:
-        typed.append(rows.selectExpr("*", "coalesce(account = holder_name, false) AS name_matches"), batch_name)
+    with usable_records(bank.decode(records, need_key=False), quarantine_of(app)) as rows:
+        typed.append_missing(rows.selectExpr("*", "coalesce(account = holder_name, false) AS name_matches"), POSITION)
     return typed
 
 
 def write_statements(records: DataFrame, path: str) -> DataFrame:
     """Store the daily statements by day and return them. They replace those of any earlier run."""
     statements = BatchFolder(records.sparkSession, path, STATEMENT_SCHEMA, layout=["posting_day"])
-    statements.append(reports.daily_statements(records).hint("rebalance", "posting_day"))
-    return statements.read_last()
+    statements.replace(reports.daily_statements(records).hint("rebalance", "posting_day"))
+    return statements.read()
+
+
+def _book(balances: KeyedView, postings: DataFrame, batch_name: str) -> bool:
+    if balances.holds(batch_name):
+        return False
+    stored = balances.before(batch_name, postings.select("account"))
+    return balances.upsert(increased(postings, stored, balances.keys, bank.balance_measures()), batch_name)

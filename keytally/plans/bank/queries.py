@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.instants import parse_instant
-from keytally.operators.records import as_table, at_source_position
+from keytally.operators.records import LOG_ORDER, POSITION, TIME_ORDER, as_table, at_source_position, keyed
 from keytally.plans.bank import alerts, clusters, jobs, reports
-from keytally.plans.bank.records import CAUSE_HEADERS, decode_updates
+from keytally.plans.bank.records import CAUSE_HEADERS, decode_updates, repair_times
 from keytally.plans.periods import HANDOVER
 from keytally.scratch import materialize, new_folder
 from keytally.sources.catalog import table
 from keytally.sources.tables import ParquetTable
 from keytally.streaming.application import Application
-from keytally.streaming.ingest import SEND_ID_HEADER
-from keytally.streaming.replay import replay_in_batches, run_through_crash, split_at
+from keytally.streaming.ingest import SEND_ID_HEADER, UPDATE_HEADERS, first_deliveries
+from keytally.streaming.quarantine import quarantine_of
+from keytally.streaming.replay import crash_drill, split_at
 
 
 def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     app = Application.fresh(spark, "bank-balance")
     output = app.topic("balance_updates")
-    jobs.keep_balances(app, _topic(spark, data_dir).stream_in_order(), output)
+    jobs.keep_balances(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER), output, any_order=True)
     published = as_table(output.read()).selectExpr("msg_key AS account", "msg_value")
     return app.view(jobs.BALANCES).read().join(published, "account", "left")
 
@@ -36,7 +37,7 @@ def changelog_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that the balance application publishes, by the posting that caused it."""
     app = Application.fresh(spark, "bank-updates")
     output = app.topic("balance_updates", headers=CAUSE_HEADERS)
-    jobs.keep_balances(app, _topic(spark, data_dir).stream_in_order(), output)
+    jobs.keep_balances(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER), output)
     return output.read().select(*at_source_position(), "msg_key", "msg_value")
 
 
@@ -63,8 +64,8 @@ def exactly_once_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     This is a drill. If nothing was lost or doubled, the three counts of every account are equal.
     """
     app = Application.fresh(spark, "bank-recovery")
-    records = replay_in_batches(_topic(spark, data_dir).read(), batches=3)
-    run_through_crash(app, lambda run: jobs.keep_balances(run, records, run.topic("balance_updates")))
+    records = _topic(spark, data_dir).read()
+    crash_drill(app, records, lambda run, stream: jobs.keep_balances(run, stream, run.topic("balance_updates")))
     return (
         decode_updates(app.topic("balance_updates").read())
         .groupBy("account")
@@ -77,6 +78,41 @@ def exactly_once_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exactly_once_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each balance update as a reader gets it through a topic that cannot take a send back.
+
+    The balance job crashes and sends one batch again, as it would to a broker. The reader knows the repeats
+    by their headers. ``deliveries`` says how many copies of an update the topic holds.
+    """
+    app = Application.fresh(spark, "bank-delivery")
+    sent = app.topic("balance_updates", headers=UPDATE_HEADERS, keeps_repeats=True)
+    received = app.topic("received", headers=UPDATE_HEADERS)
+    records = _topic(spark, data_dir).read()
+    crash_drill(app.part("sender"), records, lambda run, stream: jobs.keep_balances(run, stream, sent))
+    app.part("reader").append_files("drop_repeats", first_deliveries(sent.stream()), received.path)
+    copies = sent.read().groupBy(*at_source_position()).agg(F.count("*").alias("deliveries"))
+    updates = decode_updates(received.read()).select(*at_source_position(), "account", "posting_count", "balance")
+    return updates.join(copies, list(POSITION))
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account before and after its quarantined records with a misformatted time have been booked.
+
+    A sender's formatting fault then costs no money, and the topic need not be read again.
+    """
+    app = Application.fresh(spark, "bank-replay")
+    balances = app.view(jobs.BALANCES)
+    jobs.load_balances(app, _topic(spark, data_dir).read(), "history")
+    old = balances.read().selectExpr("account", "balance AS old_balance")
+    recovered = jobs.replay_quarantine(app, repair_times).groupBy("account").agg(F.count("*").alias("recovered"))
+    by_account = keyed(quarantine_of(app).read()).groupBy(F.col("msg_key").alias("account"))
+    booked = balances.read().join(old, "account", "left").join(recovered, "account", "left")
+    every = booked.join(by_account.agg(F.count("*").alias("still_rejected")), "account", "full").fillna(0)
+    return every.select(
+        "account", "old_balance", "recovered", "posting_count", "balance", "latest_time", "still_rejected"
+    )
+
+
 def publish_bank_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the bank outbox becomes, each send once.
 
@@ -144,7 +180,7 @@ def unusual_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     Each account is its own yardstick, once it has ten postings that are not all equal.
     """
     app = Application.fresh(spark, "amount-alerts")
-    return alerts.flag_unusual_amounts(app, _topic(spark, data_dir).stream_in_order()).read()
+    return alerts.flag_unusual_amounts(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER)).read()
 
 
 def idle_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +189,7 @@ def idle_account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     An alert does not wait for the account's next posting; until that comes, ``resumed_at`` is null.
     """
     app = Application.fresh(spark, "idle-alerts")
-    alerts.flag_idle_accounts(app, _topic(spark, data_dir).stream_in_order())
+    alerts.flag_idle_accounts(app, _topic(spark, data_dir).stream_in_order(TIME_ORDER))
     return app.view(alerts.IDLE_ALERTS).read()
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.instants import epoch, floor_millis, format_instant
+from keytally.functions.instants import epoch, floor_millis, format_instant, parse_loose_instant
 from keytally.functions.payloads import Kind, as_int, as_long, json_fields, json_object
 from keytally.operators.aggregates import Measures, count, highest, total
 from keytally.operators.ordered import KeyOrder
@@ -45,6 +45,15 @@ def postings(records: DataFrame) -> DataFrame:
     return decode(keyed(records)).where("reason IS NULL").drop("topic", "msg_key", "reason")
 
 
+def repair_times(records: DataFrame) -> DataFrame:
+    """Rewrite the payloads whose time is sound but for a space, a missing zone or an offset."""
+    parsed = evaluate_once(records, "fields", json_fields("msg_value", TRANSACTION_FIELDS))
+    time, amount = parse_loose_instant(F.col("fields.time")), F.col("fields.amount")
+    payload = json_object(name=F.col("fields.name"), amount=as_int(amount), time=format_instant(time))
+    repaired = F.when(time.isNotNull() & amount.isNotNull(), payload).otherwise(F.col("msg_value"))
+    return map_records(parsed, value=repaired).drop("fields")
+
+
 def in_log_order(records: DataFrame) -> KeyOrder:
     """Accounts and their log order. Hot accounts are found without decoding any payload."""
     return KeyOrder.profile(with_account(records), ["account"], LOG_ORDER)

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from keytally.functions.instants import utc_day
 from keytally.functions.payloads import INT_MAX, INT_MIN
 from keytally.operators.aggregates import running_aggregate
-from keytally.operators.folds import Fold, Shortcut, fold_by_key
+from keytally.operators.folds import Fold, fold_by_key
 from keytally.operators.graphs import connected_components
 from keytally.operators.joins import lookup
-from keytally.operators.ordered import KeyOrder, running_count
+from keytally.operators.ordered import KeyOrder, running_count, running_sum
 from keytally.operators.records import LOG_ORDER, POSITION, keyed
 from keytally.operators.skew import HotKeys
-from keytally.plans.bank.records import balance_measures, in_log_order, postings, with_account
-from keytally.scratch import materialize
+from keytally.plans.bank.records import balance_measures, in_log_order, postings
+from keytally.scratch import materialize, release
 
 
 def running_balances(records: DataFrame, by_account: KeyOrder | None = None) -> DataFrame:
     """Every posting with its account's count, balance and latest time after it, in log order."""
-    rows = postings(records).select(*POSITION, "log_time", "account", "amount", "event_time")
-    return running_aggregate(rows, by_account or in_log_order(records), balance_measures()).drop("event_time")
+    by_account = by_account or in_log_order(records)
+    rows = by_account.pinned(postings(records).select(*POSITION, "log_time", "account", "amount", "event_time"))
+    return running_aggregate(rows, by_account, balance_measures()).drop("event_time")
 
 
 def guarded_balances(records: DataFrame) -> DataFrame:
     """Each account's balance when a posting that would take it below zero is refused.
 
-    A stretch of postings is accepted as a whole if the balance covers its deepest dip, so a busy
-    account is stepped through only where something is refused.
+    Up to an account's first refusal its balance is a plain running sum, which Spark computes in parallel.
+    Only the postings from there on are stepped through.
     """
 
     def post(state: tuple, amount: int) -> tuple:
@@ -37,17 +38,15 @@ def guarded_balances(records: DataFrame) -> DataFrame:
             return accepted, refused + 1, balance
         return accepted + 1, refused, balance + amount
 
-    def note(stretch: tuple, amount: int) -> tuple:
-        size, net, dip = stretch
-        return size + 1, net + amount, min(dip, net + amount)
-
-    def accept_all(state: tuple, stretch: tuple) -> tuple | None:
-        (accepted, refused, balance), (size, net, dip) = state, stretch
-        return (accepted + size, refused, balance + net) if balance + dip >= 0 else None
-
-    shortcut = Shortcut(Fold("size bigint, net bigint, dip bigint", (0, 0, 0), ["amount"], note), accept_all)
-    fold = Fold("accepted bigint, refused bigint, balance bigint", (0, 0, 0), ["amount"], post, shortcut=shortcut)
-    return fold_by_key(postings(records), ["account"], LOG_ORDER, fold, rows_like=with_account(records))
+    by_account = in_log_order(records)
+    decoded = by_account.pinned(postings(records).select(*POSITION, "account", "amount"))
+    summed = by_account.pinned(by_account.annotate(decoded, total=running_sum("amount")))
+    marked = materialize(by_account.annotate(summed, dips=running_count(F.col("total") < 0)).drop("total"))
+    release(decoded, summed)
+    unrefused = marked.where("dips = 0").groupBy("account")
+    starts = unrefused.agg(F.count("*").alias("accepted"), F.lit(0).alias("refused"), F.sum("amount").alias("balance"))
+    fold = Fold("accepted bigint, refused bigint, balance bigint", (0, 0, 0), ["amount"], post)
+    return fold_by_key(marked.where("dips > 0"), ["account"], LOG_ORDER, fold, starts)
 
 
 def amount_profiles(records: DataFrame) -> DataFrame:
@@ -89,7 +88,8 @@ def overdrafts(records: DataFrame) -> DataFrame:
     """Each run of postings after which an account is below zero, and the posting that clears it."""
     by_account = in_log_order(records)
     is_below, was_below = F.col("balance") < 0, F.col("balance") - F.col("amount") < 0
-    involved = running_balances(records, by_account).where(is_below | was_below)
+    balances = running_balances(records, by_account).select(*POSITION, "account", "amount", "balance")
+    involved = by_account.pinned(balances.where(is_below | was_below))
     numbered = by_account.annotate(involved, episode_no=running_count(~was_below))
     return numbered.groupBy("account", "episode_no").agg(
         F.min("log_offset").alias("start_offset"),

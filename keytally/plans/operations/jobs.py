@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.instants import utc_day
-from keytally.operators.records import POSITION
+from keytally.operators.records import POSITION, gathered_by
 from keytally.plans.bank.jobs import keep_balances
 from keytally.plans.operations.reports import rejects
 from keytally.plans.pages.jobs import count_page_views
@@ -46,7 +46,7 @@ def run_applications(app: Application, streams: Mapping[str, DataFrame], outputs
 def archive_topics(app: Application, streams: Mapping[str, DataFrame], path: str) -> None:
     """Append every record of the named streams, unchanged, to folders by source and day."""
     dated = stack_sources(streams).withColumn("log_day", utc_day("log_time"))
-    app.append_files("archive", dated, path, layout=["source", "log_day"])
+    app.append_files("archive", gathered_by(dated, "source", "log_day"), path, layout=["source", "log_day"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +57,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def collect_dead_letters(spark: SparkSession, topics: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Add the rejected records that the table at ``path`` lacks, and return the whole table."""
     letters = BatchFolder(spark, path, DEAD_LETTER_SCHEMA, layout=["source", "reason"])
-    identity = ["source", *POSITION]
-    letters.append(rejects(topics).join(letters.read().select(identity), identity, "left_anti"))
+    letters.append_missing(rejects(topics), ["source", *POSITION])
     return letters.read()
 
 

@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.functions.counts import decode_count
+from keytally.operators.records import LOG_ORDER, as_table
 from keytally.plans.operations import jobs, reports
 from keytally.plans.periods import HANDOVER
 from keytally.scratch import new_folder
@@ -86,15 +88,27 @@ def replay_and_resume(spark: SparkSession, data_dir: str, handover: datetime = H
 def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five applications running side by side on a flush timer, stopped once they have caught up.
 
-    This is the ``run-all`` command over folder topics. The result has one row per output topic,
-    with the number of keys that it holds a value for.
+    This is the ``run-all`` command over folder topics. The result has the last value that each output topic
+    holds for each key: a ``count``, and for balances and statistics also the ``total`` of the amounts.
     """
+    streams = _streams(spark, data_dir)
+    for name in ("bank_transactions", "payment_transactions"):
+        streams[name] = table(spark, data_dir, name).stream_in_order(LOG_ORDER)
     with Application.fresh(spark, "live-run", flush_interval="500 milliseconds") as app:
         outputs = {name: app.topic(name, value_type=value_type) for name, value_type in jobs.OUTPUT_TOPICS.items()}
-        jobs.run_applications(app, _streams(spark, data_dir), outputs)
+        jobs.run_applications(app, streams, outputs)
         app.catch_up()
-    published = stack_sources({name: topic.read().select("msg_key") for name, topic in outputs.items()})
-    return published.groupBy(F.col("source").alias("output_topic")).agg(F.count_distinct("msg_key").alias("keys"))
+
+    update = F.from_json("msg_value", "count bigint, balance double, sum double")
+    values = {
+        "binary": [decode_count("msg_value").alias("count"), F.lit(None).cast("double").alias("total")],
+        "string": [update["count"].alias("count"), F.coalesce(update["balance"], update["sum"]).alias("total")],
+    }
+    last = {
+        name: as_table(outputs[name].read()).select("msg_key", *values[value_type])
+        for name, value_type in jobs.OUTPUT_TOPICS.items()
+    }
+    return stack_sources(last).withColumnRenamed("source", "output_topic")
 
 
 def _topics(spark: SparkSession, data_dir: str, names: Sequence[str] = APPLICATION_TOPICS) -> dict[str, DataFrame]:

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.instants import shift
+from keytally.functions.instants import floor_to, micros
 from keytally.operators.aggregates import count
 from keytally.operators.folds import Fold
 from keytally.operators.records import keyed
 from keytally.operators.sessions import sessionize
 from keytally.operators.sketches import distinct_sketch
-from keytally.plans.pages.records import long_views, views
+from keytally.plans.pages.records import long_views, views, with_user
+from keytally.scratch import cached
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import keep_fold, keep_view
 from keytally.streaming.application import Application
+from keytally.streaming.state import run_with_state
 
 SESSIONS = ViewSpec(
     "sessions", "user_id string, session_start timestamp", "session_end timestamp, views bigint, long_views bigint"
 )
+# Time is cut into slots as long as the gap, so a user has at most one session in each.
+SESSION_SLOTS = ViewSpec("session_slots", "user_id string, slot bigint", f"session_start timestamp, {SESSIONS.values}")
 HABITS = ViewSpec(
     "viewing_habits",
     "user_id string",
@@ -30,28 +34,33 @@ PAGE_REACH = ViewSpec("page_reach", "page string", "views bigint, viewers bigint
 
 
 def keep_sessions(app: Application, records: DataFrame, gap: timedelta = timedelta(minutes=30)) -> None:
-    """Keep ``SESSIONS`` current. A late view may join sessions, which then replace their pieces."""
-    sessions = app.view(SESSIONS)
-    measures = {"views": count(), "long_views": count(F.col("is_long"))}
+    """Keep ``SESSIONS`` current. A late view may join sessions, which then replace their pieces.
 
-    def update(batch: DataFrame, origin: str) -> None:
-        reach = batch.groupBy("user_id").agg(
-            shift(F.min("log_time"), -gap).alias("earliest"), shift(F.max("log_time"), gap).alias("latest")
-        )
-        stored = sessions.before(origin, batch.select("user_id")).join(reach, "user_id")
-        in_reach = stored.where("session_end >= earliest AND session_start <= latest")
-        merged = sessionize(batch, "user_id", "log_time", gap, measures, in_reach)
-        # The first row of a session stores it; each further one deletes a piece that it took in.
-        starts = F.posexplode(F.array_prepend("replaces", F.col("own_start"))).alias("piece", "session_start")
-        changes = merged.withColumnRenamed("session_start", "own_start").select("*", starts)
-        sessions.upsert(changes, origin, deleted=F.col("piece") > 0)
+    A view can touch only the sessions in its own slot of ``SESSION_SLOTS`` and the two beside it.
+    """
+    sessions, by_slot = app.view(SESSIONS), app.view(SESSION_SLOTS)
+    measures = {"views": count(), "long_views": count(F.col("is_long")), "new_views": count()}
+
+    def slots(first: str, last: str, margin: int = 0) -> Column:
+        low, high = (F.unix_micros(floor_to(name, gap)) for name in (first, last))
+        return F.explode(F.sequence(low - margin * micros(gap), high + margin * micros(gap), F.lit(micros(gap))))
+
+    def update(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        in_reach = stored.drop("slot", "last_record").distinct().withColumn("new_views", F.lit(0))
+        with cached(sessionize(batch, "user_id", "log_time", gap, measures, in_reach).where("new_views > 0")) as merged:
+            # The first row of a session stores it; each further one deletes a piece that it took in.
+            starts = F.posexplode(F.array_prepend("replaces", F.col("own_start"))).alias("piece", "session_start")
+            changes = merged.withColumnRenamed("session_start", "own_start").select("*", starts)
+            sessions.upsert(changes, origin, deleted=F.col("piece") > 0)
+            by_slot.upsert(merged.withColumn("slot", slots("session_start", "session_end")), origin)
 
-    app.run("sessions", views(keyed(records)).select("user_id", "log_time", "is_long"), update, cache=True)
+    asked = with_user(keyed(records)).withColumn("slot", slots("log_time", "log_time", margin=1))
+    run_with_state(app, by_slot, views(keyed(records)).select("user_id", "log_time", "is_long"), update, asked)
 
 
 def keep_habits(app: Application, records: DataFrame, memory: float = 0.9) -> None:
     """Keep in ``HABITS`` each user's smoothed duration and streaks of long views, in log order."""
-    keep_fold(app, HABITS, views(keyed(records)), habit_fold(memory))
+    keep_fold(app, HABITS, views(keyed(records)), habit_fold(memory), asked=with_user(keyed(records)))
 
 
 def habit_fold(memory: float) -> Fold:

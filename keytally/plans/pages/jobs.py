@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.instants import utc_day
-from keytally.operators.aggregates import count
-from keytally.operators.records import TIME_ORDER, with_source_position
+from keytally.operators.aggregates import aggregate, count
+from keytally.operators.records import TIME_ORDER, gathered_by, with_source_position
 from keytally.plans.pages import records as page
 from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
-from keytally.sources.topics import Topic
+from keytally.sources.topics import FolderTopic, Topic
 from keytally.sources.views import ViewSpec
-from keytally.streaming.aggregates import increased, publish_counts
+from keytally.streaming.aggregates import keep_view, publish_counts
 from keytally.streaming.application import Application
-from keytally.streaming.quarantine import quarantine_of, usable_records
+from keytally.streaming.quarantine import quarantine_of, quarantine_stream, usable_records
 
 PAGE_COUNTS = ViewSpec("page_counts", "page string", "views bigint")
 
@@ -44,18 +43,13 @@ def count_page_views(
     app: Application, records: DataFrame, outputs: Sequence[Topic] = (), threshold: int = page.LONG_DURATION
 ) -> None:
     """Keep each page's long views in ``PAGE_COUNTS``, and publish changed counts to all ``outputs``."""
-    counts, quarantine = app.view(PAGE_COUNTS), quarantine_of(app)
+    usable = quarantine_stream(app, page.decode(records))
+    counted = usable.where(F.col("page").isNotNull() & (F.col("duration") > threshold))
 
-    def update(batch: DataFrame, origin: str) -> None:
-        with usable_records(batch, quarantine, origin) as views:
-            changed = increased(counts, views, {"views": count()}, origin)
-            with cached(changed) if outputs else nullcontext():
-                counts.upsert(changed, origin)
-                publish_counts(changed, "page", "views", outputs, origin)
+    def publish(changed: DataFrame, origin: str) -> None:
+        publish_counts(changed, "page", "views", outputs, origin)
 
-    is_counted = F.col("page").isNotNull() & (F.col("duration") > threshold)
-    of_interest = page.decode(records).where(is_counted | F.col("reason").isNotNull())
-    app.run("page_counts", of_interest.drop("user_id", "duration"), update)
+    keep_view(app, PAGE_COUNTS, aggregate(counted, ["page"], {"views": count()}), publish if outputs else None)
 
 
 def write_typed_views(app: Application, records: DataFrame) -> BatchFolder:
@@ -64,13 +58,16 @@ def write_typed_views(app: Application, records: DataFrame) -> BatchFolder:
 
     def write(batch: DataFrame, origin: str) -> None:
         with usable_records(batch, quarantine, origin) as rows:
-            typed.append(rows.withColumn("log_day", utc_day("log_time")), origin)
+            typed.append(gathered_by(rows.withColumn("log_day", utc_day("log_time")), "log_day"), origin)
 
     app.run("typed_views", page.decode(records), write)
     return typed
 
 
-def republish_by_page(records: DataFrame, topic: Topic, batch_name: str = "all") -> None:
-    """Publish the long views under their page as key, in the order of their time."""
+def republish_by_page(records: DataFrame, topic: FolderTopic) -> None:
+    """Fill a new topic with the long views under their page as key, in the order of their time.
+
+    A rerun on the same records changes nothing, and one on other records raises ``FileExistsError``.
+    """
     with cached(page.keyed_by_page(page.long_views(records))) as rekeyed:
-        topic.publish(with_source_position(rekeyed), batch_name, TIME_ORDER)
+        topic.publish(with_source_position(rekeyed), topic.sole_origin(records), TIME_ORDER)

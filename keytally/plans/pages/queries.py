@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.counts import count_line, decode_count
-from keytally.operators.records import SOURCE_HEADERS, as_table, at_source_position
+from keytally.operators.records import LOG_ORDER, SOURCE_HEADERS, as_table, at_source_position
 from keytally.plans.pages import audience, jobs, models, navigation, reports, windows
 from keytally.plans.periods import HANDOVER, TRAINING_END
 from keytally.scratch import materialize, new_folder
@@ -102,7 +102,7 @@ def rekey_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     the offsets.
     """
     app = Application.fresh(spark, "view-rekey")
-    topic = app.topic("views_by_page", headers=SOURCE_HEADERS, partitions=16, by_partition=True, consecutive=True)
+    topic = app.topic("views_by_page", headers=SOURCE_HEADERS, partitions=16, by_partition=True)
     jobs.republish_by_page(_topic(spark, data_dir).read(), topic)
     return topic.read().select(
         *at_source_position(),
@@ -129,7 +129,7 @@ def page_count_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     It gives counts that stop changing, and shows what closing the windows costs.
     """
     app = Application.fresh(spark, "page-grace")
-    windows.count_with_grace(app, _topic(spark, data_dir).stream_in_order())
+    windows.count_with_grace(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER))
     return app.view(windows.GRACE_COUNTS).read()
 
 
@@ -159,7 +159,7 @@ def custom_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Recent views weigh most, so the figures follow a change in a user's interest.
     """
     app = Application.fresh(spark, "habits")
-    audience.keep_habits(app, _topic(spark, data_dir).stream_in_order())
+    audience.keep_habits(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER))
     return app.view(audience.HABITS).read().drop("opening_streak")
 
 

@@ -15,6 +15,7 @@ from keytally.sources.batches import BatchFolder
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import increased, keep_view, per_record_updates
 from keytally.streaming.application import Application
+from keytally.streaming.state import run_with_state
 
 _WINDOW_KEYS = "window_start timestamp, page string"
 WINDOW_COUNTS = ViewSpec("page_window_counts", _WINDOW_KEYS, "window_end timestamp, views bigint")
@@ -63,21 +64,25 @@ def count_with_grace(
     """Keep ``GRACE_COUNTS`` current, and return the side table of the views that came too late.
 
     A window closes in a partition once any record there has a time ``grace`` past its end. Unlike a
-    watermark, that clock moves with every record, so the result does not depend on batching.
+    watermark, that clock moves with every record, so the result does not depend on batching. A record
+    that arrives after a later one of its partition fails the job.
     """
     clocks, counts = app.view(PARTITION_CLOCKS), app.view(GRACE_COUNTS)
     too_late = app.table("late_views", LATE_VIEW_SCHEMA)
     is_late = F.col("stream_time") >= shift("window_start", length + grace)
     measures = {"views": count(~is_late), "late_views": count(is_late)}
 
-    def update(batch: DataFrame, origin: str) -> None:
-        with per_record_updates(clocks, batch, {"stream_time": highest("log_time")}, origin, ["log_offset"]) as timed:
-            views = timed.where("page IS NOT NULL").withColumn("window_start", floor_to("log_time", length))
+    def update(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        # There is one clock per partition, so they are simply read whole.
+        clock = {"stream_time": highest("log_time")}
+        with per_record_updates(clocks, batch, clocks.before(origin), clock, origin) as timed:
+            views = timed.where("page IS NOT NULL")
             too_late.append(views.where(is_late), origin)
-            counts.upsert(increased(counts, views, measures, origin), origin)
+            counts.upsert(increased(views, stored, counts.keys, measures), origin)
 
     page_if_long = F.when(F.col("duration") > LONG_DURATION, F.col("page")).alias("page")
-    app.run("grace_counts", decode(records).select(*POSITION, "log_time", page_if_long), update, cache=True)
+    window_start = floor_to("log_time", length).alias("window_start")
+    run_with_state(app, counts, decode(records).select(*POSITION, "log_time", window_start, page_if_long), update)
     return too_late
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.instants import format_instant
 from keytally.operators.aggregates import aggregate
-from keytally.operators.records import LOG_ORDER, with_source_position
+from keytally.operators.records import LOG_ORDER, POSITION, keyed, with_source_position, with_source_topic
 from keytally.plans.payments import records as payment
 from keytally.plans.transactions import fail_on_fatal
 from keytally.sources.batches import BatchFolder
@@ -16,7 +16,8 @@ from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import keep_view, per_record_updates
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import publish_once
-from keytally.streaming.quarantine import quarantine_of, usable_records
+from keytally.streaming.quarantine import quarantine_of, set_aside, slimmed, usable_records
+from keytally.streaming.state import run_with_state
 
 _AMOUNTS = "payment_count bigint, sum_amount double, max_amount double, min_amount double"
 STATISTICS = ViewSpec("transaction_statistics", "transaction_id string", f"{_AMOUNTS}, latest_time timestamp")
@@ -34,25 +35,31 @@ def publish_payments(outbox: DataFrame, topic: Topic) -> None:
 
 
 def keep_statistics(
-    app: Application, records: DataFrame, output: Topic, seed: float | None = 0.0, strict: bool = False
+    app: Application,
+    records: DataFrame,
+    output: Topic,
+    seed: float | None = 0.0,
+    strict: bool = False,
+    any_order: bool = False,
 ) -> None:
     """Keep ``STATISTICS`` current per transaction id, and publish one update per payment.
 
     The extremes start from ``seed``; None gives the true ones. Unusable records are quarantined.
-    With ``strict``, a broken payload fails the job instead.
+    With ``strict``, a broken payload fails the job instead. A payment that arrives out of log order
+    fails it too, unless ``any_order`` says that only the totals matter.
     """
     statistics, quarantine = app.view(STATISTICS), quarantine_of(app)
     measures = payment.statistics_measures(seed)
 
-    def update(batch: DataFrame, origin: str) -> None:
-        with (
-            usable_records(batch, quarantine, origin) as payments,
-            per_record_updates(statistics, payments.drop("msg_key"), measures, origin) as updates,
-        ):
+    def update(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        payments = set_aside(batch, quarantine, origin).drop("msg_key")
+        with per_record_updates(statistics, payments, stored, measures, origin, any_order) as updates:
             output.publish(with_source_position(payment.encode_statistics(updates)), origin, LOG_ORDER)
 
-    decoded = payment.decode(records)
-    app.run("statistics", fail_on_fatal(decoded) if strict else decoded, update)
+    decoded = payment.decode(with_source_topic(records))
+    checked = fail_on_fatal(decoded) if strict else decoded
+    ids = keyed(records).selectExpr("msg_key AS transaction_id")
+    run_with_state(app, statistics, slimmed(checked), update, asked=ids)
 
 
 def keep_overall_statistics(app: Application, records: DataFrame) -> None:
@@ -70,10 +77,10 @@ def keep_window_statistics(
     keep_view(app, WINDOWS, aggregate(bounded, ["window_start", "window_end"], payment.amount_measures()))
 
 
-def write_typed_payments(app: Application, records: DataFrame, batch_name: str = "all") -> BatchFolder:
-    """Append the sound payloads to a typed table, which is returned, and quarantine the others."""
+def write_typed_payments(app: Application, records: DataFrame) -> BatchFolder:
+    """Add the sound payloads to a typed table, which is returned, and quarantine the others; each record once."""
     typed = app.table("payment_transactions", TYPED_SCHEMA)
     times = {"epoch_millis": F.unix_millis("event_time"), "time_text": format_instant("event_time")}
-    with usable_records(payment.decode(records, need_key=False), quarantine_of(app), batch_name) as rows:
-        typed.append(rows.withColumns(times), batch_name)
+    with usable_records(payment.decode(records, need_key=False), quarantine_of(app)) as rows:
+        typed.append_missing(rows.withColumns(times), POSITION)
     return typed

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.operators.records import SOURCE_HEADERS, at_source_position
+from keytally.operators.records import LOG_ORDER, SOURCE_HEADERS, at_source_position
 from keytally.plans.payments import jobs, reports
 from keytally.plans.payments.records import STATISTICS, decode_statistics, encode_statistics, with_average
 from keytally.scratch import cached
@@ -13,7 +13,7 @@ from keytally.sources.catalog import table
 from keytally.sources.tables import ParquetTable
 from keytally.streaming.application import Application
 from keytally.streaming.ingest import SEND_ID_HEADER
-from keytally.streaming.replay import replay_in_batches, run_through_crash
+from keytally.streaming.replay import crash_drill
 
 _WITH_TRUE_EXTREMES = ("payment_count", "sum_amount", "avg_amount", "min_amount", "max_amount")
 
@@ -24,7 +24,8 @@ def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     An id may be paid in instalments or refunded. Both extremes start from 0.
     """
     app = Application.fresh(spark, "transaction-stats")
-    jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(), app.topic("statistics_updates"))
+    output = app.topic("statistics_updates")
+    jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER), output, any_order=True)
     return with_average(app.view(jobs.STATISTICS).read()).select("transaction_id", *STATISTICS)
 
 
@@ -35,7 +36,7 @@ def transaction_stats_changelog(spark: SparkSession, data_dir: str) -> DataFrame
     """
     app = Application.fresh(spark, "transaction-updates")
     output = app.topic("statistics_updates", headers=SOURCE_HEADERS)
-    jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(), output)
+    jobs.keep_statistics(app, _topic(spark, data_dir).stream_in_order(LOG_ORDER), output)
     return decode_statistics(output.read()).select(*at_source_position(), "transaction_id", *STATISTICS)
 
 
@@ -53,8 +54,7 @@ def global_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def exactly_once_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall statistics after a crash and a restart, which must not count any payment twice."""
     app = Application.fresh(spark, "overall-recovery")
-    records = replay_in_batches(_topic(spark, data_dir).read(), batches=3)
-    run_through_crash(app, lambda run: jobs.keep_overall_statistics(run, records))
+    crash_drill(app, _topic(spark, data_dir).read(), jobs.keep_overall_statistics)
     return _overall(app)
 
 

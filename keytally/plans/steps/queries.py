@@ -51,7 +51,7 @@ def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme stream published to a new topic, by the position that each record came from."""
     app = Application.fresh(spark, "theme-mirror")
     mirror = app.topic("user_themes", headers=SOURCE_HEADERS)
-    records = with_source_position(table(spark, data_dir, "user_themes").stream_in_order())
+    records = with_source_position(table(spark, data_dir, "user_themes").stream_in_order(LOG_ORDER))
     app.run("mirror", records, lambda batch, origin: mirror.publish(batch, origin, LOG_ORDER), cache=True)
     return mirror.read().select(*at_source_position(), "log_time", "msg_key", "msg_value")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,13 @@ from keytally.functions.counts import COUNT_BYTES, count_line, decode_count
 from keytally.functions.instants import shift
 from keytally.operators.records import LOG_ORDER, keyed, last_per_key
 from keytally.plans.tables.reports import value_history
-from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
 from keytally.sources.topics import FolderTopic
 from keytally.sources.views import KeyedView, ViewSpec
+from keytally.streaming.aggregates import keep_view
 from keytally.streaming.application import Application
-from keytally.streaming.quarantine import quarantine_of, usable_records
-from keytally.streaming.tables import value_counter, winning_changes
+from keytally.streaming.quarantine import quarantine_stream
+from keytally.streaming.tables import ValueCounter, winning_changes
 
 # In both tables a deleted key stays with a null value, so that a stale change cannot revive it.
 LATEST_VALUES = ViewSpec("latest_values", "msg_key string", "msg_value string, log_offset bigint, partition_no int")
@@ -35,57 +34,61 @@ def merge_changes(table: KeyedView, records: DataFrame, batch_name: str) -> bool
     """Merge keyed records into a ``LATEST_VALUES`` view. Records older than the stored one are ignored."""
     if table.holds(batch_name):
         return False
-    return table.upsert(winning_changes(table, keyed(records), "msg_value", LOG_ORDER, batch_name), batch_name)
+    changes = keyed(records)
+    stored = table.before(batch_name, changes.select("msg_key"))
+    return table.upsert(winning_changes(changes, stored, table.keys, "msg_value", LOG_ORDER), batch_name)
 
 
 def keep_table(app: Application, records: DataFrame) -> None:
     """Keep a streamed topic's table in ``LATEST_VALUES``."""
-    app.run("latest_values", records.drop("topic", "log_time"), partial(merge_changes, app.view(LATEST_VALUES)))
+    changes = keyed(records).select("msg_key", "msg_value", *LOG_ORDER)
+    keep_view(app, LATEST_VALUES, last_per_key(changes, ["msg_key"], LOG_ORDER))
 
 
 def count_by_value(app: Application, records: DataFrame) -> None:
     """Keep the topic's table in ``LATEST_VALUES``, and how many keys have each value in ``VALUE_COUNTS``."""
-    table, counts = app.view(LATEST_VALUES), app.view(VALUE_COUNTS)
     changes = keyed(records).select("msg_key", "msg_value", *LOG_ORDER)
-    app.run("value_counts", changes, value_counter(table, counts, LOG_ORDER), cache=True)
+    ValueCounter(app, LATEST_VALUES, VALUE_COUNTS, LOG_ORDER).follow(changes)
 
 
 def consume_counts(app: Application, records: DataFrame) -> BatchFolder:
-    """Keep a topic of binary counts in ``LATEST_COUNTS``, and print the keys that change.
+    """Keep a topic of binary counts in ``LATEST_COUNTS``, and print the keys that get a newer record.
 
-    Returns the text table of ``key=count`` lines. A deletion is printed as ``key=null``.
+    Returns the text table of ``key=count`` lines. The deletion of a known key is printed as ``key=null``.
     """
-    table, quarantine = app.view(LATEST_COUNTS), quarantine_of(app, "binary")
     lines = app.table("lines", "value string", file_format="text")
     line = count_line("msg_key", F.coalesce(F.col("count").cast("string"), F.lit("null")))
 
-    def consume(batch: DataFrame, origin: str) -> None:
-        with (
-            usable_records(batch, quarantine, origin) as readings,
-            cached(winning_changes(table, keyed(readings), "count", LOG_ORDER, origin)) as winners,
-        ):
-            table.upsert(winners, origin)
-            lines.append(winners.where("count IS DISTINCT FROM replaced").select(line.alias("value")), origin)
+    def print_changes(touched: DataFrame, origin: str) -> None:
+        lines.append(touched.where("is_news").select(line.alias("value")), origin)
 
     reason = F.when(F.octet_length("msg_value") != COUNT_BYTES, "wrong_length")
-    app.run("latest_counts", records.withColumns({"count": decode_count("msg_value"), "reason": reason}), consume)
+    usable = keyed(quarantine_stream(app, records.withColumn("reason", reason), "binary"))
+    # The time of the micro-batch tells a new winner from an old one. Of two copies, the first to come wins.
+    now = F.unix_micros(F.current_timestamp())
+    readings = usable.withColumns({"count": decode_count("msg_value"), "arrived": now})
+    last = F.max_by(F.struct("count", *LOG_ORDER, "arrived"), F.struct(*LOG_ORDER, -F.col("arrived")))
+    latest = readings.groupBy("msg_key").agg(last.alias("last"), F.count("count").alias("readings"))
+    is_news = ((F.col("last.arrived") >= now) & (F.col("readings") > 0)).alias("is_news")
+    keep_view(app, LATEST_COUNTS, latest.select("msg_key", "last.*", is_news), print_changes)
     return lines
 
 
 def write_history(records: DataFrame, path: str) -> DataFrame:
     """Store the history of every key's values and return it. It replaces that of any earlier run."""
     history = BatchFolder(records.sparkSession, path, HISTORY_SCHEMA)
-    history.append(value_history(records))
-    return history.read_last()
+    history.replace(value_history(records))
+    return history.read()
 
 
 def compact(records: DataFrame, target: FolderTopic, keep_deletions: timedelta = timedelta(hours=24)) -> None:
     """Write only each key's last record per partition to the new topic ``target``, in one commit.
 
     A deletion is kept while it is within ``keep_deletions`` of the topic's newest record, so that
-    slow readers still see it. Once ``target`` is complete, a rerun leaves it alone.
+    slow readers still see it. Once ``target`` is complete, a rerun on the same records leaves it alone,
+    and one on a topic that has grown since raises ``FileExistsError``.
     """
     horizon = records.agg(shift(F.max("log_time"), -keep_deletions)).scalar()
     last = last_per_key(keyed(records), ["partition_no", "msg_key"], ["log_offset"])
     survivors = last.where(F.col("msg_value").isNotNull() | (F.col("log_time") >= horizon))
-    target.append(survivors.hint("rebalance", "partition_no"), "compaction")
+    target.append(survivors.hint("rebalance", "partition_no"), target.sole_origin(records))

@@ -18,6 +18,7 @@ def value_history(records: DataFrame) -> DataFrame:
     starts = compared.where("msg_value IS DISTINCT FROM before").withColumn(
         "start", F.struct("log_offset", "log_time", F.isnull("msg_value").alias("deletes"))
     )
+    starts = by_key.pinned(starts.drop("topic", "before"))
     runs = by_key.annotate(starts, version_no=running_count(F.isnotnull("msg_value")), next=following("start"))
     ended_by = F.when(F.isnull("next"), "open").when(F.col("next.deletes"), "delete").otherwise("change")
     return runs.where("msg_value IS NOT NULL").select(

@@ -10,28 +10,36 @@ from pyspark.sql import functions as F
 
 from keytally.functions.instants import shift, utc_day
 from keytally.operators.joins import interval_join, lookup
-from keytally.operators.records import POSITION, as_table
+from keytally.operators.records import LOG_ORDER, POSITION, as_table, gathered_by, keyed
 from keytally.operators.skew import HotKeys
 from keytally.plans.bank.records import postings
 from keytally.plans.pages.records import views
 from keytally.scratch import cached, materialize
 from keytally.sources.batches import BatchFolder
 from keytally.sources.views import ViewSpec
+from keytally.streaming.aggregates import increments_of, keep_sums
 from keytally.streaming.application import Application
+from keytally.streaming.state import run_with_state
 
 THEMED_VIEW_SCHEMA = "partition_no int, log_offset bigint, user_id string, page string, theme string"
 
 # Both sides of the join so far. A posting has an amount, a view has a page.
-ACCOUNT_EVENTS = ViewSpec(
-    "account_events",
-    "log_day date, is_posting boolean, partition_no int, log_offset bigint",
-    "account string, log_time timestamp, amount int, page string",
+ACCOUNT_EVENT_SCHEMA = (
+    "is_posting boolean, partition_no int, log_offset bigint, account string, log_time timestamp, amount int, "
+    "page string, log_day date"
 )
 VIEWS_BEFORE_POSTINGS = ViewSpec(
     "views_before_postings",
     "posting_partition int, posting_offset bigint, view_partition int, view_offset bigint",
     "account string, amount int, page string",
 )
+# Both sides of the table join. ``setting`` is the user's last theme record, with its position first.
+THEMED_ACCOUNTS = ViewSpec(
+    "themed_accounts",
+    "account string",
+    "setting struct<log_offset: bigint, partition_no: int, theme: string>, posting_count bigint, balance bigint",
+)
+THEME_TOTALS = ViewSpec("theme_totals", "theme string", "accounts bigint, posting_count bigint, balance bigint")
 _POSTING = ["posting_partition", "posting_offset"]
 
 
@@ -56,16 +64,18 @@ def pair_postings_with_views(
     a view arrives later. So nothing waits for a watermark and no record is too late. A batch reads
     only the stored days that its own records can reach.
     """
-    events, pairs = app.view(ACCOUNT_EVENTS), app.view(VIEWS_BEFORE_POSTINGS)
+    events = app.table("account_events", ACCOUNT_EVENT_SCHEMA, layout=["log_day"])
+    pairs = app.view(VIEWS_BEFORE_POSTINGS)
 
     def matches(posting_side: DataFrame, view_side: DataFrame, posted_before: bool) -> DataFrame:
         found = interval_join(_postings(posting_side), _views(view_side), "account", "posted_at", "viewed_at", within)
         return found.drop("posted_at", "viewed_at").withColumn("posted_before", F.lit(posted_before))
 
     def join(batch: DataFrame, origin: str) -> None:
-        if events.version():
-            reach = batch.agg(utc_day(shift(F.min("log_time"), -within)), utc_day(shift(F.max("log_time"), within)))
-            earlier = events.before(origin).where(F.col("log_day").between(*reach.first()))
+        if events.number_of(origin):
+            reach = F.sequence(*[F.unix_date(utc_day(shift("log_time", span))) for span in (-within, within)])
+            (days,) = batch.select(F.explode(reach).alias("day")).agg(F.collect_set("day")).first()
+            earlier = events.read(before=origin).where(F.unix_date("log_day").isin(days))
             found = matches(batch, batch.unionByName(earlier), False).unionByName(matches(earlier, batch, True))
         else:
             found = matches(batch, batch, False)
@@ -75,7 +85,7 @@ def pair_postings_with_views(
             withdrawn = matched.where("posted_before").withColumn("withdrawn", F.lit(True))
             changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [found, unmatched, withdrawn])
             pairs.upsert(changes, origin, deleted=F.isnotnull("withdrawn"))
-        events.upsert(batch, origin)
+        events.append(gathered_by(batch, "log_day"), origin)
 
     common = [*POSITION, "log_time"]
     both = (
@@ -90,6 +100,34 @@ def pair_postings_with_views(
     app.run("views_before_postings", dated, join, cache=True)
 
 
+def total_balances_by_theme(app: Application, bank_records: DataFrame, theme_records: DataFrame) -> None:
+    """Keep in ``THEME_TOTALS`` the accounts, postings and balances under each user's current theme, null too.
+
+    A change on either side takes the account's old totals from its old theme and gives the new ones to
+    its new theme. The order of arrival does not matter. A theme that all accounts have left stays with 0.
+    """
+    accounts, increments = app.view(THEMED_ACCOUNTS), increments_of(app, THEME_TOTALS)
+    sums = [F.sum(name).alias(name) for name in ("posting_count", "balance")]
+
+    def share(states: DataFrame, sign: int) -> DataFrame:
+        amounts = [f"{sign} * {name} AS {name}" for name in ("posting_count", "balance")]
+        return states.where("posting_count > 0").selectExpr("setting.theme", f"{sign} AS accounts", *amounts)
+
+    def update(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        old = stored.select(*batch.columns).join(batch.select("account").distinct(), "account")
+        with cached(batch.unionByName(old).groupBy("account").agg(F.max("setting").alias("setting"), *sums)) as new:
+            moves = share(new, 1).unionByName(share(old, -1))
+            increments.append(moves.groupBy("theme").agg(F.sum("accounts").alias("accounts"), *sums), origin)
+            accounts.upsert(new, origin)
+
+    setting = F.struct(*LOG_ORDER, F.col("msg_value").alias("theme")).alias("setting")
+    themes = keyed(theme_records).select(F.col("msg_key").alias("account"), setting)
+    amounts = postings(bank_records).selectExpr("account", "1L AS posting_count", "bigint(amount) AS balance")
+    asked = keyed(bank_records.select("msg_key").union(theme_records.select("msg_key"))).toDF("account")
+    run_with_state(app, accounts, amounts.unionByName(themes, allowMissingColumns=True), update, asked)
+    keep_sums(app, THEME_TOTALS)
+
+
 def _postings(events: DataFrame) -> DataFrame:
     return events.where("is_posting").selectExpr(
         "partition_no AS posting_partition",

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.operators.records import TIME_ORDER
 from keytally.plans.users import jobs, reports
 from keytally.sources.catalog import table
 from keytally.streaming.application import Application
+from keytally.streaming.replay import replay_in_batches
 
 
 def stream_table_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +29,21 @@ def posting_view_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     app = Application.fresh(spark, "views-before-postings")
     bank, views = table(spark, data_dir, "bank_transactions"), table(spark, data_dir, "page_views")
     # Batches in no order of time would give the same pairs, but each would read all stored days.
-    jobs.pair_postings_with_views(app, bank.stream_in_order(), views.stream_in_order())
+    jobs.pair_postings_with_views(app, bank.stream_in_order(TIME_ORDER), views.stream_in_order(TIME_ORDER))
     return app.view(jobs.VIEWS_BEFORE_POSTINGS).read()
 
 
+def table_table_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balances per user theme, kept current while postings arrive and users switch or delete their theme.
+
+    Both topics are replayed in several batches, so that switches move balances that are already stored.
+    """
+    app = Application.fresh(spark, "theme-totals")
+    topics = [table(spark, data_dir, name).read() for name in ("bank_transactions", "user_themes")]
+    jobs.total_balances_by_theme(app, *[replay_in_batches(records, batches=2) for records in topics])
+    return app.view(jobs.THEME_TOTALS).read().where("accounts > 0")
+
+
 def views_with_color_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page view with the favourite colour that its user had then.
 

@@ -10,8 +10,8 @@ from keytally.operators.records import TIME_ORDER
 from keytally.plans.votes.records import ALLOWED_COLORS, as_votes, keyed_votes, votes
 from keytally.sources.topics import FolderTopic, Topic
 from keytally.sources.views import ViewSpec
-from keytally.streaming.application import Application, BatchHandler
-from keytally.streaming.tables import value_counter
+from keytally.streaming.application import Application
+from keytally.streaming.tables import ValueCounter
 
 FAVORITES = ViewSpec(
     "favorite_colors", "user_id string", "color string, log_time timestamp, partition_no int, log_offset bigint"
@@ -37,15 +37,11 @@ def stage_votes(
 
 def count_keyed_votes(app: Application, keyed: DataFrame, outputs: Sequence[Topic] = ()) -> None:
     """Keep each user's last vote in ``FAVORITES`` and the users per colour in ``COLOR_COUNTS``."""
-    app.run("count_votes", as_votes(keyed), _vote_counter(app, outputs), cache=True)
+    ValueCounter(app, FAVORITES, COLOR_COUNTS, TIME_ORDER).follow(as_votes(keyed), outputs)
 
 
 def backfill_votes(
-    app: Application, history: DataFrame, name: str = "history", allowed: Sequence[str] | None = ALLOWED_COLORS
+    app: Application, history: DataFrame, name: str, allowed: Sequence[str] | None = ALLOWED_COLORS
 ) -> None:
-    """Load stored lines into the views in batch. A stream started afterwards goes on from there."""
-    _vote_counter(app, ())(votes(history, allowed), name)
-
-
-def _vote_counter(app: Application, outputs: Sequence[Topic]) -> BatchHandler:
-    return value_counter(app.view(FAVORITES), app.view(COLOR_COUNTS), TIME_ORDER, outputs)
+    """Load stored lines in batch, once per ``name``. A stream started afterwards goes on from there."""
+    ValueCounter(app, FAVORITES, COLOR_COUNTS, TIME_ORDER).load(votes(history, allowed), name)

@@ -58,7 +58,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str, handover: datetime
     _, later = split_at(lines.stream(), handover)
     app = Application.fresh(spark, "vote-backfill")
     counts = app.view(jobs.COLOR_COUNTS)
-    jobs.backfill_votes(app, history)
+    jobs.backfill_votes(app, history, "history")
     at_handover = counts.read().withColumnRenamed("users", "earlier_users")
     jobs.count_keyed_votes(app, keyed_votes(later))
     return (

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.text import ASCII_WORD
@@ -17,10 +18,12 @@ from keytally.sources.topics import Topic
 from keytally.sources.views import ViewSpec
 from keytally.streaming.aggregates import keep_view, publish_counts
 from keytally.streaming.application import Application
+from keytally.streaming.state import run_with_state
 
 WORD_COUNTS = ViewSpec("word_counts", "word string", "occurrences bigint")
-LAST_FLUSHES = ViewSpec("last_word_flushes", "word string", "flush_day date, added bigint, occurrences bigint")
-FLUSH_LOG = ViewSpec("word_flushes", "flush_day date, word string", "added bigint, occurrences bigint")
+FLUSHED_COUNTS = ViewSpec("flushed_word_counts", "word string", "occurrences bigint")
+
+DAY_COUNT_SCHEMA = "flush_day date, word string, added bigint"
 
 # The share of all occurrences from which a word must be reported as frequent.
 FREQUENT_SHARE = 0.002
@@ -38,37 +41,31 @@ def count_words(
     keep_view(app, WORD_COUNTS, totals, publish)
 
 
-def flush_counts_daily(app: Application, lines: DataFrame) -> None:
-    """Append to ``FLUSH_LOG`` one flush per day, with the newest count of each word that changed.
+def flush_counts_daily(app: Application, lines: DataFrame, input_ends: bool = False) -> BatchFolder:
+    """Append to the returned log one flush per day, with the newest count of each word that changed.
 
-    Flushes follow the lines' own days, so a micro-batch may hold many days, and a day that spans
-    micro-batches has its rows restated as it grows. A line from before a word's last flush counts
-    towards that flush.
+    A day is flushed once, when a line of a later day arrives. With ``input_ends``, which needs an
+    application without a flush interval, so is the last day. A line whose day has been flushed counts
+    towards the first day that has not.
     """
-    last_flushes, log = app.view(LAST_FLUSHES), app.view(FLUSH_LOG)
-    by_day = Window.partitionBy("word").orderBy("flush_day")
-
-    def flush(batch: DataFrame, origin: str) -> None:
-        arrived = daily_counts(batch).withColumnRenamed("occurrences", "arrived")
-        known = arrived.join(last_flushes.before(origin).withColumnRenamed("flush_day", "last_day"), "word", "left")
-        day = F.greatest("log_day", "last_day")
-        daily = known.groupBy("word", day.alias("flush_day")).agg(
-            F.sum("arrived").alias("arrived"),
-            F.max(F.when(day == F.col("last_day"), F.col("added")).otherwise(0)).alias("added_before"),
-            F.max(F.coalesce("occurrences", F.lit(0))).alias("count_before"),
-        )
-        flushes = daily.select(
-            "flush_day",
-            "word",
-            (F.col("added_before") + F.col("arrived")).alias("added"),
-            (F.col("count_before") + F.sum("arrived").over(by_day)).alias("occurrences"),
-            F.lead("flush_day").over(by_day).isNull().alias("is_last"),
-        )
-        with cached(flushes):
-            log.upsert(flushes, origin)
-            last_flushes.upsert(flushes.where("is_last"), origin)
-
-    app.run("daily_flushes", lines, flush)
+    if input_ends and app.flush_interval:
+        raise ValueError("the input of a job with a flush interval has no end")
+    days, totals = _DayCounts(app), app.view(FLUSHED_COUNTS)
+    log = app.table("word_flushes", f"{DAY_COUNT_SCHEMA}, occurrences bigint")
+
+    def flush(closed: DataFrame, stored: DataFrame, origin: str) -> None:
+        by_day = Window.partitionBy("word").orderBy("flush_day")
+        so_far = F.coalesce("occurrences", F.lit(0)) + F.sum("added").over(by_day)
+        flushes = closed.join(stored, "word", "left").withColumn("occurrences", so_far)
+        with cached(flushes.withColumn("is_last", F.lead("flush_day").over(by_day).isNull())) as flushes:
+            log.append(flushes, origin)
+            totals.upsert(flushes.where("is_last"), origin)
+
+    app.run("day_counts", lines, days.add)
+    if input_ends:
+        days.close_last()
+    run_with_state(app, totals, days.closed.as_source().stream(), flush)
+    return log
 
 
 def track_frequent_words(app: Application, lines: DataFrame, share: float = FREQUENT_SHARE) -> None:
@@ -91,3 +88,35 @@ def frequent_words(app: Application, share: float = FREQUENT_SHARE) -> DataFrame
 
 def _frequent_word_summaries(app: Application) -> BatchFolder:
     return app.table("frequent_words", FREQUENT_ITEMS_SCHEMA)
+
+
+class _DayCounts:
+    """Gathers the word counts of the days that are open, and hands each day on to ``closed`` once."""
+
+    def __init__(self, app: Application):
+        self.closed = app.table("closed_days", DAY_COUNT_SCHEMA)
+        self._arrivals = app.table("day_counts", DAY_COUNT_SCHEMA, layout=["flush_day"])
+        # The first day that is not closed, and whether any line has come for it.
+        self._open_day = app.table("open_day", "day date, has_lines boolean")
+
+    def add(self, lines: DataFrame, origin: str) -> None:
+        """Count a batch of lines, and close the days before its newest."""
+        before = self._open_day.read_last(before=origin).first()
+        day = F.greatest("log_day", F.lit(before and before.day)).alias("flush_day")
+        self._arrivals.append(daily_counts(lines).select(day, "word", F.col("occurrences").alias("added")), origin)
+        (newest,) = self._arrivals.read_numbered([self._arrivals.number_of(origin)]).agg(F.max("flush_day")).first()
+        if newest and (newest, True) != before:
+            self._advance(before, newest, True, origin)
+
+    def close_last(self) -> None:
+        """Close the open day, if it has lines."""
+        if (before := self._open_day.read_last().first()) and before.has_lines:
+            self._advance(before, before.day + timedelta(days=1), False, f"end-of-{before.day}")
+
+    def _advance(self, before: Row | None, day: date, has_lines: bool, origin: str) -> None:
+        due = self._arrivals.read().where(F.col("flush_day") < day)
+        due = due.where(F.col("flush_day") >= before.day) if before else due
+        summed = due.groupBy("flush_day", "word").agg(F.sum("added").alias("added"))
+        self.closed.append(summed.repartitionByRange("flush_day", "word"), origin, in_order=True)
+        one_row = self.closed.spark.range(1, numPartitions=1)
+        self._open_day.append(one_row.withColumns({"day": F.lit(day), "has_lines": F.lit(has_lines)}), origin)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.operators.records import TIME_ORDER
 from keytally.operators.sketches import CountMin
 from keytally.plans.words import jobs, reports, subjects
 from keytally.plans.words.records import words
@@ -32,8 +33,8 @@ def word_count_coalesced_changelog(spark: SparkSession, data_dir: str) -> DataFr
     Consumers get one update per word and day, however often the word occurred.
     """
     app = Application.fresh(spark, "word-flushes")
-    jobs.flush_counts_daily(app, table(spark, data_dir, "text_lines").stream_in_order())
-    return app.view(jobs.FLUSH_LOG).read()
+    lines = table(spark, data_dir, "text_lines").stream_in_order(TIME_ORDER)
+    return jobs.flush_counts_daily(app, lines, input_ends=True).read()
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +91,4 @@ def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     It gives a first map of a text stream that nobody has labelled.
     """
     lines = table(spark, data_dir, "text_lines").read_spread()
-    return subjects.leading_words(subjects.learn_subjects(lines), lines)
+    return subjects.leading_words(subjects.assign_subjects(lines))

@@ -1,64 +1,63 @@
-"""The subjects of the text lines, learnt from which words occur together.
+"""The subjects of the text lines, learnt from the counts of the words in each line.
 
-Spark measures how hashed words correlate over all lines. The result is a matrix of fixed size,
-whose leading eigenvectors place the words of one subject in one direction. Unlike an iterative
-topic model, this takes a fixed few passes over the text and does not depend on a lucky start.
+Words of one subject occur together, so the leading eigenvectors of the words' co-occurrence matrix place
+them in one direction. That matrix is never formed. In each of a fixed few passes over the lines, Spark
+multiplies it with a narrow block of vectors, and the eigenvectors are sought among those products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.functions.constants import constant
 from keytally.functions.text import tokenize
 from keytally.operators.aggregates import top_per_group
 from keytally.operators.records import evaluate_once
-from keytally.scratch import cached, materialize
+from keytally.scratch import materialize, release
 
-BUCKETS = 1024
-# Rare words correlate by chance, so this many mean variances are added to each word's own.
-_RARE_WORD_DAMPING = 2.0
-_PASSAGE_WORDS = 64
+_SPARE_VECTORS = 8
 _REFINEMENTS = 20
 
 
-def learn_subjects(lines: DataFrame, subjects: int = 8) -> np.ndarray:
-    """How strongly each bucket of words (column) points to each subject (row)."""
-    # Long lines are cut into passages, so that the work grows with the text and not with its square.
-    starts = F.explode(F.sequence(F.lit(1), F.array_size("words"), F.lit(_PASSAGE_WORDS))).alias("start")
-    passages = _worded(lines).select("words", starts).withColumn("words", F.slice("words", "start", _PASSAGE_WORDS))
-    of_unit_length = Normalizer(inputCol="buckets", outputCol="unit").transform(_hashed(passages))
-    with cached(of_unit_length.select("unit")) as vectors:
-        if vectors.count() < 2:
-            return np.zeros((subjects, BUCKETS))
-        variance = vectors.select(Summarizer.variance(F.col("unit"))).first()[0].toArray()
-        correlation = np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
+def assign_subjects(
+    lines: DataFrame, subjects: int = 8, vocabulary_size: int = 100_000, passes: int = 8, seed: int = 0
+) -> DataFrame:
+    """The ``words`` of every line that has any, with the ``subject_no`` from 1 that they point to most.
+
+    Subjects are learnt from all lines, whole, over the ``vocabulary_size`` most frequent words. The driver
+    holds ``passes * (subjects + 8)`` numbers for each of those words, and a task about an eighth of that.
+    """
+    tokens = tokenize("msg_value", drop_empty=True)
+    worded = materialize(evaluate_once(lines, "words", tokens).select("words").where("array_size(words) > 0"))
+    if worded.isEmpty():
+        return worded.withColumn("subject_no", F.lit(1))
+    vectorizer = CountVectorizer(inputCol="words", outputCol="vector", vocabSize=vocabulary_size).fit(worded)
+    vectors = vectorizer.transform(worded).select("words", F.unwrap_udt("vector").alias("vector"))
+    counted = materialize(vectors.selectExpr("words", "vector.size", "vector.indices", "vector.values AS counts"))
+    release(worded)
+
+    points = _word_points(counted, max(1, subjects - 1), passes, seed)
+    weights = (_split_by_direction(points, subjects) ** 2).astype(np.float32)
+
+    def likeliest(indices: pa.Array, counts: pa.Array) -> pa.Array:
+        line, word, count = map(np.asarray, (indices.value_parent_indices(), indices.flatten(), counts.flatten()))
+        scores = [np.bincount(line, of_subject[word] * count, len(indices)) for of_subject in weights]
+        return pa.array(np.argmax(scores, axis=0) + 1, pa.int32())
 
-    trust = np.sqrt(variance / (variance + _RARE_WORD_DAMPING * variance.mean() + 1e-12))
-    affinity = correlation * np.outer(trust, trust)
-    np.fill_diagonal(affinity, 0)
-    strengths, axes = np.linalg.eigh(affinity)
-    kept = max(1, subjects - 1)
-    return _split_by_direction(axes[:, -kept:] * np.sqrt(strengths[-kept:].clip(0)), subjects) ** 2
+    return counted.select("words", F.arrow_udf(likeliest, "int")("indices", "counts").alias("subject_no"))
 
 
-def leading_words(weights: np.ndarray, lines: DataFrame, size: int = 10) -> DataFrame:
-    """Put every line under its likeliest subject, and list the words that mark each subject out.
+def leading_words(assigned: DataFrame, size: int = 10) -> DataFrame:
+    """The words that mark out each subject, among all words of the lines ``assigned`` to it.
 
     A word's ``lift`` is its share within the subject divided by its share overall. Words rank by
     occurrences times the log of the lift, so those that are common everywhere lead nowhere.
     """
-
-    def score(of_subject: Column) -> Column:
-        return F.aggregate("indices", F.lit(0.0), lambda so_far, bucket: so_far + of_subject[bucket])
-
-    indexed = evaluate_once(_hashed(_worded(lines)), "indices", F.unwrap_udt("buckets")["indices"])
-    scored = indexed.withColumn("scores", F.transform(constant(weights.tolist(), "array<array<double>>"), score))
-    assigned = scored.withColumn("subject_no", F.array_position("scores", F.array_max("scores")).cast("int"))
     occurrences = assigned.select("subject_no", F.explode("words").alias("word"))
     counts = materialize(occurrences.groupBy("subject_no", "word").agg(F.count("*").alias("occurrences")))
 
@@ -74,12 +73,55 @@ def leading_words(weights: np.ndarray, lines: DataFrame, size: int = 10) -> Data
     )
 
 
-def _worded(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, "words", tokenize("msg_value", drop_empty=True)).where("array_size(words) > 0")
+def _word_points(counted: DataFrame, axes: int, passes: int, seed: int) -> np.ndarray:
+    """Every word's place along the leading eigenvectors, by the block Krylov method."""
+    words = counted.select("size").first()[0]
+    company = _co_occurrences_times(counted, np.ones((words, 1)))
+    # Rare words meet by chance, so the mean company is added to each word's own.
+    scale = 1 / np.sqrt(company + company.mean() + 1e-12)
+
+    basis, products = np.zeros((words, 0)), []
+    block = np.random.default_rng(seed).standard_normal((words, axes + _SPARE_VECTORS))
+    for _ in range(passes):
+        directions, lengths, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
+        new = directions[:, lengths > 1e-9]
+        if not new.size:
+            break
+        by_chance = company * (company.T @ (scale * new)) / (company.sum() + 1e-12)
+        block = scale * (_co_occurrences_times(counted, scale * new) - by_chance)
+        basis = np.hstack([basis, new])
+        products.append(basis.T @ block)
+
+    upper = np.hstack([np.pad(part, [(0, basis.shape[1] - len(part)), (0, 0)]) for part in products])
+    strengths, mixtures = np.linalg.eigh(upper, UPLO="U")
+    return basis @ mixtures[:, -axes:] * np.sqrt(strengths[-axes:].clip(0))
 
 
-def _hashed(worded: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol="buckets", numFeatures=BUCKETS, binary=True).transform(worded)
+def _co_occurrences_times(counted: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The co-occurrence matrix times ``block``, in work that is linear in the text, however long a line is.
+
+    For two different words the matrix has the sum, over all lines, of the product of their counts divided
+    by the line's length.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros(block.T.shape)
+        for indices, counts in (batch.columns for batch in batches):
+            line, word, count = map(np.asarray, (indices.value_parent_indices(), indices.flatten(), counts.flatten()))
+            share = count / np.bincount(line, count)[line]
+            for column, vector in zip(product, block.T):
+                own = count * vector[word]
+                column += np.bincount(word, share * (np.bincount(line, own)[line] - own), len(block))
+        (seen,) = np.nonzero(product.any(axis=0))
+        yield pa.record_batch([seen, *product[:, seen]], ["word", *names])
+
+    names = [f"column_{number}" for number in range(block.shape[1])]
+    schema = ", ".join(["word bigint", *[f"{name} double" for name in names]])
+    summed = counted.select("indices", "counts").mapInArrow(multiply, schema).groupBy("word").sum(*names)
+    word, *columns = map(np.asarray, summed.toArrow().columns)
+    result = np.zeros(block.shape)
+    result[word] = np.column_stack(columns)
+    return result
 
 
 def _split_by_direction(points: np.ndarray, groups: int) -> np.ndarray:

@@ -1,5 +1,5 @@
 """Where records and results are kept: topics, stored tables and durable views.
 
-Nothing here overwrites or deletes stored data. Every write goes to a new folder that appears in
+Stored data is never overwritten or deleted. Every write goes to a new folder that appears in
 one rename, so readers see all of a batch or none of it.
 """

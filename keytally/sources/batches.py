@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keytally.sources.files import Folder
+from keytally.sources.tables import ParquetTable
 
 _ORIGIN = r"[A-Za-z0-9_.-]+"
 _COMMITTED = re.compile(rf"/batch=(\d+)/origin=({_ORIGIN})$")
+# Spark's readers skip names that start with an underscore, so failed attempts and replaced batches stay unseen.
+_ATTEMPT, _REPLACED = "_attempt", "_replaced"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -44,12 +47,14 @@ class BatchFolder:
         self._folder = Folder(spark, path)
         self._numbers: dict[str, int] | None = None
         self._count = 0
+        self._first_current = 0
 
     def count(self) -> int:
         """How many batches have been committed, which is also the number of the next."""
         if self._numbers is None or self._folder.holds(f"batch={self._count}"):
-            found = [_COMMITTED.search(path) for path in self._folder.glob("batch=*/origin=*")]
-            self._numbers = {match[2]: int(match[1]) for match in found if match}
+            replaced = self._find(f"{_REPLACED}/batch=*/origin=*")
+            self._numbers = replaced | self._find("batch=*/origin=*")
+            self._first_current = max(replaced.values(), default=-1) + 1
             self._count = max(self._numbers.values(), default=-1) + 1
         return self._count
 
@@ -62,25 +67,50 @@ class BatchFolder:
         """Whether the batch from ``origin`` has been committed."""
         return self.number_of(origin) < self._count
 
-    def append(self, rows: DataFrame, origin: str | None = None) -> bool:
-        """Commit ``rows`` as the next batch. Returns false if ``origin`` was committed before."""
+    def append(self, rows: DataFrame, origin: str | None = None, in_order: bool = False) -> bool:
+        """Commit ``rows`` as the next batch. Returns false if ``origin`` was committed before.
+
+        With ``in_order``, streams get the batch's files in the order of the partitions of ``rows``.
+        """
         origin = origin or uuid.uuid4().hex
         if not re.fullmatch(_ORIGIN, origin):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {origin!r}")
         if self.holds(origin):
             return False
-        # Spark's readers skip names that start with an underscore, so failed attempts stay unseen.
-        attempt = f"_attempt-{uuid.uuid4().hex}"
+        attempt = f"{_ATTEMPT}-{uuid.uuid4().hex}"
         writer = rows.to(StructType.fromDDL(self.schema)).write.format(self._file_format)
         writer.partitionBy(*self._layout).save(f"{self.path}/{attempt}/origin={origin}")
+        if in_order:
+            Folder(self.spark, f"{self.path}/{attempt}").date_in_name_order()
         self._folder.rename(attempt, f"batch={self._count}")
         self._numbers[origin] = self._count
         self._count += 1
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all batches committed so far."""
-        return self.read_numbered(range(self.count())).drop("batch")
+    def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Commit those of ``rows`` whose columns ``identity`` match no stored row."""
+        self.append(rows.join(self.read().select(*identity), list(identity), "left_anti"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, also for plain Parquet readers.
+
+        The earlier batches are kept under ``_replaced``. If the job stops half way, run it again.
+        """
+        self.append(rows)
+        for number in range(self._first_current, self._count - 1):
+            Folder(self.spark, f"{self.path}/{_REPLACED}").create()
+            self._folder.rename(f"batch={number}", f"{_REPLACED}/batch={number}")
+            self._first_current = number + 1
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The rows of all batches committed so far, or of those before the one from ``before``."""
+        end = self.count() if before is None else self.number_of(before)
+        return self.read_numbered(range(self._first_current, end)).drop("batch")
+
+    def as_source(self) -> ParquetTable:
+        """The folder as an input that another stage can stream. It must have no layout."""
+        self._folder.create()
+        return ParquetTable(self.spark, self.path, self.schema)
 
     def read_last(self, before: str | None = None) -> DataFrame:
         """The newest batch, or the one before that from ``before``: for tables rewritten whole."""
@@ -95,3 +125,7 @@ class BatchFolder:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.format(self._file_format).schema(f"{schema}, origin string")
         return reader.option("basePath", self.path).load(paths).to(StructType.fromDDL(schema))
+
+    def _find(self, pattern: str) -> dict[str, int]:
+        found = [_COMMITTED.search(path) for path in self._folder.glob(pattern)]
+        return {match[2]: int(match[1]) for match in found if match}

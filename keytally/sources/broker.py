@@ -2,7 +2,8 @@
 
 The connector is not part of PySpark: pass ``--packages org.apache.spark:spark-sql-kafka-0-10_2.13``
 with your Spark version to ``spark-submit``. It delivers at least once. Jobs publish absolute
-values, so a consumer that keeps the last value per key is unaffected by a repeated batch.
+values, so a consumer that keeps the last value per key is unaffected by a repeated batch. Other
+consumers can drop the repeats by their headers, with ``streaming.ingest.first_deliveries``.
 """
 
 from __future__ import annotations
@@ -60,9 +61,9 @@ class BrokerTopic:
     def publish(self, records: DataFrame, origin: str | None = None, order: Sequence[str] = ()) -> None:
         """Send records, each key's in the order of the columns ``order``.
 
-        The connector has no use for ``origin``, and stamps records with the time of sending.
+        A topic with ``ORIGIN_HEADER`` sends ``origin`` in it. The connector stamps records with the time of sending.
         """
-        self.to_messages(records, order).write.format("kafka").options(**self.producer_options()).save()
+        self.to_messages(records, order, origin).write.format("kafka").options(**self.producer_options()).save()
 
     def to_records(self, messages: DataFrame) -> DataFrame:
         """The connector's rows under the column names that all jobs use."""
@@ -76,8 +77,9 @@ class BrokerTopic:
             *[_read_header(header) for header in self._header_fields()],
         )
 
-    def to_messages(self, records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    def to_messages(self, records: DataFrame, order: Sequence[str] = (), origin: str | None = None) -> DataFrame:
         """Records as the rows that the connector sends."""
+        records = records.withColumn("batch_origin", F.lit(origin).cast("string"))
         if order:
             # A broker keeps a key's records in order only if one sender writes them all.
             records = records.repartition("msg_key").sortWithinPartitions(*order)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,19 @@ class Folder:
         """The number of files at or below this path, counted without passing their names to Python."""
         return self._files.getContentSummary(self._new_path(self._path)).getFileCount()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._new_path(self._path)).getLength()
+
+    def date_in_name_order(self) -> None:
+        """Give the files below this folder rising times in the order of their names. Streams read by time."""
+        listing, paths = self._files.listFiles(self._new_path(self._path), True), []
+        while listing.hasNext():
+            paths.append(listing.next().getPath())
+        first = time.time_ns() // 10**6 - len(paths)
+        for millis, path in enumerate(sorted(paths, key=lambda path: path.getName()), first):
+            self._files.setTimes(path, millis, -1)
+
     def rename(self, child: str, new_name: str) -> None:
         if self.holds(new_name) or not self._files.rename(self._child(child), self._child(new_name)):
             raise OSError(f"could not create {self._path}/{new_name}; is another job writing there?")

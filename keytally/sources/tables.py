@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.scratch import new_folder
 from keytally.sources.files import Folder
 
+# The most bytes of stored input in one micro-batch. By default this follows the number of cores.
+BATCH_BYTES_SETTING = "spark.keytally.maxBatchBytes"
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 _FEW_FILES = 8
-_BATCH_BYTES_PER_CORE = 2**30
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The bound on a micro-batch. A single file that is larger makes a batch of its own."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
 
 
 @dataclass(frozen=True)
@@ -20,6 +30,13 @@ class ParquetTable:
     path: str
     schema: str
 
+    @classmethod
+    def sorted_copy(cls, rows: DataFrame, path: str, order: Sequence[str], files: int) -> ParquetTable:
+        """Write ``rows`` to a new folder in which older files hold the rows that come earlier in ``order``."""
+        rows.repartitionByRange(files, *order).write.parquet(path)
+        Folder(rows.sparkSession, path).date_in_name_order()
+        return cls(rows.sparkSession, path, rows.schema.toDDL())
+
     def read(self) -> DataFrame:
         """All rows that are there now."""
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
@@ -29,17 +46,33 @@ class ParquetTable:
         rows, cores = self.read(), self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores) if Folder(self.spark, self.path).file_count() < min(cores, _FEW_FILES) else rows
 
-    def stream(self) -> DataFrame:
-        """Every row from the oldest file on, in micro-batches whose size follows the number of cores."""
-        return self._stream(maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """Every row from the oldest file on, in micro-batches of ``batch_limit`` files, or else of bounded bytes."""
+        if batch_limit:
+            return self._stream(maxFilesPerTrigger=batch_limit)
+        return self._stream(maxBytesPerTrigger=batch_bytes(self.spark))
 
-    def stream_in_order(self, batch_limit: int | None = None) -> DataFrame:
-        """The stream for jobs that depend on order, which they can restore only within a micro-batch.
+    def stream_in_order(self, order: Sequence[str]) -> DataFrame:
+        """The rows that are there now in bounded micro-batches that follow ``order``, however the files hold them.
 
-        All files that are there arrive together. If older files are known to hold earlier records,
-        ``batch_limit`` may bound the number of files per batch.
+        Jobs restore the order within a batch. So only a table that takes several is sorted first.
         """
-        return self._stream(maxFilesPerTrigger=batch_limit) if batch_limit else self._stream()
+        if self.batches() <= 1:
+            return self.stream()
+        return self.sort_into(new_folder(self.spark, "in-order"), order).stream()
+
+    def stream_promptly(self) -> DataFrame:
+        """A stream whose every micro-batch takes all new files, for a folder that grows by bounded steps."""
+        return self._stream()
+
+    def sort_into(self, path: str, order: Sequence[str]) -> ParquetTable:
+        """A sorted copy at ``path``, with a file for each task that reads the table."""
+        rows = self.read()
+        return self.sorted_copy(rows, path, order, max(1, rows.rdd.getNumPartitions()))
+
+    def batches(self) -> int:
+        """How many micro-batches the table's bytes fill."""
+        return math.ceil(Folder(self.spark, self.path).size() / batch_bytes(self.spark))
 
     def _stream(self, **limits: int) -> DataFrame:
         # By default a file is ignored if it is a week older than the newest one seen.

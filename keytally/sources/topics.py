@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.operators.ordered import KeyOrder, row_number
+from keytally.operators.records import POSITION
+from keytally.operators.skew import HotKeys
 from keytally.sources.batches import BatchFolder
 from keytally.sources.files import Folder
 from keytally.sources.tables import ParquetTable
 
-# Offsets with gaps may use up half of the range. The rest is kept for consecutive ones.
-_SPACED_OFFSET_LIMIT = 2**62
+# In a topic with this header, each record names the batch that it was published in.
+ORIGIN_HEADER = "batch_origin string"
 
 
 class Topic(Protocol):
@@ -43,8 +45,8 @@ def record_schema(value_type: str = "string", headers: str = "") -> str:
 class FolderTopic:
     """A topic kept as Parquet files. What is published to it appears exactly once.
 
-    With ``by_partition``, each batch has one subfolder per partition. With ``consecutive``, the
-    offsets of a batch have no gaps, which costs a shuffle of all its records.
+    With ``by_partition``, each batch has one subfolder per partition. With ``keeps_repeats``, a batch
+    that is published again is stored again, for consumers that drop repeats themselves.
     """
 
     def __init__(
@@ -55,7 +57,7 @@ class FolderTopic:
         headers: str = "",
         partitions: int = 12,
         by_partition: bool = False,
-        consecutive: bool = False,
+        keeps_repeats: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -63,7 +65,7 @@ class FolderTopic:
         self.schema = record_schema(value_type, headers)
         self._partitions = partitions
         self._by_partition = by_partition
-        self._consecutive = consecutive
+        self._keeps_repeats = keeps_repeats
 
     def create(self) -> FolderTopic:
         """Make the folder, so that consumers can start before anything is published."""
@@ -74,30 +76,48 @@ class FolderTopic:
         return ParquetTable(self.spark, self.path, self.schema).read()
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        return ParquetTable(self.spark, self.path, self.schema).stream_in_order(batch_limit)
+        return ParquetTable(self.spark, self.path, self.schema).stream(batch_limit)
 
     def publish(self, records: DataFrame, origin: str | None = None, order: Sequence[str] = ()) -> None:
         """Append records as one batch, giving each a partition by its key and an offset there.
 
-        The new offsets lie above all earlier ones and follow the columns ``order``, which together
-        must identify a record. ``records`` is read more than once, so cache it if it is costly.
+        In every partition the batch's offsets start just above the topic's highest, have no gaps, and
+        follow the columns ``order``. ``records`` is read more than once, so cache it if it is costly.
         """
-        if origin and self._batches.holds(origin):
+        name = None if self._keeps_repeats else origin
+        if name and self._batches.holds(name):
             return
-        routed = records.withColumn("_partition", F.pmod(F.xxhash64("msg_key"), self._partitions).cast("int"))
-        first = self._next_offset()
-        numbered = None if self._consecutive else _spaced_places(routed, order, _SPACED_OFFSET_LIMIT - first)
-        if numbered is None:
-            numbered = _consecutive_places(routed, order)
-        if numbered is None:
+        key_hash = F.xxhash64("msg_key")
+        routed = records.withColumns({"_key_hash": key_hash, "_partition": F.pmod(key_hash, self._partitions)})
+        hot = HotKeys.find(routed, ["_partition"], order or ["_key_hash"])
+        if not hot.row_count:
             self.create()
             return
-        position = {"log_offset": F.col("_place") + first, "partition_no": F.col("_partition")}
-        self.append(numbered.withColumns({**position, "topic": F.lit(self.name)}), origin)
-
-    def append(self, records: DataFrame, origin: str | None = None) -> None:
+        envelope = {
+            "log_offset": F.col("_number") - 1 + self._next_offset(),
+            "partition_no": F.col("_partition").cast("int"),
+            "topic": F.lit(self.name),
+            "batch_origin": F.lit(origin).cast("string"),
+        }
+        numbered = KeyOrder(hot, ranged=bool(order)).annotate(routed, _number=row_number())
+        # A partition that was not cut lies in one file, so no consumer can get its records out of order.
+        self.append(numbered.withColumns(envelope), name, in_order=bool(order and hot.cuts))
+
+    def append(self, records: DataFrame, origin: str | None = None, in_order: bool = False) -> None:
         """Append whole records as one batch, keeping the partitions and offsets that they have."""
-        self._batches.append(records.withColumn("partition", F.col("partition_no")), origin)
+        self._batches.append(records.withColumn("partition", F.col("partition_no")), origin, in_order)
+
+    def sole_origin(self, source: DataFrame) -> str:
+        """The name for a batch that is made from all records of ``source`` and is to be the whole topic.
+
+        The same records give the same name, so a rerun adds nothing. If the topic already holds anything
+        else, such as the result for a shorter source, this raises ``FileExistsError``.
+        """
+        count, mixed = source.agg(F.count("*"), F.bit_xor(F.xxhash64(*POSITION))).first()
+        origin = f"records-{count}-{(mixed or 0) % 2**64:x}"
+        if self._batches.count() and not self._batches.holds(origin):
+            raise FileExistsError(f"{self.path} was made from other records; write to a new topic")
+        return origin
 
     @cached_property
     def _batches(self) -> BatchFolder:
@@ -109,29 +129,3 @@ class FolderTopic:
         if not self._batches.count():
             return 0
         return self._batches.read_last().agg(F.max("log_offset") + 1).first()[0] or 0
-
-
-def _spaced_places(records: DataFrame, order: Sequence[str], room: int) -> DataFrame | None:
-    """Add a ``_place`` without any shuffle, by reading the order columns as the digits of one number.
-
-    Returns None unless there are records, the columns are integers and the numbers fit in ``room``.
-    """
-    types = dict(records.dtypes)
-    if not order or any(types[name] not in ("int", "bigint") for name in order):
-        return None
-    bounds = records.agg(*[F.array(F.min(name), F.max(name)) for name in order]).first()
-    place, span = F.lit(0).cast("bigint"), 1
-    for name, (low, high) in zip(order, bounds):
-        if low is None or (span := span * (high - low + 1)) > room:
-            return None
-        place = place * (high - low + 1) + (F.col(name).cast("bigint") - low)
-    return records.withColumn("_place", place)
-
-
-def _consecutive_places(records: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """Add a ``_place`` of 0, 1, ... within each ``_partition``. Returns None if there are no records."""
-    hashed = records.withColumn("_key_hash", F.xxhash64("msg_key"))
-    by_partition = KeyOrder.profile(hashed, ["_partition"], order or ["_key_hash"])
-    if not by_partition.row_count:
-        return None
-    return by_partition.annotate(hashed, _number=row_number()).withColumn("_place", F.col("_number") - 1)

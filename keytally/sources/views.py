@@ -13,13 +13,16 @@ from keytally.sources.batches import BatchFolder
 
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 40
+# ``changed_in`` is the batch's number, or null in a row that it only took over. ``last_record`` is the
+# position of the key's last record, for jobs that check their order.
+_BOOKKEEPING = "deleted boolean, changed_in bigint, last_record struct<log_offset: bigint, partition_no: int>"
 
 
 @dataclass(frozen=True)
 class ViewSpec:
     """A view's name and columns. Neither these nor ``merge_every`` may change once it has data.
 
-    The column names ``batch``, ``origin`` and ``deleted`` are taken by the view itself.
+    The column names ``batch``, ``origin``, ``deleted``, ``changed_in`` and ``last_record`` are the view's own.
     """
 
     name: str
@@ -38,12 +41,14 @@ class KeyedView:
     Writing costs only as much as what changed. So that reading stays cheap too, every 8th batch
     also takes in the 7 before it, every 64th the 63 before it, and so on. A reader then needs only
     a logarithmic number of folders, and holds a consistent snapshot however long it takes.
+
+    Read a view through this class. A plain Parquet read also returns replaced and deleted rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: ViewSpec):
         self.spec = spec
         self.keys = StructType.fromDDL(spec.keys).names
-        self._log = BatchFolder(spark, f"{folder}/{spec.name}", f"{spec.keys}, {spec.values}, deleted boolean")
+        self._log = BatchFolder(spark, f"{folder}/{spec.name}", f"{spec.keys}, {spec.values}, {_BOOKKEEPING}")
 
     def version(self) -> int:
         """The number of batches that the view has taken in."""
@@ -55,12 +60,17 @@ class KeyedView:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The whole view as of the last committed batch, or as of an earlier ``version``."""
-        return self._rows(self.version() if version is None else version)
+        return self._rows(self.version() if version is None else version).drop("last_record")
+
+    def changes(self) -> DataFrame:
+        """The stream of the rows that each batch stored, with ``deleted`` and its number ``changed_in``."""
+        return self._log.as_source().stream_promptly().where("changed_in IS NOT NULL")
 
     def before(self, origin: str, matching: DataFrame | None = None) -> DataFrame:
         """The view as the batch from ``origin`` finds it, even if that batch is being repeated.
 
-        ``matching`` holds some or all of the key columns and narrows the result to those values.
+        ``matching`` holds some or all of the key columns and narrows the result to those values. The
+        whole view is scanned, so streams with many keys use ``streaming.state`` instead.
         """
         return self._rows(self._log.number_of(origin), matching)
 
@@ -71,15 +81,16 @@ class KeyedView:
         """
         if self.holds(origin):
             return False
-        changes = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
         number = self._log.number_of(origin)
+        changes = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
+        changes = changes.withColumn("changed_in", F.lit(number))
         since = number + 1 - self._span(number)
         absorbed = list(self._folders(number, since))
         if absorbed:
-            older = self._log.read_numbered(absorbed)
+            older = self._log.read_numbered(absorbed).withColumn("changed_in", F.lit(None).cast("bigint"))
             changes = self._newest(older.union(changes.withColumn("batch", F.lit(number)).to(older.schema)))
-        # A deletion is needed only while an older folder may still hold its key.
-        return self._log.append(changes if since else changes.where("NOT deleted"), origin)
+        # An earlier deletion is needed only while an older folder may still hold its key.
+        return self._log.append(changes if since else changes.where("NOT deleted OR changed_in IS NOT NULL"), origin)
 
     def register(self) -> str:
         """Make the current snapshot available to SQL under the view's name, which is returned."""
@@ -103,7 +114,7 @@ class KeyedView:
             rows = _with_keys(rows, matching)
         if len(numbers) > 1:
             rows = self._newest(rows)
-        return rows.where("NOT deleted").drop("deleted", "batch")
+        return rows.where("NOT deleted").drop("deleted", "changed_in", "batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         # A key has at most one row per folder, so these groups are tiny.

@@ -1,7 +1,7 @@
 """Building blocks of restartable streaming jobs.
 
-Aggregates that do not depend on order use Spark's own state store, which combines rows before the
-shuffle. Spark's operators for arbitrary state hand all of a key's rows to one task, so jobs that
-depend on order or take values back use ``foreachBatch`` instead: they apply the balanced batch
-operators to each micro-batch and keep their state in durable views.
+All per-key state lives in Spark's state store, and rows are combined in each task before they are
+shuffled to it. Aggregates that do not depend on order are plain streaming aggregates. Jobs that depend
+on order or take values back look up their keys' state with ``state.run_with_state``, and then apply
+the balanced batch operators to the micro-batch.
 """

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.counts import encode_count
-from keytally.operators.aggregates import Measures, aggregate, running_aggregate
+from keytally.operators.aggregates import Measures, aggregate, count, running_aggregate, total
 from keytally.operators.folds import Fold, fold_by_key
 from keytally.operators.ordered import KeyOrder, is_last
 from keytally.operators.records import LOG_ORDER, as_table
 from keytally.scratch import cached
+from keytally.sources.batches import BatchFolder
 from keytally.sources.topics import Topic
 from keytally.sources.views import KeyedView, ViewSpec
 from keytally.streaming.application import Application, BatchHandler
+from keytally.streaming.state import check_log_order, record_position, run_with_state
 
 
 def keep_view(app: Application, spec: ViewSpec, totals: DataFrame, on_change: BatchHandler | None = None) -> None:
@@ -33,42 +35,69 @@ def keep_view(app: Application, spec: ViewSpec, totals: DataFrame, on_change: Ba
         if on_change:
             on_change(changed, origin)
 
+    # Spark 4.1 fails to cache a micro-batch that it knows to be sorted. A generator hides the order.
+    totals = totals.selectExpr("inline(array(struct(*)))")
     app.run(spec.name, totals, store, output_mode="update", cache=on_change is not None)
 
 
-def keep_fold(app: Application, spec: ViewSpec, rows: DataFrame, fold: Fold, order: Sequence[str] = LOG_ORDER) -> None:
-    """Keep each key's state under ``fold`` in a view. A key's rows must arrive in ``order``."""
+def keep_sums(app: Application, spec: ViewSpec, on_change: BatchHandler | None = None) -> None:
+    """Keep in a view the sums of all that another stage appends to ``increments_of(app, spec)``."""
+    increments = increments_of(app, spec).as_source().stream()
+    keys = app.view(spec).keys
+    sums = {name: total(name) for name in increments.columns if name not in keys}
+    keep_view(app, spec, aggregate(increments, keys, sums), on_change)
+
+
+def increments_of(app: Application, spec: ViewSpec) -> BatchFolder:
+    """The table of the amounts, negative ones too, by which the values of a view of sums change."""
+    return app.table(f"{spec.name}_increments", f"{spec.keys}, {spec.values}")
+
+
+def keep_fold(app: Application, spec: ViewSpec, rows: DataFrame, fold: Fold, asked: DataFrame | None = None) -> None:
+    """Keep each key's state under ``fold`` in a view. A record that arrives out of log order fails the job.
+
+    ``asked`` may name a stream of the same keys that is cheaper than ``rows``.
+    """
     view = app.view(spec)
 
-    def update(batch: DataFrame, origin: str) -> None:
-        stored = view.before(origin, batch.select(*view.keys))
-        view.upsert(fold_by_key(batch, view.keys, order, fold, stored), origin)
+    def update(batch: DataFrame, stored: DataFrame, origin: str) -> None:
+        if view.version():
+            check_log_order(batch, stored, view.keys)
+        key = F.struct(*view.keys)
+        lasts = batch.groupBy(key.alias("_key")).agg(F.max(record_position()).alias("last_record"))
+        states = fold_by_key(batch, view.keys, LOG_ORDER, fold, stored)
+        view.upsert(states.withColumn("_key", key).join(lasts, "_key"), origin)
 
-    app.run(spec.name, rows.select(*dict.fromkeys([*view.keys, *order, *fold.inputs])), update, cache=True)
+    run_with_state(app, view, rows.select(*dict.fromkeys([*view.keys, *LOG_ORDER, *fold.inputs])), update, asked)
 
 
-def increased(view: KeyedView, rows: DataFrame, measures: Measures, origin: str) -> DataFrame:
-    """The new totals of the keys in the batch ``rows``, from their stored totals and the batch alone."""
-    return aggregate(rows, view.keys, measures, view.before(origin, rows.select(*view.keys)))
+def increased(rows: DataFrame, stored: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """The new totals of the keys in the batch ``rows``, from their ``stored`` totals and the batch alone."""
+    totals = aggregate(rows, keys, {**measures, "_new_rows": count()}, stored.withColumn("_new_rows", F.lit(0)))
+    return totals.where("_new_rows > 0").drop("_new_rows")
 
 
 @contextmanager
 def per_record_updates(
-    view: KeyedView, rows: DataFrame, measures: Measures, origin: str, order: Sequence[str] = LOG_ORDER
+    view: KeyedView, rows: DataFrame, stored: DataFrame, measures: Measures, origin: str, any_order: bool = False
 ) -> Iterator[DataFrame]:
-    """Bring ``view`` up to date with a batch, and yield each row with its key's totals after it."""
-    by_key = KeyOrder.profile(rows, view.keys, order)
-    stored = view.before(origin, rows.select(*view.keys))
+    """Bring ``view`` up to date with a batch, and yield each row with its key's totals after it.
+
+    A record that arrives out of log order fails the job. With ``any_order`` it counts where it arrives.
+    """
+    if view.version() and not any_order:
+        check_log_order(rows, stored, view.keys)
+    by_key = KeyOrder.profile(rows, view.keys, LOG_ORDER)
     updates = running_aggregate(rows, by_key, measures, stored, _is_last=is_last())
-    with cached(updates.where(F.col(order[0]).isNotNull())) as updates:
-        view.upsert(updates.where("_is_last"), origin)
+    with cached(updates.where("log_offset IS NOT NULL")) as updates:
+        view.upsert(updates.where("_is_last").withColumn("last_record", record_position()), origin)
         yield updates.drop("_is_last")
 
 
-def publish_counts(counts: DataFrame, key: str, count: str, outputs: Sequence[Topic], origin: str) -> None:
+def publish_counts(counts: DataFrame, key: str, value: str, outputs: Sequence[Topic], origin: str) -> None:
     """Publish one record per row to each topic: the key, and the count as 8 bytes."""
     records = counts.select(
-        F.col(key).alias("msg_key"), encode_count(count).alias("msg_value"), F.current_timestamp().alias("log_time")
+        F.col(key).alias("msg_key"), encode_count(value).alias("msg_value"), F.current_timestamp().alias("log_time")
     )
     for topic in outputs:
         topic.publish(records, origin)

@@ -7,7 +7,7 @@ import signal
 import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 
@@ -92,12 +92,19 @@ class Application:
         return FolderTopic(self.spark, f"{self.folder}/topics/{name}", **options).create()
 
     def run(
-        self, stage: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append", cache: bool = False
+        self,
+        stage: str,
+        stream: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        cache: bool = False,
+        feeds_itself: bool = False,
     ) -> None:
         """Call ``handle(rows, origin)`` for every micro-batch. Set ``cache`` if it reads the rows repeatedly.
 
         A batch that is repeated after a failure has the same origin, by which views, tables and
-        topics recognise it. That makes their content exactly-once.
+        topics recognise it. That makes their content exactly-once. Set ``feeds_itself`` if ``stream``
+        reads what ``handle`` writes: its sources are then listed anew before every batch.
         """
         stream_id: Future[str] = Future()
         between_batches = threading.Event()
@@ -114,9 +121,9 @@ class Application:
             finally:
                 between_batches.set()
 
-        query = self._start(stage, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        query = self._start(stage, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), feeds_itself)
         stream_id.set_result(query.id)
-        self._attend(_Stage(query, between_batches))
+        self._attend(_Stage(query, between_batches), feeds_itself)
 
     def append_files(self, stage: str, stream: DataFrame, path: str, layout: Sequence[str] = ()) -> None:
         """Append the rows of ``stream`` to a Parquet folder through Spark's exactly-once file sink."""
@@ -164,21 +171,26 @@ class Application:
     def __exit__(self, *_) -> None:
         self.stop()
 
-    def _start(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, stage: str, writer: DataStreamWriter, feeds_itself: bool = False) -> StreamingQuery:
         progress = f"{self.folder}/progress/{stage}"
-        trigger = {"processingTime": self.flush_interval} if self.flush_interval else {"availableNow": True}
+        interval = self.flush_interval or ("0 seconds" if feeds_itself else None)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _STARTING, _stream_defaults(self.spark):
             return writer.queryName(progress).option("checkpointLocation", progress).trigger(**trigger).start()
 
-    def _attend(self, stage: _Stage) -> None:
+    def _attend(self, stage: _Stage, feeds_itself: bool = False) -> None:
         if self.flush_interval:
             self._running.append(stage)
             return
-        try:
-            while not self._stop_requested.is_set() and not stage.query.awaitTermination(_POLL_SECONDS):
-                pass
-        finally:
-            stage.stop()
+        with ThreadPoolExecutor(max_workers=1) as waiter:
+            finished = waiter.submit(stage.query.processAllAvailable if feeds_itself else stage.query.awaitTermination)
+            try:
+                while not self._stop_requested.is_set() and wait([finished], _POLL_SECONDS).not_done:
+                    pass
+                if finished.done():
+                    finished.result()
+            finally:
+                stage.stop()
 
 
 @contextmanager

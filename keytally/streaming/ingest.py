@@ -7,10 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.operators.records import SOURCE_HEADERS
 from keytally.scratch import cached
 from keytally.sources.topics import Topic
 
 SEND_ID_HEADER = "send_id bigint"
+# These identify an update by the record that caused it.
+UPDATE_HEADERS = f"source_topic string, {SOURCE_HEADERS}"
 _RETRY_LANES = 64
 
 
@@ -30,6 +33,16 @@ def first_arrivals(attempts: DataFrame, identity: str = "send_id", retention: st
     return thinned.dropDuplicatesWithinWatermark([identity]).drop("_lane", "_arrived")
 
 
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """A job's output, as a table or a stream, without the records that it sent again after a failure.
+
+    Per-record updates are known by ``UPDATE_HEADERS``, and counts by their key and ``ORIGIN_HEADER``. A
+    batch is repeated only a few times, so the copies of a record are few.
+    """
+    by_cause = ["source_topic", "source_partition", "source_offset"]
+    return records.dropDuplicates(by_cause if "source_offset" in records.columns else ["batch_origin", "msg_key"])
+
+
 def publish_once(outbox: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> None:
     """Publish the sends of ``outbox`` that ``topic`` does not hold yet, in the order of ``send_id``.
 

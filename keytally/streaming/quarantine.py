@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.operators.records import POSITION
 from keytally.scratch import cached
 from keytally.sources.batches import BatchFolder
 from keytally.sources.topics import record_schema
@@ -19,13 +20,32 @@ def quarantine_of(app: Application, value_type: str = "string") -> BatchFolder:
     return app.table("quarantine", record_schema(value_type, "reason string"))
 
 
-@contextmanager
-def usable_records(decoded: DataFrame, quarantine: BatchFolder, origin: str | None) -> Iterator[DataFrame]:
-    """Quarantine the decoded records that have a ``reason``, and yield the others.
+def slimmed(decoded: DataFrame) -> DataFrame:
+    """The decoded records with their raw value only where they have a ``reason``, so that they cache well."""
+    return decoded.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
+
 
-    Payloads are decoded once: the result is cached, without the raw values of the usable records.
+def set_aside(decoded: DataFrame, quarantine: BatchFolder, origin: str | None) -> DataFrame:
+    """Quarantine the decoded records that have a ``reason``, and return the others.
+
+    Without an ``origin`` by which to know the batch again, records are known again by their position.
     """
-    is_rejected = F.col("reason").isNotNull()
-    with cached(decoded.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))) as rows:
-        quarantine.append(rows.where(is_rejected), origin)
-        yield rows.where(~is_rejected).drop("topic", "msg_value", "reason")
+    rejected = decoded.where("reason IS NOT NULL")
+    if origin:
+        quarantine.append(rejected, origin)
+    else:
+        quarantine.append_missing(rejected, POSITION)
+    return decoded.where("reason IS NULL").drop("topic", "msg_value", "reason")
+
+
+@contextmanager
+def usable_records(decoded: DataFrame, quarantine: BatchFolder, origin: str | None = None) -> Iterator[DataFrame]:
+    """``set_aside`` for records that are not cached yet. Their payloads are decoded once."""
+    with cached(slimmed(decoded)) as rows:
+        yield set_aside(rows, quarantine, origin)
+
+
+def quarantine_stream(app: Application, decoded: DataFrame, value_type: str = "string") -> DataFrame:
+    """Start a stage that quarantines the streamed records with a ``reason``, and return the stream of the others."""
+    app.run("quarantine", decoded.where("reason IS NOT NULL"), quarantine_of(app, value_type).append)
+    return decoded.where("reason IS NULL")

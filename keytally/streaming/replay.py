@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.operators.records import LOG_ORDER
 from keytally.scratch import new_folder
 from keytally.sources.files import Folder
 from keytally.sources.tables import ParquetTable
@@ -27,12 +28,20 @@ def split_at(records: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame
 
 
 def replay_in_batches(records: DataFrame, batches: int) -> DataFrame:
-    """A stream of all ``records``, unchanged, that takes about ``batches`` micro-batches."""
+    """All ``records``, unchanged and in log order, in about ``batches`` micro-batches, or more if they are many."""
     spark = records.sparkSession
-    path = new_folder(spark, "replay")
-    records.write.option("maxRecordsPerFile", records.count() // batches + 1).parquet(path)
-    data_files = Folder(spark, path).file_count() - 1
-    return ParquetTable(spark, path, records.schema.toDDL()).stream_in_order(max(1, round(data_files / batches)))
+    files = batches * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copy = ParquetTable.sorted_copy(records, new_folder(spark, "replay"), LOG_ORDER, files)
+    data_files = Folder(spark, copy.path).file_count() - 1
+    return copy.stream(max(1, round(data_files / max(batches, copy.batches()))))
+
+
+def crash_drill(app: Application, records: DataFrame, job: Callable[[Application, DataFrame], None]) -> None:
+    """Stream ``records`` to ``job`` in several batches, crash it once and restart it. Fails if no crash happened."""
+    stream = replay_in_batches(records, batches=3)
+    at_batch = 1 if records.limit(2).count() > 1 else 0
+    if not run_through_crash(app, lambda run: job(run, stream), at_batch):
+        raise RuntimeError(f"the job ended before batch {at_batch}, so its recovery was not put to the test")
 
 
 def run_through_crash(app: Application, job: Callable[[Application], None], at_batch: int = 1) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,44 +11,68 @@ from pyspark.sql import functions as F
 from keytally.operators.records import last_per_key
 from keytally.scratch import cached
 from keytally.sources.topics import Topic
-from keytally.sources.views import KeyedView
-from keytally.streaming.aggregates import publish_counts
-from keytally.streaming.application import BatchHandler
+from keytally.sources.views import ViewSpec
+from keytally.streaming.aggregates import increments_of, keep_view, publish_counts
+from keytally.streaming.application import Application
+from keytally.streaming.state import run_with_state
 
 
-def winning_changes(table: KeyedView, changes: DataFrame, value: str, order: Sequence[str], origin: str) -> DataFrame:
-    """Per key, the batch's last change if it is later than the stored one, with the value ``replaced``.
+def winning_changes(
+    changes: DataFrame, stored: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]
+) -> DataFrame:
+    """Per key, the batch's last change if it is later than the ``stored`` one, with the value ``replaced``.
 
-    Upsert the result into ``table``, which holds the keys, ``value`` and the ``order`` columns. A
-    deletion stays there as a null value, so that an older change that arrives late cannot undo it.
+    Keep a deletion in the table as a null value, so that an older change that arrives late cannot undo it.
     """
-    stored = table.before(origin, changes.select(*table.keys)).select(
-        *table.keys, F.col(value).alias("replaced"), F.struct(*order).alias("_stored_at")
-    )
-    newest = last_per_key(changes.select(*table.keys, value, *order), table.keys, order)
+    standing = stored.select(*keys, F.col(value).alias("replaced"), F.struct(*order).alias("_stored_at"))
+    newest = last_per_key(changes.select(*keys, value, *order), keys, order)
     is_later = F.col("_stored_at").isNull() | (F.struct(*order) > F.col("_stored_at"))
-    return newest.join(stored, table.keys, "left").where(is_later).drop("_stored_at")
+    return newest.join(standing, list(keys), "left").where(is_later).drop("_stored_at")
 
 
-def value_counter(
-    table: KeyedView, counts: KeyedView, order: Sequence[str], outputs: Sequence[Topic] = ()
-) -> BatchHandler:
-    """A handler that applies changes to ``table`` and ``counts``, and publishes the changed counts.
+class ValueCounter:
+    """A ``table`` of each key's last value by ``order``, and in ``counts`` how many ``users`` have each value.
 
-    ``counts`` is keyed by the table's value column and says in ``users`` how many keys have each
-    value. A replaced value is taken back, and a value that all keys have left stays with 0.
+    One stage applies changes to the table and notes +1 for each new value and -1 for each replaced one.
+    A second stage sums those. A value that all keys have left stays with 0.
     """
-    (value,) = counts.keys
-
-    def apply(changes: DataFrame, origin: str) -> None:
-        with cached(winning_changes(table, changes, value, order, origin)) as winners:
-            table.upsert(winners, origin)
-            moves = winners.selectExpr(f"stack(2, `{value}`, 1, replaced, -1) AS (`{value}`, delta)")
-            mentioned = changes.select(value, F.lit(0).alias("delta"))
-            deltas = moves.union(mentioned).dropna().groupBy(value).agg(F.sum("delta").alias("delta"))
-            updated = deltas.join(counts.before(origin), value, "left").where("users IS NULL OR delta <> 0")
-            with cached(updated.select(value, F.expr("coalesce(users, 0) + delta AS users"))) as changed:
-                counts.upsert(changed, origin)
-                publish_counts(changed, value, "users", outputs, origin)
-
-    return apply
+
+    def __init__(self, app: Application, table: ViewSpec, counts: ViewSpec, order: Sequence[str]):
+        self._app = app
+        self._table = app.view(table)
+        self._counts = counts
+        self._increments = increments_of(app, counts)
+        self._order = order
+        (self._value,) = app.view(counts).keys
+
+    def follow(self, changes: DataFrame, outputs: Sequence[Topic] = ()) -> None:
+        """Apply a stream of changes, and publish the counts that change to ``outputs``."""
+        run_with_state(self._app, self._table, changes, self._apply)
+        self._add_up(self._app, outputs)
+
+    def load(self, changes: DataFrame, batch_name: str) -> None:
+        """Apply stored changes in batch, once per ``batch_name``. A stream started afterwards goes on from there."""
+        self._apply(changes, self._table.before(batch_name, changes.select(*self._table.keys)), batch_name)
+        self._add_up(replace(self._app, flush_interval=None), ())
+
+    def _apply(self, changes: DataFrame, stored: DataFrame, origin: str) -> None:
+        value = self._value
+        with cached(winning_changes(changes, stored, self._table.keys, value, self._order)) as winners:
+            moves = winners.selectExpr(f"stack(2, `{value}`, 1, replaced, -1) AS (`{value}`, users)")
+            mentioned = changes.select(value, F.lit(0).alias("users"))
+            net = moves.union(mentioned).dropna().groupBy(value).agg(F.sum("users").alias("users"))
+            self._increments.append(net, origin)
+            self._table.upsert(winners, origin)
+
+    def _add_up(self, app: Application, outputs: Sequence[Topic]) -> None:
+        # In a stream this is the time of the micro-batch, which a repeated batch keeps.
+        now = F.current_timestamp()
+        increments = self._increments.as_source().stream().withColumn("seen_at", now)
+        changed_at = F.coalesce(F.max(F.when(F.col("users") != 0, F.col("seen_at"))), F.min("seen_at"))
+        totals = increments.groupBy(self._value).agg(F.sum("users").alias("users"), changed_at.alias("changed_at"))
+
+        def publish(touched: DataFrame, origin: str) -> None:
+            publish_counts(touched.where("has_changed"), self._value, "users", outputs, origin)
+
+        marked = totals.withColumn("has_changed", F.col("changed_at") >= now)
+        keep_view(app, self._counts, marked, publish if outputs else None)

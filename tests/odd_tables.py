@@ -25,6 +25,8 @@ BROKEN_PAYLOADS = [None, "", "{", "{}", "[]", "null", "17", "{'amount':1}", '{"i
 ODD_NUMBERS = [None, True, False, "true", "12", "-2.7", "n/a", 10.9, [3], 2**31 - 1, -(2**31), 5e9]
 ODD_TIMES = [
     *(None, 5, "2024-03-04", "2024-02-30T00:00:00Z"),
+    *("2024-03-10 02:30:00", "2024-03-21 00:00:00+05:30"),
+    *("2024-03-20T01:00:00.0019-18:00", "2024-03-04T01:00:00+18:01"),
     *("0002-01-01T00:00:00Z", "1582-10-10T12:00:00Z", "1969-12-31T23:59:59.9999Z", "9999-01-01T00:00:00.5Z"),
 ]
 ODD_LINES = [None, "", "!!!", " indented", "Café İstanbul ΟΔΟΣ 東京", "tab\tand\nbreak ", "long " * 2000]

@@ -40,17 +40,11 @@ def test_all_applications_run_from_one_command(spark, tables, tmp_path, capsys):
 @pytest.mark.parametrize(
     ("command", "stored_in", "expected"),
     [
-        ("keep sessions --input DATA/page_views.parquet --state OUT", "views/sessions", "user_sessions"),
         (
             "add-themes --input DATA/page_views.parquet --themes DATA/user_themes.parquet --state OUT",
             "tables/themed_views",
             "stream_table_left_join",
         ),
-        (
-            "pair-postings --input DATA/bank_transactions.parquet --views DATA/page_views.parquet --state OUT",
-            "views/views_before_postings",
-            "posting_view_interval_join",
-        ),
         ("archive --input DATA/{}.parquet --output OUT/archive --state OUT", "archive", "all_records"),
         ("ingest view_outbox --input DATA/view_outbox.parquet --output OUT/in --state OUT", "in", "idempotent_ingest"),
         ("dead-letters --input DATA/{}.parquet --output OUT/letters", "letters", "rejected_records"),
@@ -58,13 +52,32 @@ def test_all_applications_run_from_one_command(spark, tables, tmp_path, capsys):
     ],
     ids=lambda value: value.split()[0],
 )
-def test_what_commands_store_is_plain_parquet(spark, tables, tmp_path, command, stored_in, expected):
+def test_the_tables_that_commands_store_are_plain_parquet(spark, tables, tmp_path, command, stored_in, expected):
     inputs, sql = tables / "sf0.001", load_sql(expected)
     main([word.replace("OUT", str(tmp_path)).replace("DATA/", f"{inputs}/") for word in command.split()])
     stored = spark.read.parquet(str(tmp_path / stored_in))
     assert_matches_sql(stored.select(connect(inputs).sql(sql).columns), sql, inputs)
 
 
+@pytest.mark.parametrize(
+    ("command", "view", "expected"),
+    [
+        ("keep sessions --input SORTED", "sessions", "user_sessions"),
+        ("pair-postings --input BANK --views SORTED", "views_before_postings", "posting_view_interval_join"),
+    ],
+    ids=["sessions", "pairs"],
+)
+def test_a_view_of_several_batches_is_read_with_show(spark, tables, tmp_path, command, view, expected):
+    inputs = tables / "sf0.001"
+    spark.read.parquet(f"{inputs}/page_views.parquet").repartition(2).write.parquet(f"{tmp_path}/shuffled")
+    run(f"sort --input {tmp_path}/shuffled --output {tmp_path}/sorted --by-time")
+    command = command.replace("SORTED", f"{tmp_path}/sorted").replace("BANK", f"{inputs}/bank_transactions.parquet")
+    run(f"{command} --state {tmp_path} --batch-limit 1")
+    assert (tmp_path / "views" / view / "batch=1").exists()
+    run(f"show {view} --state {tmp_path} --output {tmp_path}/shown")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/shown"), load_sql(expected), inputs)
+
+
 def test_a_view_that_is_not_there_is_reported(spark, tmp_path):
     with pytest.raises(SystemExit, match="holds no view balances"):
         run(f"show balances --state {tmp_path}")

@@ -60,12 +60,23 @@ def test_subjects_recover_planted_vocabularies(spark):
     texts = [" ".join(["The", "of", *dice.choices(dice.choice(vocabularies), k=6)]) for _ in range(1200)]
     lines = topic_frame(spark, [record(None, text) for text in [*texts, None, "", "?!", "sea1 sea2 " * 100]])
     leading = defaultdict(list)
-    weights = subjects.learn_subjects(lines, 4)
-    for subject, word in rows_of(subjects.leading_words(weights, lines, 8), "subject_no", "word"):
+    for subject, word in rows_of(subjects.leading_words(subjects.assign_subjects(lines, 4), 8), "subject_no", "word"):
         leading[subject].append(word)
     assert sorted(leading.values()) == sorted(vocabularies)
 
 
+def test_eight_subjects_are_recovered_from_twenty_thousand_words(spark):
+    dice = random.Random(2)
+    vocabularies = [[f"s{subject}_{number}" for number in range(2500)] for subject in range(8)]
+    common = ["the", "of", "and", "a", "to"]
+    texts = [" ".join(dice.choices(common, k=4) + dice.choices(dice.choice(vocabularies), k=8)) for _ in range(20_000)]
+    leading = defaultdict(set)
+    assigned = subjects.assign_subjects(topic_frame(spark, [record(None, text) for text in texts]))
+    for subject, word in rows_of(subjects.leading_words(assigned), "subject_no", "word"):
+        leading[subject].add(word.partition("_")[0])
+    assert sorted(map(sorted, leading.values())) == [[f"s{subject}"] for subject in range(8)]
+
+
 def test_leading_words_are_ranked_and_counted_exactly(spark, data_dir, exact):
     truth = dict(exact("SELECT word, count(*) FROM line_words GROUP BY word"))
     ranks, listed = defaultdict(list), Counter()

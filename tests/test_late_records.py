@@ -84,11 +84,13 @@ def test_a_late_view_withdraws_the_unmatched_posting(app):
     assert rows_of(pairs.read(), "amount", "page") == [(1, "/edge"), (1, "/same"), (2, "/early"), (2, "/edge")]
 
 
-def test_a_late_line_counts_towards_the_last_flush_of_its_word(app):
+def test_a_day_is_flushed_once_and_a_late_line_counts_towards_the_open_day(spark, app):
     source = app.topic("in")
-    words.flush_counts_daily(app, deliver(source, [record(None, "a"), record(None, "a a", DAY)]))
-    words.flush_counts_daily(app, deliver(source, [record(None, "a")]))
-    assert rows_of(app.view(words.FLUSH_LOG).read()) == [(at(0).date(), "a", 1, 1), (at(DAY).date(), "a", 3, 4)]
+    log = words.flush_counts_daily(app, deliver(source, [record(None, "a"), record(None, "a a", DAY)]))
+    assert rows_of(log.read()) == [(at(0).date(), "a", 1, 1)]
+    words.flush_counts_daily(app, deliver(source, [record(None, "a"), record(None, "b", DAY)]), input_ends=True)
+    stored = rows_of(spark.read.parquet(log.path).drop("batch", "origin"))
+    assert stored == [(at(0).date(), "a", 1, 1), (at(DAY).date(), "a", 3, 4), (at(DAY).date(), "b", 1, 1)]
 
 
 def test_the_count_consumer_prints_changes_and_ignores_stale_or_malformed_values(app):

@@ -182,7 +182,7 @@ def test_a_fold_without_merge_takes_every_row_in_order(spark, is_cut):
     assert mapping_of(folded) == expected
 
 
-def test_skipping_pieces_equals_stepping_through_them(spark, small_pieces):
+def test_summing_up_to_the_first_refusal_equals_stepping_through_all(spark, small_pieces):
     amounts = {
         "saver": [-1, 0, *[3, -1] * 30],
         "runs dry": [100, *[-1] * 25, -76, -75, *[5] * 30],
@@ -195,13 +195,23 @@ def test_skipping_pieces_equals_stepping_through_them(spark, small_pieces):
     assert mapping_of(guarded_balances(topic_frame(spark, [*records, *unusable]))) == expected
 
 
+def test_refusals_all_along_a_hot_account_cost_no_further_jobs(spark, small_pieces):
+    def jobs_for(name: str, amounts: list[int]) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+        guarded_balances(topic_frame(spark, [posting("hot", amount) for amount in amounts])).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert 0 < jobs_for("many refusals", [1, -999] * 100) <= jobs_for("one refusal", [1, -999, *[1] * 198]) + 1
+
+
 def test_merging_pieces_equals_folding_in_one_go(spark, small_pieces):
     rows = frame(spark, skewed_events(), EVENT_SCHEMA).selectExpr(
         "key", "id", "coalesce(value, 0) AS duration", "key <=> '' OR coalesce(value, 0) > -3 AS is_long"
     )
     fold = habit_fold(0.9)
     merged = mapping_of(fold_by_key(rows, ["key"], ["id"], fold))
-    plain = mapping_of(fold_by_key(rows, ["key"], ["id"], replace(fold, merge=None), rows_like=rows.limit(1)))
+    plain = mapping_of(fold_by_key(rows, ["key"], ["id"], replace(fold, merge=None)))
     assert merged == {key: pytest.approx(state) for key, state in plain.items()}
 
 

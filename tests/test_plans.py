@@ -61,6 +61,13 @@ def test_shuffles_are_few_and_work_stays_in_the_jvm(plan_of, name, shuffles):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["overdraft_episodes", "balance_overflow_audit", "custom_fold"])
+def test_with_hot_keys_cut_no_payload_is_decoded_again(plan_of, small_pieces, name):
+    plan = plan_of(name)
+    assert "from_json(" not in plan and "msg_value" not in plan
+    assert plan.count("FileScan") <= 2 and plan.count("Exchange hashpartitioning") <= 4
+
+
 def test_no_task_of_a_scan_gets_the_whole_hot_key(spark, small_pieces):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     numbered = KeyOrder.profile(rows, ["key"], ["id"]).annotate(rows, number=row_number())

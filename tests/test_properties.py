@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from keytally.operators.records import LOG_ORDER
 from keytally.plans.tables.jobs import LATEST_VALUES, VALUE_COUNTS
 from keytally.streaming.application import Application
-from keytally.streaming.tables import value_counter
+from keytally.streaming.tables import ValueCounter
 from tests.builders import mapping_of, numbered, record, topic_frame
 
 CHANGES = st.builds(record, st.sampled_from(["", "a", "b", "c"]), st.sampled_from([None, "", "x", "y"]))
@@ -29,9 +29,9 @@ SHUFFLED_LOGS = st.lists(CHANGES, min_size=9, max_size=15).map(numbered).flatmap
 def test_counts_by_value_do_not_depend_on_arrival(spark, log, cut):
     app = Application.fresh(spark, "property")
     counts = app.view(VALUE_COUNTS)
-    apply = value_counter(app.view(LATEST_VALUES), counts, LOG_ORDER)
-    apply(topic_frame(spark, log[:cut]), "first")
-    apply(topic_frame(spark, log[cut:]), "second")
+    counter = ValueCounter(app, LATEST_VALUES, VALUE_COUNTS, LOG_ORDER)
+    counter.load(topic_frame(spark, log[:cut]), "first")
+    counter.load(topic_frame(spark, log[cut:]), "second")
 
     current = Counter({key: value for *_, key, value in sorted(log)}.values())
     assert mapping_of(counts.read()) == {value: current[value] for *_, value in log if value is not None}

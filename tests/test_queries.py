@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -15,7 +14,7 @@ from keytally.operators.skew import PIECE_ROWS_SETTING
 from keytally.plans.registry import all_queries
 from keytally.plans.sql import sql_for
 from keytally.sources.catalog import SCHEMAS
-from keytally.sources.tables import ParquetTable
+from keytally.sources.tables import BATCH_BYTES_SETTING
 from keytally.streaming.application import Application
 from keytally.streaming.replay import run_through_crash
 from tests.compare import assert_matches_sql
@@ -27,19 +26,15 @@ SENSITIVE_TO_NO_INPUT = """
     linked_account_groups page_rank heavy_hitter_words account_clusters line_topics page_traffic_forecast
 """.split()
 
-# The streaming queries by the order in which their input must arrive; None is any order.
-ARRIVAL_ORDERS = {
-    None: """
-        word_count favorite_color_count backfill_then_stream bank_balance transaction_stats publish_count_records
-        hopping_payment_stats tumbling_page_count hourly_top_pages user_sessions decode_page_views idempotent_ingest
-        table_regroup_count count_topic_consumer stream_table_left_join posting_view_interval_join topic_archive
-    """.split(),
-    ("log_offset", "partition_no"): """
-        transaction_stats_changelog unusual_amount_alerts custom_fold_stream page_count_with_grace
-    """.split(),
-    ("log_time",): ["idle_account_alerts", "word_count_coalesced_changelog"],
-}
-ARRIVAL_ORDER_OF = {name: order for order, names in ARRIVAL_ORDERS.items() for name in names}
+STREAMED = """
+    word_count favorite_color_count backfill_then_stream bank_balance transaction_stats publish_count_records
+    hopping_payment_stats tumbling_page_count hourly_top_pages user_sessions decode_page_views idempotent_ingest
+    table_regroup_count count_topic_consumer stream_table_left_join posting_view_interval_join topic_archive
+    transaction_stats_changelog unusual_amount_alerts custom_fold_stream page_count_with_grace idle_account_alerts
+    word_count_coalesced_changelog materialized_view
+""".split()
+# These stages read what an earlier stage wrote, which may fit into one batch. So they crash in their first.
+SECOND_STAGES = ("favorite_colors", "color_counts", "value_counts", "flushed_word_counts")
 
 
 def check(spark, name: str, data_dir: str | Path) -> None:
@@ -50,20 +45,18 @@ def check(spark, name: str, data_dir: str | Path) -> None:
         assert query(spark, str(data_dir)).collect() == [], "without SQL, only an empty result can be checked"
 
 
-def check_side_by_side(request, spark, data_dir_of: Callable[[str], str | Path]) -> dict[str, Future]:
+def check_side_by_side(request, spark, data_dir: str | Path) -> dict[str, Future]:
     """Check the selected queries of a test class. On small inputs one query cannot keep Spark busy."""
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(check, spark, name, data_dir_of(name)) for name in names}
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 
-def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None, files: int = 3) -> None:
-    """Copy the inputs as folders of several files, which are older the earlier their rows are in ``order``."""
+def split_into_files(data_dir: str, target: Path, files: int = 3) -> None:
+    """Copy the inputs, shuffled, as folders of several files."""
     for name in SCHEMAS:
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         table = table.take(np.random.default_rng(1).permutation(table.num_rows))
-        if order and set(order) <= set(table.column_names):
-            table = table.sort_by([(column, "ascending") for column in order])
         folder, size = target / f"{name}.parquet", table.num_rows // files + 1
         folder.mkdir()
         for number in range(files):
@@ -73,13 +66,13 @@ def split_into_files(data_dir: str, target: Path, order: tuple[str, ...] | None,
 
 @pytest.fixture(scope="class")
 def on_usual_inputs(request, spark, data_dir):
-    return check_side_by_side(request, spark, lambda name: data_dir)
+    return check_side_by_side(request, spark, data_dir)
 
 
 @pytest.fixture(scope="class")
 def on_odd_inputs(request, spark, odd_dir):
     spark.conf.set(PIECE_ROWS_SETTING, "2")
-    yield check_side_by_side(request, spark, lambda name: odd_dir)
+    yield check_side_by_side(request, spark, odd_dir)
     spark.conf.unset(PIECE_ROWS_SETTING)
 
 
@@ -88,24 +81,27 @@ def on_empty_inputs(request, spark, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for file in Path(odd_dir).iterdir():
         pq.write_table(pq.read_schema(file).empty_table(), folder / file.name)
-    return check_side_by_side(request, spark, lambda name: folder)
+    return check_side_by_side(request, spark, folder)
 
 
 @pytest.fixture(scope="class")
 def in_batches_with_a_crash(request, spark, odd_dir, tmp_path_factory):
-    undisturbed_run, stream = Application.run, ParquetTable.stream_in_order
-
-    def run_with_a_crash(app, *args, **options):
-        assert run_through_crash(app, lambda attempt: undisturbed_run(attempt, *args, **options))
-
-    folders = {order: tmp_path_factory.mktemp("files") for order in ARRIVAL_ORDERS}
-    for order, folder in folders.items():
-        split_into_files(odd_dir, folder, order)
+    undisturbed_run = Application.run
+
+    def run_with_a_crash(app, stage, *args, **options):
+        done = len(list(Path(app.folder).glob(f"progress/{stage}/commits/[0-9]*")))
+        at_batch = done if stage in SECOND_STAGES else 1
+        assert run_through_crash(app, lambda attempt: undisturbed_run(attempt, stage, *args, **options), at_batch)
+
+    folder = tmp_path_factory.mktemp("files")
+    split_into_files(odd_dir, folder)
+    # Every file makes a batch of its own, and a sorted copy has three files too.
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     with pytest.MonkeyPatch.context() as patch:
-        for method in ("stream", "stream_in_order"):
-            patch.setattr(ParquetTable, method, lambda table, batch_limit=None: stream(table, batch_limit=1))
         patch.setattr(Application, "run", run_with_a_crash)
-        return check_side_by_side(request, spark, lambda name: folders[ARRIVAL_ORDER_OF[name]])
+        return check_side_by_side(request, session, folder)
 
 
 class TestUsualInputs:
@@ -127,6 +123,6 @@ class TestEmptyInputs:
 
 
 class TestSeveralBatchesAndACrash:
-    @pytest.mark.parametrize("name", ARRIVAL_ORDER_OF)
+    @pytest.mark.parametrize("name", STREAMED)
     def test_matches_its_sql(self, in_batches_with_a_crash, name):
         in_batches_with_a_crash[name].result()

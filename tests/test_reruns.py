@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
+
 from keytally.plans.bank import jobs as bank
+from keytally.plans.bank.records import repair_times
 from keytally.plans.operations.jobs import collect_dead_letters
+from keytally.plans.pages.jobs import republish_by_page
+from keytally.plans.payments.jobs import write_typed_payments
 from keytally.plans.tables import jobs as tables
-from tests.builders import DAY, mapping_of, posting, record, rows_of, topic_frame
+from keytally.streaming.quarantine import quarantine_of
+from tests.builders import DAY, mapping_of, posting, record, rows_of, topic_frame, view
 
 
 def test_a_batch_of_postings_is_added_once(spark, app):
@@ -44,6 +50,41 @@ def test_statements_are_restated_when_a_backdated_posting_arrives(spark, tmp_pat
     bank.write_statements(topic_frame(spark, records[:1]), str(tmp_path))
     statements = bank.write_statements(topic_frame(spark, records), str(tmp_path))
     assert [row[2:] for row in rows_of(statements)] == [(1, 0, 2**31, 0, -(2**31)), (1, 10, 0, -(2**31), 10 - 2**31)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), *statements.columns) == rows_of(statements)
+
+
+def test_a_plain_reader_sees_only_the_newest_history(spark, tmp_path):
+    records = [record("a", value) for value in "xyz"]
+    for size in (1, 2, 3):
+        tables.write_history(topic_frame(spark, records[:size]), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "version_no", "msg_value") == [(1, "x"), (2, "y"), (3, "z")]
+
+
+@pytest.mark.parametrize("write", [bank.write_typed_transactions, write_typed_payments])
+def test_a_typed_table_takes_in_just_the_new_records_of_a_grown_topic(spark, app, write):
+    records = [posting("a", 1), record("a", "{"), posting("a", 2), record("a", "}")]
+    write(app, topic_frame(spark, records[:2]))
+    assert rows_of(write(app, topic_frame(spark, records)).read(), "log_offset") == [(0,), (2,)]
+    assert rows_of(quarantine_of(app).read(), "log_offset") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("write", [tables.compact, bank.rebuild_updates, republish_by_page])
+def test_a_derived_topic_refuses_a_source_that_has_grown(spark, app, write):
+    records = [posting("a", 1), view("a", "/"), posting("b", 2)]
+    write(topic_frame(spark, records[:2]), app.topic("out"))
+    with pytest.raises(FileExistsError):
+        write(topic_frame(spark, records), app.topic("out"))
+
+
+def test_repaired_records_are_booked_once_and_leave_the_quarantine(spark, app):
+    times = ["2024-03-10T00:00:00Z", "2024-03-10 00:00:00", "2024-03-10T00:00:00+01:00", "2024-03-10"]
+    records = [posting("a", 10**digit, time=time) for digit, time in enumerate(times)]
+    records.append(posting(None, 5, time=times[1]))
+    for _ in range(2):
+        bank.load_balances(app, topic_frame(spark, records), "history")
+        assert rows_of(bank.replay_quarantine(app, repair_times), "amount") == [(10,), (100,)]
+    assert rows_of(app.view(bank.BALANCES).read(), "posting_count", "balance") == [(3, 111)]
+    assert rows_of(quarantine_of(app).read(), "log_offset") == [(3,), (4,)]
 
 
 def test_dead_letters_are_collected_once(spark, tmp_path):

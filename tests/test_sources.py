@@ -8,11 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from keytally.scratch import new_folder
+from keytally.operators.records import with_source_position, with_source_topic
+from keytally.scratch import materialize, new_folder, release
 from keytally.sources.batches import BatchFolder
 from keytally.sources.broker import BrokerTopic
 from keytally.sources.catalog import open_topic
+from keytally.sources.topics import ORIGIN_HEADER
 from keytally.sources.views import KeyedView, ViewSpec
+from keytally.streaming.ingest import UPDATE_HEADERS, first_deliveries
 from tests.builders import START, frame, mapping_of, record, rows_of, topic_frame
 
 
@@ -57,15 +60,11 @@ def test_a_view_equals_a_dictionary_at_every_version(spark, tmp_path):
     assert mapping_of(spark.table(view.register())) == states[9]
 
 
-@pytest.mark.parametrize(
-    ("consecutive", "stride", "has_gaps"),
-    [(False, 1, True), (True, 1, False), (False, 2**59, False)],
-    ids=["spaced", "consecutive", "too wide to be spaced"],
-)
-def test_each_key_is_published_to_one_partition_in_order(spark, app, small_pieces, consecutive, stride, has_gaps):
-    topic = app.topic("out", headers="n bigint", partitions=3, by_partition=True, consecutive=consecutive)
+@pytest.mark.parametrize(("stride", "tasks"), [(1, 1), (1000, 5), (2**59, 2)])
+def test_each_key_is_published_to_one_partition_in_order(spark, app, small_pieces, stride, tasks):
+    topic = app.topic("out", headers="n bigint", partitions=3, by_partition=True)
     keys = ["hot", "hot", "hot", None, "", "a", "b", "c", "d"] * 10
-    records = topic_frame(spark, [record(key, "v") for key in keys]).selectExpr(
+    records = topic_frame(spark, [record(key, "v") for key in keys]).repartition(tasks).selectExpr(
         "*", "log_offset AS n", f"(log_offset div 7 - 3) * {stride} AS major", "log_offset % 7 AS minor"
     )
     order = ["major", "minor"]
@@ -73,7 +72,7 @@ def test_each_key_is_published_to_one_partition_in_order(spark, app, small_piece
     assert topic.read().count() == 0
     topic.publish(records.where("n < 60"), "first", order)
     first = rows_of(topic.read().groupBy("partition_no").agg(F.sort_array(F.collect_list("log_offset"))))
-    assert any(offsets != list(range(len(offsets))) for _, offsets in first) == has_gaps
+    assert all(offsets == list(range(len(offsets))) for _, offsets in first)
     topic.publish(records, "first", order)
     topic.publish(records.limit(0), "nothing-again", order)
     topic.publish(records.where("n >= 60"), "second", order)
@@ -137,6 +136,26 @@ def test_records_survive_the_form_that_the_broker_connector_uses(spark, value_ty
     assert rows_of(received.drop("log_offset")) == rows_of(records.drop("log_offset"))
 
 
+@pytest.mark.parametrize("headers", [UPDATE_HEADERS, ORIGIN_HEADER])
+def test_a_batch_that_reached_a_broker_twice_is_read_once(spark, headers):
+    topic = BrokerTopic(spark, "unused:9092", "test", headers=headers)
+    updates = with_source_position(with_source_topic(topic_frame(spark, [record(key, "same") for key in "aba"])))
+    first = topic.to_messages(updates.where("log_offset < 2"), origin="batch-0")
+    second = topic.to_messages(updates.where("log_offset = 2"), origin="batch-1")
+    added_by_broker = {"offset": F.lit(0), "partition": F.lit(0), "topic": F.lit("test"), "timestamp": F.lit(START)}
+    received = topic.to_records(first.union(first).union(second).withColumns(added_by_broker))
+    assert rows_of(first_deliveries(received), "msg_key") == [("a",), ("a",), ("b",)]
+
+
+def test_only_working_tables_of_this_run_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs, ours = spark.read.parquet(str(tmp_path / "theirs")), materialize(spark.range(3))
+    folder = Path(ours.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    release(theirs, ours)
+    assert theirs.count() == 3 and not folder.exists()
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
