@@ -31,7 +31,7 @@ class SpanRule:
 
     sentences: int = 3
     min_bytes: int = 100
-    long_bytes: int = 200
+    long_bytes: int = 120
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_bytes, self.long_bytes) < 1:
@@ -87,7 +87,8 @@ def _hash_spans(texts: pa.Array, rule: SpanRule) -> pa.ListArray:
     per_text = [_spans_of(text, rule) for text in texts.cast(pa.binary()).to_pylist()]
     columns = [np.concatenate(parts) for parts in zip(*per_text)]
     counts = np.array([len(hashes) for hashes, _, _ in per_text])
-    return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(columns, ["span_hash", "start", "end"]))
+    spans = pa.StructArray.from_arrays(columns, ["span_hash", "start", "end"])
+    return pa.ListArray.from_arrays(offsets_of(counts), spans)
 
 
 def _spans_of(text: bytes, rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
