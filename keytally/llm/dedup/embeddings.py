@@ -94,12 +94,13 @@ def _links(nodes: DataFrame, min_cosine: float, search: Search) -> DataFrame:
 
     screen = partial(_screen_tiles, positions=positions, min_cosine=min_cosine, deviations=search.deviations)
     schema = f"tile {tiles.schema['tile'].dataType.simpleString()}, seat int, node bigint, partners binary"
-    suspects = tiles.mapInArrow(screen, schema).join(nodes, "node")
-    member = F.struct("seat", "node", "copies", "partners", "vector")
-    seated = suspects.groupBy("tile").agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
+    # Saved, because a task that is rerun on another machine might round a borderline estimate the other way.
+    suspects = materialize(tiles.mapInArrow(screen, schema))
+    members = F.sort_array(F.collect_list(F.struct("seat", "node", "copies", "partners", "vector")))
+    seated = suspects.join(nodes, "node").groupBy("tile").agg(members.alias("members")).select("members")
     verify = partial(_verify_tiles, min_cosine=min_cosine)
     links = materialize(seated.mapInArrow(verify, "node bigint, linked bigint, root bigint"))
-    release(index, blocks)
+    release(index, blocks, suspects)
     return links
 
 
