@@ -48,7 +48,7 @@ def keep_hourly_leaders(app: Application, records: DataFrame, size: int = 3) ->
 
     def rerank(changed: DataFrame, origin: str) -> None:
         risers = changed.selectExpr("window_start AS hour_start", "page", "views")
-        standing = board.before(origin, risers.select("hour_start")).drop("rank_no")
+        standing = board.before(origin, risers.select("hour_start")).select(*risers.columns)
         contenders = risers.unionByName(standing).groupBy("hour_start", "page").agg(F.max("views").alias("views"))
         board.upsert(top_per_group(contenders, ["hour_start"], [F.desc("views"), "page"], size), origin)
 
