@@ -20,6 +20,8 @@ from keytally.operators.aggregates import top_per_group
 from keytally.operators.records import evaluate_once
 from keytally.scratch import materialize, release
 
+# Rare words meet by chance, so this many times the mean number of co-occurrences is added to each word's own.
+_RARE_WORD_DAMPING = 3.0
 _SPARE_VECTORS = 8
 _REFINEMENTS = 20
 
@@ -55,8 +57,8 @@ def assign_subjects(
 def leading_words(assigned: DataFrame, size: int = 10) -> DataFrame:
     """The words that mark out each subject, among all words of the lines ``assigned`` to it.
 
-    A word's ``lift`` is its share within the subject divided by its share overall. Words rank by
-    occurrences times the log of the lift, so those that are common everywhere lead nowhere.
+    A word's ``lift`` is its share within the subject divided by its share overall. Words rank by how
+    unlikely their surplus is (the Poisson deviance), so those that are common everywhere lead nowhere.
     """
     occurrences = assigned.select("subject_no", F.explode("words").alias("word"))
     counts = materialize(occurrences.groupBy("subject_no", "word").agg(F.count("*").alias("occurrences")))
@@ -67,7 +69,7 @@ def leading_words(assigned: DataFrame, size: int = 10) -> DataFrame:
     lifted = counts.join(sizes, "subject_no").withColumn(
         "lift", F.col("occurrences") / F.col("subject_words") / overall_share
     )
-    ranking = [(F.col("occurrences") * F.ln("lift")).desc(), "word"]
+    ranking = [F.expr("sign(lift - 1) * occurrences * (ln(lift) - 1 + 1 / lift)").desc(), "word"]
     return top_per_group(lifted, ["subject_no"], ranking, size).select(
         "subject_no", "rank_no", "word", "occurrences", "lift"
     )
@@ -77,8 +79,7 @@ def _word_points(counted: DataFrame, axes: int, passes: int, seed: int) -> np.nd
     """Every word's place along the leading eigenvectors, by the block Krylov method."""
     words = counted.select("size").first()[0]
     company = _co_occurrences_times(counted, np.ones((words, 1)))
-    # Rare words meet by chance, so the mean company is added to each word's own.
-    scale = 1 / np.sqrt(company + company.mean() + 1e-12)
+    scale = 1 / np.sqrt(company + _RARE_WORD_DAMPING * company.mean() + 1e-12)
 
     basis, products = np.zeros((words, 0)), []
     block = np.random.default_rng(seed).standard_normal((words, axes + _SPARE_VECTORS))
