@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# How many documents the starting beliefs are worth. They settle which class is the good one, and keep
-# a small corpus, or a rule that never objects, from giving accuracies of 0 or 1.
+# How many documents the starting beliefs are worth. They settle which class is the good one, and steady
+# the estimates for a small corpus.
 _BELIEF_WEIGHT = 20
+# No rate comes closer than this to 0 or 1. Otherwise one rule's objection would become a veto as the corpus grows.
+_LEAST_DOUBT = 0.001
 _MAX_STEPS = 500
 _SETTLED = 1e-9
 
@@ -87,7 +89,8 @@ class LabelModel:
 
 
 def _rate(hits: float, misses: float, believed: float) -> float:
-    return (hits + _BELIEF_WEIGHT * believed) / (hits + misses + _BELIEF_WEIGHT)
+    rate = (hits + _BELIEF_WEIGHT * believed) / (hits + misses + _BELIEF_WEIGHT)
+    return min(max(rate, _LEAST_DOUBT), 1 - _LEAST_DOUBT)
 
 
 def _logit(probability: float) -> float:

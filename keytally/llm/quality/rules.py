@@ -39,17 +39,18 @@ class Rule:
         return F.when(measure <= self.good_up_to, GOOD).when(measure >= self.bad_from, BAD).otherwise(ABSTAIN)
 
 
+# Some rules abstain on short texts, where one phone number or heading would tip them.
 RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", 0.02, 0.15),
-    Rule("non_letters", "try_divide(n_non_letters, word_chars)", 0.1, 0.25),
-    Rule("letterless_words", "try_divide(n_letterless_words, n_words)", 0.05, 0.2),
+    Rule("non_letters", "if(n_words >= 40, n_non_letters / word_chars, NULL)", 0.1, 0.25),
+    Rule("letterless_words", "if(n_words >= 40, n_letterless_words / n_words, NULL)", 0.05, 0.2),
     Rule("shouting", "try_divide(n_capitals, word_chars)", 0.1, 0.4),
     Rule("word_length", "abs(try_divide(word_chars, n_words) - 6.5)", 2.5, 3.5),
     Rule("duplicate_lines", "if(n_lines >= 3, n_dup_lines / n_lines, NULL)", 0.1, 0.4),
     Rule("repeated_passages", "try_divide(n_repeat_words, n_words)", 0.05, 0.3),
     Rule("echoes", "try_divide(n_echo_words, n_words)", 0.1, 0.3),
     Rule("poor_vocabulary", "1 - try_divide(ln(n_distinct_words), ln(n_words))", 0.15, 0.24),
-    Rule("unfinished_lines", "1 - try_divide(n_stopped_lines, n_lines)", 0.3, 0.9),
+    Rule("unfinished_lines", "if(n_lines >= 3, 1 - n_stopped_lines / n_lines, NULL)", 0.3, 0.9),
 )
 
 
