@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folders that ``materialize`` has made in this process. No others are ever deleted.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_FOLDERS_OF_BUILD: ContextVar[list[str]] = ContextVar("folders_of_build")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,9 +36,24 @@ def materialize(rows: DataFrame, *layout: str) -> DataFrame:
     rows.write.partitionBy(*layout).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _OWN_FOLDERS[table] = path
+    _FOLDERS_OF_BUILD.get([]).append(path)
     return table
 
 
+def materialize_result(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``build(*arguments)`` returns, and delete all that it materialized on the way."""
+    folders: list[str] = []
+    token = _FOLDERS_OF_BUILD.set(folders)
+    try:
+        rows = build(*arguments)
+    finally:
+        _FOLDERS_OF_BUILD.reset(token)
+    result = materialize(rows)
+    for path in folders:
+        Folder(rows.sparkSession, path).delete()
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Delete results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
     for table in tables:

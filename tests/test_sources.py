@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytally.operators.records import with_source_position, with_source_topic
-from keytally.scratch import materialize, new_folder, release
+from keytally.scratch import materialize, materialize_result, new_folder, release
 from keytally.sources.batches import BatchFolder
 from keytally.sources.broker import BrokerTopic
 from keytally.sources.catalog import open_topic
@@ -156,6 +156,17 @@ def test_only_working_tables_of_this_run_are_released(spark, tmp_path):
     assert theirs.count() == 3 and not folder.exists()
 
 
+def test_a_result_outlives_the_tables_that_it_was_built_from(spark):
+    source, steps = materialize(spark.range(3)), []
+
+    def doubled(rows):
+        steps.append(materialize(rows.selectExpr("2 * id AS id")))
+        return steps[0]
+
+    assert rows_of(materialize_result(doubled, source)) == [(0,), (2,), (4,)]
+    assert source.count() == 3 and not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
