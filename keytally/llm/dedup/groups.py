@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keytally.llm.support.balance import LEAST_PIECE_ROWS, salted_join
 from keytally.operators.graphs import connected_components
-from keytally.scratch import materialize, release
+from keytally.scratch import materialize, materialize_result, release
 
 
 def bucket_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -57,12 +57,12 @@ def spanning_stars(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray
 
 
 def with_leader(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace the column ``leader`` of every ``node`` by the lowest value in its connected component."""
-    components = connected_components(links, LEAST_PIECE_ROWS)
-    linked = materialize(nodes.select("node", "leader").join(components, "node"))
-    lowest = linked.groupBy("component").agg(F.min("leader").alias("lowest"))
-    spread = salted_join(linked, lowest, "component").select("node", "lowest")
-    led = nodes.join(spread, "node", "left").withColumn("leader", F.coalesce("lowest", "leader"))
-    result = materialize(led.drop("lowest"))
-    release(linked)
-    return result
+    """The materialized ``nodes``, each with the lowest ``leader`` of its connected component in place of its own."""
+
+    def build() -> DataFrame:
+        linked = materialize(nodes.select("node", "leader").join(connected_components(links, LEAST_PIECE_ROWS), "node"))
+        lowest = linked.groupBy("component").agg(F.min("leader").alias("lowest"))
+        spread = salted_join(linked, lowest, "component").select("node", "lowest")
+        return nodes.join(spread, "node", "left").withColumn("leader", F.coalesce("lowest", "leader")).drop("lowest")
+
+    return materialize_result(build)

@@ -9,15 +9,17 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from keytally.llm.support.arrays import limit_arrow_batches
 from keytally.llm.support.rows import boxed, unboxed
+from keytally.llm.warc.files import read_warc, write_warc
 from keytally.llm.warc.pages import decode_page, read_page
 from keytally.llm.warc.records import Message, decoded_body, digest, digest_matches, format_record, parse_record
+from keytally.scratch import materialize, release
 
 _RESULT = pa.schema(
     {
@@ -64,6 +66,19 @@ def derive_records(
     return unboxed(derived, **{name: F.col(name) for name in _RESULT.names})
 
 
+def derive_archive(spark: SparkSession, source: str, target: str, date: str | None = None) -> DataFrame:
+    """Turn the WARC files at ``source`` into the archives ``metadata`` and ``conversion`` in a new ``target``.
+
+    Returns the table ``index`` beside them, which ties each derivative, and each problem, to its source record.
+    """
+    derived = materialize(derive_records(read_warc(spark, source), date=date), "record_type")
+    for record_type in ("metadata", "conversion"):
+        write_warc(derived.where(F.col("record_type") == record_type), f"{target}/{record_type}")
+    derived.drop("record").write.parquet(f"{target}/index")
+    release(derived)
+    return spark.read.parquet(f"{target}/index")
+
+
 def _derive_batches(
     batches: Iterator[pa.RecordBatch], date: str | None, max_inflated_bytes: int
 ) -> Iterator[pa.RecordBatch]:

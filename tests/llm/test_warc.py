@@ -10,7 +10,7 @@ import zlib
 
 import pytest
 
-from keytally.llm.warc.derivatives import derive_records
+from keytally.llm.warc.derivatives import derive_archive, derive_records
 from keytally.llm.warc.files import read_warc, write_warc
 from keytally.llm.warc.pages import read_page
 from keytally.llm.warc.records import digest, format_record, parse_record
@@ -122,5 +122,13 @@ def test_a_damaged_file_is_read_as_far_as_it_goes(spark, tmp_path):
     assert rows_of(read_warc(spark, str(tmp_path)), "record_no", "record") == [(0, first)] * 2 + [(1, None)] * 2
 
 
+def test_an_archive_becomes_two_and_an_index(spark, tmp_path):
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(response("a", PAGE.encode()) + response("b", b"cut")[:-6]))
+    index = derive_archive(spark, f"{tmp_path}/crawl.warc.gz", f"{tmp_path}/out")
+    assert rows_of(index, "record_no", "record_type") == [(0, "conversion"), (0, "metadata"), (1, None)]
+    ((converted,),) = rows_of(read_warc(spark, f"{tmp_path}/out/conversion"), "record")
+    assert parse_record(converted).body.decode() == TEXT
+
+
 def test_no_rows_give_none(spark):
     assert derive_records(frame(spark, [], SCHEMA)).collect() == []
