@@ -8,6 +8,7 @@ taken whole, and no rows give none. Extra columns keep their values, whatever th
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from keytally.llm.dedup.simhash import simhash_groups
 from keytally.llm.quality.rules import score_quality
 from keytally.llm.queries import read_documents, training_batches
 from keytally.llm.support.rows import boxed, unboxed
-from keytally.scratch import materialize, release
+from keytally.scratch import materialize_result, release
+from keytally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +69,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        written = materialize(stage(spark, docs, sf_dir))
+        written = materialize_result(stage, spark, docs, sf_dir)
         release(docs)
         docs = written
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", help="the folder that holds documents.parquet", required=True)
+    parser.add_argument("--output", help="a new folder for the batches", required=True)
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the whole row where their results cannot replace any of it."""
     return docs.select("doc_id", "text", boxed(docs))
@@ -87,3 +97,7 @@ def _rewritten(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> Dat
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(is_untouched, F.col("row.n_chars")).otherwise(length)
     return unboxed(cut.where(is_untouched | F.col("text").rlike(r"\S")), **changes)
+
+
+if __name__ == "__main__":
+    main()
