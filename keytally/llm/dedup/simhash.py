@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import product, repeat
+from itertools import islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from keytally.llm.support.rows import boxed, id_order, row_no, text_or_empty, un
 from keytally.scratch import materialize, release
 
 HASH_SEED = 42
+_SHINGLES_PER_STEP = 50_000
 # The lowest bit and the width of each segment of a fingerprint.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 # How a table keys a segment. The first two also say how many differing bits that tolerates.
@@ -98,10 +99,13 @@ def key_tables(max_distance: int) -> list[tuple[int, ...]]:
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*[words[skip:] for skip in range(min(shingle_words, len(words)))]))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8).reshape(-1, 8)
-    ones = np.unpackbits(hashes, axis=1).sum(axis=0, dtype=np.int32)
-    return np.packbits(ones > len(hashes) // 2).tobytes()
+    shingles = map(b" ".join, zip(*[islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]))
+    digests = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
+    lead_of_ones = np.zeros(64, np.int64)
+    while hashes := b"".join(islice(digests, _SHINGLES_PER_STEP)):
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        lead_of_ones += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return np.packbits(lead_of_ones > 0).tobytes()
 
 
 def _bucket_entries(nodes: DataFrame, max_distance: int) -> DataFrame:

@@ -103,7 +103,7 @@ def _add_bucket(cost: np.ndarray, lengths: np.ndarray, before: np.ndarray) -> tu
             end = (low + high) // 2
             tried = slice(first_start, min(last_start, end - 1) + 1)
             totals = cost[tried] + lengths[end] * (before[end] - before[tried])
-            best = int(totals.argmin())
-            improved[end], starts[end] = totals[best], first_start + best
-            pending += [(low, end - 1, first_start, first_start + best), (end + 1, high, first_start + best, last_start)]
+            best = first_start + int(totals.argmin())
+            improved[end], starts[end] = totals.min(), best
+            pending += [(low, end - 1, first_start, best), (end + 1, high, best, last_start)]
     return improved, starts

@@ -49,12 +49,14 @@ def assign_shards(
         F.greatest(tokens.cast("bigint"), F.lit(0)).alias("tokens"),
         F.lit(1).alias("rows"),
     ]
-    rows = materialize(docs.select(boxed(docs, keep), row_no(), id_order(), F.xxhash64("text").alias("item"), *measures))
+    item = F.xxhash64("text").alias("item")
+    rows = materialize(docs.select(boxed(docs, keep), row_no(), id_order(), item, *measures))
     totals = np.array([total or 1 for total in rows.agg(*_sums()).first()], float)
 
     members = _split_oversize(rows.drop("row"), totals[0] / shards)
     items = materialize(members.groupBy("item").agg(*_sums()))
-    placed = materialize(salted_join(members, _place(items, totals, shards), "item").select("row_no", "id_order", "shard"))
+    homes = salted_join(members, _place(items, totals, shards), "item")
+    placed = materialize(homes.select("row_no", "id_order", "shard"))
     numbered = key_order(placed, ["shard"], ["id_order", "row_no"]).annotate(placed, number=row_number())
     release(items)
     joined = rows.join(numbered.select("row_no", "shard", "number"), "row_no")

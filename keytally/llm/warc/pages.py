@@ -39,8 +39,8 @@ def read_page(html: str) -> tuple[str, dict]:
     title = _TITLE.search(seen)
     facts = {"title": title and " ".join(unescape(title[1]).split()), "language": None, "meta": [], "links": []}
     for name, inside in _DESCRIBING_TAG.findall(seen):
-        tag = name.lower()
-        attributes = {key.lower(): unescape("".join(values)) for key, *values in _ATTRIBUTE.findall(inside) if key != "/"}
+        tag, found = name.lower(), _ATTRIBUTE.findall(inside)
+        attributes = {key.lower(): unescape("".join(values)) for key, *values in found if key != "/"}
         if tag == "html":
             facts["language"] = attributes.get("lang")
         elif tag == "meta":
