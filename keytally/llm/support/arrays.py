@@ -32,6 +32,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             if room <= 0:
                 block, held, room = pa.concat_batches(held), [], block_bytes
                 yield block
+                # Python workers live long, and Arrow would otherwise hold on to its peak.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

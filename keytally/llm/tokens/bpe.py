@@ -33,7 +33,7 @@ from keytally.llm.support.arrays import (
 from keytally.llm.support.rows import boxed, text_or_empty, unboxed
 from keytally.llm.tokens.vocabulary import Vocabulary
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 # The words or id lists of some of a block's slots: the gaps between the slots, their sizes and their content.
 _PARCEL = "block binary, slots binary, sizes binary, content binary"
 
@@ -73,23 +73,25 @@ def encode(
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default: all) of every row, with the bytes ``decoded`` from its ``ids``.
 
-    The ids are exploded and joined with the broadcast token table. That leaves them in order, so they are
-    put together again without a shuffle. Null or empty ``ids`` give no bytes, and neither does an id that
-    is null or unknown. Each row is decoded by itself. ``decoded`` replaces a column of that name.
+    The token table, whose size is bounded, goes to every task, and each id is joined to its row there by
+    position. So the ids need be neither exploded nor shuffled, and no Python runs. Null or empty ``ids``
+    give no bytes, and neither does an id that is null or unknown. Each row is decoded by itself.
+    ``decoded`` replaces a column of that name.
     """
-    limit_arrow_batches(encoded.sparkSession)
-    rows = encoded.select(boxed(encoded, keep), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(token_table(encoded.sparkSession, vocabulary)), "id", "left")
-    pieces = joined.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "token")
-    decoded = pieces.mapInArrow(_concatenate, StructType([rows.schema["row"]]).add("decoded", "binary").toNullable())
-    return unboxed(decoded, decoded=F.col("decoded"))
+    # As strings the tokens can be joined up. Spark does not mind that a piece of a character is no valid text.
+    in_id_order = F.sort_array(F.collect_list(F.struct("id", F.col("token").cast("string").alias("token"))))["token"]
+    table = token_table(encoded.sparkSession, vocabulary).agg(in_id_order).scalar()
+    joined = encoded.select(boxed(encoded, keep), "ids", table.alias("tokens"))
+    pieces = F.transform(F.coalesce("ids", F.array()), lambda token_id: F.get("tokens", token_id))
+    return unboxed(joined, decoded=F.array_join(pieces, "").cast("binary"))
 
 
 def token_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """Every ``id`` with the bytes of its ``token``."""
-    ids, tokens = pa.array(vocabulary.ranks.values(), pa.int32()), pa.array(vocabulary.ranks.keys(), pa.binary())
-    return spark.createDataFrame(pa.table({"id": ids, "token": tokens}))
+    """Every ``id`` from 0 to the highest, with the bytes of its ``token``; null for an id that is not in use."""
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    ids = range(max(by_id) + 1)
+    tokens = pa.array(map(by_id.get, ids), pa.binary())
+    return spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int32()), "token": tokens}))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None) -> DataFrame:
@@ -135,7 +137,8 @@ def _requests(
         for slots in np.split(by_home, np.flatnonzero(np.diff(homes[by_home])) + 1):
             data, bounds = joined_bytes(words.take(slots))
             packed = {"slots": _pack(np.diff(slots, prepend=0)), "sizes": _pack(np.diff(bounds))}
-            parcels.append({"block": name, **packed, "content": _compress(data), "partition": np.int32(homes[slots[0]])})
+            home = np.int32(homes[slots[0]])
+            parcels.append({"block": name, **packed, "content": _compress(data), "partition": home})
         yield pa.RecordBatch.from_pylist(parcels)
 
 
@@ -182,24 +185,6 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"row": layouts["rows"][0].values, "ids": ids, "id_bytes": id_bytes(ids)})
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up consecutive tokens. A document starts wherever ``row`` is not null, and may span batches."""
-    open_row, open_parts = None, []
-    for batch in batches:
-        data, offsets = joined_bytes(batch["token"].fill_null(b""))
-        rows = batch["row"].drop_null()
-        head, *parts = np.split(data, offsets[:-1][batch["row"].is_valid().to_numpy(zero_copy_only=False)])
-        open_parts.append(head)
-        if parts:
-            done, texts = rows[:-1], [part.tobytes() for part in parts[:-1]]
-            if open_row is not None:
-                done, texts = pa.concat_arrays([open_row, done]), [b"".join(open_parts), *texts]
-            yield pa.record_batch({"row": done, "decoded": pa.array(texts, pa.binary())})
-            open_row, open_parts = rows[-1:], parts[-1:]
-    if open_row is not None:
-        yield pa.record_batch({"row": open_row, "decoded": [b"".join(open_parts)]})
-
-
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers with their first bytes together, then their second bytes, and so on."""
     return _compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T)
