@@ -74,7 +74,8 @@ def replay_quarantine(app: Application, repair: Callable[[DataFrame], DataFrame]
     """Book the quarantined records that are postings once ``repair`` has mended their values.
 
     Booked records leave the quarantine. They are noted first, and each note is booked under its own name, so
-    a rerun after a failure books none twice. Returns all postings recovered so far. Stop the stream first.
+    a rerun after a failure books none twice. Returns all postings recovered so far. The stream must have
+    stopped cleanly: a batch that it has to repeat would not see these bookings.
     """
     balances, quarantine, recovered = app.view(BALANCES), quarantine_of(app), app.table("recovered", RECOVERED_SCHEMA)
     recovered.append_missing(bank.postings(repair(quarantine.read())), POSITION)

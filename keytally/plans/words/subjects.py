@@ -31,8 +31,8 @@ def assign_subjects(
 ) -> DataFrame:
     """The ``words`` of every line that has any, with the ``subject_no`` from 1 that they point to most.
 
-    Subjects are learnt from all lines, whole, over the ``vocabulary_size`` most frequent words. The driver
-    holds ``passes * (subjects + 8)`` numbers for each of those words, and a task about an eighth of that.
+    Subjects are learnt from all lines, whole, over the ``vocabulary_size`` most frequent words. This process
+    holds ``passes * (subjects + 8)`` numbers for each of those words, and a task only those of one pass.
     """
     tokens = tokenize("msg_value", drop_empty=True)
     worded = materialize(evaluate_once(lines, "words", tokens).select("words").where("array_size(words) > 0"))

@@ -40,12 +40,12 @@ def keep_view(app: Application, spec: ViewSpec, totals: DataFrame, on_change: Ba
     app.run(spec.name, totals, store, output_mode="update", cache=on_change is not None)
 
 
-def keep_sums(app: Application, spec: ViewSpec, on_change: BatchHandler | None = None) -> None:
+def keep_sums(app: Application, spec: ViewSpec) -> None:
     """Keep in a view the sums of all that another stage appends to ``increments_of(app, spec)``."""
     increments = increments_of(app, spec).as_source().stream()
     keys = app.view(spec).keys
     sums = {name: total(name) for name in increments.columns if name not in keys}
-    keep_view(app, spec, aggregate(increments, keys, sums), on_change)
+    keep_view(app, spec, aggregate(increments, keys, sums))
 
 
 def increments_of(app: Application, spec: ViewSpec) -> BatchFolder:

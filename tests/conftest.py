@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         # Far from UTC, and its clocks change within the data, so any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Otherwise each of the many small state stores reserves megabytes of disk.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         # The inputs are tiny, so optimising compilation would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
     }
@@ -49,8 +51,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def app(spark, tmp_path) -> Application:
-    return Application(spark, str(tmp_path / "state"))
+def app(spark, tmp_path):
+    """An application whose streams keep two state stores, since opening one takes longer than a test's work."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield Application(spark, str(tmp_path / "state"))
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 @pytest.fixture

@@ -84,7 +84,7 @@ def test_a_consumer_gets_the_pieces_of_a_hot_key_in_order(spark, app, small_piec
         source.publish(topic_frame(spark, [posting("hot", amount) for amount in range(60)]), order=LOG_ORDER)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    bank.keep_balances(app, source.stream(batch_limit=3), output)
+    bank.keep_balances(app, source.stream(batch_limit=1), output)
     assert app.view(bank.BALANCES).version() > 1
     balances = [json.loads(value)["balance"] for _, value in rows_of(output.read(), "log_offset", "msg_value")]
     assert balances == [sum(range(amount + 1)) for amount in range(60)]
