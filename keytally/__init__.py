@@ -6,6 +6,7 @@
 ``streaming``  the pieces that turn those operators into restartable streaming jobs
 ``plans``      the applications and reports, one package per subject
 ``cli``        the command line
+``llm``        corpus preparation for language models; optional
 """
 
 __version__ = "0.1.0"
