@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,9 +29,12 @@ from keytally.llm.support.rows import boxed, id_order, text_or_empty, unboxed
 # This bounds the manifest, which readers broadcast. Beyond it files grow larger.
 MAX_FILES = 200_000
 _TOKEN_COLUMNS = "file_no int, file_start bigint, file_end bigint, n_tokens bigint, ids array<int>"
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 8 * 2**20
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+# Latin letters, and the punctuation that may follow them.
+_MARKS = '.,;:!?")#*$%&'
+_PLAIN_WORD = f"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[{_MARKS}]*)$"
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,8 @@ class TokenCorpus:
         texts = docs.select(row, id_order(), F.xxhash64("text").alias("text_hash"), text_or_empty())
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
         files = min(math.ceil(size / layout.file_text_bytes), MAX_FILES)
-        in_order = texts.repartitionByRange(files, "id_order", "text_hash").sortWithinPartitions("id_order", "text_hash")
+        order = ["id_order", "text_hash"]
+        in_order = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenize = partial(_tokenize_file, definition=definition, end_id=end_id, by_word=by_word)
@@ -126,7 +131,8 @@ class TokenCorpus:
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The documents that hold the corpus's ids from ``start`` up to ``stop``, cut down to those ids."""
         touched = self._manifest().where(f"first_token < {stop:d} AND first_token + file_tokens > {start:d}")
-        first, last = touched.selectExpr("min(struct(file_no, first_token))", "max(struct(file_no, first_token))").first()
+        file = F.struct("file_no", "first_token")
+        first, last = touched.agg(F.min(file), F.max(file)).first()
         if first is None or start >= stop:
             return self.documents().limit(0)
         # Plain comparisons with constants, which Parquet checks against its indexes.
@@ -187,24 +193,51 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    simplify = _simplifier(tokenizer)
     known: dict[str, bytes] = {}
 
-    def learn(words: list[str]) -> None:
+    def encode_words(words: list[str]) -> list[bytes]:
         encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         packed = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        known.update({word: packed[low:high] for word, low, high in zip(words, bounds, bounds[1:])})
+        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return [packed[low:high] for low, high in pairwise(bounds.tolist())]
 
     def encode(texts: pa.Array) -> pa.ListArray:
         if len(known) > _MAX_KNOWN_WORDS:
             known.clear()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        unknown = [word for word in distinct if word not in known]
+        spellings, by_text = _distinct_words(texts)
+        words, by_spelling = _distinct_words(simplify(spellings))
+        distinct = words.to_pylist()
+        packed = list(map(known.get, distinct))
+        unknown = [index for index, ids in enumerate(packed) if ids is None]
         for first in range(0, len(unknown), _WORDS_PER_CALL):
-            learn(unknown[first : first + _WORDS_PER_CALL])
-        table = id_lists([known[word] for word in distinct])
-        return expand(pa.ListArray.from_arrays(split.offsets, words.indices), table)
+            indices = unknown[first : first + _WORDS_PER_CALL]
+            for index, ids in zip(indices, encode_words([distinct[index] for index in indices])):
+                packed[index] = known[distinct[index]] = ids
+        return expand(by_text, expand(by_spelling, id_lists(packed)))
 
     return encode
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.StringArray, pa.ListArray]:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    return words.dictionary, pa.ListArray.from_arrays(split.offsets, words.indices)
+
+
+def _simplifier(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Turns ``Word,`` into ``word ,`` as far as the tokenizer does so itself, which leaves fewer words to encode."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not tokenizer.pre_tokenizer or any(token.strip(_MARKS).isalpha() or token[0] in _MARKS for token in added):
+        return lambda words: words
+    splits_marks = all(len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}")) == 2 for mark in _MARKS)
+    lowers = tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
+
+    def simplify(words: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        letters, marks = pc.struct_field(parts, "letters"), pc.struct_field(parts, "marks")
+        joint = " " if splits_marks else ""
+        plain = pc.binary_join_element_wise(pc.ascii_lower(letters) if lowers else letters, marks, joint)
+        return pc.coalesce(plain, words)
+
+    return simplify
