@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as token files, and list each document's place and checksum as read back from them."""
     docs, tokenizer = read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER_FILE)
     corpus = TokenCorpus.write(docs, new_folder(spark, "tokens"), tokenizer, END_OF_DOCUMENT_ID, by_word=True)
-    checksum = F.crc32(F.arrow_udf(lambda ids: id_bytes(ids), "binary")("ids"))
+    checksum = F.arrow_udf(_checksums, "bigint")("ids")
     return corpus.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
@@ -105,6 +107,10 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _checksums(ids: pa.Array) -> pa.Array:
+    return pa.array(map(zlib.crc32, id_bytes(ids).to_pylist()), pa.int64())
+
+
 def _with_removed_total(deduplicated: DataFrame, unit: str) -> DataFrame:
     total = F.aggregate("removed", F.lit(0).cast("bigint"), lambda so_far, cut: so_far + cut["end"] - cut["start"])
     return deduplicated.withColumn(f"removed_{unit}", total)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,22 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def read_ahead(batches: Iterable[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same batches, with up to ``limit_bytes`` fetched early.
+
+    A task that writes much while its input is backed up can stall the socket that it shares with the JVM.
+    """
+    held, size = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        while size > limit_bytes:
+            size -= held[0].nbytes
+            yield held.popleft()
+    while held:
+        yield held.popleft()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks that each end with the row that brings their ``text`` to ``block_bytes``."""
     held, room = [], block_bytes

@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from keytally.llm.support.arrays import expand, id_lists, limit_arrow_batches, offsets_of, text_blocks
+from keytally.llm.support.arrays import expand, id_lists, limit_arrow_batches, offsets_of, read_ahead, text_blocks
 from keytally.llm.support.rows import boxed, id_order, text_or_empty, unboxed
 
 # This bounds the manifest, which readers broadcast. Beyond it files grow larger.
 MAX_FILES = 200_000
 _TOKEN_COLUMNS = "file_no int, file_start bigint, file_end bigint, n_tokens bigint, ids array<int>"
 _BLOCK_BYTES = 8 * 2**20
+_READ_AHEAD_BYTES = 96 * 2**20
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 # Latin letters, and the punctuation that may follow them.
@@ -166,7 +167,7 @@ def _tokenize_file(
     tokenizer.no_padding()
     encode = _word_encoder(tokenizer) if by_word else _text_encoder(tokenizer)
     written = 0
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(read_ahead(batches, _READ_AHEAD_BYTES), _BLOCK_BYTES):
         ids = encode(block["text"])
         sizes = ids.value_lengths().to_numpy().astype(np.int64) + 1
         ends = written + np.cumsum(sizes)
