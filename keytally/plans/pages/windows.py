@@ -74,8 +74,8 @@ def count_with_grace(
 
     def update(batch: DataFrame, stored: DataFrame, origin: str) -> None:
         # There is one clock per partition, so they are simply read whole.
-        clock = {"stream_time": highest("log_time")}
-        with per_record_updates(clocks, batch, clocks.before(origin), clock, origin) as timed:
+        times = clocks.before(origin, with_last_record=True)
+        with per_record_updates(clocks, batch, times, {"stream_time": highest("log_time")}, origin) as timed:
             views = timed.where("page IS NOT NULL")
             too_late.append(views.where(is_late), origin)
             counts.upsert(increased(views, stored, counts.keys, measures), origin)

@@ -66,13 +66,14 @@ class KeyedView:
         """The stream of the rows that each batch stored, with ``deleted`` and its number ``changed_in``."""
         return self._log.as_source().stream_promptly().where("changed_in IS NOT NULL")
 
-    def before(self, origin: str, matching: DataFrame | None = None) -> DataFrame:
+    def before(self, origin: str, matching: DataFrame | None = None, with_last_record: bool = False) -> DataFrame:
         """The view as the batch from ``origin`` finds it, even if that batch is being repeated.
 
         ``matching`` holds some or all of the key columns and narrows the result to those values. The
         whole view is scanned, so streams with many keys use ``streaming.state`` instead.
         """
-        return self._rows(self._log.number_of(origin), matching)
+        rows = self._rows(self._log.number_of(origin), matching)
+        return rows if with_last_record else rows.drop("last_record")
 
     def upsert(self, rows: DataFrame, origin: str, deleted: Column | None = None) -> bool:
         """Store ``rows``, one per key; those for which ``deleted`` holds remove their key.
