@@ -1,4 +1,4 @@
-"""Brings the ranges that are to be removed back to their documents.
+"""Brings decisions, such as the ranges that are to be removed, back to their documents.
 
 A document is known by its id and a hash of its text. So rows with the same id and different texts
 are different documents, and rows that are equal in both are one document that came twice.
@@ -21,6 +21,15 @@ def document_key() -> list[Column]:
     return [id_order(), F.xxhash64("text").alias("text_hash")]
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join whole rows with at most one narrow row per ``DOCUMENT``, which is computed and saved first.
+
+    Decisions grow with the corpus, so they are never broadcast. Each task hashes its share of them and
+    streams the texts past, which a merge join would have to sort.
+    """
+    return rows.join(materialize(decisions).hint("shuffle_hash"), list(DOCUMENT), how)
+
+
 def with_removed(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each document as ``row``, with ``removed``: the union of its half-open ``ranges``, in order.
 
@@ -39,7 +48,7 @@ def with_removed(docs: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
-    joined = docs.select(boxed(docs), *document_key()).join(materialize(merged), list(DOCUMENT), "left")
+    joined = join_decisions(docs.select(boxed(docs), *document_key()), merged, "left")
     return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
 
 

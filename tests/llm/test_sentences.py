@@ -69,5 +69,11 @@ def test_a_long_passage_goes_however_it_is_punctuated_and_clean_texts_stay(spark
     assert texts[5].encode()[cut["start"] : cut["end"]].decode() == f"{passages[1]}\n"
 
 
+def test_texts_meet_their_ranges_without_a_sort_or_a_broadcast(spark, capsys):
+    remove_repeated_spans(documents(spark, list(enumerate([prose(random.Random(4))] * 2)))).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
