@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.llm.dedup.lines import remove_repeated_lines
-from keytally.llm.dedup.ranges import DOCUMENT, document_key
+from keytally.llm.dedup.ranges import DOCUMENT, document_key, join_decisions
 from keytally.llm.dedup.sentences import remove_repeated_spans
 from keytally.llm.dedup.simhash import simhash_groups
 from keytally.llm.quality.rules import score_quality
 from keytally.llm.queries import read_documents, training_batches
 from keytally.llm.support.rows import boxed, unboxed
-from keytally.scratch import materialize, materialize_result, release
+from keytally.scratch import materialize_result, release
 from keytally.session import build_session
 
 
@@ -30,8 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     # Only the keys are saved with the scores, so the stage leaves no copy of the texts in the shared folder.
     keyed = docs.select(boxed(docs), *document_key(), "text")
     scored, _ = score_quality(keyed, keep=DOCUMENT)
-    rejected = materialize(scored.where("NOT kept").select(*DOCUMENT).distinct())
-    return unboxed(keyed.join(rejected, list(DOCUMENT), "left_anti"))
+    return unboxed(join_decisions(keyed, scored.where("NOT kept").select(*DOCUMENT).distinct(), "left_anti"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
