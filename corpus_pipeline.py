@@ -20,7 +20,7 @@ from keytally.llm.dedup.sentences import remove_repeated_spans
 from keytally.llm.dedup.simhash import simhash_groups
 from keytally.llm.quality.rules import score_quality
 from keytally.llm.queries import read_documents, training_batches
-from keytally.llm.support.rows import boxed, unboxed
+from keytally.llm.support.rows import boxed, row_no, unboxed
 from keytally.scratch import materialize_result, release
 from keytally.session import build_session
 
@@ -42,8 +42,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of near copies. Texts without words are one group."""
-    return unboxed(simhash_groups(_shielded(docs), shingle_words=3, max_distance=3, keep=["row"]).where("kept"))
+    """Keep one row of each group of near copies: the first with the lowest id. Texts without words are one group."""
+    keyed = docs.select(boxed(docs), *document_key(), "doc_id", "text")
+    groups = simhash_groups(keyed, shingle_words=3, max_distance=3, keep=DOCUMENT)
+    # Repeated rows share a key, so they are reduced to their first. The join reuses that shuffle.
+    firsts = keyed.select("row", *DOCUMENT, row_no()).groupBy(*DOCUMENT).agg(F.min_by("row", "row_no").alias("row"))
+    return unboxed(join_decisions(firsts, groups.where("kept").select(*DOCUMENT), "inner"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
