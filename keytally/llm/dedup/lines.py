@@ -13,11 +13,11 @@ from keytally.operators.ordered import following, running, running_max
 from keytally.scratch import materialize, release
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Every row of ``docs`` with the later copies of repeated runs of lines deleted from its ``text``.
 
-    A run counts once it has ``min_lines`` lines and ``min_chars`` characters, so short lines that meet
-    by chance stay. Wherever such a run starts again, all that this copy shares from there on with the
+    A run counts once it has ``min_lines`` lines and ``min_chars`` characters; by default every run does,
+    however short. Wherever such a run starts again, all that this copy shares from there on with the
     run's first occurrence is deleted. The first is the one in the lowest ``doc_id``, then the lowest
     line. ``removed`` lists the deleted lines as half-open ranges of line numbers from 0.
 

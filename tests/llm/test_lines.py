@@ -45,7 +45,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
     assert list(lcps) == [len(commonprefix([before, suffix])) for before, suffix in zip([[], *ranked], ranked)]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 50), (3, 1)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 1), (1, 50), (3, 1)])
 def test_later_copies_of_runs_are_deleted(spark, min_lines, min_chars):
     dice = random.Random(min_lines)
     pool = ["", " ", "No.", "Yes.", *[sentence(dice, words) for words in (3, 4, 12, 12)]]
@@ -62,13 +62,26 @@ def test_later_copies_of_runs_are_deleted(spark, min_lines, min_chars):
     assert_extras_kept(result)
 
 
-def test_a_run_is_reported_whole_and_short_lines_alone_stay(spark):
+def test_a_run_is_reported_whole_and_short_lines_alone_go_too(spark):
     long = "a line that is long enough to count as a repeat all by itself"
     rows = [(1, f"{long}\nEnd."), (2, f"own\n{long}\n\nEnd.\nmore"), (3, "End.")]
     docs = frame(spark, rows, "doc_id bigint, text string").selectExpr("*", "'clash' AS Removed")
     result = remove_repeated_lines(docs)
     assert result.columns == ["doc_id", "text", "removed"]
-    assert rows_of(result) == [(*rows[0], []), (2, "own\nmore", [{"start": 1, "end": 4}]), (3, "End.", [])]
+    assert rows_of(result) == [
+        (*rows[0], []),
+        (2, "own\nmore", [{"start": 1, "end": 4}]),
+        (3, "", [{"start": 0, "end": 1}]),
+    ]
+
+
+def test_a_short_footer_stays_only_in_its_first_document(spark):
+    # The footer is made up for the test.
+    footer = "Thanks for reading our letter."
+    rows = [(doc_id, f"head {doc_id}\n{footer}\ntail {doc_id}") for doc_id in range(40)]
+    result = remove_repeated_lines(documents(spark, rows))
+    cut = [(doc_id, f"head {doc_id}\ntail {doc_id}") for doc_id in range(1, 40)]
+    assert rows_of(result, "doc_id", "text") == [rows[0], *cut]
 
 
 def test_no_rows_give_none(spark):
