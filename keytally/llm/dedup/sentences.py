@@ -25,12 +25,13 @@ _SPANS = "array<struct<span_hash bigint, start int, end int>>"
 class SpanRule:
     """When a run of consecutive sentences is long enough for its repetition to be no accident.
 
-    It needs ``sentences`` sentences and ``min_bytes`` bytes, so that a few tiny sentences do not match
-    by chance. With ``long_bytes`` it counts however few they are, so that no long passage is missed.
+    It needs ``sentences`` sentences and ``min_bytes`` bytes; by default every run of three counts, however
+    short. With ``long_bytes`` it counts however few they are. Only whole sentences are compared, so a
+    repeated passage of any length stays if the whole sentences inside it make no such run.
     """
 
     sentences: int = 3
-    min_bytes: int = 100
+    min_bytes: int = 1
     long_bytes: int = 120
 
     def __post_init__(self) -> None:

@@ -40,7 +40,7 @@ def test_sentences_end_at_stops_and_line_breaks():
     assert sentences_of("") == [] and sentences_of(" \n") == [b" \n"]
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 10**6)])
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(min_bytes=100), SpanRule(2, 1, 10**6)])
 def test_sentences_of_later_spans_are_removed(spark, rule):
     dice = random.Random(2)
     pool = [sentence(dice, words) for words in (1, 1, 2, 5, 9, 14, 40)]
@@ -69,6 +69,16 @@ def test_a_long_passage_goes_however_it_is_punctuated_and_clean_texts_stay(spark
     assert texts[5].encode()[cut["start"] : cut["end"]].decode() == f"{passages[1]}\n"
 
 
+def test_three_short_sentences_go_from_a_passage_that_starts_and_ends_inside_sentences(spark):
+    dice = random.Random(5)
+    lead, trail = sentence(dice, 25), sentence(dice, 25).removesuffix(".")
+    middle = " ".join(sentence(dice, 2) for _ in range(3))
+    texts = [f"{own} {lead} {middle} {trail} {own}." for own in ("One", "Two")]
+    result = remove_repeated_spans(documents(spark, list(enumerate(texts))))
+    assert len(middle.encode()) < 100
+    assert rows_of(result, "doc_id", "text") == [(0, texts[0]), (1, f"Two {lead} {trail} Two.")]
+
+
 def test_texts_meet_their_ranges_without_a_sort_or_a_broadcast(spark, capsys):
     remove_repeated_spans(documents(spark, list(enumerate([prose(random.Random(4))] * 2)))).explain()
     plan = capsys.readouterr().out
