@@ -3,16 +3,19 @@
 Words of one subject occur together, so the leading eigenvectors of the words' co-occurrence matrix place
 them in one direction. That matrix is never formed. In each of a fixed few passes over the lines, Spark
 multiplies it with a narrow block of vectors, and the eigenvectors are sought among those products.
+The vectors stay in Spark tables of one row per word, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.text import tokenize
@@ -24,34 +27,53 @@ from keytally.scratch import materialize, release
 _RARE_WORD_DAMPING = 3.0
 _SPARE_VECTORS = 8
 _REFINEMENTS = 20
+_WORDS_PER_CHUNK = 1_000_000
 
 
-def assign_subjects(
-    lines: DataFrame, subjects: int = 8, vocabulary_size: int = 100_000, passes: int = 8, seed: int = 0
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Chunks:
+    """The ``lines``, dealt into chunks that a task can hold, and the distinct ``words`` of each chunk."""
+
+    lines: DataFrame
+    words: DataFrame
+
+    def apply(self, vectors: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Call ``work`` with each chunk's lines, its words, their vectors, and its counts by line and word."""
+
+        def of_chunk(lines: pa.Table, known: pa.Table) -> pa.Table:
+            texts, words = lines["words"].combine_chunks(), known["word"].combine_chunks()
+            matrix = np.asarray(pc.list_flatten(known["vector"])).reshape(len(words), -1)
+            line_starts = np.asarray(texts.value_parent_indices(), np.int64) * len(words)
+            cells, count = np.unique(line_starts + np.asarray(pc.index_in(texts.flatten(), words)), return_counts=True)
+            return work(texts, words, matrix, (*np.divmod(cells, len(words)), count))
+
+        known = self.words.join(vectors, "word").select(F.col("chunk").alias("of_chunk"), "word", "vector")
+        return self.lines.groupBy("chunk").cogroup(known.groupBy("of_chunk")).applyInArrow(of_chunk, schema)
+
+
+def assign_subjects(lines: DataFrame, subjects: int = 8, passes: int = 8, seed: int = 0) -> DataFrame:
     """The ``words`` of every line that has any, with the ``subject_no`` from 1 that they point to most.
 
-    Subjects are learnt from all lines, whole, over the ``vocabulary_size`` most frequent words. This process
-    holds ``passes * (subjects + 8)`` numbers for each of those words, and a task only those of one pass.
+    Subjects are learnt from all lines and all words. The subject is null if none of a line's words points
+    to any, as when they never share a line with another word.
     """
     tokens = tokenize("msg_value", drop_empty=True)
-    worded = materialize(evaluate_once(lines, "words", tokens).select("words").where("array_size(words) > 0"))
-    if worded.isEmpty():
-        return worded.withColumn("subject_no", F.lit(1))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="vector", vocabSize=vocabulary_size).fit(worded)
-    vectors = vectorizer.transform(worded).select("words", F.unwrap_udt("vector").alias("vector"))
-    counted = materialize(vectors.selectExpr("words", "vector.size", "vector.indices", "vector.values AS counts"))
-    release(worded)
+    worded = evaluate_once(lines, "words", tokens).select("words").where("array_size(words) > 0")
+    worded = materialize(worded.withColumn("line_id", F.monotonically_increasing_id()))
+    size = worded.agg(F.sum(F.array_size("words"))).first()[0]
+    if not size:
+        return worded.select("words", F.lit(None).cast("int").alias("subject_no"))
+    dealt = worded.select(F.pmod(F.xxhash64("line_id"), F.lit(size // _WORDS_PER_CHUNK + 1)).alias("chunk"), "words")
+    chunks = _Chunks(dealt, materialize(dealt.select("chunk", F.explode("words").alias("word")).distinct()))
 
-    points = _word_points(counted, max(1, subjects - 1), passes, seed)
-    weights = (_split_by_direction(points, subjects) ** 2).astype(np.float32)
+    def likeliest(texts: pa.Array, words: pa.Array, reaches: np.ndarray, counts: tuple) -> pa.Table:
+        line, word, count = counts
+        scores = np.array([np.bincount(line, weight[word] * count, len(texts)) for weight in reaches.T**2])
+        subject_no = pa.array(scores.argmax(axis=0) + 1, pa.int32(), mask=~scores.any(axis=0))
+        return pa.table({"words": texts.cast(pa.list_(pa.string())), "subject_no": subject_no})
 
-    def likeliest(indices: pa.Array, counts: pa.Array) -> pa.Array:
-        line, word, count = map(np.asarray, (indices.value_parent_indices(), indices.flatten(), counts.flatten()))
-        scores = [np.bincount(line, of_subject[word] * count, len(indices)) for of_subject in weights]
-        return pa.array(np.argmax(scores, axis=0) + 1, pa.int32())
-
-    return counted.select("words", F.arrow_udf(likeliest, "int")("indices", "counts").alias("subject_no"))
+    points = _word_points(chunks, max(1, subjects - 1), passes, seed)
+    return chunks.apply(_split_by_direction(points, subjects), likeliest, "words array<string>, subject_no int")
 
 
 def leading_words(assigned: DataFrame, size: int = 10) -> DataFrame:
@@ -60,7 +82,7 @@ def leading_words(assigned: DataFrame, size: int = 10) -> DataFrame:
     A word's ``lift`` is its share within the subject divided by its share overall. Words rank by how
     unlikely their surplus is (the Poisson deviance), so those that are common everywhere lead nowhere.
     """
-    occurrences = assigned.select("subject_no", F.explode("words").alias("word"))
+    occurrences = assigned.where("subject_no IS NOT NULL").select("subject_no", F.explode("words").alias("word"))
     counts = materialize(occurrences.groupBy("subject_no", "word").agg(F.count("*").alias("occurrences")))
 
     # One row per subject.
@@ -75,70 +97,121 @@ def leading_words(assigned: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def _word_points(counted: DataFrame, axes: int, passes: int, seed: int) -> np.ndarray:
-    """Every word's place along the leading eigenvectors, by the block Krylov method."""
-    words = counted.select("size").first()[0]
-    company = _co_occurrences_times(counted, np.ones((words, 1)))
-    scale = 1 / np.sqrt(company + _RARE_WORD_DAMPING * company.mean() + 1e-12)
+def _word_points(chunks: _Chunks, axes: int, passes: int, seed: int) -> DataFrame:
+    """Every word's place along the leading eigenvectors, by the block Krylov method.
 
-    basis, products = np.zeros((words, 0)), []
-    block = np.random.default_rng(seed).standard_normal((words, axes + _SPARE_VECTORS))
+    A word's ``vector`` holds its scaled number of co-occurrences, its row of the basis, and its row of the
+    latest product. This process sees only the inner products of those columns, and says how to mix them.
+    """
+    ones = chunks.words.select("word", F.array(F.lit(1.0)).alias("vector")).distinct()
+    companies = materialize(_co_occurrences_times(chunks, ones, 1))
+    company = F.col("product")[0]
+    mean, total = companies.agg(F.avg(company), F.sum(company)).first()
+    if not total:
+        return companies.withColumnRenamed("product", "vector")
+    scale = 1 / F.sqrt(company + _RARE_WORD_DAMPING * mean)
+    draws = [F.xxhash64("word", F.lit(seed), F.lit(number)) / 2.0**63 for number in range(axes + _SPARE_VECTORS)]
+    start = F.array(scale * company, *[F.sign(company) * draw for draw in draws])
+    table = companies.select("word", scale.alias("scale"), start.alias("vector"))
+
+    def mixed(mixture: np.ndarray) -> Column:
+        return _mapped(lambda rows: rows @ mixture)
+
+    def scaled(vector: Column | str) -> Column:
+        return F.transform(vector, lambda value: value * F.col("scale"))
+
+    gram = _reduced(table, lambda rows: rows.T @ rows)
+    first, basis, block = np.hsplit(np.eye(len(gram)), [1, 1])
+    products = []
     for _ in range(passes):
-        directions, lengths, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
-        new = directions[:, lengths > 1e-9]
-        if not new.size:
+        rest = block - basis @ np.linalg.solve(basis.T @ gram @ basis, basis.T @ gram @ block)
+        squares, directions = np.linalg.eigh(rest.T @ gram @ rest)
+        is_new = squares > 1e-10 * gram.diagonal()[-block.shape[1] :].sum()
+        if not is_new.any():
             break
-        by_chance = company * (company.T @ (scale * new)) / (company.sum() + 1e-12)
-        block = scale * (_co_occurrences_times(counted, scale * new) - by_chance)
-        basis = np.hstack([basis, new])
-        products.append(basis.T @ block)
+        new = rest @ directions[:, is_new] / np.sqrt(squares[is_new])
+        by_chance = first.T @ gram @ new / total
+        kept = np.hstack([first, basis, new])
+        product = _co_occurrences_times(chunks, table.select("word", scaled(mixed(new)).alias("vector")), new.shape[1])
+        grown = table.join(product, "word").withColumn("vector", F.concat(mixed(kept), scaled("product")))
+        earlier, table = table, materialize(grown.drop("product"))
+        release(earlier)
+
+        gram = _reduced(table, lambda rows: rows.T @ rows)
+        first, basis, block = np.hsplit(np.eye(len(gram)), [1, kept.shape[1]])
+        block = block - first @ by_chance
+        products.append(basis.T @ gram @ block)
 
     upper = np.hstack([np.pad(part, [(0, basis.shape[1] - len(part)), (0, 0)]) for part in products])
     strengths, mixtures = np.linalg.eigh(upper, UPLO="U")
-    return basis @ mixtures[:, -axes:] * np.sqrt(strengths[-axes:].clip(0))
+    point = mixed(basis @ mixtures[:, -axes:] * np.sqrt(strengths[-axes:].clip(0)))
+    points = materialize(table.select("word", point.alias("vector")))
+    release(companies, table)
+    return points
 
 
-def _co_occurrences_times(counted: DataFrame, block: np.ndarray) -> np.ndarray:
-    """The co-occurrence matrix times ``block``, in work that is linear in the text, however long a line is.
+def _co_occurrences_times(chunks: _Chunks, vectors: DataFrame, width: int) -> DataFrame:
+    """The co-occurrence matrix times ``vectors``, in work that is linear in the text, however long a line is.
 
     For two different words the matrix has the sum, over all lines, of the product of their counts divided
     by the line's length.
     """
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(block.T.shape)
-        for indices, counts in (batch.columns for batch in batches):
-            line, word, count = map(np.asarray, (indices.value_parent_indices(), indices.flatten(), counts.flatten()))
-            share = count / np.bincount(line, count)[line]
-            for column, vector in zip(product, block.T):
-                own = count * vector[word]
-                column += np.bincount(word, share * (np.bincount(line, own)[line] - own), len(block))
-        (seen,) = np.nonzero(product.any(axis=0))
-        yield pa.record_batch([seen, *product[:, seen]], ["word", *names])
-
-    names = [f"column_{number}" for number in range(block.shape[1])]
-    schema = ", ".join(["word bigint", *[f"{name} double" for name in names]])
-    summed = counted.select("indices", "counts").mapInArrow(multiply, schema).groupBy("word").sum(*names)
-    word, *columns = map(np.asarray, summed.toArrow().columns)
-    result = np.zeros(block.shape)
-    result[word] = np.column_stack(columns)
-    return result
-
-
-def _split_by_direction(points: np.ndarray, groups: int) -> np.ndarray:
-    """Per group, how far each of its own points reaches along the group's direction; 0 for the others.
+    def multiply(texts: pa.Array, words: pa.Array, block: np.ndarray, counts: tuple) -> pa.Table:
+        line, word, count = counts
+        share, columns = count / np.bincount(line, count)[line], []
+        for vector in block.T:
+            own = count * vector[word]
+            columns.append(np.bincount(word, share * (np.bincount(line, own)[line] - own), len(block)))
+        return pa.table([words, *columns], ["word", *names])
+
+    names = [f"column_{number}" for number in range(width)]
+    schema = ", ".join(["word string", *[f"{name} double" for name in names]])
+    return chunks.apply(vectors, multiply, schema).groupBy("word").agg(F.array(*map(F.sum, names)).alias("product"))
+
+
+def _split_by_direction(points: DataFrame, groups: int) -> DataFrame:
+    """Per word, how far its point reaches along its own group's direction; 0 for the other groups.
 
     Each direction starts at the point that those before it explain worst, and moves to its group's mean.
     """
 
-    def reach(directions: np.ndarray) -> np.ndarray:
-        along = directions @ points.T / (np.linalg.norm(directions, axis=1, keepdims=True) + 1e-12)
-        return along.clip(0) * (np.arange(groups)[:, None] == along.argmax(axis=0))
+    def reach(directions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        along = rows @ directions.T / (np.linalg.norm(directions, axis=1) + 1e-12)
+        return along.clip(0) * (np.arange(groups) == along.argmax(axis=1)[:, None])
 
-    directions = np.zeros((groups, points.shape[1]))
+    def worst(directions: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+        rows = np.vstack(parts)
+        return rows[[((rows**2).sum(axis=1) - (reach(directions, rows) ** 2).sum(axis=1)).argmax()]]
+
+    def pull(directions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return reach(directions, rows).T @ rows
+
+    directions = np.zeros((groups, len(points.first()["vector"])))
     for group in range(groups):
-        unexplained = (points**2).sum(axis=1) - (reach(directions) ** 2).sum(axis=0)
-        directions[group] = points[unexplained.argmax()]
+        (directions[group],) = _reduced(points, partial(worst, directions), partial(worst, directions))
     for _ in range(_REFINEMENTS):
-        directions = reach(directions) @ points
-    return reach(directions)
+        directions = _reduced(points, partial(pull, directions))
+    return points.withColumn("vector", _mapped(partial(reach, directions)))
+
+
+def _mapped(change: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The column ``vector`` after ``change``, which gets and returns a matrix of one row per word."""
+
+    def of_batch(vectors: pa.Array) -> pa.Array:
+        rows = change(np.asarray(vectors.flatten()).reshape(len(vectors), -1))
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+    return F.arrow_udf(of_batch, "array<double>")("vector")
+
+
+def _reduced(table: DataFrame, summarize: Callable, combine: Callable = np.add) -> np.ndarray:
+    """Turn each batch of the column ``vector`` into a small matrix, and ``combine`` those."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (summarize(np.asarray(batch[0].flatten()).reshape(len(batch), -1)) for batch in batches if len(batch))
+        if (first := next(parts, None)) is not None:
+            yield pa.record_batch([pa.array([reduce(combine, parts, first).tolist()])], ["summary"])
+
+    summaries = table.select("vector").mapInArrow(of_task, "summary array<array<double>>").collect()
+    return reduce(combine, (np.array(summary) for (summary,) in summaries))

@@ -77,6 +77,18 @@ def test_eight_subjects_are_recovered_from_twenty_thousand_words(spark):
     assert sorted(map(sorted, leading.values())) == [[f"s{subject}"] for subject in range(8)]
 
 
+def test_the_rarest_of_many_words_have_a_say_and_a_lone_word_has_no_subject(spark):
+    texts, rare = ["alone"], ["sea_rare", "law_rare"]
+    for subject in ("sea", "law"):
+        common = [f"{subject}{number}" for number in range(10)] * 5
+        texts += [" ".join([*common, *[f"{subject}_{line}_{at}" for at in range(100)]]) for line in range(505)] * 3
+        texts += [" ".join([*common, f"{subject}_rare"]), f"{subject}_rare", f"{subject}0"]
+    assigned = subjects.assign_subjects(topic_frame(spark, [record(None, text) for text in texts]), 2)
+    found = dict(assigned.where("array_size(words) = 1").selectExpr("words[0]", "subject_no").collect())
+    assert [found[word] for word in rare] == [found["sea0"], found["law0"]]
+    assert {found[word] for word in rare} == {1, 2} and found["alone"] is None
+
+
 def test_leading_words_are_ranked_and_counted_exactly(spark, data_dir, exact):
     truth = dict(exact("SELECT word, count(*) FROM line_words GROUP BY word"))
     ranks, listed = defaultdict(list), Counter()
