@@ -11,7 +11,7 @@ from keytally.operators.aggregates import running_aggregate
 from keytally.operators.folds import Fold, fold_by_key
 from keytally.operators.graphs import connected_components
 from keytally.operators.joins import lookup
-from keytally.operators.ordered import KeyOrder, running_count, running_sum
+from keytally.operators.ordered import KeyOrder, running, running_count, running_sum
 from keytally.operators.records import LOG_ORDER, POSITION, keyed
 from keytally.operators.skew import HotKeys
 from keytally.plans.bank.records import balance_measures, in_log_order, postings
@@ -28,25 +28,27 @@ def running_balances(records: DataFrame, by_account: KeyOrder | None = None) ->
 def guarded_balances(records: DataFrame) -> DataFrame:
     """Each account's balance when a posting that would take it below zero is refused.
 
-    Up to an account's first refusal its balance is a plain running sum, which Spark computes in parallel.
-    Only the postings from there on are stepped through.
+    A refusal only ever leaves more money in the account. So a posting can be refused only if it takes the
+    plain running sum to a new low below zero. Spark finds those and sums all postings in parallel; only the
+    new lows are stepped through, to take the refused ones back out.
     """
 
-    def post(state: tuple, amount: int) -> tuple:
-        accepted, refused, balance = state
-        if balance + amount < 0:
-            return accepted, refused + 1, balance
-        return accepted + 1, refused, balance + amount
+    def review(state: tuple, amount: int, total: int) -> tuple:
+        accepted, refused, balance, withheld = state
+        if total + withheld < 0:
+            return accepted - 1, refused + 1, balance - amount, withheld - amount
+        return state
 
     by_account = in_log_order(records)
     decoded = by_account.pinned(postings(records).select(*POSITION, "account", "amount"))
     summed = by_account.pinned(by_account.annotate(decoded, total=running_sum("amount")))
-    marked = materialize(by_account.annotate(summed, dips=running_count(F.col("total") < 0)).drop("total"))
+    marked = materialize(by_account.annotate(summed, low=running(F.col("total") - F.col("amount"), F.min, F.least)))
     release(decoded, summed)
-    unrefused = marked.where("dips = 0").groupBy("account")
-    starts = unrefused.agg(F.count("*").alias("accepted"), F.lit(0).alias("refused"), F.sum("amount").alias("balance"))
-    fold = Fold("accepted bigint, refused bigint, balance bigint", (0, 0, 0), ["amount"], post)
-    return fold_by_key(marked.where("dips > 0"), ["account"], LOG_ORDER, fold, starts)
+    sums = marked.groupBy("account").agg(F.count("*").alias("accepted"), F.sum("amount").alias("balance"))
+    starts = sums.withColumns({"refused": F.lit(0), "withheld": F.lit(0)})
+    state = "accepted bigint, refused bigint, balance bigint, withheld bigint"
+    fold = Fold(state, (0, 0, 0, 0), ["amount", "total"], review)
+    return fold_by_key(marked.where("total < low"), ["account"], LOG_ORDER, fold, starts).drop("withheld")
 
 
 def amount_profiles(records: DataFrame) -> DataFrame:

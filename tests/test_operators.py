@@ -195,6 +195,28 @@ def test_summing_up_to_the_first_refusal_equals_stepping_through_all(spark, smal
     assert mapping_of(guarded_balances(topic_frame(spark, [*records, *unusable]))) == expected
 
 
+def test_only_new_lows_of_a_hot_account_are_stepped_through(spark, small_pieces, monkeypatch):
+    dice = random.Random(3)
+    amounts = {"hot": [-1, *[3, -3] * 100]}
+    amounts |= {f"drift {drift}": [dice.randint(-9, 9) + drift for _ in range(60)] for drift in range(-3, 3)}
+    expected, stepped = {}, {}
+    for account, of_account in amounts.items():
+        accepted = []
+        for amount in of_account:
+            if sum(accepted) + amount >= 0:
+                accepted.append(amount)
+        expected[account] = (len(accepted), len(of_account) - len(accepted), sum(accepted))
+
+    def counting_fold(rows, *arguments):
+        stepped.update(rows.groupBy("account").count().collect())
+        return fold_by_key(rows, *arguments)
+
+    monkeypatch.setattr("keytally.plans.bank.reports.fold_by_key", counting_fold)
+    records = [posting(account, amount) for account, of_account in amounts.items() for amount in of_account]
+    assert mapping_of(guarded_balances(topic_frame(spark, records))) == expected
+    assert stepped["hot"] == 1
+
+
 def test_refusals_all_along_a_hot_account_cost_no_further_jobs(spark, small_pieces):
     def jobs_for(name: str, amounts: list[int]) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
